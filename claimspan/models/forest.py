@@ -1,19 +1,27 @@
 """A random forest that treats the 0/1 label as a number, so that its mean is a score."""
 
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspan.models.training import Features, TrainingSet
 from claimspan.operators.evaluation import SCORE
-from claimspan.runtime import small_table
+from claimspan.runtime import checkpoint, run_together, small_table
 from claimspan.study import SEED
 
 TREES = 500
 CANDIDATES_PER_SPLIT = 6
 MIN_LEAF_ROWS = 5
-DEFAULT_DEPTH = 6
+DEFAULT_DEPTH = 5
+
+# Trees are independent, so they are grown as several groves side by side. That keeps each task's
+# split statistics small and is several times faster than one fit of all trees.
+GROVES = 8
 
 
 @dataclass(frozen=True)
@@ -21,33 +29,46 @@ class Forest:
     """A fitted forest."""
 
     features: Features
-    model: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
 
     @classmethod
     def fit(
         cls, training: TrainingSet, seed: int = SEED, depth: int = DEFAULT_DEPTH, trees: int = TREES
     ) -> "Forest":
-        """Grow all trees together, each on its own bootstrap sample."""
-        features = training.features
-        forest = RandomForestRegressor(
-            numTrees=trees,
-            bootstrap=True,
-            featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
-            minInstancesPerNode=MIN_LEAF_ROWS,
-            maxDepth=depth,
-            maxBins=features.tree_bins,
-            predictionCol=SCORE,
-            seed=seed,
-        )
-        return cls(features, forest.fit(features.as_vectors(training.rows)))
+        """Grow each tree on its own bootstrap sample of all training rows."""
+        features, seeds = training.features, random.Random(seed)
+        vectors = checkpoint(features.as_vectors(training.rows).select("label", "features"))
+        regressors = [
+            RandomForestRegressor(
+                numTrees=len(range(grove, trees, GROVES)),
+                bootstrap=True,
+                featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
+                minInstancesPerNode=MIN_LEAF_ROWS,
+                maxDepth=depth,
+                maxBins=features.tree_bins,
+                predictionCol=f"_grove_{grove}",
+                seed=seeds.getrandbits(31),
+            )
+            for grove in range(min(GROVES, trees))
+        ]
+        fits = [partial(regressor.fit, vectors) for regressor in regressors]
+        return cls(features, run_together(vectors.sparkSession, fits))
+
+    @property
+    def trees(self) -> int:
+        """The number of trees in all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predict_score``, the mean of the trees' predictions."""
-        return self.model.transform(self.features.as_vectors(rows)).selectExpr(*rows.columns, SCORE)
+        predicted = PipelineModel(list(self.groves)).transform(self.features.as_vectors(rows))
+        total = " + ".join(f"{g.getNumTrees} * {g.getPredictionCol()}" for g in self.groves)
+        return predicted.selectExpr(*rows.columns, f"({total}) / {self.trees} AS {SCORE}")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in squared error, averaged over the trees."""
-        shares = zip(self.features.names, self.model.featureImportances.toArray())
+        summed = sum(g.getNumTrees * g.featureImportances.toArray() for g in self.groves)
+        shares = zip(self.features.names, summed / (summed.sum() or 1))
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         records = [
             {"feature": feature, "importance": share, "importance_rank": rank}

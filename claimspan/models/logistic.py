@@ -37,14 +37,16 @@ def term_names(features: Features) -> list[str]:
 
 
 def with_terms(rows: DataFrame, features: Features) -> DataFrame:
-    """Add the vector ``terms``. Like a category's first level, an unseen one sets no dummy."""
+    """Add the sparse vector ``terms``, in the order of ``term_names``."""
+    # Left out of its indexer, a first level gets the last number, which the encoder drops.
     levels = features.levels.items()
-    indexers = [level_indexer(name, of_name[1:]) for name, of_name in levels if of_name[1:]]
-    encoded = PipelineModel(indexers).transform(features.without_nulls(rows))
+    indexers = [level_indexer(name, later, "keep") for name, (_, *later) in levels if later]
+    encoded = PipelineModel(indexers).transform(features.completed(rows))
     indexed = [indexer.getOutputCol() for indexer in indexers]
     dummies = [f"{name}_dummies" for name in indexed]
     if indexed:
-        encoded = OneHotEncoder(inputCols=indexed, outputCols=dummies).fit(encoded).transform(encoded)
+        encoder = OneHotEncoder(inputCols=indexed, outputCols=dummies, dropLast=True)
+        encoded = encoder.fit(encoded).transform(encoded)
     assembler = VectorAssembler(inputCols=["_one", *dummies, *features.numbers], outputCol="terms")
     return assembler.transform(encoded.withColumn("_one", F.lit(1.0)))
 

@@ -9,7 +9,7 @@ from claimspan.functions.measures import lottery_ticket
 from claimspan.models.comparison import Predictor
 from claimspan.operators.evaluation import SCORE
 from claimspan.operators.ranking import with_rank
-from claimspan.runtime import checkpoint
+from claimspan.runtime import checkpoint, spread
 from claimspan.study import SEED
 
 
@@ -27,7 +27,8 @@ def error_increase(
     )
     borrowed = {name: F.expr(f"if(feature <=> '{name}', _lent.{name}, {name})") for name in features}
     variants = (
-        circle.join(lenders, "rank")
+        spread(circle, "rank")
+        .join(lenders.hint("merge"), "rank")
         .withColumn("feature", F.explode(F.lit([*features, None])))
         .withColumns(borrowed)
     )

@@ -20,7 +20,7 @@ MIN_TREE_BINS = 32
 # A forest keeps 500 bootstrap weights per row, so partitions stay small. Every partition also
 # ships its own split statistics, so small inputs are spread only as far as it pays.
 MAX_PARTITION_ROWS = 100_000
-MIN_PARTITION_ROWS = 1_000
+MIN_PARTITION_ROWS = 10_000
 
 
 class NothingToLearn(ValueError):
@@ -31,9 +31,9 @@ def _partition_count(rows: int) -> int:
     return math.ceil(max(rows / MAX_PARTITION_ROWS, math.sqrt(rows / MIN_PARTITION_ROWS)))
 
 
-def level_indexer(category: str, levels: Sequence[str]) -> StringIndexerModel:
-    """Number the given levels in order; every other level shares the next number."""
-    return StringIndexerModel.from_labels(list(levels), category, f"_{category}_index", "keep")
+def level_indexer(category: str, levels: Sequence[str], others: str) -> StringIndexerModel:
+    """Number the levels in order. ``others`` are an ``error``, or ``keep`` the next number."""
+    return StringIndexerModel.from_labels(list(levels), category, f"_{category}_index", others)
 
 
 @dataclass(frozen=True)
@@ -50,19 +50,27 @@ class Features:
 
     @property
     def tree_bins(self) -> int:
-        """Enough bins for every level of a category, and one for the unseen."""
-        return max(MIN_TREE_BINS, *(len(levels) + 1 for levels in self.levels.values()))
+        """Enough bins for every level of the widest category."""
+        return max(MIN_TREE_BINS, *map(len, self.levels.values()))
 
-    def without_nulls(self, rows: DataFrame) -> DataFrame:
-        """A missing number counts as 0, which is the mean of a standardised one."""
-        return rows.fillna(0.0, list(self.numbers))
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Make any row fit the model, by the same rules for every kind of model.
+
+        A missing number counts as 0, the mean of a standardised one, and a level that training
+        never saw counts as its category's first.
+        """
+        known_levels = {
+            name: F.when(F.col(name).isin(list(levels)), F.col(name)).otherwise(levels[0])
+            for name, levels in self.levels.items()
+        }
+        return rows.fillna(0.0, list(self.numbers)).withColumns(known_levels)
 
     def as_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector for trees, with each category as one unordered feature."""
-        indexers = [level_indexer(name, levels) for name, levels in self.levels.items()]
+        indexers = [level_indexer(name, levels, "error") for name, levels in self.levels.items()]
         inputs = [*(indexer.getOutputCol() for indexer in indexers), *self.numbers]
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return PipelineModel([*indexers, assembler]).transform(self.without_nulls(rows))
+        return PipelineModel([*indexers, assembler]).transform(self.completed(rows))
 
 
 @dataclass(frozen=True)

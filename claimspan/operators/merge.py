@@ -2,13 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.operators.claims_feed import with_benefit_year
-from claimspan.operators.keys import stack
+from claimspan.operators.cross_section import WEEK
+from claimspan.runtime import broadcast_if_small
 from claimspan.sources.tables import CLAIM_WEEKS
 
+KEY = list(CLAIM_WEEKS.key)
+
+# Keys are narrow, so this many of them still make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def as_panel_rows(
     claims: DataFrame, identities: DataFrame, occupations: DataFrame, load_date: date
@@ -23,54 +29,49 @@ def as_panel_rows(
     )
 
 
+def _beside_stored(incoming: DataFrame, stored: DataFrame, how: str, *facts: str) -> DataFrame:
+    """Add the struct ``stored``: the batch and ``facts`` of the stored row with the same key."""
+    held = stored.select(*KEY, F.struct("certification_week", *facts).alias("stored"))
+    # A few compressed columns of the panel look small to the planner, but must not be broadcast.
+    return incoming.join(held.hint("merge"), KEY, how)
+
+
+def _is_stale() -> Column:
+    return F.expr("coalesce(stored.certification_week > certification_week, false)")
+
+
 def merge_claim_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Insert each incoming row, or let it replace the stored one unless that was certified later.
 
     ``load_action`` says whether a loaded row was ``inserted`` or ``replaced`` one, measured
     against the panel before that day's loads, so loading the same rows again changes nothing.
 
-    One range shuffle by week and person does all the work: it brings the versions of a key
-    together, spreads a heavy week over many tasks, and leaves the rows in the order in which the
-    partitioned table stores them.
+    The overlap is found on the keys alone. It holds only corrections and is normally small enough
+    to broadcast, so whole rows are shuffled just once, into the weeks that they are stored by.
     """
-    key = ["week_end_date", "ssn_id"]
-    sides = [
-        stored.withColumn("_incoming", F.lit(False)),
-        incoming.withColumns({"_incoming": F.lit(True), "load_action": F.lit("inserted")}),
-    ]
-    versions = Window.partitionBy(*key).orderBy("certification_week", "_incoming")
-    replaces = F.col("_incoming") & F.lag("_incoming").over(versions).isNotNull()
-    same_day = F.lag("date_updated").over(versions) == F.col("date_updated")
-    earlier_action = F.when(same_day, F.lag("load_action").over(versions))
-    action = F.when(replaces, F.coalesce(earlier_action, F.lit("replaced")))
-    # Only a row of the other side supersedes; repeats within a side stay for the key check.
-    superseded = F.lead("_incoming").over(versions).eqNullSafe(~F.col("_incoming"))
-    return (
-        stack(sides)
-        .repartitionByRange(*key)
-        .withColumns({"_superseded": superseded, "load_action": F.coalesce(action, "load_action")})
-        .filter(~F.col("_superseded"))
-        .drop("_incoming", "_superseded")
+    if "load_action" not in stored.columns:
+        stored = stored.withColumn("load_action", F.lit(None).cast("string"))
+    same_day = F.col("stored.date_updated") == F.col("date_updated")
+    action = F.coalesce(F.when(same_day, F.col("stored.load_action")), F.lit("replaced"))
+    overlap = _beside_stored(incoming, stored, "inner", "date_updated", "load_action").select(
+        *KEY, F.when(_is_stale(), "stale").otherwise(action).alias("load_action")
     )
+    overlap = broadcast_if_small(overlap, MAX_BROADCAST_KEYS)
+    takes_effect = F.col("load_action") != "stale"
+    kept = stored.join(overlap.filter(takes_effect), KEY, "left_anti")
+    loaded = incoming.join(overlap, KEY, "left").fillna({"load_action": "inserted"})
+    return kept.unionByName(loaded.filter(takes_effect)).hint("rebalance", WEEK)
 
 
 def merge_outcomes(incoming: DataFrame, identities: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the ``outcome`` that a merge would have for each incoming row, and the ``stored_pay``."""
-    held = stored.selectExpr(
-        "ssn_id",
-        "week_end_date",
-        "true AS _held",
-        "certification_week AS _held_batch",
-        "total_pay AS stored_pay",
-    )
     outcome = (
         F.when(F.isnull("ssn_id"), "new_person")
-        .when(F.isnull("_held"), "new_week")
-        .when(F.col("_held_batch") > F.col("certification_week"), "stale")
+        .when(F.isnull("stored"), "new_week")
+        .when(_is_stale(), "stale")
         .otherwise("replace")
     )
-    return (
-        incoming.join(identities, "ssn", "left")
-        .join(held.hint("merge"), ["ssn_id", "week_end_date"], "left")
-        .select(*incoming.columns, outcome.alias("outcome"), "stored_pay")
+    with_ids = incoming.join(identities, "ssn", "left")
+    return _beside_stored(with_ids, stored, "left", "total_pay").select(
+        *incoming.columns, outcome.alias("outcome"), F.col("stored.total_pay").alias("stored_pay")
     )

@@ -39,9 +39,13 @@ def changed_attributes(panel: DataFrame, attributes: Sequence[str]) -> DataFrame
     changed = versions.withColumn(
         "versions", F.count("*").over(Window.partitionBy("ssn_id"))
     ).filter("versions > 1")
+    # Unlike unpivot, inline keeps the rows partitioned by person for the steps that follow.
+    pairs = [
+        F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value"))
+        for name in attributes
+    ]
     values = (
-        changed.withColumns({name: F.col(name).cast("string") for name in attributes})
-        .unpivot(["ssn_id", "first_week", "last_week"], list(attributes), "attribute", "value")
+        changed.select("ssn_id", "first_week", "last_week", F.inline(F.array(*pairs)))
         .groupBy("ssn_id", "attribute", "value")
         .agg(F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week"))
     )

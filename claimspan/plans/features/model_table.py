@@ -92,11 +92,13 @@ def model_table_columns(spec: FeatureSpec) -> dict[str, str]:
     }
 
 
-def read_model_table(spark: SparkSession, folder: str, spec: FeatureSpec) -> DataFrame:
-    """Read the table that ``build_model_table`` saved in ``folder``."""
+def read_model_table(
+    spark: SparkSession, path: str, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
+    """Read a saved model table: the statewide one, or that of one region."""
     schema = ", ".join(f"{name} {kind}" for name, kind in model_table_columns(spec).items())
     # Categories are never null, so a null here is a code that is spelled NA.
-    return read_report(spark, f"{folder}/{MODEL_TABLE}", schema).fillna("NA", list(CATEGORIES))
+    return read_report(spark, path, schema).fillna("NA", list(CATEGORIES))
 
 
 def build_model_table(

@@ -124,9 +124,9 @@ def refresh_all_tables(
 
     A failed key check stops the later stages. After any stop, run it again with the same arguments.
     """
-    store = Warehouse(spark, warehouse)
-    run_claims_load(store, source, load_date)
-    run_wage_load(store, source, WAGE_FEED.read(spark, source), year, load_date)
+    store = Warehouse(spark, warehouse, source)
+    run_claims_load(store, load_date)
+    run_wage_load(store, WAGE_FEED.read(spark, source), year, load_date)
     claims = weeks_since(store.read(PANEL), since)
     wages = wages_per_person(store.read(QUARTER_WAGES), "ssn_id", year)
     analysis = write_analysis_table(store, claims, wages, year, load_date)

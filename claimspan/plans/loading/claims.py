@@ -10,7 +10,7 @@ from claimspan.operators import claims_feed
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.merge import as_panel_rows, merge_claim_weeks
 from claimspan.plans.loading.people import register_people
-from claimspan.runtime import checkpoint, run_together
+from claimspan.runtime import checkpoint_together, run_together
 from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, OCCUPATION_CODES, PERSON_IDS, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import LOAD_DATE
@@ -30,26 +30,29 @@ def _batches_of(rows: DataFrame, loaded_by: str) -> DataFrame:
     return batches.withColumn("loaded_by", F.lit(loaded_by))
 
 
-def loaded_batches(store: Warehouse, source: str) -> DataFrame:
+def loaded_batches(store: Warehouse) -> DataFrame:
     """The record of loaded batches, begun from the starting panel on first use."""
     if not store.has(LOADED_BATCHES):
-        panel = store.read_or_start(CLAIM_WEEKS, source)
+        panel = store.read_or_start(CLAIM_WEEKS)
         store.replace(LOADED_BATCHES, _batches_of(panel, "starting_panel"))
     return store.read(LOADED_BATCHES)
 
 
 def merge_records(
-    store: Warehouse, source: str, records: DataFrame, load_date: date, loaded_by: str
+    store: Warehouse, records: DataFrame, load_date: date, loaded_by: str
 ) -> None:
     """Merge usable delivered records into the panel, rewriting only the weeks that they touch.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
     result when repeated, so a load that stops anywhere can simply be run again.
     """
-    winners = checkpoint(claims_feed.conform(claims_feed.latest_records(records)))
-    panel = store.read(PANEL) if store.has(PANEL) else store.read_or_start(CLAIM_WEEKS, source)
-    identities = register_people(store, source, winners, in_use=[panel])
-    occupations = OCCUPATION_CODES.read(store.spark, source)
+    winners, batches = checkpoint_together(
+        claims_feed.conform(claims_feed.latest_records(records)),
+        _batches_of(claims_feed.conform(records, ["certification_week"]), loaded_by),
+    )
+    panel = store.read(PANEL) if store.has(PANEL) else store.read_or_start(CLAIM_WEEKS)
+    identities = register_people(store, winners, in_use=[panel])
+    occupations = OCCUPATION_CODES.read(store.spark, store.source)
     incoming = as_panel_rows(winners, identities, occupations, load_date)
     if store.has(PANEL):
         touched_weeks = [row[WEEK] for row in winners.select(WEEK).distinct().collect()]
@@ -57,22 +60,21 @@ def merge_records(
         store.replace_partitions(PANEL, merge_claim_weeks(touched, incoming))
     else:
         store.replace(PANEL, merge_claim_weeks(panel, incoming))
-    batches = records.select(claims_feed.field("certification_week"))
-    store.append(LOADED_BATCHES, _batches_of(batches, loaded_by))
+    store.append(LOADED_BATCHES, batches)
 
 
-def run_claims_load(store: Warehouse, source: str, load_date: date) -> None:
+def run_claims_load(store: Warehouse, load_date: date) -> None:
     """Quarantine the feed's unusable records and merge the batches that are not loaded yet."""
-    feed = CLAIMS_FEED.read(store.spark, source)
+    feed = CLAIMS_FEED.read(store.spark, store.source)
     _, loaded = run_together(
         store.spark,
         [
             lambda: store.replace(REJECTED_CLAIMS, claims_feed.rejected(feed)),
-            lambda: loaded_batches(store, source),
+            lambda: loaded_batches(store),
         ],
     )
     new_records = claims_feed.outside_batches(claims_feed.usable(feed), loaded)
-    merge_records(store, source, new_records, load_date, loaded_by="weekly_load")
+    merge_records(store, new_records, load_date, loaded_by="weekly_load")
 
 
 def action_on(load_date: date) -> Column:
@@ -89,8 +91,8 @@ def load_claims(
     A new warehouse starts from the panel and map in ``source``, which is never changed. Returns
     every panel row of a known person, with what the load did to it.
     """
-    store = Warehouse(spark, warehouse)
-    run_claims_load(store, source, load_date)
+    store = Warehouse(spark, warehouse, source)
+    run_claims_load(store, load_date)
     return (
         store.read(PANEL)
         .join(store.read(PERSON_IDS), "ssn_id")

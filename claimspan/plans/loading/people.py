@@ -14,15 +14,18 @@ from claimspan.sources.warehouse import Warehouse
 
 
 def register_people(
-    store: Warehouse, source: str, hashes: DataFrame, in_use: Sequence[DataFrame] = ()
+    store: Warehouse, hashes: DataFrame, in_use: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Give every unseen ``ssn`` an id, store the extended map, and return all of it.
 
     The map is stored before any table uses the new ids, so a restarted load finds them again.
     New ids also lie above those of the ``in_use`` tables, which may hold people the map lacks.
     """
-    known = store.read_or_start(PERSON_IDS, source)
-    fresh = new_identities(hashes, known, highest_id(known, *in_use))
+    known = store.read_or_start(PERSON_IDS)
+    last_id = highest_id(known, *in_use)
+    if last_id and not (store.has(PERSON_IDS) or store.can_start(PERSON_IDS)):
+        raise FileNotFoundError(f"ids are in use, but {store.source} has no {PERSON_IDS.name}")
+    fresh = new_identities(hashes, known, last_id)
     if store.has(PERSON_IDS):
         store.append(PERSON_IDS, fresh)
     else:
@@ -35,7 +38,7 @@ def assign_person_ids(spark: SparkSession, source: str, warehouse: str | None =
 
     Returns each hash with its id, the id that it had in the source, and the feeds that hold it.
     """
-    store = Warehouse(spark, warehouse)
+    store = Warehouse(spark, warehouse, source)
     claims = CLAIMS_FEED.read(spark, source).selectExpr("social_security_number AS ssn", "true AS c")
     wages = WAGE_FEED.read(spark, source).selectExpr("ssn", "false AS c")
     seen = checkpoint(
@@ -44,7 +47,7 @@ def assign_person_ids(spark: SparkSession, source: str, warehouse: str | None =
         .groupBy("ssn")
         .agg(F.expr("bool_or(c) AS in_claims"), F.expr("bool_or(NOT c) AS in_wages"))
     )
-    identities = register_people(store, source, seen)
+    identities = register_people(store, seen)
     for key in PERSON_IDS.columns:
         check_key(identities, [key], PERSON_IDS.name)
     before = PERSON_IDS.read(spark, source).withColumnRenamed("ssn_id", "old_ssn_id")

@@ -41,7 +41,7 @@ def read_quarter_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFra
 
 
 def run_wage_load(
-    store: Warehouse, source: str, feed: DataFrame, year: int, load_date: date
+    store: Warehouse, feed: DataFrame, year: int, load_date: date
 ) -> None:
     """Quarantine the doubtful records of ``feed`` and make the others the whole wage table."""
     jobs = checkpoint(wages.reported_jobs(feed, year))
@@ -52,7 +52,7 @@ def run_wage_load(
         store.spark,
         [
             lambda: store.replace(REJECTED_WAGES, rejected),
-            lambda: register_people(store, source, accepted, in_use=panel),
+            lambda: register_people(store, accepted, in_use=panel),
         ],
     )
     with_ids = accepted.join(identities, "ssn", "left")
@@ -73,9 +73,9 @@ def load_wages(
     The files are the source's stacked wage feed, or the ``quarter_files`` named by quarter.
     Returns the written rows with their hashes looked up again.
     """
-    store = Warehouse(spark, warehouse)
+    store = Warehouse(spark, warehouse, source)
     feed = read_quarter_files(spark, quarter_files) if quarter_files else WAGE_FEED.read(spark, source)
-    run_wage_load(store, source, feed, year, load_date)
+    run_wage_load(store, feed, year, load_date)
     return (
         store.read(QUARTER_WAGES)
         .join(store.read(PERSON_IDS), "ssn_id")

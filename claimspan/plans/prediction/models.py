@@ -1,7 +1,7 @@
 """Fitting, scoring and explaining the logistic regression, the tree and the forest.
 
-Each job builds the model table from ``source`` by ``spec``, unless ``model_table`` names a folder
-in which ``build_model_table`` has saved one. No label of the later cohort is used in any fit.
+Each job builds the model table from ``source`` by ``spec``, unless ``model_table`` is the path of
+a saved one, statewide or regional. No label of the later cohort is used in any fit.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from claimspan.operators.encoding import temporal_split
 from claimspan.operators.evaluation import SCORE
 from claimspan.operators.features import FeatureSpec
 from claimspan.plans.features.model_table import (
+    MODEL_TABLE,
     build_model_table,
     prepare_spells,
     read_model_table,
@@ -54,8 +55,9 @@ def compare_models(
 ) -> DataFrame:
     """Train each model on the saved model table and compare them at the share that can be helped."""
     if model_table is None:
-        model_table = new_folder(spark, "features")
-        build_model_table(spark, source, model_table, spec=spec)
+        output = new_folder(spark, "features")
+        build_model_table(spark, source, output, spec=spec)
+        model_table = f"{output}/{MODEL_TABLE}"
     table = checkpoint(read_model_table(spark, model_table, spec))
     return comparison.compare(table, spec.scaled_numbers, models, share, seed).drop("train_rows")
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ def session_builder(app_name: str = "claimspan") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -70,6 +72,13 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share rows among all cores before costly work; Spark would size the tasks by bytes alone."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
@@ -77,6 +86,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def checkpoint_together(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint several independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(checkpoint, frame) for frame in frames])
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records held in memory, such as the terms of a fitted model."""
     struct = StructType.fromDDL(schema)

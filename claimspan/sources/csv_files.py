@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspan.runtime import new_folder, run_together
@@ -25,7 +26,7 @@ _STRICT_READ = {**_QUOTING, "multiLine": True, "enforceSchema": False, "mode": "
 
 # In a delivery a bare empty field is null and "" is empty text. Spark keeps the two apart only if
 # its null token is something else, so the token is made of Unicode non-characters.
-DELIVERY_READ_OPTIONS = {**_STRICT_READ, "nullValue": "￿￾￿"}
+DELIVERY_READ_OPTIONS = {**_STRICT_READ, "nullValue": "\uffff\ufffe\uffff"}
 DELIVERY_WRITE_OPTIONS = _QUOTING
 
 REPORT_NULL = "NA"
@@ -42,6 +43,13 @@ def read_report(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def _as_flat_text(report: DataFrame) -> DataFrame:
+    """CSV has no lists or bytes, so lists become JSON and bytes become hexadecimal."""
+    lists = {name: F.to_json(name) for name, kind in report.dtypes if kind.startswith("array")}
+    binary = {name: F.hex(name) for name, kind in report.dtypes if kind == "binary"}
+    return report.withColumns(lists | binary)
+
+
 def write_reports(
     spark: SparkSession,
     output: str | None,
@@ -58,7 +66,7 @@ def write_reports(
         folder.set_aside(name, stamp)
 
     def write(name: str) -> None:
-        writer = reports[name].write.options(**_QUOTING, nullValue=REPORT_NULL)
+        writer = _as_flat_text(reports[name]).write.options(**_QUOTING, nullValue=REPORT_NULL)
         writer.partitionBy(*split_by).csv(folder.path(name))
 
     run_together(spark, [partial(write, name) for name in reports])

@@ -28,6 +28,11 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
+    def is_same_as(self, other: "Folder") -> bool:
+        """Whether both name one folder, however they spell it."""
+        mine, theirs = (folder._fs.makeQualified(folder._entry(".")) for folder in [self, other])
+        return mine.equals(theirs)
+
     def holds(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))

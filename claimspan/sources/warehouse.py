@@ -22,11 +22,17 @@ _APPROVED_PARTITIONS = "_approved/partitions"
 
 
 class Warehouse:
-    """Write access to the tables in ``folder``, or in a new shared folder if there is none."""
+    """Write access to the tables in ``folder``, or in a new shared folder if there is none.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    A table that is not created yet starts from its copy in ``source``, which is only ever read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: str | None = None):
         self.spark = spark
+        self.source = source
         self.folder = Folder(spark, folder or new_folder(spark, "warehouse"))
+        if source is not None and self.folder.is_same_as(Folder(spark, source)):
+            raise ValueError(f"the warehouse must be another folder than the source {source}")
         self._publish_approved()
 
     def has(self, table: Table) -> bool:
@@ -37,12 +43,16 @@ class Warehouse:
         """The table's rows as they are now."""
         return self._read(table, table.file_name)
 
-    def read_or_start(self, table: Table, source: str | None = None) -> DataFrame:
-        """The table's rows; until it is created, those of its copy in ``source``, or else none."""
+    def can_start(self, table: Table) -> bool:
+        """Whether the source holds a copy of the table to start from."""
+        return self.source is not None and table.lies_in(self.spark, self.source)
+
+    def read_or_start(self, table: Table) -> DataFrame:
+        """The table's rows; until it is created, those of its copy in the source, or else none."""
         if self.has(table):
             return self.read(table)
-        if source is not None and table.lies_in(self.spark, source):
-            return table.read(self.spark, source)
+        if self.can_start(table):
+            return table.read(self.spark, self.source)
         return small_table(self.spark, [], table.schema)
 
     def append(self, table: Table, rows: DataFrame) -> None:

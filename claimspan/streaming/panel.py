@@ -28,12 +28,12 @@ REJECTED_DELIVERIES = Table(
 
 
 def apply_delivery(
-    store: Warehouse, source: str, records: DataFrame, delivery: int, load_date: date
+    store: Warehouse, records: DataFrame, delivery: int, load_date: date
 ) -> None:
     """Quarantine and merge one delivery. Applying it a second time changes no result."""
     records = checkpoint(records)
     rejected = claims_feed.rejected(records).withColumn("delivery", F.lit(delivery))
-    closed = loaded_batches(store, source).filter(F.col("loaded_by") != LOADED_BY)
+    closed = loaded_batches(store).filter(F.col("loaded_by") != LOADED_BY)
     batch = claims_feed.field("certification_week")
     received = claims_feed.outside_batches(claims_feed.usable(records), closed).select("*", batch)
     _, _, batches = run_together(
@@ -45,7 +45,7 @@ def apply_delivery(
         ],
     )
     whole_batches = store.read(RECEIVED_CLAIMS).filter(F.col("certification_week").isin(batches))
-    merge_records(store, source, whole_batches.drop("certification_week"), load_date, LOADED_BY)
+    merge_records(store, whole_batches.drop("certification_week"), load_date, LOADED_BY)
 
 
 def stream_weekly_load(
@@ -56,14 +56,14 @@ def stream_weekly_load(
     However the records are split into files and in whatever order these arrive, the panel ends up
     as ``load_claims`` would leave it. ``source`` holds the starting panel, map and crosswalk.
     """
-    store = Warehouse(spark, warehouse)
+    store = Warehouse(spark, warehouse, source)
 
     def apply(records: DataFrame, delivery: int) -> None:
-        apply_delivery(store, source, records, delivery, load_date)
+        apply_delivery(store, records, delivery, load_date)
 
     catch_up(inbox.records(spark).writeStream.foreachBatch(apply), store, "stream_weekly_load")
     return (
-        store.read_or_start(PANEL, source)
-        .join(store.read_or_start(PERSON_IDS, source), "ssn_id")
+        store.read_or_start(PANEL)
+        .join(store.read_or_start(PERSON_IDS), "ssn_id")
         .select("ssn", "week_end_date", "ssn_id", "certification_week", "total_pay")
     )

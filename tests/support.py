@@ -4,13 +4,15 @@ import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from claimspan.runtime import small_table
 from claimspan.sources import tables
 from claimspan.sources.tables import CLAIMS_FEED, Table
 
@@ -81,6 +83,18 @@ def feed_record(person: str | None, week_end: str | None, batch: str | None, **c
     return {**dict.fromkeys(CLAIMS_FEED.columns), **keys, **columns}
 
 
+def wage_record(person: str | None, employer: str | None, wage: str | None, **columns) -> dict:
+    """One reported wage of the first quarter of 2019."""
+    filed = {"year": 2019, "quarter": 1, "file_quarter": 1}
+    amount = None if wage is None else Decimal(wage)
+    return {**filed, "ssn": person, "empr_no": employer, "wage": amount, **columns}
+
+
+def frame(spark: SparkSession, table: Table, records: Iterable[Mapping]) -> DataFrame:
+    """Records as a DataFrame with the table's columns; absent ones are null."""
+    return small_table(spark, records, table.schema)
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the source tables as views."""
     with duckdb.connect() as database:
