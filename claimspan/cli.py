@@ -34,7 +34,8 @@ def _converter(hint: Any) -> Callable[[str], Any]:
         pairs = (pair.split("=", 1) for pair in text.split(";"))
         return {contents[0](key): contents[1](value) for key, value in pairs}
 
-    return {Sequence: listed, Mapping: mapped, date: date.fromisoformat}.get(container or hint, hint)
+    converters = {Sequence: listed, Mapping: mapped, date: date.fromisoformat}
+    return converters.get(container or hint, hint)
 
 
 def _parameters(target: Callable) -> list[tuple[str, Any, bool]]:

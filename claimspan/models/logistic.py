@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -26,7 +26,11 @@ COEFFICIENT_SCHEMA = (
 
 # A term is collinear if earlier terms leave less than this share of its square sum unexplained.
 COLLINEARITY_TOLERANCE = 1e-10
-MAX_ITERATIONS = 25
+
+# Where labels are separated there is no maximum, and the solver can overshoot while chasing it.
+# A fit that ends up worse than a coin toss is repeated with the next lower limit.
+ITERATION_LIMITS = (25, 12, 6, 3, 1)
+COIN_TOSS_DEVIANCE = 2 * math.log(2) + 1e-9
 
 
 def term_names(features: Features) -> list[str]:
@@ -51,6 +55,12 @@ def with_terms(rows: DataFrame, features: Features) -> DataFrame:
     return assembler.transform(encoded.withColumn("_one", F.lit(1.0)))
 
 
+def gram_matrix(rows: DataFrame, vectors: str, size: int) -> np.ndarray:
+    """X'X of a vector column, summed on the executors. It has one row and column per term."""
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select(vectors)), numCols=size)
+    return matrix.computeGramianMatrix().toArray()
+
+
 def independent_terms(gram: np.ndarray) -> list[int]:
     """From X'X, the positions of the terms that are no linear combination of earlier ones."""
     unexplained, kept = gram.copy(), []
@@ -80,26 +90,40 @@ class Logistic:
     def fit(cls, training: TrainingSet) -> "Logistic":
         """Fit by maximum likelihood, after dropping constant and collinear terms."""
         encoded = checkpoint(with_terms(training.rows, training.features).select("label", "terms"))
-        design = RowMatrix(
-            MLUtils.convertVectorColumnsFromML(encoded.select("terms")),
-            numCols=len(term_names(training.features)),
-        )
-        slopes = independent_terms(design.computeGramianMatrix().toArray())[1:]
-        regression = GeneralizedLinearRegression(
-            family="binomial", link="logit", maxIter=MAX_ITERATIONS, predictionCol=SCORE
-        )
-        return cls(training, slopes, regression.fit(_keep_slopes(encoded, slopes)))
+        gram = gram_matrix(encoded, "terms", len(term_names(training.features)))
+        slopes = independent_terms(gram)[1:]
+        regression = GeneralizedLinearRegression(family="binomial", predictionCol=SCORE)
+        for limit in ITERATION_LIMITS:
+            model = regression.setMaxIter(limit).fit(_keep_slopes(encoded, slopes))
+            if model.summary.deviance <= COIN_TOSS_DEVIANCE * training.size:
+                break
+        return cls(training, slopes, model)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predict_score``, the fitted probability of label 1."""
         encoded = _keep_slopes(with_terms(rows, self.training.features), self.slopes)
         return self.model.transform(encoded).selectExpr(*rows.columns, SCORE)
 
+    def standard_errors(self) -> np.ndarray:
+        """Those of the intercept and slopes, from the inverse of the information matrix X'WX.
+
+        Terms that separate the labels make it all but singular. Spark's own summary then has no
+        errors at all; here those terms get huge ones, and the others stay right.
+        """
+        root_weight = F.sqrt(F.col(SCORE) * (1 - F.col(SCORE)))
+        fitted = self.model.summary.predictions.withColumn("_root_weight", root_weight)
+        scaler = Interaction(inputCols=["_root_weight", "terms"], outputCol="_weighted")
+        weighted = scaler.transform(fitted)
+        information = gram_matrix(weighted, "_weighted", len(term_names(self.training.features)))
+        estimated = [0, *self.slopes]
+        strengths, directions = np.linalg.eigh(information[np.ix_(estimated, estimated)])
+        return np.sqrt(directions**2 @ (1 / np.maximum(strengths, np.finfo(float).eps)))
+
     def coefficients(self) -> DataFrame:
         """One row per term with its Wald test; a dropped term has null statistics."""
-        summary, names = self.model.summary, term_names(self.training.features)
-        estimated = [*(names[position] for position in self.slopes), INTERCEPT]
-        estimates = [*self.model.coefficients, self.model.intercept]
+        names = term_names(self.training.features)
+        estimated = [INTERCEPT, *(names[position] for position in self.slopes)]
+        estimates = [self.model.intercept, *self.model.coefficients.toArray()]
         tests = {
             term: {
                 "estimate": estimate,
@@ -107,9 +131,9 @@ class Logistic:
                 "z_value": estimate / error,
                 "p_value": math.erfc(abs(estimate / error) / math.sqrt(2)),
             }
-            for term, estimate, error in zip(estimated, estimates, summary.coefficientStandardErrors)
+            for term, estimate, error in zip(estimated, estimates, self.standard_errors())
         }
-        deviance = summary.deviance
+        deviance = self.model.summary.deviance
         fit = {
             "train_rows": self.training.size,
             "deviance": deviance,

@@ -25,7 +25,7 @@ def error_increase(
     lenders = circle.select(
         F.expr("rank % group_rows + 1 AS rank"), F.struct(*features).alias("_lent")
     )
-    borrowed = {name: F.expr(f"if(feature <=> '{name}', _lent.{name}, {name})") for name in features}
+    borrowed = {x: F.expr(f"if(feature <=> '{x}', _lent.{x}, {x})") for x in features}
     variants = (
         spread(circle, "rank")
         .join(lenders.hint("merge"), "rank")

@@ -1,6 +1,6 @@
 """Histograms in which every shown bar rests on enough people. Inputs have one row per person."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def _progress(waiting: Column, closed: Column) -> Column:
     return F.struct(waiting.cast("int").alias("waiting"), closed.cast("bigint").alias("closed"))
 
 
-def _for_each_start(effect, min_people: int) -> Column:
+def _for_each_start(effect: Callable[[Column], Column], min_people: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(min_people - 1)), effect)
 
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,14 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def has_date_of(rows: DataFrame, column: str) -> Column:
+    """A test for the dates that ``rows`` hold in ``column``, for reading only their partitions.
+
+    The distinct dates are collected; the calendar bounds them however many rows there are.
+    """
+    return F.col(column).isin([row[0] for row in rows.select(column).distinct().collect()])
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

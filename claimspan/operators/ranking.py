@@ -23,7 +23,7 @@ def in_slices(rows: DataFrame, position: Column, by: Sequence[str] = ()) -> Data
 def slice_offsets(
     sliced: DataFrame, weight: Column, by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per slice: the weight ``_within`` it, ``_before`` it and in its group's ``_total``."""
+    """Per slice: the weight ``_within`` it, ``_before`` it and in its group's ``_total``."""
     group = Window.partitionBy(*(F.col(SLICE)[column] for column in by))
     so_far = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = sliced.groupBy(SLICE).agg(F.sum(weight).alias("_within"), *also)

@@ -10,7 +10,6 @@ from claimspan import study
 from claimspan.functions.recodes import cohort_label, education_label
 from claimspan.operators import crosswalks
 from claimspan.operators.cohorts import (
-    entry_cohort,
     exit_curves,
     exit_rates_at,
     named_cohorts,
@@ -19,6 +18,7 @@ from claimspan.operators.cohorts import (
 )
 from claimspan.operators.crosswalks import INDUSTRY, INDUSTRY_NAME, at_level
 from claimspan.operators.subgroups import DIMENSIONS, by_dimension
+from claimspan.plans.inputs import read_entry_cohort
 from claimspan.runtime import checkpoint
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_REGIONS, INDUSTRY_GROUPS
@@ -28,11 +28,6 @@ _CURVE = ["week_number", "claimant_count", "cohort_start_pop", "stay_pct", "exit
 _PRESENCE = ["ssn_id", "week_end_date", "byr_start_week"]
 
 
-def read_entry_cohort(spark: SparkSession, source: str, entry_weeks: Sequence[date]) -> DataFrame:
-    """The source panel's rows of the new claims that began in one of ``entry_weeks``."""
-    return entry_cohort(CLAIM_WEEKS.read(spark, source), entry_weeks)
-
-
 def _curves_file(curves: DataFrame, groups: Sequence[str]) -> DataFrame:
     return curves.select(*groups, *_CURVE).orderBy(*groups, "week_number")
 

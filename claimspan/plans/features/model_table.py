@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from claimspan.operators import features
 from claimspan.operators.crosswalks import within_regions
 from claimspan.operators.features import CATEGORIES, FeatureSpec
-from claimspan.plans.features.spells import read_annual_wages, read_cohort_claims
 from claimspan.plans.features.spending import spending_lags
+from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
 from claimspan.runtime import checkpoint
 from claimspan.sources.csv_files import read_report, write_reports
 from claimspan.sources.tables import COUNTY_REGIONS, INDUSTRY_GROUPS

@@ -8,26 +8,15 @@ from pyspark.sql import functions as F
 from claimspan.functions.dates import week_number
 from claimspan.functions.recodes import DEMOGRAPHIC_CODES
 from claimspan.operators import features
-from claimspan.operators.cohorts import named_cohorts
 from claimspan.operators.encoding import encode_dummies, split_label
 from claimspan.operators.features import CATEGORIES, SPELL, FeatureSpec
 from claimspan.operators.profiling import changed_attributes, null_counts
-from claimspan.operators.wages import wages_by_id
+from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import CLAIM_WEEKS, INDUSTRY_GROUPS, PERSON_IDS, WAGE_FEED
+from claimspan.sources.tables import CLAIM_WEEKS, INDUSTRY_GROUPS
 from claimspan.study import COHORTS, HORIZON_WEEKS, TRAIN_COHORT, Cohorts
 
 
-def read_cohort_claims(spark: SparkSession, source: str, cohorts: Cohorts) -> DataFrame:
-    """The source panel's rows of the cohorts' new claims, with their ``cohort``."""
-    return named_cohorts(CLAIM_WEEKS.read(spark, source), cohorts)
-
-
-def read_annual_wages(spark: SparkSession, source: str, year: int) -> DataFrame:
-    """The source's accepted wages of ``year``, totalled per ``ssn_id``."""
-    return wages_by_id(WAGE_FEED.read(spark, source), PERSON_IDS.read(spark, source), year)
-
-
 def null_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count missing values in every column of the claims panel, in rows and in people affected."""
     return null_counts(CLAIM_WEEKS.read(spark, source), list(CLAIM_WEEKS.columns))
@@ -66,7 +55,7 @@ def entry_week_repairs(
 def spell_labels(
     spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
-    """Label each cohort member as a slow exiter, who claimed for the whole horizon, or a fast one."""
+    """Label each cohort member as a slow exiter, who claimed the whole horizon, or not."""
     repaired = features.repair_entry_weeks(read_cohort_claims(spark, source, spec.cohorts))
     return features.label_spells(repaired, spec.horizon, first_week=spec.first_week)
 

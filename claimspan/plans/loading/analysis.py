@@ -132,7 +132,8 @@ def refresh_all_tables(
     analysis = write_analysis_table(store, claims, wages, year, load_date)
     write_sample(store, analysis_table(year), analysis, share, seed)
 
-    loaded = claims.groupBy(WEEK).agg(F.count_if(action_on(load_date) != "kept").alias("loaded_rows"))
+    is_loaded = action_on(load_date) != "kept"
+    loaded = claims.groupBy(WEEK).agg(F.count_if(is_loaded).alias("loaded_rows"))
     totals = analysis.groupBy(WEEK).agg(
         F.count("*").alias("claimant_count"),
         F.count(wages_column(year)).alias("with_wages"),

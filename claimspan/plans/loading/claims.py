@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimspan.operators import claims_feed
 from claimspan.operators.cross_section import WEEK
+from claimspan.operators.keys import has_date_of
 from claimspan.operators.merge import as_panel_rows, merge_claim_weeks
 from claimspan.plans.loading.people import register_people
 from claimspan.runtime import checkpoint_together, run_together
@@ -55,8 +56,7 @@ def merge_records(
     occupations = OCCUPATION_CODES.read(store.spark, store.source)
     incoming = as_panel_rows(winners, identities, occupations, load_date)
     if store.has(PANEL):
-        touched_weeks = [row[WEEK] for row in winners.select(WEEK).distinct().collect()]
-        touched = panel.filter(F.col(WEEK).isin(touched_weeks))
+        touched = panel.filter(has_date_of(winners, WEEK))
         store.replace_partitions(PANEL, merge_claim_weeks(touched, incoming))
     else:
         store.replace(PANEL, merge_claim_weeks(panel, incoming))

@@ -12,6 +12,7 @@ FROM (
                 THEN try_strptime(week_end_date, '%Y%m%d')::DATE END AS benefit_week,
            CASE WHEN benefit_year_end SIMILAR TO '[0-9]{8}' AND benefit_year_end >= '0001'
                 THEN try_strptime(benefit_year_end, '%Y%m%d')::DATE END AS year_end,
-           CASE WHEN total_pay SIMILAR TO ' *[+-]?[0-9]+ *' THEN try_cast(total_pay AS INT) END AS pay
+           CASE WHEN total_pay SIMILAR TO ' *[+-]?[0-9]+ *'
+                THEN try_cast(total_pay AS INT) END AS pay
     FROM claims_feed
 )

@@ -4,8 +4,9 @@ WITH ids AS (
     SELECT ssn, ssn_id FROM person_ids
     UNION ALL
     SELECT ssn,
-           row_number() OVER (ORDER BY ssn)
-           + greatest((SELECT max(ssn_id) FROM person_ids), (SELECT max(ssn_id) FROM claim_weeks), 0)
+           row_number() OVER (ORDER BY ssn) + greatest(
+               (SELECT max(ssn_id) FROM person_ids), (SELECT max(ssn_id) FROM claim_weeks), 0
+           )
     FROM (SELECT ssn FROM incoming_claims EXCEPT SELECT ssn FROM person_ids)
 ),
 loaded AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.functions.parsing import is_filled
+from claimspan.operators.claims_feed import field
 from claimspan.operators.identity import highest_id, new_identities
 from claimspan.operators.keys import check_key, stack
 from claimspan.runtime import checkpoint
@@ -39,13 +40,13 @@ def assign_person_ids(spark: SparkSession, source: str, warehouse: str | None =
     Returns each hash with its id, the id that it had in the source, and the feeds that hold it.
     """
     store = Warehouse(spark, warehouse, source)
-    claims = CLAIMS_FEED.read(spark, source).selectExpr("social_security_number AS ssn", "true AS c")
-    wages = WAGE_FEED.read(spark, source).selectExpr("ssn", "false AS c")
+    claims = CLAIMS_FEED.read(spark, source).select(field("ssn"), F.lit(True).alias("claimed"))
+    wages = WAGE_FEED.read(spark, source).select("ssn", F.lit(False).alias("claimed"))
     seen = checkpoint(
         stack([claims, wages])
         .filter(is_filled(F.col("ssn")))
         .groupBy("ssn")
-        .agg(F.expr("bool_or(c) AS in_claims"), F.expr("bool_or(NOT c) AS in_wages"))
+        .agg(F.expr("bool_or(claimed) AS in_claims"), F.expr("bool_or(NOT claimed) AS in_wages"))
     )
     identities = register_people(store, seen)
     for key in PERSON_IDS.columns:

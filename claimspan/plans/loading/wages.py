@@ -74,7 +74,10 @@ def load_wages(
     Returns the written rows with their hashes looked up again.
     """
     store = Warehouse(spark, warehouse, source)
-    feed = read_quarter_files(spark, quarter_files) if quarter_files else WAGE_FEED.read(spark, source)
+    if quarter_files:
+        feed = read_quarter_files(spark, quarter_files)
+    else:
+        feed = WAGE_FEED.read(spark, source)
     run_wage_load(store, feed, year, load_date)
     return (
         store.read(QUARTER_WAGES)

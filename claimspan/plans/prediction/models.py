@@ -53,7 +53,7 @@ def compare_models(
     spec: FeatureSpec = FeatureSpec(),
     model_table: str | None = None,
 ) -> DataFrame:
-    """Train each model on the saved model table and compare them at the share that can be helped."""
+    """Train each model from the saved model table; compare them at the share that gets help."""
     if model_table is None:
         output = new_folder(spark, "features")
         build_model_table(spark, source, output, spec=spec)

@@ -61,8 +61,8 @@ def write_exports(
     for export in exports:
         if shown := IDENTIFIERS.intersection([*export.labels, *export.values]):
             raise UnsafeRelease(f"{export.name} would show {', '.join(sorted(shown))}")
-    failing = stack([e.failing_rows(min_units).select(F.lit(e.name).alias("name")) for e in exports])
-    if names := sorted(row.name for row in failing.distinct().collect()):
+    failing = [e.failing_rows(min_units).select(F.lit(e.name).alias("name")) for e in exports]
+    if names := sorted(row.name for row in stack(failing).distinct().collect()):
         raise UnsafeRelease(f"{', '.join(names)} would show numbers behind fewer than {min_units}")
 
     files = {}

@@ -16,10 +16,9 @@ from claimspan.operators.crosswalks import INDUSTRY, at_level
 from claimspan.operators.disclosure import COUNT, suppress_small
 from claimspan.operators.keys import stack
 from claimspan.operators.wages import accepted_wages
-from claimspan.plans.cohorts.exits import read_entry_cohort
+from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.plans.release.exports import Export, write_exports
 from claimspan.plans.trends.peaks import peak_county_rates, state_and_industry_counts
-from claimspan.plans.trends.reports import read_regular_claims
 from claimspan.runtime import checkpoint, run_together
 from claimspan.sources.tables import WAGE_FEED
 from claimspan.study import BASE_YEAR, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START

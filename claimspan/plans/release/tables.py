@@ -16,9 +16,8 @@ from claimspan.operators.encoding import level_counts, split_label
 from claimspan.operators.evaluation import SCORE
 from claimspan.operators.features import CATEGORIES, FeatureSpec
 from claimspan.operators.wages import accepted_wages, wages_column, wages_per_person
-from claimspan.plans.cohorts.exits import read_entry_cohort
 from claimspan.plans.features.model_table import covered_spells
-from claimspan.plans.trends.reports import read_regular_claims
+from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.runtime import checkpoint
 from claimspan.sources.tables import COUNTY_REGIONS, HOLDOUT_SCORES, INDUSTRY_GROUPS, WAGE_FEED
 from claimspan.study import BASE_YEAR, HOME_STATE, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START
@@ -31,7 +30,7 @@ def safe_exit_rates(
     min_people: int = MIN_PEOPLE,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
 ) -> DataFrame:
-    """Share of a cohort gone by each week, by industry, cut to the rows that are safe to release."""
+    """Share of a cohort gone by each week, by industry, cut to the rows safe to release."""
     cohort = read_entry_cohort(spark, source, entry_weeks)
     claims = by_industry(cohort, INDUSTRY_GROUPS.read(spark, source))
     return disclosure.safe_proportions(exit_curves(claims, [INDUSTRY]), min_people)
@@ -70,7 +69,7 @@ def suppress_small_cells(
 def secondary_suppression(
     spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
 ) -> DataFrame:
-    """Weekly industry counts with their total, hiding a second cell wherever one is hidden alone."""
+    """Weekly industry counts with their total, hiding a second cell beside a lone hidden one."""
     claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
     counts = weekly_counts(by_industry(claims, groups), [INDUSTRY])
     protected = disclosure.suppress_with_total(counts, [WEEK], INDUSTRY, min_people)
@@ -85,7 +84,7 @@ def two_way_suppression(
     since: date = TREND_START,
     state: str = HOME_STATE,
 ) -> DataFrame:
-    """Weekly region-by-industry counts in which no hidden cell can be worked out from one margin."""
+    """Weekly region-by-industry counts in which no single margin gives a hidden cell away."""
     claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
     placed = within_regions(by_industry(claims, groups), COUNTY_REGIONS.read(spark, source), state)
     counts = weekly_counts(placed, ["region", INDUSTRY])

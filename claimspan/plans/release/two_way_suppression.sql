@@ -16,7 +16,8 @@ WITH RECURSIVE steps AS (
                     down ORDER BY hidden IS NOT NULL, people, region
                 ) = 1 THEN step + 1 END
     FROM steps
-    WINDOW across AS (PARTITION BY week_end_date, region), down AS (PARTITION BY week_end_date, code)
+    WINDOW across AS (PARTITION BY week_end_date, region),
+           down AS (PARTITION BY week_end_date, code)
     QUALIFY max(hidden) OVER () = step
 )
 SELECT week_end_date, region, code AS naics_maj_code_rv, min(hidden) AS hidden_round,

@@ -15,12 +15,9 @@ from claimspan.operators.cross_section import WEEK
 from claimspan.operators.crosswalks import INDUSTRY, INDUSTRY_NAME, attach_outline
 from claimspan.operators.keys import stack
 from claimspan.plans.cohorts.exits import cohort_exit_report, regional_exit_report
+from claimspan.plans.inputs import read_regular_claims
 from claimspan.plans.trends.peaks import peak_county_rates
-from claimspan.plans.trends.reports import (
-    cross_section_report,
-    read_regular_claims,
-    regional_cross_section_report,
-)
+from claimspan.plans.trends.reports import cross_section_report, regional_cross_section_report
 from claimspan.runtime import checkpoint, new_folder, run_together
 from claimspan.sources.csv_files import read_report, write_reports
 from claimspan.sources.tables import COUNTY_AREAS
@@ -130,7 +127,7 @@ def annotated_claimant_trend(
     policy_week: date = study.POLICY_WEEK,
     first_tick: date = study.FIRST_TICK,
 ) -> DataFrame:
-    """The statewide trend over complete weeks, marked with the policy date, peak and axis labels."""
+    """The statewide trend over complete weeks, with the policy date, peak and axis labels."""
     counts = checkpoint(cross_section.weekly_counts(read_regular_claims(spark, source, since)))
     trend = cross_section.complete_weeks(counts)
     return trend.withColumns(

@@ -10,7 +10,7 @@ from claimspan.operators import cross_section
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.crosswalks import INDUSTRY, by_industry
 from claimspan.operators.sampling import draw_people
-from claimspan.plans.trends.reports import read_regular_claims
+from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import broadcast_if_small, checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_LABOR, INDUSTRY_GROUPS
 from claimspan.study import ANALYSIS_START, BASE_YEAR, SAMPLE_SHARE, SEED, TREND_START
@@ -61,7 +61,7 @@ def sample_county_rates(
     share: float = SAMPLE_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Estimate peak-week county rates from the working sample, scaling the labour force to match."""
+    """Estimate peak-week county rates from the working sample, scaling the labour force down."""
     county = "county_fips_code"
     counts = checkpoint(_full_and_sample_counts(spark, source, since, share, seed, [county]))
     peak = cross_section.peak_week(cross_section.add_up(counts))

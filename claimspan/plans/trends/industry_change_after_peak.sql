@@ -1,6 +1,7 @@
 -- with: state_peak
 SELECT naics_maj_code_rv, peak_week,
-       (row_number() OVER (ORDER BY peak_count DESC, naics_maj_code_rv NULLS LAST))::INT AS peak_rank,
+       (row_number() OVER (ORDER BY peak_count DESC, naics_maj_code_rv NULLS LAST))::INT
+           AS peak_rank,
        peak_count, later_count, later_count - peak_count AS count_change,
        count_change / peak_count AS change_pct
 FROM (

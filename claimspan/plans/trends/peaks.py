@@ -9,7 +9,7 @@ from claimspan.operators import cross_section, crosswalks
 from claimspan.operators.charts import TOP_GROUPS, rank_groups, top_group_trends
 from claimspan.operators.cross_section import WEEK, complete_weeks, weekly_counts
 from claimspan.operators.crosswalks import INDUSTRY, at_level
-from claimspan.plans.trends.reports import read_regular_claims
+from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import checkpoint
 from claimspan.sources.tables import COUNTY_LABOR, COUNTY_REGIONS, INDUSTRY_GROUPS
 from claimspan.study import HOME_STATE, TREND_START
@@ -33,7 +33,7 @@ def peak_county_rates(spark: SparkSession, source: str, since: date, year: int)
 
 
 def peak_weeks(spark: SparkSession, source: str, *, since: date = TREND_START) -> DataFrame:
-    """Find when claims peaked statewide and in each industry, and how far they have fallen since."""
+    """Find when claims peaked statewide and in each industry, and how far they have fallen."""
     counts = state_and_industry_counts(spark, source, since)
     last_week = cross_section.newest_week(complete_weeks(at_level(counts, "state")))
     last_count = F.sum(F.col("claimant_count") * (F.col(WEEK) == F.col("last_week")).cast("int"))

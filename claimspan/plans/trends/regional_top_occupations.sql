@@ -13,8 +13,9 @@ counts AS (
 ),
 leaders AS (
     SELECT region, occupation_major_code, week_end_date AS peak_week,
-           (row_number() OVER (PARTITION BY region ORDER BY claimant_count DESC, occupation_major_code))::INT
-               AS peak_rank
+           (row_number() OVER (
+               PARTITION BY region ORDER BY claimant_count DESC, occupation_major_code
+           ))::INT AS peak_rank
     FROM counts
     JOIN peaks USING (region, week_end_date)
 )

@@ -20,6 +20,7 @@ from claimspan.operators.cross_section import WEEK, regular_claims, weekly_count
 from claimspan.operators.crosswalks import INDUSTRY, INDUSTRY_NAME, at_level
 from claimspan.operators.percentiles import exact_percentiles
 from claimspan.operators.subgroups import DIMENSIONS, by_dimension
+from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import checkpoint, run_together
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.database import Connection, read_sql_table
@@ -29,11 +30,6 @@ from claimspan.study import HOME_STATE, TREND_START
 PAY_REPORT_INDUSTRIES = 3
 
 
-def read_regular_claims(spark: SparkSession, source: str, since: date) -> DataFrame:
-    """The source panel's regular-programme rows from ``since`` on."""
-    return regular_claims(CLAIM_WEEKS.read(spark, source), since)
-
-
 def _checked_report(claims: DataFrame, by: Sequence[str], report: DataFrame) -> DataFrame:
     """Compute ``report`` once, while confirming that its rows of ``claims`` are distinct people."""
     actions = [lambda: checkpoint(report), lambda: cross_section.check_grain(claims, by)]
@@ -122,9 +118,8 @@ def regional_cross_section_report(
     regions: Sequence[str] = (),
 ) -> DataFrame:
     """Weekly head counts and mean pay per region, overall and by education, saved as CSV files."""
-    claims = crosswalks.within_regions(
-        read_regular_claims(spark, source, since), COUNTY_REGIONS.read(spark, source), state, regions
-    ).withColumn("educ_recode", education_label())
+    regular = read_regular_claims(spark, source, since).withColumn("educ_recode", education_label())
+    claims = crosswalks.within_regions(regular, COUNTY_REGIONS.read(spark, source), state, regions)
     levels = crosswalks.at_two_levels(claims, "region", "education", "educ_recode")
     counts = weekly_counts_and_pay(levels, ["level", "region", "educ_recode"])
     report = _checked_report(claims, ["region"], counts)
@@ -150,9 +145,8 @@ def regional_subgroup_counts(
     regions: Sequence[str] = (),
 ) -> DataFrame:
     """Weekly head counts and mean pay per region, for the subgroups of any or all dimensions."""
-    claims = crosswalks.within_regions(
-        read_regular_claims(spark, source, since), COUNTY_REGIONS.read(spark, source), state, regions
-    )
+    regular = read_regular_claims(spark, source, since)
+    claims = crosswalks.within_regions(regular, COUNTY_REGIONS.read(spark, source), state, regions)
     grouped = crosswalks.attach_industry(claims, INDUSTRY_GROUPS.read(spark, source))
     subgroups = by_dimension(grouped, dimensions, keep=["region", WEEK, "total_pay"])
     return weekly_counts_and_pay(subgroups, ["region", "dimension", "category"])

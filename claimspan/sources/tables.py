@@ -109,7 +109,13 @@ CLAIMS_FEED = Table(
 # One quarterly wage file, and a year's files stacked with the quarter each row came in.
 WAGE_FILE = Table(
     "wage_file",
-    {"ssn": "string", "empr_no": "string", "year": "int", "quarter": "int", "wage": "decimal(18,2)"},
+    {
+        "ssn": "string",
+        "empr_no": "string",
+        "year": "int",
+        "quarter": "int",
+        "wage": "decimal(18,2)",
+    },
     delivered=True,
 )
 WAGE_FEED = replace(

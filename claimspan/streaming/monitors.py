@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimspan.functions.dates import unbroken_runs
 from claimspan.operators import claims_feed
 from claimspan.operators.cross_section import WEEK
+from claimspan.operators.keys import has_date_of
 from claimspan.runtime import checkpoint
 from claimspan.sources.tables import Table
 from claimspan.sources.warehouse import Warehouse
@@ -23,7 +24,8 @@ BATCH_QUALITY = Table(
     },
 )
 CERTIFICATIONS = Table(
-    "certifications", {"ssn": "string", WEEK: "date", "certification_week": "date", "total_pay": "int"}
+    "certifications",
+    {"ssn": "string", WEEK: "date", "certification_week": "date", "total_pay": "int"},
 )
 WEEKLY_COUNTS = Table(
     "weekly_counts",
@@ -65,7 +67,7 @@ def stream_weekly_counts(spark: SparkSession, inbox: Inbox, warehouse: str) -> D
     def update(certified: DataFrame, _: int) -> None:
         certified = checkpoint(certified.sortWithinPartitions(WEEK))
         store.append(CERTIFICATIONS, certified)
-        is_touched = F.col(WEEK).isin([row[0] for row in certified.select(WEEK).distinct().collect()])
+        is_touched = has_date_of(certified, WEEK)
         recounted = (
             claims_feed.latest_pay(store.read(CERTIFICATIONS).filter(is_touched))
             .groupBy(WEEK)
@@ -95,7 +97,9 @@ def stream_claimant_spells(spark: SparkSession, inbox: Inbox, warehouse: str) ->
         .groupBy("ssn")
         .agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
     )
-    updates = calendars.withColumns({"weeks_seen": F.size("weeks"), "spells": unbroken_runs("weeks")})
+    updates = calendars.withColumns(
+        {"weeks_seen": F.size("weeks"), "spells": unbroken_runs("weeks")}
+    )
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: store.append(SPELL_UPDATES, changed)
     )

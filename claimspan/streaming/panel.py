@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators import claims_feed
+from claimspan.operators.keys import has_date_of
 from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS, loaded_batches, merge_records
 from claimspan.runtime import checkpoint, run_together
 from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, Table
@@ -23,7 +24,9 @@ RECEIVED_CLAIMS = Table(
     partition_by=("certification_week",),
 )
 REJECTED_DELIVERIES = Table(
-    "rejected_deliveries", {**REJECTED_CLAIMS.columns, "delivery": "bigint"}, partition_by=("delivery",)
+    "rejected_deliveries",
+    {**REJECTED_CLAIMS.columns, "delivery": "bigint"},
+    partition_by=("delivery",),
 )
 
 
@@ -36,15 +39,15 @@ def apply_delivery(
     closed = loaded_batches(store).filter(F.col("loaded_by") != LOADED_BY)
     batch = claims_feed.field("certification_week")
     received = claims_feed.outside_batches(claims_feed.usable(records), closed).select("*", batch)
-    _, _, batches = run_together(
+    _, _, in_these_batches = run_together(
         store.spark,
         [
             lambda: store.replace_partitions(REJECTED_DELIVERIES, rejected),
             lambda: store.append(RECEIVED_CLAIMS, received),
-            lambda: [row[0] for row in received.select("certification_week").distinct().collect()],
+            lambda: has_date_of(received, "certification_week"),
         ],
     )
-    whole_batches = store.read(RECEIVED_CLAIMS).filter(F.col("certification_week").isin(batches))
+    whole_batches = store.read(RECEIVED_CLAIMS).filter(in_these_batches)
     merge_records(store, whole_batches.drop("certification_week"), load_date, LOADED_BY)
 
 

@@ -176,7 +176,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "person_ids": [{"ssn_id": person, "ssn": person_hash(person)} for person in PEOPLE],
         "county_regions": [{"fips": fips, "region": name} for fips, name in regions.items()],
         "industry_groups": [
-            {"naics_maj_code": code, "naics_maj_code_rv": group, "naics_maj_desc_rv": f'"{code}",\n'}
+            {"naics_maj_code": code, "naics_maj_code_rv": group, "naics_maj_desc_rv": f'"{code}\n'}
             for code, group in sectors.items()
         ],
         "occupation_codes": [

@@ -33,10 +33,10 @@ def test_results_with_arrays_or_outlines_can_be_saved(awkward_source, tmp_path):
     assert any("gender=Male" in line for line in saved_lines(tmp_path / "encode_categories"))
 
 
-@pytest.mark.parametrize("arguments", [["peak_weeks"], ["peak_weeks", "--source=x", "--since=soon"]])
-def test_missing_and_unreadable_options_are_refused(arguments):
+@pytest.mark.parametrize("options", [[], ["--source", "tables", "--since", "soon"]])
+def test_missing_and_unreadable_options_are_refused(options):
     with pytest.raises(SystemExit):
-        cli.main(arguments)
+        cli.main(["peak_weeks", *options])
 
 
 def test_help_lists_every_job():

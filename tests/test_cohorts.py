@@ -58,9 +58,10 @@ def test_an_unbroken_stay_ends_at_the_first_missed_week(spark):
 
 
 def test_the_report_saves_the_curves_of_the_chosen_entry_weeks(spark, tmp_path):
-    groups = [{"naics_maj_code": "72", "naics_maj_code_rv": "72", "naics_maj_desc_rv": "Inns, bars"}]
+    inns = {"naics_maj_code": "72", "naics_maj_code_rv": "72", "naics_maj_desc_rv": "Inns, bars"}
     panel = claim_weeks(8, [1, 2], SUMMER, naics_code="722511") + claim_weeks(9, [1], SUMMER)
-    source = write_source(tmp_path / "source", claim_weeks=FOUR_PEOPLE + panel, industry_groups=groups)
+    panel += FOUR_PEOPLE
+    source = write_source(tmp_path / "source", claim_weeks=panel, industry_groups=[inns])
     plans.cohort_exit_report(spark, source, str(tmp_path))
     plans.cohort_exit_report(spark, source, str(tmp_path), entry_weeks=[SUMMER])
     assert saved_lines(tmp_path / "state_exits") == [

@@ -1,6 +1,7 @@
 """The disclosure rules at their edges, and the files that are released."""
 
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -53,7 +54,7 @@ def test_a_second_cell_is_hidden_only_beside_a_lone_small_one(spark):
 
 def test_no_line_of_a_two_way_table_is_left_with_a_lone_hidden_cell(spark, many_partitions):
     random = Random(5)
-    counts = [(w, r, c, random.randrange(5, 90)) for w in range(30) for r in "abcd" for c in "vwxyz"]
+    counts = [(*cell, random.randrange(5, 90)) for cell in product(range(30), "abcd", "vwxyz")]
     cells = table(spark, "w int, r string, c string, claimant_count bigint", *counts)
     protected = rows(disclosure.suppress_with_margins(cells, ["w"], "r", "c"))
     hidden = [(w, r, c) for w, r, c, count, _ in protected if count is None]
@@ -116,5 +117,5 @@ def test_the_package_keeps_head_counts_apart_and_follows_the_threshold(spark, tm
     }
     assert released.filter("people < 25").isEmpty()
     for name, count in rows(released.groupBy("export_name").count()):
-        shown = [line for line in saved_lines(tmp_path / "export" / name) if not line.endswith("NA")]
-        assert len(shown) == 1 + count
+        lines = saved_lines(tmp_path / "export" / name)[1:]
+        assert sum(not line.endswith("NA") for line in lines) == count

@@ -43,7 +43,8 @@ def test_baselines_agree_with_the_ranking_and_with_chance(spark, awkward_source)
         expected = run_sql(
             source,
             "SELECT model, count(*) // 10, avg((label = 1)::INT) FILTER (rank <= model_rows // 10),"
-            f" avg((label = 1)::INT) FROM ({sql_definition('ranked_scores')}) GROUP BY 1 ORDER BY 1",
+            f" avg((label = 1)::INT) FROM ({sql_definition('ranked_scores')})"
+            " GROUP BY model ORDER BY model",
         )
         found = rows(plans.compare_baselines(spark, source))
         for row, wanted in zip(found, zip(*expected.to_pydict().values()), strict=True):

@@ -48,13 +48,14 @@ def test_benefit_year_around_a_leap_day(evaluate):
 
 
 def test_dates_must_be_real_and_exactly_eight_digits(evaluate):
-    unreadable = ["20210229", "15000229", "00000101", "2020121", " 20200328", "20200328\n", "", None]
-    cases = {"20200229": date(2020, 2, 29), **dict.fromkeys(unreadable)}
+    unreadable = ["20210229", "15000229", "00000101", "2020121", " 20200328", "20200328\n", ""]
+    cases = {"20200229": date(2020, 2, 29), None: None, **dict.fromkeys(unreadable)}
     assert evaluate(parsing.parse_date, cases, "string") == cases
 
 
 def test_batch_dates_are_month_day_and_year_of_this_century(evaluate):
-    cases = {"010921": date(2021, 1, 9), "123199": date(2099, 12, 31), "133220": None, "10921": None}
+    cases = {"010921": date(2021, 1, 9), "123199": date(2099, 12, 31)}
+    cases |= dict.fromkeys(["133220", "10921"])
     assert evaluate(parsing.parse_batch_date, cases, "string") == cases
 
 

@@ -115,7 +115,7 @@ def test_a_second_refresh_changes_nothing(spark, source, refreshed):
 
 
 @pytest.mark.parametrize("step", range(2, 11))
-def test_a_refresh_restarted_after_any_write_ends_the_same(spark, source, refreshed, tmp_path, step):
+def test_a_stopped_and_restarted_refresh_ends_the_same(spark, source, refreshed, tmp_path, step):
     totals, undisturbed = refreshed
     with stop_before_step(step), pytest.raises(Stopped):
         plans.refresh_all_tables(spark, source, str(tmp_path), share=0.5)

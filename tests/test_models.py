@@ -109,6 +109,17 @@ def test_constant_and_collinear_terms_keep_their_row_without_statistics(spark):
     assert terms.filter("p_value BETWEEN 0 AND 1 AND abs(aic - deviance - 10) < 1e-9").count() == 5
 
 
+def test_a_separating_level_leaves_the_other_terms_right(spark):
+    records = planted(300)
+    always_slow = [{**record, "trade": "z", "label": 1} for record in planted(305)[300:]]
+    found = Logistic.fit(training_set(spark, records + always_slow)).coefficients().toPandas()
+    others = found[found.term != "trade=z"]
+    estimates, errors, _ = newton_fit(pd.DataFrame(records), list(others.term))
+    assert list(others.estimate) == pytest.approx(estimates, abs=1e-5)
+    assert list(others.std_error) == pytest.approx(errors, abs=1e-5)
+    assert found.p_value[found.term == "trade=z"].item() > 0.9
+
+
 def test_an_unseen_level_scores_like_the_first_training_level(spark, training):
     pair = [{"ssn_id": 1, "trade": trade, "shift": "1", "x": 0.5} for trade in ["B", "new"]]
     first, unseen = Logistic.fit(training).score(small_table(spark, pair, SCHEMA)).collect()

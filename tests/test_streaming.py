@@ -77,7 +77,8 @@ def test_the_streamed_panel_equals_the_batch_load_in_every_column(spark, agency,
 
 def test_a_replayed_old_file_never_undoes_a_correction(spark, agency, tmp_path):
     original = [feed_record("ann", "20201219", "122620", total_pay="500")]
-    for records in [original, [feed_record("ann", "20201219", "010921", total_pay="100")], original]:
+    correction = [feed_record("ann", "20201219", "010921", total_pay="100")]
+    for records in [original, correction, original]:
         agency.deliver(records)
     source = write_source(tmp_path / "source")
     panel = streaming.stream_weekly_load(spark, agency.inbox, source, agency.warehouse)

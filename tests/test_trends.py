@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from claimspan import plans
+from claimspan.operators.cross_section import is_regular_programme
 from claimspan.operators.keys import KeyViolation
 from claimspan.plans.definitions import sql_definition
 from claimspan.sources.tables import CLAIM_WEEKS
@@ -19,7 +20,8 @@ def from_regular_claims(source: str, select: str, rest: str) -> list[tuple]:
 
 def is_plausible_sample(sample_count: int, full_count: int) -> bool:
     expected = full_count / 100
-    return sample_count <= full_count and abs(sample_count - expected) <= 5 * math.sqrt(expected) + 3
+    allowed_error = 5 * math.sqrt(expected) + 3
+    return sample_count <= full_count and abs(sample_count - expected) <= allowed_error
 
 
 def test_the_report_saves_pay_of_the_three_industries_largest_at_the_peak(spark, tmp_path):
@@ -63,15 +65,15 @@ def test_the_extract_reads_a_named_table_even_with_dates_as_text(spark, awkward_
 
 
 def test_a_report_can_be_limited_to_chosen_regions(spark, awkward_source):
-    every = plans.regional_subgroup_counts(spark, awkward_source, dimensions=["gender"])
-    one = plans.regional_subgroup_counts(spark, awkward_source, dimensions=["gender"], regions=["South"])
+    every = plans.regional_subgroup_counts(spark, awkward_source)
+    one = plans.regional_subgroup_counts(spark, awkward_source, regions=["South"])
     assert rows(one) == rows(every.filter("region = 'South'")) != []
 
 
 def test_weekly_estimates_come_from_the_working_sample(spark):
     source = sample_data("sf0.1")
     full = dict(from_regular_claims(source, "week_end_date, count(*)", "GROUP BY 1"))
-    sample = plans.sample_claimants(spark, source).filter("program_type = 1 AND sub_program_type = 1")
+    sample = plans.sample_claimants(spark, source).filter(is_regular_programme())
     sampled = dict(rows(sample.groupBy("week_end_date").count()))
     estimates = rows(plans.sample_weekly_estimates(spark, source))
     assert {week: count for week, count, *_ in estimates} == full
