@@ -12,9 +12,11 @@ from typing import Any
 
 from claimspan import plans, streaming
 from claimspan.runtime import session_builder
+from claimspan.sources import database
 from claimspan.sources.csv_files import write_reports
 
 JOBS = {name: getattr(module, name) for module in [plans, streaming] for name in module.__all__}
+COMMANDS = {**JOBS, "sql": database.sql}
 
 
 def _without_none(hint: Any) -> Any:
@@ -71,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser("claimspan", description="Run a claims job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(COMMANDS.items()):
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         _add_options(command, job)
@@ -85,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimspan").setLevel(logging.INFO)
-    spark, job = session_builder(f"claimspan {options.job}").getOrCreate(), JOBS[options.job]
+    spark, job = session_builder(f"claimspan {options.job}").getOrCreate(), COMMANDS[options.job]
     result = job(spark, **_arguments(job, vars(options)))
     if options.save:
         write_reports(spark, options.save, {options.job: result})

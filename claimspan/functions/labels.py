@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimspan.functions.measures import rounded_share
+
 
 def week_label(week: Column | str) -> Column:
     """Month and day, like ``Mar 07``."""
@@ -14,6 +16,6 @@ def count_label(count: Column | str) -> Column:
     return F.format_number(count, 0)
 
 
-def percent_label(share: Column, digits: int = 1) -> Column:
-    """A share as a percentage, like ``12.5%``."""
-    return F.concat(F.format_number(share * 100, digits), F.lit("%"))
+def percent_label(part: Column, whole: Column) -> Column:
+    """One count as a percentage of another, like ``12.5%``."""
+    return F.concat(F.format_number(rounded_share(part, whole, 3) * 100, 1), F.lit("%"))

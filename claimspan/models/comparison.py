@@ -87,7 +87,7 @@ def compare(
     """Accuracy, precision and recall at ``share`` for each model, fitted within each group.
 
     ``by`` is for a few large groups, such as regions: each gets its own distributed fits. A group
-    whose training rows lack either label cannot be modelled and has null metrics.
+    whose training rows lack either label is not worth modelling and has null metrics.
     """
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MODELS)}")
@@ -100,7 +100,9 @@ def compare(
         "positives",
         share_rounded_down(F.col("test_rows"), exact_decimal(share)).alias("pop_at_k"),
     )
-    viable = sizes.filter("train_positives BETWEEN 1 AND train_rows - 1 AND test_rows > 0")
+    viable = sizes.filter("train_rows > 0 AND test_rows > 0")
+    if by:
+        viable = viable.filter("train_positives BETWEEN 1 AND train_rows - 1")
     groups = [{column: row[column] for column in by} for row in viable.collect()]
     if not groups:
         return report.withColumns(dict.fromkeys(METRICS, F.lit(None).cast("double")))

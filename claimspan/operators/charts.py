@@ -20,7 +20,8 @@ def rank_groups(counts: DataFrame, group: str, within: Sequence[str]) -> DataFra
     return counts.withColumn("group_rank", F.row_number().over(largest_first))
 
 
-def _leaders(counts: DataFrame, group: str, within: Sequence[str], top: int) -> DataFrame:
+def top_groups(counts: DataFrame, group: str, within: Sequence[str], top: int) -> DataFrame:
+    """The largest groups, leaving out the null one, with their ``group_rank``."""
     named = counts.dropna(subset=group)
     return rank_groups(named, group, within).filter(F.col("group_rank") <= top)
 
@@ -30,7 +31,7 @@ def top_group_trends(
 ) -> DataFrame:
     """All weeks of the named groups that were largest in the ``peak_week`` given by ``peaks``."""
     at_peak = counts.join(peaks.selectExpr(*by, f"peak_week AS {WEEK}"), [*by, WEEK], "left_semi")
-    leaders = _leaders(at_peak, group, [*by, WEEK], top)
+    leaders = top_groups(at_peak, group, [*by, WEEK], top)
     return counts.join(
         leaders.selectExpr(*by, group, f"{WEEK} AS peak_week", "group_rank"), [*by, group]
     )
@@ -44,7 +45,7 @@ def top_group_attrition(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The first ``weeks`` of the exit curves of the named groups that were largest in week 1."""
-    leaders = _leaders(curves.filter("week_number = 1"), group, [*by, "week_number"], top)
+    leaders = top_groups(curves.filter("week_number = 1"), group, [*by, "week_number"], top)
     shown = curves.filter(F.col("week_number") <= weeks)
     return shown.join(leaders.select(*by, group, "group_rank"), [*by, group])
 

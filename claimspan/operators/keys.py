@@ -39,7 +39,9 @@ def has_date_of(rows: DataFrame, column: str) -> Column:
 
     The distinct dates are collected; the calendar bounds them however many rows there are.
     """
-    return F.col(column).isin([row[0] for row in rows.select(column).distinct().collect()])
+    days = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimspan.runtime import broadcast_if_small, checkpoint
 
 SLICE = "_slice"
-RUNNING_TOTAL_SLICE_ROWS = 65_536
+RUNNING_TOTAL_SLICE_ROWS = 8_192
 
 
 def in_slices(rows: DataFrame, position: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.functions.parsing import is_filled
+from claimspan.runtime import broadcast_if_small
 from claimspan.study import BASE_YEAR
 
 JOB_KEY = ["year", "quarter", "ssn", "empr_no"]
@@ -53,7 +54,8 @@ def rejected_wages(feed: DataFrame, conflicts: DataFrame, year: int = BASE_YEAR)
         ~has_wage_key(), "missing_key"
     )
     screened = feed.withColumn("reason", fault)
-    disputed = screened.filter("reason IS NULL").join(conflicts, JOB_KEY, "left_semi")
+    disputed_keys = broadcast_if_small(conflicts.select(*JOB_KEY))
+    disputed = screened.filter("reason IS NULL").join(disputed_keys, JOB_KEY, "left_semi")
     return screened.filter("reason IS NOT NULL").unionByName(
         disputed.withColumn("reason", F.lit("conflict"))
     )

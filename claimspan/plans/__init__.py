@@ -73,6 +73,7 @@ from claimspan.plans.prediction.models import (
     tree_nodes,
     tree_scores,
 )
+from claimspan.plans.release.models import dummy_counts, logistic_release
 from claimspan.plans.release.package import (
     employer_payroll_release,
     fuzzy_median_pay,
@@ -82,7 +83,6 @@ from claimspan.plans.release.package import (
 from claimspan.plans.release.tables import (
     biweekly_exit_rates,
     combine_small_groups,
-    dummy_counts,
     fuzzy_wage_quartiles,
     merged_wage_histogram,
     release_check,
@@ -107,7 +107,9 @@ from claimspan.plans.trends.estimates import (
 from claimspan.plans.trends.peaks import (
     industry_change_after_peak,
     peak_weeks,
+    regional_peak_weeks,
     regional_top_occupations,
+    top_counties_at_peak,
 )
 from claimspan.plans.trends.reports import (
     cross_section_extract,
@@ -165,6 +167,7 @@ __all__ = [
     "load_claims",
     "load_wages",
     "logistic_coefficients",
+    "logistic_release",
     "logistic_scores",
     "masked_county_rates",
     "merged_wage_histogram",
@@ -182,6 +185,7 @@ __all__ = [
     "regional_cross_section_report",
     "regional_exit_report",
     "regional_model_table",
+    "regional_peak_weeks",
     "regional_subgroup_counts",
     "regional_subgroup_exits",
     "regional_top_occupations",
@@ -199,6 +203,7 @@ __all__ = [
     "stock_and_inflow",
     "suppress_small_cells",
     "threshold_sweep",
+    "top_counties_at_peak",
     "tree_complexity",
     "tree_nodes",
     "tree_scores",

@@ -21,7 +21,7 @@ from claimspan.operators.subgroups import DIMENSIONS, by_dimension
 from claimspan.plans.inputs import read_entry_cohort
 from claimspan.runtime import checkpoint
 from claimspan.sources.csv_files import write_reports
-from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_REGIONS, INDUSTRY_GROUPS
+from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 from claimspan.study import COHORTS, HOME_STATE, SPRING_ENTRY_WEEKS
 
 _CURVE = ["week_number", "claimant_count", "cohort_start_pop", "stay_pct", "exit_pct"]
@@ -34,7 +34,7 @@ def _curves_file(curves: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def cohort_exit_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -55,7 +55,7 @@ def cohort_exit_report(
 
 def regional_exit_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -80,7 +80,7 @@ def regional_exit_report(
 
 def regional_subgroup_exits(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dimensions: Sequence[str] = tuple(DIMENSIONS),
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -96,7 +96,11 @@ def regional_subgroup_exits(
 
 
 def cohort_population_by_region(
-    spark: SparkSession, source: str, *, cohorts: study.Cohorts = COHORTS, state: str = HOME_STATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cohorts: study.Cohorts = COHORTS,
+    state: str = HOME_STATE,
 ) -> DataFrame:
     """Count new claimants by region and entry cohort, to see which regions can be modelled."""
     claims = new_claims(CLAIM_WEEKS.read(spark, source))
@@ -107,7 +111,7 @@ def cohort_population_by_region(
     )
 
 
-def exit_curves_by_entry_week(spark: SparkSession, source: str) -> DataFrame:
+def exit_curves_by_entry_week(spark: SparkSession, source: Source) -> DataFrame:
     """Exit curves for every weekly entry cohort at once, to compare early and late entrants."""
     claims = new_claims(CLAIM_WEEKS.read(spark, source)).filter("byr_start_week IS NOT NULL")
     return exit_curves(claims, ["byr_start_week"])
@@ -115,7 +119,7 @@ def exit_curves_by_entry_week(spark: SparkSession, source: str) -> DataFrame:
 
 def exit_curves_by_demographic(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dimensions: Sequence[str] = ("gender", "race", "age_band", "occupation"),
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -127,7 +131,7 @@ def exit_curves_by_demographic(
 
 def industry_exit_gaps(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     weeks: Sequence[int] = (study.HORIZON_WEEKS, study.BENEFIT_WEEKS),
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -143,7 +147,7 @@ def industry_exit_gaps(
 
 def unbroken_stay_curve(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     cohorts: study.Cohorts = COHORTS,
     weeks: int = study.BENEFIT_WEEKS,

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from claimspan.operators import evaluation
 from claimspan.operators.evaluation import SCORE
-from claimspan.sources.tables import HOLDOUT_SCORES
+from claimspan.sources.tables import HOLDOUT_SCORES, Source
 from claimspan.study import OUTREACH_SHARE, SCORE_THRESHOLD, SEED
 
 
-def _ranked(spark: SparkSession, source: str) -> DataFrame:
+def _ranked(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.rank_scores(HOLDOUT_SCORES.read(spark, source))
 
 
 def confusion_matrix(
-    spark: SparkSession, source: str, *, threshold: float = SCORE_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: float = SCORE_THRESHOLD
 ) -> DataFrame:
     """Each model's confusion matrix and its measures, with either class taken as positive."""
     scores = HOLDOUT_SCORES.read(spark, source)
@@ -24,19 +24,19 @@ def confusion_matrix(
 
 
 def threshold_sweep(
-    spark: SparkSession, source: str, *, percents: Sequence[int] = tuple(range(5, 100, 5))
+    spark: SparkSession, source: Source, *, percents: Sequence[int] = tuple(range(5, 100, 5))
 ) -> DataFrame:
     """Show how accuracy, precision and recall change with the threshold, and mark the best one."""
     return evaluation.sweep_thresholds(HOLDOUT_SCORES.read(spark, source), percents)
 
 
-def precision_recall_curve(spark: SparkSession, source: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Precision and recall at every share of the population, for each model's ranking."""
     return evaluation.precision_recall(_ranked(spark, source))
 
 
 def metrics_at_k(
-    spark: SparkSession, source: str, *, percents: Sequence[int] = (1, 5, 10, 20, 50)
+    spark: SparkSession, source: Source, *, percents: Sequence[int] = (1, 5, 10, 20, 50)
 ) -> DataFrame:
     """Each model's precision, recall and accuracy when only the top few percent can be helped."""
     shares = [percent / 100 for percent in percents]
@@ -52,13 +52,15 @@ def metrics_at_k(
 
 
 def compare_baselines(
-    spark: SparkSession, source: str, *, share: float = OUTREACH_SHARE, seed: int = SEED
+    spark: SparkSession, source: Source, *, share: float = OUTREACH_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Set each model's precision beside a random ranking and the guess that all exit slowly."""
     return evaluation.precision_against_baselines(_ranked(spark, source), share, seed)
 
 
-def outreach_list(spark: SparkSession, source: str, *, share: float = OUTREACH_SHARE) -> DataFrame:
+def outreach_list(
+    spark: SparkSession, source: Source, *, share: float = OUTREACH_SHARE
+) -> DataFrame:
     """List the claimants that each model would send help to, and how many models agree on each."""
     picked = evaluation.top_share(_ranked(spark, source), share).dropna(subset=SCORE)
     picked_by = F.count("*").over(Window.partitionBy("ssn_id"))

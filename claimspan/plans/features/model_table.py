@@ -13,7 +13,7 @@ from claimspan.plans.features.spending import spending_lags
 from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
 from claimspan.runtime import checkpoint
 from claimspan.sources.csv_files import read_report, write_reports
-from claimspan.sources.tables import COUNTY_REGIONS, INDUSTRY_GROUPS
+from claimspan.sources.tables import COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 
 MODEL_TABLE = "model_table"
 
@@ -47,7 +47,7 @@ class Spells(NamedTuple):
 
 def covered_spells(
     spark: SparkSession,
-    source: str,
+    source: Source,
     spec: FeatureSpec,
     claims: DataFrame | None = None,
     by: Sequence[str] = (),
@@ -64,7 +64,7 @@ def covered_spells(
 
 def prepare_spells(
     spark: SparkSession,
-    source: str,
+    source: Source,
     spec: FeatureSpec,
     claims: DataFrame | None = None,
     by: Sequence[str] = (),
@@ -103,7 +103,7 @@ def read_model_table(
 
 def build_model_table(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     spec: FeatureSpec = FeatureSpec(),
@@ -124,7 +124,7 @@ def build_model_table(
 
 
 def regional_spells(
-    spark: SparkSession, source: str, spec: FeatureSpec, regions: Sequence[str]
+    spark: SparkSession, source: Source, spec: FeatureSpec, regions: Sequence[str]
 ) -> DataFrame:
     """The model table of every region, each built from that region's claim weeks alone."""
     crosswalk = COUNTY_REGIONS.read(spark, source)
@@ -137,7 +137,7 @@ def regional_spells(
 
 def regional_model_table(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     spec: FeatureSpec = FeatureSpec(),
@@ -152,7 +152,7 @@ def regional_model_table(
 
 
 def missing_feature_values(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Count the model table's missing values per feature, before and after imputation."""
     return prepare_spells(spark, source, spec).missing_values(spec)

@@ -13,18 +13,18 @@ from claimspan.operators.features import CATEGORIES, SPELL, FeatureSpec
 from claimspan.operators.profiling import changed_attributes, null_counts
 from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import CLAIM_WEEKS, INDUSTRY_GROUPS
+from claimspan.sources.tables import CLAIM_WEEKS, INDUSTRY_GROUPS, Source
 from claimspan.study import COHORTS, HORIZON_WEEKS, TRAIN_COHORT, Cohorts
 
 
-def null_profile(spark: SparkSession, source: str) -> DataFrame:
+def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count missing values in every column of the claims panel, in rows and in people affected."""
     return null_counts(CLAIM_WEEKS.read(spark, source), list(CLAIM_WEEKS.columns))
 
 
 def attribute_changes(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     attributes: Sequence[str] = (*DEMOGRAPHIC_CODES, "education", "birth_date"),
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def attribute_changes(
 
 
 def entry_week_repairs(
-    spark: SparkSession, source: str, *, cohorts: Cohorts = COHORTS
+    spark: SparkSession, source: Source, *, cohorts: Cohorts = COHORTS
 ) -> DataFrame:
     """List the claim weeks whose entry week is later than the spell's earliest, as repaired."""
     return (
@@ -53,7 +53,7 @@ def entry_week_repairs(
 
 
 def spell_labels(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Label each cohort member as a slow exiter, who claimed the whole horizon, or not."""
     repaired = features.repair_entry_weeks(read_cohort_claims(spark, source, spec.cohorts))
@@ -62,7 +62,7 @@ def spell_labels(
 
 def label_balance(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     cohorts: Cohorts = COHORTS,
     horizons: Sequence[int] = (6, HORIZON_WEEKS),
@@ -75,7 +75,7 @@ def label_balance(
 
 
 def claimant_features(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """One unscaled feature row per cohort member: first-record attributes, age and mean pay."""
     claims = read_cohort_claims(spark, source, spec.cohorts)
@@ -83,7 +83,7 @@ def claimant_features(
 
 
 def impute_wages(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Fill missing wages with the education group's mean, from both cohorts or training alone."""
     spells = claimant_features(spark, source, spec=spec).select(*SPELL, "education")
@@ -96,7 +96,7 @@ def impute_wages(
 
 
 def encode_categories(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Split the feature rows by time and turn categories into dummies learned from training."""
     spells = claimant_features(spark, source, spec=spec)

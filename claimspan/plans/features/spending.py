@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from claimspan.operators.features import FeatureSpec
 from claimspan.operators.spending import daily_spending, spending_before_entry, weekly_spending
-from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_SPENDING
+from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_SPENDING, Source
 from claimspan.study import HOME_STATE
 
 
 def weekly_county_spending(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Resample the daily spending index to weekly means for the home state's counties."""
     spending = COUNTY_SPENDING.read(spark, source)
@@ -18,14 +18,14 @@ def weekly_county_spending(
 
 
 def spending_lags(
-    spark: SparkSession, source: str, *, spec: FeatureSpec = FeatureSpec()
+    spark: SparkSession, source: Source, *, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """County spending some weeks before each cohort's entry: features that use no future data."""
     weekly = weekly_county_spending(spark, source, spec=spec)
     return spending_before_entry(weekly, spec.cohorts, spec.lags)
 
 
-def spending_coverage(spark: SparkSession, source: str, *, state: str = HOME_STATE) -> DataFrame:
+def spending_coverage(spark: SparkSession, source: Source, *, state: str = HOME_STATE) -> DataFrame:
     """Show how well the spending series covers each county, and how many claimants live there."""
     daily = daily_spending(COUNTY_SPENDING.read(spark, source), state)
     reported = (

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspan.operators.cohorts import entry_cohort, named_cohorts
 from claimspan.operators.cross_section import regular_claims
 from claimspan.operators.wages import wages_by_id
-from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED
+from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, Source
 from claimspan.study import Cohorts
 
 
-def read_regular_claims(spark: SparkSession, source: str, since: date) -> DataFrame:
+def read_regular_claims(spark: SparkSession, source: Source, since: date) -> DataFrame:
     """The panel's regular-programme rows from ``since`` on."""
     return regular_claims(CLAIM_WEEKS.read(spark, source), since)
 
 
-def read_entry_cohort(spark: SparkSession, source: str, entry_weeks: Sequence[date]) -> DataFrame:
+def read_entry_cohort(
+    spark: SparkSession, source: Source, entry_weeks: Sequence[date]
+) -> DataFrame:
     """The panel's rows of the new claims that began in one of ``entry_weeks``."""
     return entry_cohort(CLAIM_WEEKS.read(spark, source), entry_weeks)
 
 
-def read_cohort_claims(spark: SparkSession, source: str, cohorts: Cohorts) -> DataFrame:
+def read_cohort_claims(spark: SparkSession, source: Source, cohorts: Cohorts) -> DataFrame:
     """The panel's rows of several cohorts' new claims, with their ``cohort``."""
     return named_cohorts(CLAIM_WEEKS.read(spark, source), cohorts)
 
 
-def read_annual_wages(spark: SparkSession, source: str, year: int) -> DataFrame:
+def read_annual_wages(spark: SparkSession, source: Source, year: int) -> DataFrame:
     """The accepted wages of ``year``, totalled per ``ssn_id``."""
     return wages_by_id(WAGE_FEED.read(spark, source), PERSON_IDS.read(spark, source), year)

@@ -11,10 +11,11 @@ from claimspan.operators.sampling import draw_people, rows_of
 from claimspan.operators.wages import wages_by_id, wages_column, wages_per_person
 from claimspan.plans.loading.claims import PANEL, action_on, run_claims_load
 from claimspan.plans.loading.wages import QUARTER_WAGES, run_wage_load
-from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, Table
+from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import ANALYSIS_START, BASE_YEAR, LOAD_DATE, SAMPLE_SHARE, SEED
 
+SAMPLE_FOLDER = "sample"
 SAMPLED_PEOPLE = Table("sampled_people", {"ssn_id": "bigint"})
 
 
@@ -63,16 +64,19 @@ def write_analysis_table(
 def write_sample(
     store: Warehouse, table: Table, rows: DataFrame, share: float, seed: int
 ) -> DataFrame:
-    """Write a random share of people, and all their ``rows`` as ``<table>_sample``."""
-    sample = replace(table, name=f"{table.name}_sample", partition_by=())
-    store.replace(SAMPLED_PEOPLE, draw_people(rows, share, seed))
-    store.replace(sample, rows_of(rows, store.read(SAMPLED_PEOPLE)))
-    return store.read(sample)
+    """Write a random share of people and all their ``rows`` to the warehouse's ``sample`` folder.
+
+    The table keeps its name, so a job runs on the sample if that folder leads its source.
+    """
+    sample = Warehouse(store.spark, store.folder.path(SAMPLE_FOLDER))
+    sample.replace(SAMPLED_PEOPLE, draw_people(rows, share, seed))
+    sample.replace(replace(table, partition_by=()), rows_of(rows, sample.read(SAMPLED_PEOPLE)))
+    return sample.read(table)
 
 
 def build_analysis_table(
     spark: SparkSession,
-    source: str,
+    source: Source,
     warehouse: str | None = None,
     *,
     since: date = ANALYSIS_START,
@@ -87,7 +91,7 @@ def build_analysis_table(
 
 def sample_claimants(
     spark: SparkSession,
-    source: str,
+    source: Source,
     warehouse: str | None = None,
     *,
     since: date = ANALYSIS_START,
@@ -111,7 +115,7 @@ def sample_claimants(
 
 def refresh_all_tables(
     spark: SparkSession,
-    source: str,
+    source: Source,
     warehouse: str | None = None,
     *,
     since: date = ANALYSIS_START,

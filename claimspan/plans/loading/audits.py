@@ -10,7 +10,7 @@ from claimspan.operators.cross_section import WEEK, weekly_grain
 from claimspan.operators.merge import merge_outcomes
 from claimspan.plans.loading.claims import REJECTED_CLAIMS
 from claimspan.sources.csv_files import write_reports
-from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS
+from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS, Source
 from claimspan.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ class RowsUnaccountedFor(RuntimeError):
     """Accepted and rejected rows do not add up to the rows that were read."""
 
 
-def new_batches(spark: SparkSession, source: str) -> DataFrame:
+def new_batches(spark: SparkSession, source: Source) -> DataFrame:
     """List the feed's certification batches and tell which of them the panel does not hold yet."""
     has_week = F.col(WEEK).isNotNull() & ~claims_feed.has_placeholder_week()
     delivered = (
@@ -37,19 +37,21 @@ def new_batches(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unreadable_claim_values(spark: SparkSession, source: str) -> DataFrame:
+def unreadable_claim_values(spark: SparkSession, source: Source) -> DataFrame:
     """Count, for each date and number column of the usable records, the values lost in typing."""
     return claims_feed.unreadable_values(claims_feed.usable(CLAIMS_FEED.read(spark, source)))
 
 
-def conform_claims(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def conform_claims(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Convert usable claim records to their final names and types, reporting unreadable values."""
     records = claims_feed.usable(CLAIMS_FEED.read(spark, source))
     write_reports(spark, output, {"unreadable_values": claims_feed.unreadable_values(records)})
     return claims_feed.conform(records)
 
 
-def quarantine_claims(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def quarantine_claims(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """Set aside the claim records that cannot be keyed, and count them by key text and reason."""
     store, feed = Warehouse(spark, warehouse), CLAIMS_FEED.read(spark, source)
     store.replace(REJECTED_CLAIMS, claims_feed.rejected(feed))
@@ -63,7 +65,7 @@ def quarantine_claims(spark: SparkSession, source: str, warehouse: str | None =
     )
 
 
-def benefit_year_calendar(spark: SparkSession, source: str) -> DataFrame:
+def benefit_year_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each claim's benefit-year start, entry week and week since entry from its end date."""
     records = CLAIMS_FEED.read(spark, source).filter(claims_feed.has_person_week())
     dated = claims_feed.conform(records, ["ssn", WEEK, "benefit_year_end"])
@@ -71,7 +73,7 @@ def benefit_year_calendar(spark: SparkSession, source: str) -> DataFrame:
     return claims_feed.with_benefit_year(years).withColumn("byr_sequence", week_number())
 
 
-def latest_certification(spark: SparkSession, source: str) -> DataFrame:
+def latest_certification(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the whole feed to one record per person and week, the latest certification winning."""
     winners = claims_feed.latest_records(claims_feed.usable(CLAIMS_FEED.read(spark, source)))
     return winners.select(
@@ -83,7 +85,7 @@ def latest_certification(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def claim_sequences(spark: SparkSession, source: str) -> DataFrame:
+def claim_sequences(spark: SparkSession, source: Source) -> DataFrame:
     """Number each stored claim week within its certification batch, filing and benefit year."""
     in_batch = Window.partitionBy("ssn_id", "certification_week").orderBy(F.desc(WEEK))
     in_filing = Window.partitionBy("ssn_id", "date_filed").orderBy(WEEK)
@@ -97,7 +99,7 @@ def claim_sequences(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def upsert_audit(spark: SparkSession, source: str) -> DataFrame:
+def upsert_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Preview the weekly merge: per new batch, what would be inserted, replaced or ignored."""
     panel = CLAIM_WEEKS.read(spark, source)
     new_records = claims_feed.outside_batches(CLAIMS_FEED.read(spark, source), panel)
@@ -114,7 +116,7 @@ def upsert_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def weekly_grain_check(spark: SparkSession, source: str) -> DataFrame:
+def weekly_grain_check(spark: SparkSession, source: Source) -> DataFrame:
     """Check week by week whether each person has one record, in the panel and in the raw feed."""
     panel = weekly_grain(CLAIM_WEEKS.read(spark, source))
     records = CLAIMS_FEED.read(spark, source).filter(claims_feed.has_person_week())

@@ -12,7 +12,14 @@ from claimspan.operators.keys import has_date_of
 from claimspan.operators.merge import as_panel_rows, merge_claim_weeks
 from claimspan.plans.loading.people import register_people
 from claimspan.runtime import checkpoint_together, run_together
-from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, OCCUPATION_CODES, PERSON_IDS, Table
+from claimspan.sources.tables import (
+    CLAIM_WEEKS,
+    CLAIMS_FEED,
+    OCCUPATION_CODES,
+    PERSON_IDS,
+    Source,
+    Table,
+)
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import LOAD_DATE
 
@@ -84,7 +91,11 @@ def action_on(load_date: date) -> Column:
 
 
 def load_claims(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, load_date: date = LOAD_DATE
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    *,
+    load_date: date = LOAD_DATE,
 ) -> DataFrame:
     """Merge the certification batches not yet loaded into the panel, and extend the identity map.
 

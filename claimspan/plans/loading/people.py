@@ -10,7 +10,7 @@ from claimspan.operators.claims_feed import field
 from claimspan.operators.identity import highest_id, new_identities
 from claimspan.operators.keys import check_key, stack
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, WAGE_FEED
+from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, WAGE_FEED, Source
 from claimspan.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,9 @@ def register_people(
     return store.read(PERSON_IDS)
 
 
-def assign_person_ids(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def assign_person_ids(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """Extend the identity map with an id for every hash that either feed shows for the first time.
 
     Returns each hash with its id, the id that it had in the source, and the feeds that hold it.

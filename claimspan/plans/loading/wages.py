@@ -10,7 +10,7 @@ from claimspan.operators import wages
 from claimspan.operators.keys import stack
 from claimspan.plans.loading.people import register_people
 from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, WAGE_FILE, Table
+from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, WAGE_FILE, Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import BASE_YEAR, LOAD_DATE
 
@@ -45,13 +45,12 @@ def run_wage_load(
 ) -> None:
     """Quarantine the doubtful records of ``feed`` and make the others the whole wage table."""
     jobs = checkpoint(wages.reported_jobs(feed, year))
-    accepted = wages.without_conflicts(jobs)
-    rejected = wages.rejected_wages(feed, jobs.filter("conflict"), year)
+    accepted, conflicts = wages.without_conflicts(jobs), jobs.filter("conflict")
     panel = [store.read(CLAIM_WEEKS)] if store.has(CLAIM_WEEKS) else []
     _, identities = run_together(
         store.spark,
         [
-            lambda: store.replace(REJECTED_WAGES, rejected),
+            lambda: store.replace(REJECTED_WAGES, wages.rejected_wages(feed, conflicts, year)),
             lambda: register_people(store, accepted, in_use=panel),
         ],
     )
@@ -61,7 +60,7 @@ def run_wage_load(
 
 def load_wages(
     spark: SparkSession,
-    source: str,
+    source: Source,
     warehouse: str | None = None,
     *,
     year: int = BASE_YEAR,
@@ -86,7 +85,7 @@ def load_wages(
     )
 
 
-def wage_key_violations(spark: SparkSession, source: str, *, year: int = BASE_YEAR) -> DataFrame:
+def wage_key_violations(spark: SparkSession, source: Source, *, year: int = BASE_YEAR) -> DataFrame:
     """List every key that would break the wage table: incomplete, or with differing wages."""
     reports = WAGE_FEED.read(spark, source).filter(wages.is_filed_rightly(year))
     per_wage = reports.groupBy("quarter", "ssn", "empr_no", "wage").count()
@@ -104,7 +103,7 @@ def wage_key_violations(spark: SparkSession, source: str, *, year: int = BASE_YE
     )
 
 
-def annual_wages(spark: SparkSession, source: str, *, year: int = BASE_YEAR) -> DataFrame:
+def annual_wages(spark: SparkSession, source: Source, *, year: int = BASE_YEAR) -> DataFrame:
     """Total each earner's accepted wages over all quarters and employers of the year."""
     accepted = wages.accepted_wages(WAGE_FEED.read(spark, source), year)
     totals = accepted.groupBy("ssn").agg(

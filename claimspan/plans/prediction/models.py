@@ -29,11 +29,12 @@ from claimspan.plans.features.model_table import (
 )
 from claimspan.runtime import checkpoint, new_folder
 from claimspan.sources.csv_files import write_reports
+from claimspan.sources.tables import Source
 from claimspan.study import OUTREACH_SHARE, SCORE_THRESHOLD, SEED
 
 
 def _train_and_test(
-    spark: SparkSession, source: str, spec: FeatureSpec, model_table: str | None
+    spark: SparkSession, source: Source, spec: FeatureSpec, model_table: str | None
 ) -> tuple[TrainingSet, DataFrame]:
     if model_table:
         table = read_model_table(spark, model_table, spec)
@@ -45,7 +46,7 @@ def _train_and_test(
 
 def compare_models(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     models: Sequence[str] = tuple(comparison.MODELS),
     share: float = OUTREACH_SHARE,
@@ -64,7 +65,7 @@ def compare_models(
 
 def regional_compare_models(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     models: Sequence[str] = tuple(comparison.MODELS),
     share: float = OUTREACH_SHARE,
@@ -79,7 +80,7 @@ def regional_compare_models(
 
 def logistic_scores(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     threshold: float = SCORE_THRESHOLD,
@@ -102,7 +103,7 @@ def logistic_scores(
 
 def logistic_coefficients(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     spec: FeatureSpec = FeatureSpec(),
     model_table: str | None = None,
@@ -114,7 +115,7 @@ def logistic_coefficients(
 
 def tree_scores(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     depth: int = tree.DEFAULT_DEPTH,
@@ -135,7 +136,7 @@ def tree_scores(
 
 def tree_nodes(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     depth: int = tree.DEFAULT_DEPTH,
     seed: int = SEED,
@@ -149,7 +150,7 @@ def tree_nodes(
 
 def tree_complexity(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     folds: int = tree_size.FOLDS,
     depth: int = tree_size.GROWN_DEPTH,
@@ -164,7 +165,7 @@ def tree_complexity(
 
 def forest_scores(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     depth: int = forest.DEFAULT_DEPTH,
     seed: int = SEED,
@@ -180,7 +181,7 @@ def forest_scores(
 
 def forest_importance(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     depth: int = forest.DEFAULT_DEPTH,
     seed: int = SEED,
@@ -194,7 +195,7 @@ def forest_importance(
 
 def forest_permutation_importance(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     depth: int = forest.DEFAULT_DEPTH,
     seed: int = SEED,

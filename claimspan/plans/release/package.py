@@ -20,7 +20,7 @@ from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.plans.release.exports import Export, write_exports
 from claimspan.plans.trends.peaks import peak_county_rates, state_and_industry_counts
 from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import WAGE_FEED
+from claimspan.sources.tables import WAGE_FEED, Source
 from claimspan.study import BASE_YEAR, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START
 
 # A fuzzy median this close to the true one gives it away.
@@ -33,7 +33,7 @@ def _count_export(name: str, counts: DataFrame, labels: Sequence[str], min_peopl
 
 
 def _industry_exports(
-    spark: SparkSession, source: str, since: date, min_people: int
+    spark: SparkSession, source: Source, since: date, min_people: int
 ) -> list[Export]:
     counts = state_and_industry_counts(spark, source, since)
     state, industries = at_level(counts, "state"), at_level(counts, "industry")
@@ -46,7 +46,9 @@ def _industry_exports(
     ]
 
 
-def _fuzzy_median_export(spark: SparkSession, source: str, since: date, min_people: int) -> Export:
+def _fuzzy_median_export(
+    spark: SparkSession, source: Source, since: date, min_people: int
+) -> Export:
     claims = read_regular_claims(spark, source, since)
     medians = disclosure.fuzzy_percentiles(claims, "total_pay", {"fuzzy_med": 0.5}, [WEEK])
     safe = checkpoint(
@@ -62,7 +64,7 @@ def _fuzzy_median_export(spark: SparkSession, source: str, since: date, min_peop
 
 
 def _exit_rate_export(
-    spark: SparkSession, source: str, entry_weeks: Sequence[date], min_people: int
+    spark: SparkSession, source: Source, entry_weeks: Sequence[date], min_people: int
 ) -> Export:
     curve = exit_curves(read_entry_cohort(spark, source, entry_weeks))
     safe = checkpoint(disclosure.safe_proportions(curve, min_people))
@@ -78,7 +80,7 @@ def _exit_rate_export(
 
 
 def _county_rate_export(
-    spark: SparkSession, source: str, since: date, year: int, min_people: int
+    spark: SparkSession, source: Source, since: date, year: int, min_people: int
 ) -> Export:
     rates = checkpoint(peak_county_rates(spark, source, since, year).drop("peak_week"))
     masked = disclosure.mask_small(rates, ["claimant_rate"], min_people)
@@ -87,7 +89,7 @@ def _county_rate_export(
 
 def release_package(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     min_people: int = MIN_PEOPLE,
@@ -124,7 +126,7 @@ def release_package(
 
 def fuzzy_median_pay(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     min_people: int = MIN_PEOPLE,
@@ -138,7 +140,7 @@ def fuzzy_median_pay(
 
 def masked_county_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     min_people: int = MIN_PEOPLE,
@@ -158,7 +160,7 @@ def masked_county_rates(
 
 def employer_payroll_release(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     min_employers: int = MIN_PEOPLE,

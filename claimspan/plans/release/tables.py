@@ -12,20 +12,23 @@ from claimspan.operators.cohorts import exit_curves
 from claimspan.operators.cross_section import WEEK, complete_weeks, weekly_counts
 from claimspan.operators.crosswalks import INDUSTRY, by_industry, within_regions
 from claimspan.operators.disclosure import COUNT
-from claimspan.operators.encoding import level_counts, split_label
 from claimspan.operators.evaluation import SCORE
-from claimspan.operators.features import CATEGORIES, FeatureSpec
 from claimspan.operators.wages import accepted_wages, wages_column, wages_per_person
-from claimspan.plans.features.model_table import covered_spells
 from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import COUNTY_REGIONS, HOLDOUT_SCORES, INDUSTRY_GROUPS, WAGE_FEED
+from claimspan.sources.tables import (
+    COUNTY_REGIONS,
+    HOLDOUT_SCORES,
+    INDUSTRY_GROUPS,
+    WAGE_FEED,
+    Source,
+)
 from claimspan.study import BASE_YEAR, HOME_STATE, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START
 
 
 def safe_exit_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     min_people: int = MIN_PEOPLE,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -38,7 +41,7 @@ def safe_exit_rates(
 
 def biweekly_exit_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     min_people: int = MIN_PEOPLE,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
@@ -59,7 +62,7 @@ def biweekly_exit_rates(
 
 
 def suppress_small_cells(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
 ) -> DataFrame:
     """Weekly head counts by detailed industry code, without the cells that are too small."""
     counts = weekly_counts(read_regular_claims(spark, source, since), ["naics_code"])
@@ -67,7 +70,7 @@ def suppress_small_cells(
 
 
 def secondary_suppression(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
 ) -> DataFrame:
     """Weekly industry counts with their total, hiding a second cell beside a lone hidden one."""
     claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
@@ -78,7 +81,7 @@ def secondary_suppression(
 
 def two_way_suppression(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     min_people: int = MIN_PEOPLE,
     since: date = TREND_START,
@@ -93,7 +96,7 @@ def two_way_suppression(
 
 
 def combine_small_groups(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
 ) -> DataFrame:
     """Merge each county's small occupations into one group instead of hiding them."""
     claims = (
@@ -106,7 +109,7 @@ def combine_small_groups(
 
 
 def fuzzy_wage_quartiles(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, year: int = BASE_YEAR
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, year: int = BASE_YEAR
 ) -> DataFrame:
     """Fuzzy quartiles of people's earnings in each quarter."""
     accepted = accepted_wages(WAGE_FEED.read(spark, source), year)
@@ -119,7 +122,7 @@ def fuzzy_wage_quartiles(
 
 
 def release_check(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, since: date = TREND_START
 ) -> DataFrame:
     """Check for each county's weekly trend line whether every point rests on enough people."""
     claims = read_regular_claims(spark, source, since)
@@ -129,7 +132,7 @@ def release_check(
 
 
 def safe_score_histogram(
-    spark: SparkSession, source: str, *, min_people: int = MIN_PEOPLE, bins: int = 50
+    spark: SparkSession, source: Source, *, min_people: int = MIN_PEOPLE, bins: int = 50
 ) -> DataFrame:
     """A histogram of each model's scores in which every shown bar rests on enough people."""
     scores = HOLDOUT_SCORES.read(spark, source)
@@ -139,7 +142,7 @@ def safe_score_histogram(
 
 def merged_wage_histogram(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     min_people: int = MIN_PEOPLE,
     year: int = BASE_YEAR,
@@ -148,16 +151,3 @@ def merged_wage_histogram(
     """A histogram of annual wages whose sparse bins are merged until every bar is large enough."""
     totals = wages_per_person(accepted_wages(WAGE_FEED.read(spark, source), year), "ssn", year)
     return histograms.merge_sparse_bins(totals, wages_column(year), bin_width, min_people)
-
-
-def dummy_counts(
-    spark: SparkSession,
-    source: str,
-    *,
-    min_people: int = MIN_PEOPLE,
-    spec: FeatureSpec = FeatureSpec(),
-) -> DataFrame:
-    """Count the zeros and ones of every dummy in both cohorts, as support for releasing a model."""
-    spells = covered_spells(spark, source, spec).withColumn("split", split_label())
-    counts = level_counts(spells, [*CATEGORIES, "label"])
-    return counts.withColumn("releasable", F.least("ones", "zeros") >= min_people)

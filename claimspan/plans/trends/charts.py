@@ -20,7 +20,7 @@ from claimspan.plans.trends.peaks import peak_county_rates
 from claimspan.plans.trends.reports import cross_section_report, regional_cross_section_report
 from claimspan.runtime import checkpoint, new_folder, run_together
 from claimspan.sources.csv_files import read_report, write_reports
-from claimspan.sources.tables import COUNTY_AREAS
+from claimspan.sources.tables import COUNTY_AREAS, Source
 
 TICK_DAYS = 14
 
@@ -52,7 +52,7 @@ def _save_charts(spark: SparkSession, output: str, charts: dict[str, DataFrame])
 
 
 def chart_tables(
-    spark: SparkSession, source: str, output: str | None = None, *, reports: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, reports: str | None = None
 ) -> DataFrame:
     """Turn the saved weekly counts and exit curves into trend, top-five bar and attrition charts.
 
@@ -86,7 +86,7 @@ def chart_tables(
 
 
 def regional_chart_tables(
-    spark: SparkSession, source: str, output: str | None = None, *, reports: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, reports: str | None = None
 ) -> DataFrame:
     """The same five charts for every region, with its own peak and education groups as the series.
 
@@ -121,7 +121,7 @@ def regional_chart_tables(
 
 def annotated_claimant_trend(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = study.TREND_START,
     policy_week: date = study.POLICY_WEEK,
@@ -143,7 +143,7 @@ def annotated_claimant_trend(
 
 def county_rate_map(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = study.TREND_START,
     year: int = study.BASE_YEAR,

@@ -12,7 +12,7 @@ from claimspan.operators.crosswalks import INDUSTRY, by_industry
 from claimspan.operators.sampling import draw_people
 from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import broadcast_if_small, checkpoint
-from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_LABOR, INDUSTRY_GROUPS
+from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_LABOR, INDUSTRY_GROUPS, Source
 from claimspan.study import ANALYSIS_START, BASE_YEAR, SAMPLE_SHARE, SEED, TREND_START
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -22,7 +22,12 @@ PERCENTILE_ACCURACY = 1_000
 
 
 def _full_and_sample_counts(
-    spark: SparkSession, source: str, since: date, share: float, seed: int, by: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    since: date,
+    share: float,
+    seed: int,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Weekly ``claimant_count`` beside ``sample_count``, that of the working sample's people."""
     panel = CLAIM_WEEKS.read(spark, source)
@@ -37,7 +42,7 @@ def _full_and_sample_counts(
 
 def sample_weekly_estimates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = TREND_START,
     share: float = SAMPLE_SHARE,
@@ -54,7 +59,7 @@ def sample_weekly_estimates(
 
 def sample_county_rates(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = TREND_START,
     year: int = BASE_YEAR,
@@ -82,7 +87,7 @@ def sample_county_rates(
 
 
 def approx_industry_claimants(
-    spark: SparkSession, source: str, *, since: date = TREND_START
+    spark: SparkSession, source: Source, *, since: date = TREND_START
 ) -> DataFrame:
     """Estimate distinct claimants per industry by month, and overall by merging the months."""
     claims = by_industry(
@@ -104,7 +109,7 @@ def approx_industry_claimants(
 
 def approx_pay_percentiles(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = TREND_START,
     percents: Sequence[int] = (10, 45, 50, 55, 90),

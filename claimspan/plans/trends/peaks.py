@@ -5,24 +5,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspan.functions.labels import percent_label
 from claimspan.operators import cross_section, crosswalks
-from claimspan.operators.charts import TOP_GROUPS, rank_groups, top_group_trends
+from claimspan.operators.charts import TOP_GROUPS, rank_groups, top_group_trends, top_groups
 from claimspan.operators.cross_section import WEEK, complete_weeks, weekly_counts
 from claimspan.operators.crosswalks import INDUSTRY, at_level
 from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import COUNTY_LABOR, COUNTY_REGIONS, INDUSTRY_GROUPS
+from claimspan.sources.tables import COUNTY_LABOR, COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 from claimspan.study import HOME_STATE, TREND_START
 
 
-def state_and_industry_counts(spark: SparkSession, source: str, since: date) -> DataFrame:
+def state_and_industry_counts(spark: SparkSession, source: Source, since: date) -> DataFrame:
     """Weekly head counts at levels ``state`` and ``industry``, computed once in a single scan."""
     claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
     levels = crosswalks.statewide_and_by_industry(claims, groups)
     return checkpoint(weekly_counts(levels, ["level", INDUSTRY]))
 
 
-def peak_county_rates(spark: SparkSession, source: str, since: date, year: int) -> DataFrame:
+def peak_county_rates(spark: SparkSession, source: Source, since: date, year: int) -> DataFrame:
     """Every county's claimants and rate in the statewide ``peak_week``."""
     claims = read_regular_claims(spark, source, since)
     counts = checkpoint(weekly_counts(claims, ["county_fips_code"]))
@@ -32,7 +33,7 @@ def peak_county_rates(spark: SparkSession, source: str, since: date, year: int)
     return rates.withColumn("peak_week", peak)
 
 
-def peak_weeks(spark: SparkSession, source: str, *, since: date = TREND_START) -> DataFrame:
+def peak_weeks(spark: SparkSession, source: Source, *, since: date = TREND_START) -> DataFrame:
     """Find when claims peaked statewide and in each industry, and how far they have fallen."""
     counts = state_and_industry_counts(spark, source, since)
     last_week = cross_section.newest_week(complete_weeks(at_level(counts, "state")))
@@ -53,7 +54,7 @@ def peak_weeks(spark: SparkSession, source: str, *, since: date = TREND_START) -
 
 
 def industry_change_after_peak(
-    spark: SparkSession, source: str, *, since: date = TREND_START, weeks_later: int = 4
+    spark: SparkSession, source: Source, *, since: date = TREND_START, weeks_later: int = 4
 ) -> DataFrame:
     """Rank industries in the statewide peak week and compare their counts some weeks later."""
     counts = state_and_industry_counts(spark, source, since)
@@ -83,7 +84,7 @@ def industry_change_after_peak(
 
 def regional_top_occupations(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     since: date = TREND_START,
     state: str = HOME_STATE,
@@ -100,3 +101,35 @@ def regional_top_occupations(
     return complete_weeks(trends, among=counts).selectExpr(
         "region", occupation, WEEK, "peak_week", "group_rank AS peak_rank", "claimant_count"
     )
+
+
+def regional_peak_weeks(
+    spark: SparkSession, source: Source, *, since: date = TREND_START, state: str = HOME_STATE
+) -> DataFrame:
+    """Find when claims peaked in each region, and how long after the statewide peak that was."""
+    claims = crosswalks.attach_region(
+        read_regular_claims(spark, source, since), COUNTY_REGIONS.read(spark, source), state
+    )
+    counts = checkpoint(weekly_counts(claims, ["region"]))
+    return (
+        cross_section.peak_weeks(counts.dropna(subset="region"), ["region"])
+        .withColumn("state_peak_week", cross_section.peak_week(cross_section.add_up(counts)))
+        .withColumn("days_after_state", F.datediff("peak_week", "state_peak_week"))
+    )
+
+
+def top_counties_at_peak(
+    spark: SparkSession, source: Source, *, since: date = TREND_START, top: int = TOP_GROUPS
+) -> DataFrame:
+    """The counties with most claimants in the peak week, labelled with their share of the state."""
+    county = "county_fips_code"
+    counts = checkpoint(weekly_counts(read_regular_claims(spark, source, since), [county]))
+    peak = cross_section.peak_weeks(cross_section.add_up(counts))
+    at_peak = counts.withColumnRenamed(WEEK, "peak_week").join(peak, "peak_week")
+    return top_groups(at_peak, county, ["peak_week"], top).select(
+        county,
+        "peak_week",
+        F.col("group_rank").alias("peak_rank"),
+        "claimant_count",
+        percent_label(F.col("claimant_count"), F.col("peak_count")).alias("share_label"),
+    )

@@ -24,7 +24,7 @@ from claimspan.plans.inputs import read_regular_claims
 from claimspan.runtime import checkpoint, run_together
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.database import Connection, read_sql_table
-from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_REGIONS, INDUSTRY_GROUPS
+from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 from claimspan.study import HOME_STATE, TREND_START
 
 PAY_REPORT_INDUSTRIES = 3
@@ -42,7 +42,7 @@ def _series(report: DataFrame, groups: Sequence[str], measure: str) -> DataFrame
 
 def cross_section_extract(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     table: str | None = None,
     connection: Connection | None = None,
@@ -87,7 +87,7 @@ def cross_section_extract(
 
 
 def cross_section_report(
-    spark: SparkSession, source: str, output: str | None = None, *, since: date = TREND_START
+    spark: SparkSession, source: Source, output: str | None = None, *, since: date = TREND_START
 ) -> DataFrame:
     """Weekly head counts and mean pay, statewide and by industry group, saved as four CSV files."""
     claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
@@ -110,7 +110,7 @@ def cross_section_report(
 
 def regional_cross_section_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     *,
     since: date = TREND_START,
@@ -137,7 +137,7 @@ def regional_cross_section_report(
 
 def regional_subgroup_counts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     dimensions: Sequence[str] = tuple(DIMENSIONS),
     since: date = TREND_START,
@@ -153,7 +153,7 @@ def regional_subgroup_counts(
 
 
 def industry_code_frequencies(
-    spark: SparkSession, source: str, *, since: date = TREND_START
+    spark: SparkSession, source: Source, *, since: date = TREND_START
 ) -> DataFrame:
     """Tabulate two-digit industry codes, to see which are excluded or unknown before grouping."""
     coded = read_regular_claims(spark, source, since).dropna(subset="naics_code")
@@ -179,7 +179,7 @@ def industry_code_frequencies(
 
 
 def weekly_age_band_counts(
-    spark: SparkSession, source: str, *, since: date = TREND_START
+    spark: SparkSession, source: Source, *, since: date = TREND_START
 ) -> DataFrame:
     """Weekly head counts and mean pay by age at entry, leaving out implausible ages."""
     claims = read_regular_claims(spark, source, since).withColumn("age", age_at_entry())
@@ -188,7 +188,7 @@ def weekly_age_band_counts(
 
 
 def weekly_demographic_profile(
-    spark: SparkSession, source: str, *, since: date = TREND_START
+    spark: SparkSession, source: Source, *, since: date = TREND_START
 ) -> DataFrame:
     """Weekly head counts, shares and mean pay by gender, race, ethnicity and disability."""
     claims = read_regular_claims(spark, source, since)
@@ -205,7 +205,7 @@ def weekly_demographic_profile(
 
 
 def weekly_pay_quartiles(
-    spark: SparkSession, source: str, *, since: date = TREND_START
+    spark: SparkSession, source: Source, *, since: date = TREND_START
 ) -> DataFrame:
     """The exact median and quartiles of each week's pay. For internal use; not for release."""
     claims = read_regular_claims(spark, source, since)
@@ -217,6 +217,8 @@ def weekly_pay_quartiles(
     )
 
 
-def stock_and_inflow(spark: SparkSession, source: str, *, since: date = TREND_START) -> DataFrame:
+def stock_and_inflow(
+    spark: SparkSession, source: Source, *, since: date = TREND_START
+) -> DataFrame:
     """Split each week's claimants into first-timers, continuers and returners; count leavers."""
     return cross_section.weekly_flows(read_regular_claims(spark, source, since))

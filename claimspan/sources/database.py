@@ -1,10 +1,12 @@
-"""Read from SQL sources: a table in Spark's catalog, or a database behind a JDBC connection."""
+"""Tables by name: in Spark's catalog, or in a database behind a JDBC connection."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from claimspan.sources.tables import SOURCE_TABLES, Source, source_folders
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -39,3 +41,21 @@ def read_sql_table(
         "numPartitions": connection.partitions,
     }
     return reader().options(dbtable=table, **ranges).load()
+
+
+def register_views(spark: SparkSession, source: Source) -> None:
+    """Give every table of a source or warehouse a view of its own name, for use in SQL."""
+    for folder in reversed(source_folders(spark, source)):
+        for name in folder.children("."):
+            view = name.removesuffix(".parquet")
+            if view != name and view.isidentifier():
+                spark.read.parquet(folder.path(name)).createOrReplaceTempView(view)
+    for table in SOURCE_TABLES:
+        if table.find(spark, source):
+            table.read(spark, source).createOrReplaceTempView(table.name)
+
+
+def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables of a source or warehouse."""
+    register_views(spark, source)
+    return spark.sql(query)

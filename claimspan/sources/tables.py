@@ -1,6 +1,6 @@
 """The declared tables: their columns, keys and stored layout. No type is ever guessed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimspan.sources.csv_files import read_report
 from claimspan.sources.files import Folder
 
+# A folder of tables, or several that are searched in order: a warehouse, then the crosswalks.
+Source = Sequence[str] | str
+
 
 class MissingColumns(ValueError):
     """An input lacks columns that its declaration names."""
@@ -21,6 +24,12 @@ def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> None:
         raise MissingColumns(f"{name} lacks the declared columns: {', '.join(missing)}")
 
 
+def source_folders(spark: SparkSession, source: Source) -> list[Folder]:
+    """The folders of a source, in the order in which they are searched."""
+    is_several = isinstance(source, Sequence) and not isinstance(source, str)
+    return [Folder(spark, root) for root in (source if is_several else [source])]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that lies in a folder as ``<name>.parquet`` or, failing that, ``<name>.csv``."""
@@ -41,17 +50,22 @@ class Table:
         """The name of the table's Parquet file or folder."""
         return f"{self.name}.parquet"
 
-    def lies_in(self, spark: SparkSession, source: str) -> bool:
-        """Whether the ``source`` folder holds the table in either format."""
-        folder = Folder(spark, source)
-        return folder.holds(self.file_name) or folder.holds(f"{self.name}.csv")
-
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """Read the table from the ``source`` folder, with its columns in declared order."""
-        folder = Folder(spark, source)
-        if not folder.holds(self.file_name) and folder.holds(f"{self.name}.csv"):
-            return read_report(spark, folder.path(f"{self.name}.csv"), self.schema)
-        return self.read_parquet(spark, folder.path(self.file_name))
+    def find(self, spark: SparkSession, source: Source) -> str | None:
+        """The table's path in the first folder of ``source`` that holds it."""
+        for folder in source_folders(spark, source):
+            for name in [self.file_name, f"{self.name}.csv"]:
+                if folder.holds(name):
+                    return folder.path(name)
+        return None
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """Read the table from ``source``, with its columns in declared order."""
+        path = self.find(spark, source)
+        if path is None:
+            raise FileNotFoundError(f"{source} holds no table {self.name}")
+        if path.endswith(".csv"):
+            return read_report(spark, path, self.schema)
+        return self.read_parquet(spark, path)
 
     def read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
         """Read Parquet files under this table's schema.
@@ -216,3 +230,17 @@ OCCUPATION_CODES = Table(
     {"system_occ_code": "bigint", "occupation_major_code": "string"},
     key=("system_occ_code",),
 )
+
+SOURCE_TABLES = (
+    CLAIMS_FEED,
+    WAGE_FEED,
+    CLAIM_WEEKS,
+    PERSON_IDS,
+    HOLDOUT_SCORES,
+    COUNTY_SPENDING,
+    COUNTY_REGIONS,
+    COUNTY_LABOR,
+    COUNTY_AREAS,
+    INDUSTRY_GROUPS,
+    OCCUPATION_CODES,
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from claimspan.operators.keys import check_key
 from claimspan.runtime import new_folder, small_table
 from claimspan.sources.files import Folder, unique_stamp
-from claimspan.sources.tables import Table
+from claimspan.sources.tables import Source, Table, source_folders
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,11 @@ class Warehouse:
     A table that is not created yet starts from its copy in ``source``, which is only ever read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, source: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: Source = ()):
         self.spark = spark
         self.source = source
         self.folder = Folder(spark, folder or new_folder(spark, "warehouse"))
-        if source is not None and self.folder.is_same_as(Folder(spark, source)):
+        if any(map(self.folder.is_same_as, source_folders(spark, source))):
             raise ValueError(f"the warehouse must be another folder than the source {source}")
         self._publish_approved()
 
@@ -45,7 +45,7 @@ class Warehouse:
 
     def can_start(self, table: Table) -> bool:
         """Whether the source holds a copy of the table to start from."""
-        return self.source is not None and table.lies_in(self.spark, self.source)
+        return table.find(self.spark, self.source) is not None
 
     def read_or_start(self, table: Table) -> DataFrame:
         """The table's rows; until it is created, those of its copy in the source, or else none."""

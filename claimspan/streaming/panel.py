@@ -9,7 +9,7 @@ from claimspan.operators import claims_feed
 from claimspan.operators.keys import has_date_of
 from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS, loaded_batches, merge_records
 from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, Table
+from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.streaming.inbox import Inbox, catch_up
 from claimspan.study import LOAD_DATE
@@ -52,7 +52,12 @@ def apply_delivery(
 
 
 def stream_weekly_load(
-    spark: SparkSession, inbox: Inbox, source: str, warehouse: str, *, load_date: date = LOAD_DATE
+    spark: SparkSession,
+    inbox: Inbox,
+    source: Source,
+    warehouse: str,
+    *,
+    load_date: date = LOAD_DATE,
 ) -> DataFrame:
     """Apply arriving claim files to the panel, and return its rows of known people.
 

@@ -22,8 +22,9 @@ STORED_BATCHES = [date(2020, 5, 2), date(2020, 12, 5), date(2021, 3, 6), date(19
 
 NUMBER_TEXTS = ["1", "2", "7", "007", " 12 ", "+3", "-4", "40000", "2147483648", "1.0", "1e2"]
 NUMBER_TEXTS += ["9" * 20, "\t5", "5\n", "- 5", "1_0", "\u0663", "NA", "", " ", None]
-DATE_TEXTS = ["20210321", "20210228", "20200229", "20210320", "19691231", "15000301", "15000229"]
+DATE_TEXTS = ["20210321", "20210228", "20200229", "20210320", "19691231", "15821010", "15000229"]
 DATE_TEXTS += ["20210229", "20201340", "00000101", "2020121", "20201205\n", "2020-1-5", "", None]
+DATE_TEXTS += ["00990101", "99991231"]
 WEEK_TEXTS = ["20200328", "20200404", "20200411", "20200425", "20200401", "20210102"] * 6
 BATCH_TEXTS = ["120520", "122620", "010921", "111820", "010199"] * 6
 BATCH_TEXTS += ["133220", "10921", "022921", "122620 ", "", None]

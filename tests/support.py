@@ -13,22 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspan.runtime import small_table
-from claimspan.sources import tables
-from claimspan.sources.tables import CLAIMS_FEED, Table
-
-SOURCE_TABLES = [
-    tables.CLAIM_WEEKS,
-    tables.CLAIMS_FEED,
-    tables.COUNTY_AREAS,
-    tables.COUNTY_LABOR,
-    tables.COUNTY_REGIONS,
-    tables.COUNTY_SPENDING,
-    tables.HOLDOUT_SCORES,
-    tables.INDUSTRY_GROUPS,
-    tables.OCCUPATION_CODES,
-    tables.PERSON_IDS,
-    tables.WAGE_FEED,
-]
+from claimspan.sources.tables import CLAIMS_FEED, SOURCE_TABLES, Table
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

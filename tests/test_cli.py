@@ -3,7 +3,7 @@
 import pytest
 
 from claimspan import cli
-from claimspan.sources.tables import CLAIMS_FEED
+from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED
 from tests.support import SUMMER, claim_weeks, feed_record, saved_lines, write_source, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -18,6 +18,14 @@ def test_options_reach_the_job_and_the_result_is_saved(tmp_path):
     assert saved == ["1,early,2020-03-28,2,1", "2,late,2020-06-27,1,0"]
 
 
+def test_sql_sees_each_table_of_the_first_folder_that_holds_it(awkward_source, tmp_path):
+    write_table(tmp_path / "first" / CLAIM_WEEKS.file_name, CLAIM_WEEKS, claim_weeks(1, [1, 2]))
+    query = "SELECT count(*) AS n FROM claim_weeks UNION ALL SELECT count(*) FROM county_regions"
+    source = f"{tmp_path / 'first'},{awkward_source}"
+    cli.main(["sql", "--source", source, "--query", query, "--save", str(tmp_path)])
+    assert sorted(saved_lines(tmp_path / "sql")) == ["2", "5", "n"]
+
+
 def test_a_stream_takes_its_inbox_and_previews_the_result(tmp_path, capsys):
     record = feed_record("ann", "20201219", "122620")
     write_table(tmp_path / "inbox" / "week.parquet", CLAIMS_FEED, [record])

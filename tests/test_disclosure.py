@@ -8,9 +8,10 @@ import pytest
 
 from claimspan import plans
 from claimspan.operators import disclosure, histograms
+from claimspan.plans.definitions import sql_definition
 from claimspan.plans.release.exports import Export, UnsafeRelease, write_exports
 from claimspan.runtime import small_table
-from tests.support import rows, sample_data, saved_lines
+from tests.support import rows, run_sql, sample_data, saved_lines
 
 
 def table(spark, schema: str, *values):
@@ -119,3 +120,16 @@ def test_the_package_keeps_head_counts_apart_and_follows_the_threshold(spark, tm
     for name, count in rows(released.groupBy("export_name").count()):
         lines = saved_lines(tmp_path / "export" / name)[1:]
         assert sum(not line.endswith("NA") for line in lines) == count
+
+
+def test_a_released_regression_hides_the_terms_of_rare_levels(spark, tmp_path):
+    source = sample_data("sf0.01")
+    released = plans.logistic_release(spark, source, str(tmp_path))
+    counts = run_sql(source, sql_definition("dummy_counts")).to_pylist()
+    in_training = [count for count in counts if count["split"] == "train"]
+    rare = {f"{c['variable']}={c['level']}" for c in in_training if not c["releasable"]}
+    terms = {term for (term,) in rows(released, "term")}
+    lines = saved_lines(tmp_path / "export" / "logistic_terms")
+    blank = {line.split(",")[0] for line in lines if line.endswith(",NA,NA,NA,NA")}
+    assert blank == rare & terms and 0 < len(blank) < len(terms)
+    assert len(saved_lines(tmp_path / "support" / "logistic_terms")) == 1 + len(counts)

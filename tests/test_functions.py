@@ -118,6 +118,6 @@ def test_chart_labels(spark):
     texts = spark.range(1).select(
         labels.week_label(F.lit(date(2020, 3, 7))),
         labels.count_label(F.lit(1_234_567)),
-        labels.percent_label(F.lit(0.125)),
+        labels.percent_label(F.lit(1), F.lit(8)),
     )
     assert texts.first() == ("Mar 07", "1,234,567", "12.5%")

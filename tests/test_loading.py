@@ -52,7 +52,7 @@ WAGES = [
     wage_record("bo", "b", "2.00", quarter=None),
     wage_record(None, "b", "3.00"),
 ]
-REFRESHED = [PERSON_IDS, PANEL, QUARTER_WAGES, analysis_table(), SAMPLED_PEOPLE]
+REFRESHED = [PERSON_IDS, PANEL, QUARTER_WAGES, analysis_table()]
 
 
 def small_source(folder, **changes) -> str:
@@ -62,7 +62,8 @@ def small_source(folder, **changes) -> str:
 
 def contents(spark, warehouse, tables=REFRESHED) -> dict:
     store = Warehouse(spark, str(warehouse))
-    return {table.name: rows(store.read(table)) for table in tables}
+    sample = Warehouse(spark, str(warehouse / "sample")).read(analysis_table())
+    return {"sample": rows(sample), **{table.name: rows(store.read(table)) for table in tables}}
 
 
 @pytest.fixture(scope="module")
@@ -198,8 +199,10 @@ def test_the_sample_holds_all_recent_rows_of_exactly_the_drawn_people(spark, tmp
     panel += [row for person in range(1000, 1500) for row in claim_weeks(person, [-30])]
     source = write_source(tmp_path / "source", claim_weeks=panel)
     sample = plans.sample_claimants(spark, source, str(tmp_path))
-    drawn = rows(Warehouse(spark, str(tmp_path)).read(SAMPLED_PEOPLE))
+    drawn = rows(Warehouse(spark, str(tmp_path / "sample")).read(SAMPLED_PEOPLE))
     assert len(drawn) == 10
     assert rows(sample, "ssn_id") == sorted(drawn * 3)
-    written = spark.read.parquet(str(tmp_path / "claim_weeks_sample.parquet"))
+    written = spark.read.parquet(str(tmp_path / "sample" / "claim_weeks.parquet"))
     assert written.columns == list(CLAIM_WEEKS.columns)
+    peaks_in_sample = plans.peak_weeks(spark, [str(tmp_path / "sample"), source])
+    assert rows(peaks_in_sample, "level", "peak_count") == [("industry", 10), ("state", 10)]
