@@ -7,6 +7,7 @@ from claimspan.functions.parsing import is_filled
 from claimspan.runtime import broadcast_if_small
 from claimspan.study import BASE_YEAR
 
+QUARTERS = 4
 JOB_KEY = ["year", "quarter", "ssn", "empr_no"]
 
 
@@ -26,26 +27,44 @@ def has_wage_key() -> Column:
 
 
 def reported_jobs(feed: DataFrame, year: int = BASE_YEAR) -> DataFrame:
-    """One row per quarter, person and employer, with its ``wage`` and whether reports ``conflict``.
+    """One row per person and employer, with what was reported for each of the year's ``quarters``.
 
-    Identical reports count once. Differing ones, null being a value, are never added up.
+    Identical reports count once. Differing ones, null being a value, are a ``conflict`` and are
+    never added up. The person hash is most of a row's bytes, so keeping the four quarters side by
+    side makes shuffles up to four times smaller. A quarter outside 1 to 4 goes to a further row.
     """
-    differs = "NOT (min(wage) <=> max(wage)) OR count(wage) NOT IN (0, count(*))"
+
+    def summary(place: int) -> Column:
+        wage = f"if(_place = {place}, wage, NULL)"
+        reports = f"count_if(_place = {place})"
+        differs = f"NOT (min({wage}) <=> max({wage})) OR count({wage}) NOT IN (0, {reports})"
+        return F.expr(
+            f"struct(int(_first + {place}) AS quarter, {reports} AS reports,"
+            f" min({wage}) AS wage, {differs} AS conflict)"
+        )
+
     return (
         feed.filter(is_filed_rightly(year) & has_wage_key())
-        .groupBy(*JOB_KEY)
-        .agg(F.min("wage").alias("wage"), F.expr(differs).alias("conflict"))
+        .withColumn("_place", F.expr(f"pmod(quarter - 1L, {QUARTERS})"))
+        .withColumn("_first", F.expr("quarter - _place"))
+        .groupBy("year", "ssn", "empr_no", "_first")
+        .agg(F.array(*map(summary, range(QUARTERS))).alias("quarters"))
+        .drop("_first")
     )
 
 
-def without_conflicts(jobs: DataFrame) -> DataFrame:
-    """The ``reported_jobs`` whose wage is beyond doubt."""
-    return jobs.filter(~F.col("conflict")).drop("conflict")
+def job_quarters(jobs: DataFrame, conflict: bool = False) -> DataFrame:
+    """One row per quarter of the ``reported_jobs``: the undisputed ones, or those in conflict."""
+    return (
+        jobs.select("*", F.inline("quarters"))
+        .filter((F.col("reports") > 0) & (F.col("conflict") == conflict))
+        .drop("quarters", "reports", "conflict")
+    )
 
 
 def accepted_wages(feed: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     """The rightly filed, keyed and undisputed wages of ``year``, each once."""
-    return without_conflicts(reported_jobs(feed, year))
+    return job_quarters(reported_jobs(feed, year))
 
 
 def rejected_wages(feed: DataFrame, conflicts: DataFrame, year: int = BASE_YEAR) -> DataFrame:

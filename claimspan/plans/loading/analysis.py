@@ -50,11 +50,11 @@ def write_analysis_table(
     store: Warehouse, claims: DataFrame, annual_wages: DataFrame, year: int, build_date: date
 ) -> DataFrame:
     """Publish ``annual_wages`` as a view, link the claims to it, and return the written table."""
-    view, table = wages_column(year), analysis_table(year)
-    annual_wages.createOrReplaceTempView(view)
+    table = analysis_table(year)
+    annual_wages.createOrReplaceTempView(wages_column(year))
     linked = (
         claims.withColumnRenamed("occupation_major_code", "occupation_code")
-        .join(store.spark.table(view), "ssn_id", "left")
+        .join(annual_wages, "ssn_id", "left")
         .withColumn("date_updated", F.lit(build_date))
     )
     store.replace(table, linked)

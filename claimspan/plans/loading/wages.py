@@ -45,7 +45,7 @@ def run_wage_load(
 ) -> None:
     """Quarantine the doubtful records of ``feed`` and make the others the whole wage table."""
     jobs = checkpoint(wages.reported_jobs(feed, year))
-    accepted, conflicts = wages.without_conflicts(jobs), jobs.filter("conflict")
+    accepted, conflicts = wages.job_quarters(jobs), wages.job_quarters(jobs, conflict=True)
     panel = [store.read(CLAIM_WEEKS)] if store.has(CLAIM_WEEKS) else []
     _, identities = run_together(
         store.spark,
@@ -54,7 +54,7 @@ def run_wage_load(
             lambda: register_people(store, accepted, in_use=panel),
         ],
     )
-    with_ids = accepted.join(identities, "ssn", "left")
+    with_ids = wages.job_quarters(jobs.join(identities, "ssn", "left"))
     store.replace(QUARTER_WAGES, with_ids.withColumn("date_updated", F.lit(load_date)))
 
 

@@ -82,7 +82,10 @@ def _exit_rate_export(
 def _county_rate_export(
     spark: SparkSession, source: Source, since: date, year: int, min_people: int
 ) -> Export:
-    rates = checkpoint(peak_county_rates(spark, source, since, year).drop("peak_week"))
+    # A map draws an unknown labour force as rate 0, but a released rate must be a true one.
+    true_rate = F.try_divide(COUNT, f"labor_force_{year}")
+    counties = peak_county_rates(spark, source, since, year).drop("peak_week")
+    rates = checkpoint(counties.withColumn("claimant_rate", true_rate))
     masked = disclosure.mask_small(rates, ["claimant_rate"], min_people)
     return Export("county_rates", masked, ["county_fips_code"], ["claimant_rate"], [COUNT], rates)
 

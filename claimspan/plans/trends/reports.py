@@ -81,9 +81,9 @@ def cross_section_extract(
         .selectExpr(*(f"CAST({name} AS {CLAIM_WEEKS.columns[name]}) AS {name}" for name in wanted))
         .withColumnRenamed("occupation_major_code", "occupation_code")
     )
-    regions = COUNTY_REGIONS.read(spark, source)
-    crosswalks.attach_region(claims, regions, state).createOrReplaceTempView(view)
-    return spark.table(view)
+    extract = crosswalks.attach_region(claims, COUNTY_REGIONS.read(spark, source), state)
+    extract.createOrReplaceTempView(view)
+    return extract
 
 
 def cross_section_report(

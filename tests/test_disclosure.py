@@ -11,7 +11,7 @@ from claimspan.operators import disclosure, histograms
 from claimspan.plans.definitions import sql_definition
 from claimspan.plans.release.exports import Export, UnsafeRelease, write_exports
 from claimspan.runtime import small_table
-from tests.support import rows, run_sql, sample_data, saved_lines
+from tests.support import claim_weeks, rows, run_sql, sample_data, saved_lines, write_source
 
 
 def table(spark, schema: str, *values):
@@ -94,6 +94,20 @@ def test_nothing_is_written_if_any_export_fails(spark, tmp_path, people, exits):
     assert not any(tmp_path.iterdir())
 
 
+def test_no_rate_is_released_without_a_labour_force(spark, tmp_path):
+    labour = {"001": 100, "003": 0, "005": None}
+    counties = enumerate(list(labour) * 10)
+    source = write_source(
+        tmp_path,
+        claim_weeks=[claim_weeks(i, [1], county_fips_code=county)[0] for i, county in counties],
+        county_labor=[{"fips": c, "year": 2019, "labor_force": n} for c, n in labour.items()],
+    )
+    shown = ["county_fips_code", "claimant_count", "claimant_rate"]
+    released = plans.masked_county_rates(spark, source)
+    assert rows(released, *shown) == [("001", 10, 0.1), ("003", 10, None), ("005", 10, None)]
+    assert rows(plans.county_rate_map(spark, source), *shown)[-1] == ("005", 10, 0)
+
+
 def test_an_export_may_not_show_person_ids(spark, tmp_path):
     cells = table(spark, "ssn_id bigint, people bigint", (1, 50))
     export = Export("list", cells, ["ssn_id"], ["people"], ["people"], cells)
