@@ -1,5 +1,6 @@
 """A random forest that treats the 0/1 label as a number, so that its mean is a score."""
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,8 +21,9 @@ MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 5
 
 # Trees are independent, so they are grown as several groves side by side. That keeps each task's
-# split statistics small and is several times faster than one fit of all trees.
-GROVES = 8
+# split statistics small and is several times faster than one fit, except on very few rows.
+MAX_GROVES = 8
+ROWS_WORTH_A_GROVE = 800
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,10 @@ class Forest:
         """Grow each tree on its own bootstrap sample of all training rows."""
         features, seeds = training.features, random.Random(seed)
         vectors = checkpoint(features.as_vectors(training.rows).select("label", "features"))
+        groves = min(math.ceil(training.size / ROWS_WORTH_A_GROVE), MAX_GROVES, trees)
         regressors = [
             RandomForestRegressor(
-                numTrees=len(range(grove, trees, GROVES)),
+                numTrees=len(range(grove, trees, groves)),
                 bootstrap=True,
                 featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
                 minInstancesPerNode=MIN_LEAF_ROWS,
@@ -49,7 +52,7 @@ class Forest:
                 predictionCol=f"_grove_{grove}",
                 seed=seeds.getrandbits(31),
             )
-            for grove in range(min(GROVES, trees))
+            for grove in range(groves)
         ]
         fits = [partial(regressor.fit, vectors) for regressor in regressors]
         return cls(features, run_together(vectors.sparkSession, fits))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -14,7 +13,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspan.models.training import Features, TrainingSet, level_indexer
+from claimspan.models.training import Features, TrainingSet, index_column
 from claimspan.operators.evaluation import SCORE
 from claimspan.runtime import checkpoint, small_table
 
@@ -33,26 +32,28 @@ ITERATION_LIMITS = (25, 12, 6, 3, 1)
 COIN_TOSS_DEVIANCE = 2 * math.log(2) + 1e-9
 
 
-def term_names(features: Features) -> list[str]:
-    """The intercept, a dummy for every level but each category's first, then the numbers."""
-    levels = features.levels.items()
-    dummies = [f"{name}={level}" for name, of_name in levels for level in of_name[1:]]
-    return [INTERCEPT, *dummies, *features.numbers]
+def _dummied(features: Features) -> dict[str, Sequence[str]]:
+    return {name: levels for name, levels in features.levels.items() if len(levels) > 1}
+
+
+def term_names(features: Features) -> list[str | None]:
+    """The intercept, the dummies and the numbers. A category's first level is its base: no term."""
+    names = [INTERCEPT]
+    for category, (_, *later_levels) in _dummied(features).items():
+        names += [None, *(f"{category}={level}" for level in later_levels)]
+    return [*names, *features.numbers]
 
 
 def with_terms(rows: DataFrame, features: Features) -> DataFrame:
     """Add the sparse vector ``terms``, in the order of ``term_names``."""
-    # Left out of its indexer, a first level gets the last number, which the encoder drops.
-    levels = features.levels.items()
-    indexers = [level_indexer(name, later, "keep") for name, (_, *later) in levels if later]
-    encoded = PipelineModel(indexers).transform(features.completed(rows))
-    indexed = [indexer.getOutputCol() for indexer in indexers]
-    dummies = [f"{name}_dummies" for name in indexed]
-    if indexed:
-        encoder = OneHotEncoder(inputCols=indexed, outputCols=dummies, dropLast=True)
+    encoded = features.indexed(rows).withColumn("_one", F.lit(1.0))
+    indexes = [index_column(name) for name in _dummied(features)]
+    dummies = [f"{index}_dummies" for index in indexes]
+    if indexes:
+        encoder = OneHotEncoder(inputCols=indexes, outputCols=dummies, dropLast=False)
         encoded = encoder.fit(encoded).transform(encoded)
     assembler = VectorAssembler(inputCols=["_one", *dummies, *features.numbers], outputCol="terms")
-    return assembler.transform(encoded.withColumn("_one", F.lit(1.0)))
+    return assembler.transform(encoded)
 
 
 def gram_matrix(rows: DataFrame, vectors: str, size: int) -> np.ndarray:
@@ -61,10 +62,10 @@ def gram_matrix(rows: DataFrame, vectors: str, size: int) -> np.ndarray:
     return matrix.computeGramianMatrix().toArray()
 
 
-def independent_terms(gram: np.ndarray) -> list[int]:
-    """From X'X, the positions of the terms that are no linear combination of earlier ones."""
+def independent_terms(gram: np.ndarray, candidates: Sequence[int]) -> list[int]:
+    """From X'X, the candidate positions that are no linear combination of earlier ones."""
     unexplained, kept = gram.copy(), []
-    for term in range(len(gram)):
+    for term in candidates:
         if unexplained[term, term] > COLLINEARITY_TOLERANCE * gram[term, term]:
             kept.append(term)
             shared = unexplained[:, term] / math.sqrt(unexplained[term, term])
@@ -90,8 +91,9 @@ class Logistic:
     def fit(cls, training: TrainingSet) -> "Logistic":
         """Fit by maximum likelihood, after dropping constant and collinear terms."""
         encoded = checkpoint(with_terms(training.rows, training.features).select("label", "terms"))
-        gram = gram_matrix(encoded, "terms", len(term_names(training.features)))
-        slopes = independent_terms(gram)[1:]
+        names = term_names(training.features)
+        candidates = [position for position, name in enumerate(names) if name]
+        _, *slopes = independent_terms(gram_matrix(encoded, "terms", len(names)), candidates)
         regression = GeneralizedLinearRegression(family="binomial", predictionCol=SCORE)
         for limit in ITERATION_LIMITS:
             model = regression.setMaxIter(limit).fit(_keep_slopes(encoded, slopes))
@@ -139,5 +141,5 @@ class Logistic:
             "deviance": deviance,
             "aic": deviance + 2 * len(estimated),
         }
-        records = [{"term": term, **tests.get(term, {}), **fit} for term in names]
+        records = [{"term": term, **tests.get(term, {}), **fit} for term in names if term]
         return small_table(self.training.rows.sparkSession, records, COEFFICIENT_SCHEMA)

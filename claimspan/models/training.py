@@ -1,12 +1,13 @@
 """The training rows, laid out for fitting, and the feature levels that they teach."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.operators.encoding import as_levels
@@ -31,9 +32,16 @@ def _partition_count(rows: int) -> int:
     return math.ceil(max(rows / MAX_PARTITION_ROWS, math.sqrt(rows / MIN_PARTITION_ROWS)))
 
 
-def level_indexer(category: str, levels: Sequence[str], others: str) -> StringIndexerModel:
-    """Number the levels in order. ``others`` are an ``error``, or ``keep`` the next number."""
-    return StringIndexerModel.from_labels(list(levels), category, f"_{category}_index", others)
+def index_column(category: str) -> str:
+    """The name of the column that holds a category's level number."""
+    return f"_{category}_index"
+
+
+def _level_index(category: str, levels: Sequence[str]) -> Column:
+    known = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
+    index = F.greatest(F.array_position(known, F.col(category)) - 1.0, F.lit(0.0))
+    unordered = {"ml_attr": {"type": "nominal", "num_vals": len(levels)}}
+    return index.alias(index_column(category), metadata=unordered)
 
 
 @dataclass(frozen=True)
@@ -53,24 +61,22 @@ class Features:
         """Enough bins for every level of the widest category."""
         return max(MIN_TREE_BINS, *map(len, self.levels.values()))
 
-    def completed(self, rows: DataFrame) -> DataFrame:
-        """Make any row fit the model, by the same rules for every kind of model.
+    @cached_property
+    def _indexes(self) -> list[Column]:
+        return [_level_index(name, levels) for name, levels in self.levels.items()]
+
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Make any row fit a model, adding each category's level number as its ``index_column``.
 
         A missing number counts as 0, the mean of a standardised one, and a level that training
         never saw counts as its category's first.
         """
-        known_levels = {
-            name: F.when(F.col(name).isin(list(levels)), F.col(name)).otherwise(levels[0])
-            for name, levels in self.levels.items()
-        }
-        return rows.fillna(0.0, list(self.numbers)).withColumns(known_levels)
+        return rows.fillna(0.0, list(self.numbers)).select("*", *self._indexes)
 
     def as_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector for trees, with each category as one unordered feature."""
-        indexers = [level_indexer(name, levels, "error") for name, levels in self.levels.items()]
-        inputs = [*(indexer.getOutputCol() for indexer in indexers), *self.numbers]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return PipelineModel([*indexers, assembler]).transform(self.completed(rows))
+        inputs = [*map(index_column, self.levels), *self.numbers]
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(self.indexed(rows))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from tests.support import write_source
 def spark():
     session = (
         session_builder("claimspan tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")

@@ -240,11 +240,11 @@ def test_forest_importance_ranks_signal_above_noise(spark, saved_table):
     assert max(signal) < min(ranks["gender"], ranks["ethnicity"])
 
 
-def test_a_forest_depends_on_its_seed_but_not_on_the_layout_of_rows(spark, training):
-    test = small_table(spark, planted(50, seed=1), SCHEMA)
+def test_a_forest_depends_on_its_seed_but_not_on_the_layout_of_rows(spark):
+    test, records = small_table(spark, planted(50, seed=1), SCHEMA), planted(2000)
+    training, reordered = training_set(spark, records), training_set(spark, records[::-1])
     forest = Forest.fit(training, seed=1, trees=20)
-    reordered = training_set(spark, planted(600)[::-1])
-    assert forest.trees == 20
+    assert forest.trees == 20 and len(forest.groves) > 1
     assert rows(Forest.fit(reordered, seed=1, trees=20).score(test)) == rows(forest.score(test))
     assert rows(Forest.fit(training, seed=2, trees=20).score(test)) != rows(forest.score(test))
 

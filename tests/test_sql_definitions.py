@@ -1,5 +1,7 @@
 """Every job with a SQL definition returns exactly what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimspan import plans
@@ -9,22 +11,25 @@ from tests.support import assert_same_rows, run_sql, sample_data
 DEFINED_JOBS = [name for name in plans.__all__ if name in sql_files()]
 
 
-def check(spark, job: str, source: str) -> int:
-    expected = run_sql(source, sql_definition(job))
-    assert_same_rows(getattr(plans, job)(spark, source).toArrow(), expected)
-    return expected.num_rows
-
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_source, empty_source):
+    """Both results of every selected case. Small jobs mostly wait, so several run at once."""
+    sources = {"sample": sample_data("sf0.01"), "awkward": awkward_source, "empty": empty_source}
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_sample_tables(spark, job):
-    assert check(spark, job, sample_data("sf0.01")) > 0
+    def run_both(job: str, tables: str):
+        source = sources[tables]
+        return getattr(plans, job)(spark, source).toArrow(), run_sql(source, sql_definition(job))
 
-
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_awkward_tables(spark, job, awkward_source):
-    assert check(spark, job, awkward_source) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(run_both, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_on_empty_tables(spark, job, empty_source):
-    check(spark, job, empty_source)
+def test_job_matches_its_definition(results, job, tables):
+    actual, expected = results[job, tables].result()
+    assert_same_rows(actual, expected)
+    assert expected.num_rows > 0 or tables == "empty"
