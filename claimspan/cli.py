@@ -40,22 +40,32 @@ def _converter(hint: Any) -> Callable[[str], Any]:
     return converters.get(container or hint, hint)
 
 
-def _parameters(target: Callable) -> list[tuple[str, Any, bool]]:
-    """The name and type of each parameter but the session, and whether it must be given."""
+def _as_text(value: Any) -> str:
+    """A default value as it would be typed."""
+    if isinstance(value, Mapping):
+        return ";".join(f"{key}={_as_text(item)}" for key, item in value.items())
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
+
+
+def _parameters(target: Callable) -> list[tuple[str, Any, Any]]:
+    """The name, type and default of each parameter but the session."""
     return [
-        (name, _without_none(parameter.annotation), parameter.default is parameter.empty)
+        (name, _without_none(parameter.annotation), parameter.default)
         for name, parameter in inspect.signature(target).parameters.items()
         if name != "spark"
     ]
 
 
-def _add_options(parser: argparse.ArgumentParser, target: Callable, needed: bool = True) -> None:
-    for name, hint, required in _parameters(target):
+def _add_options(parser: argparse.ArgumentParser, target: Callable, defaults: Any = None) -> None:
+    for name, hint, default in _parameters(target):
+        flag, default = f"--{name.replace('_', '-')}", getattr(defaults, name, default)
         if dataclasses.is_dataclass(hint):
-            _add_options(parser, hint, required)
+            _add_options(parser, hint, default)
+        elif default is inspect.Parameter.empty:
+            parser.add_argument(flag, type=_converter(hint), required=True)
         else:
-            flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, type=_converter(hint), required=needed and required)
+            shown = f"default: {_as_text(default)}" if default else None
+            parser.add_argument(flag, type=_converter(hint), help=shown)
 
 
 def _arguments(target: Callable, options: Mapping[str, Any]) -> dict[str, Any]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimspan.functions.measures import mean
 from claimspan.operators.keys import KeyViolation
+from claimspan.runtime import checkpoint_together
 from claimspan.study import BASE_YEAR, TREND_START
 
 WEEK = "week_end_date"
@@ -129,6 +130,7 @@ def weekly_flows(claims: DataFrame) -> DataFrame:
         F.count("*").alias("stock"),
         F.expr(f"count_if(claim_type = 1 AND byr_start_week = {WEEK}) AS new_entrants"),
     )
+    stocks, events = checkpoint_together(stocks, events)
     return (
         stocks.join(events, WEEK, "left")
         .fillna(0)
@@ -139,7 +141,7 @@ def weekly_flows(claims: DataFrame) -> DataFrame:
             "first_seen",
             F.expr("stock - first_seen - returned AS continuing"),
             "returned",
-            F.when(F.col(WEEK) < newest_week(claims), F.col("leaving")).alias("leaving"),
+            F.when(F.col(WEEK) < newest_week(stocks), F.col("leaving")).alias("leaving"),
         )
     )
 

@@ -11,7 +11,10 @@ from claimspan.operators.cross_section import WEEK
 def null_counts(rows: DataFrame, columns: Sequence[str], person: str = "ssn_id") -> DataFrame:
     """One row per column: how many rows lack a value, and how many people those rows belong to."""
     nulls = [F.expr(f"count_if(`{name}` IS NULL) AS `_{name}`") for name in columns]
-    per_person = rows.groupBy(person).agg(F.count("*").alias("row_count"), *nulls)
+    # Complete rows need no person, so they collapse into one group before the shuffle.
+    incomplete = F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
+    affected = F.when(incomplete, F.col(person)).alias("_affected")
+    per_person = rows.groupBy(affected).agg(F.count("*").alias("row_count"), *nulls)
     tallies = [
         F.expr(
             f"struct(coalesce(sum(`_{name}`), 0) AS null_count,"

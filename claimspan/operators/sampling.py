@@ -43,6 +43,11 @@ def draw_people(panel: DataFrame, share: float = SAMPLE_SHARE, seed: int = SEED)
     return draw(people, "ssn_id", lambda n: share_rounded(n, exact_decimal(share)), seed)
 
 
-def rows_of(panel: DataFrame, people: DataFrame) -> DataFrame:
-    """All rows of the given people."""
-    return panel.join(people, "ssn_id", "left_semi")
+def is_drawn(drawn: DataFrame, seed: int = SEED) -> Column:
+    """A test for the rows of the people that ``draw_people`` drew with this seed.
+
+    They hold the lowest tickets, so a comparison with the last of them takes the place of a join,
+    and a panel of any size is sampled without a shuffle or a broadcast.
+    """
+    place = F.struct(lottery_ticket(seed, "ssn_id").alias("ticket"), "ssn_id")
+    return place <= drawn.agg(F.max(place)).scalar()

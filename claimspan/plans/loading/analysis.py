@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators.cross_section import WEEK, weeks_since
-from claimspan.operators.sampling import draw_people, rows_of
+from claimspan.operators.sampling import draw_people, is_drawn
 from claimspan.operators.wages import wages_by_id, wages_column, wages_per_person
 from claimspan.plans.loading.claims import PANEL, action_on, run_claims_load
 from claimspan.plans.loading.wages import QUARTER_WAGES, run_wage_load
@@ -70,7 +70,8 @@ def write_sample(
     """
     sample = Warehouse(store.spark, store.folder.path(SAMPLE_FOLDER))
     sample.replace(SAMPLED_PEOPLE, draw_people(rows, share, seed))
-    sample.replace(replace(table, partition_by=()), rows_of(rows, sample.read(SAMPLED_PEOPLE)))
+    sampled_rows = rows.filter(is_drawn(sample.read(SAMPLED_PEOPLE), seed)).hint("rebalance", WEEK)
+    sample.replace(replace(table, partition_by=()), sampled_rows)
     return sample.read(table)
 
 

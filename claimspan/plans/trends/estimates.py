@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from claimspan.operators import cross_section
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.crosswalks import INDUSTRY, by_industry
-from claimspan.operators.sampling import draw_people
+from claimspan.operators.sampling import draw_people, is_drawn
 from claimspan.plans.inputs import read_regular_claims
-from claimspan.runtime import broadcast_if_small, checkpoint
+from claimspan.runtime import checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS, COUNTY_LABOR, INDUSTRY_GROUPS, Source
 from claimspan.study import ANALYSIS_START, BASE_YEAR, SAMPLE_SHARE, SEED, TREND_START
 
@@ -34,9 +34,9 @@ def _full_and_sample_counts(
     drawn = draw_people(cross_section.weeks_since(panel, min(since, ANALYSIS_START)), share, seed)
     return (
         cross_section.regular_claims(panel, since)
-        .join(broadcast_if_small(drawn.withColumn("drawn", F.lit(True))), "ssn_id", "left")
+        .withColumn("drawn", is_drawn(drawn, seed))
         .groupBy(WEEK, *by)
-        .agg(F.count("*").alias("claimant_count"), F.count("drawn").alias("sample_count"))
+        .agg(F.count("*").alias("claimant_count"), F.count_if("drawn").alias("sample_count"))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -29,6 +30,7 @@ def session_builder(app_name: str = "claimspan") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.stateStore.providerClass", DISK_BACKED_STATE)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

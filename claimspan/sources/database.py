@@ -45,14 +45,14 @@ def read_sql_table(
 
 def register_views(spark: SparkSession, source: Source) -> None:
     """Give every table of a source or warehouse a view of its own name, for use in SQL."""
+    declared_csv = {f"{table.name}.csv": table for table in SOURCE_TABLES}
     for folder in reversed(source_folders(spark, source)):
         for name in folder.children("."):
-            view = name.removesuffix(".parquet")
-            if view != name and view.isidentifier():
+            view, _, file_format = name.partition(".")
+            if name in declared_csv:
+                declared_csv[name].read(spark, folder.root).createOrReplaceTempView(view)
+            elif file_format == "parquet" and view.isidentifier():
                 spark.read.parquet(folder.path(name)).createOrReplaceTempView(view)
-    for table in SOURCE_TABLES:
-        if table.find(spark, source):
-            table.read(spark, source).createOrReplaceTempView(table.name)
 
 
 def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:

@@ -26,6 +26,15 @@ def test_sql_sees_each_table_of_the_first_folder_that_holds_it(awkward_source, t
     assert sorted(saved_lines(tmp_path / "sql")) == ["2", "5", "n"]
 
 
+def test_sql_sees_what_a_load_adds_to_the_warehouse(tmp_path, capsys):
+    record = feed_record("ann", "20201219", "122620")
+    source = write_source(tmp_path / "source", claims_feed=[record])
+    cli.main(["load_claims", "--source", source, "--warehouse", str(tmp_path), "--show", "0"])
+    query = "SELECT load_action FROM claim_weeks JOIN loaded_batches USING (certification_week)"
+    cli.main(["sql", "--source", str(tmp_path), "--query", query])
+    assert "inserted" in capsys.readouterr().out
+
+
 def test_a_stream_takes_its_inbox_and_previews_the_result(tmp_path, capsys):
     record = feed_record("ann", "20201219", "122620")
     write_table(tmp_path / "inbox" / "week.parquet", CLAIMS_FEED, [record])
