@@ -18,6 +18,9 @@ from claimspan.runtime import checkpoint
 MAX_LEVELS = 4_000
 MIN_TREE_BINS = 32
 
+# Numbers are rounded so that a tree never splits values that differ only by the order of a sum.
+NUMBER_DIGITS = 9
+
 # A forest keeps 500 bootstrap weights per row, so partitions stay small. Every partition also
 # ships its own split statistics, so small inputs are spread only as far as it pays.
 MAX_PARTITION_ROWS = 100_000
@@ -71,7 +74,8 @@ class Features:
         A missing number counts as 0, the mean of a standardised one, and a level that training
         never saw counts as its category's first.
         """
-        return rows.fillna(0.0, list(self.numbers)).select("*", *self._indexes)
+        settled = {x: F.expr(f"round(coalesce({x}, 0), {NUMBER_DIGITS})") for x in self.numbers}
+        return rows.withColumns(settled).select("*", *self._indexes)
 
     def as_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector for trees, with each category as one unordered feature."""

@@ -69,9 +69,7 @@ def check_grain(claims: DataFrame, by: Sequence[str] = ()) -> None:
         raise KeyViolation(f"{failing} weekly counts would include the same person twice")
 
 
-def peak_weeks(
-    counts: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
-) -> DataFrame:
+def peak_weeks(counts: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Each series' ``peak_week``, the earliest with its highest count, and that ``peak_count``."""
     highest_then_earliest = F.struct(-F.col("claimant_count"), WEEK)
     return counts.groupBy(*by).agg(

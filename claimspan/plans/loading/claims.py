@@ -46,9 +46,7 @@ def loaded_batches(store: Warehouse) -> DataFrame:
     return store.read(LOADED_BATCHES)
 
 
-def merge_records(
-    store: Warehouse, records: DataFrame, load_date: date, loaded_by: str
-) -> None:
+def merge_records(store: Warehouse, records: DataFrame, load_date: date, loaded_by: str) -> None:
     """Merge usable delivered records into the panel, rewriting only the weeks that they touch.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same

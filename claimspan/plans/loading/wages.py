@@ -40,9 +40,7 @@ def read_quarter_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFra
     )
 
 
-def run_wage_load(
-    store: Warehouse, feed: DataFrame, year: int, load_date: date
-) -> None:
+def run_wage_load(store: Warehouse, feed: DataFrame, year: int, load_date: date) -> None:
     """Quarantine the doubtful records of ``feed`` and make the others the whole wage table."""
     jobs = checkpoint(wages.reported_jobs(feed, year))
     accepted, conflicts = wages.job_quarters(jobs), wages.job_quarters(jobs, conflict=True)

@@ -17,24 +17,33 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a join's hot keys even where that costs another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per industry and month are a few hundred groups, too few to be worth a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # State per person belongs on disk rather than in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Let Spark expire its checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are made of many small plans; build and compile them cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "claimspan") -> SparkSession.Builder:
     """A builder with the recommended settings. The jobs also run on any other session."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.streaming.stateStore.providerClass", DISK_BACKED_STATE)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,7 +86,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows among all cores before costly work; Spark would size the tasks by bytes alone."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
 
 

@@ -1,10 +1,12 @@
 """The folder in which claim files arrive, read as a stream."""
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimspan.runtime import SHUFFLE_PARTITIONS
 from claimspan.sources.csv_files import DELIVERY_READ_OPTIONS
 from claimspan.sources.tables import CLAIMS_FEED
 from claimspan.sources.warehouse import Warehouse
@@ -12,12 +14,14 @@ from claimspan.sources.warehouse import Warehouse
 # Spark skips files dated a week before the newest one; a file that is copied in late must count.
 _NEVER_TOO_OLD = "36500d"
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder of CSV or Parquet claim files. Files must appear whole and never change."""
 
-    inbox: str
+    inbox_path: str
     file_format: str = "csv"
     files_per_batch: int | None = None
 
@@ -29,10 +33,24 @@ class Inbox:
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
         reader = spark.readStream.format(self.file_format).schema(CLAIMS_FEED.schema)
-        return reader.options(**options).load(self.inbox)
+        return reader.options(**options).load(self.inbox_path)
+
 
+def catch_up(
+    writer: DataStreamWriter, store: Warehouse, job: str, state_partitions: int | None = None
+) -> None:
+    """Run a stream from where ``job`` last stopped until no file is left.
 
-def catch_up(writer: DataStreamWriter, store: Warehouse, job: str) -> None:
-    """Run a stream from where ``job`` last stopped until no file is left."""
+    A stream keeps the number of state partitions that the session has when it first starts, so
+    ``state_partitions`` is set for that moment only.
+    """
     writer = writer.option("checkpointLocation", store.folder.path(f"_progress/{job}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    settings = store.spark.conf
+    with _STARTING:
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()

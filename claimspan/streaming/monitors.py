@@ -45,14 +45,15 @@ SPELL_UPDATES = Table(
 def stream_batch_quality(spark: SparkSession, inbox: Inbox, warehouse: str) -> DataFrame:
     """Count, per batch, the arriving rows that are unusable, hold the placeholder or come late.
 
-    The stream's state is one row per batch date, so the whole result is rewritten each time.
+    The stream's state is one row per batch date, so it needs few partitions and the whole result
+    is rewritten each time.
     """
     store = Warehouse(spark, warehouse)
     quality = claims_feed.batch_quality(inbox.records(spark))
     writer = quality.writeStream.outputMode("complete").foreachBatch(
         lambda totals, _: store.replace(BATCH_QUALITY, totals)
     )
-    catch_up(writer, store, "stream_batch_quality")
+    catch_up(writer, store, "stream_batch_quality", state_partitions=2)
     return store.read_or_start(BATCH_QUALITY)
 
 
@@ -85,7 +86,9 @@ def stream_weekly_counts(spark: SparkSession, inbox: Inbox, warehouse: str) -> D
     return store.read_or_start(WEEKLY_COUNTS)
 
 
-def stream_claimant_spells(spark: SparkSession, inbox: Inbox, warehouse: str) -> DataFrame:
+def stream_claimant_spells(
+    spark: SparkSession, inbox: Inbox, warehouse: str, *, state_partitions: int | None = None
+) -> DataFrame:
     """Track each claimant's unbroken runs of benefit weeks, late weeks closing earlier gaps.
 
     The stream's state is each person's set of weeks, which the calendar bounds however many
@@ -103,7 +106,7 @@ def stream_claimant_spells(spark: SparkSession, inbox: Inbox, warehouse: str) ->
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: store.append(SPELL_UPDATES, changed)
     )
-    catch_up(writer, store, "stream_claimant_spells")
+    catch_up(writer, store, "stream_claimant_spells", state_partitions)
     current = F.max_by("spells", "weeks_seen").alias("spells")
     per_person = store.read_or_start(SPELL_UPDATES).groupBy("ssn").agg(current)
     return per_person.select("ssn", F.inline("spells"))

@@ -30,9 +30,7 @@ REJECTED_DELIVERIES = Table(
 )
 
 
-def apply_delivery(
-    store: Warehouse, records: DataFrame, delivery: int, load_date: date
-) -> None:
+def apply_delivery(store: Warehouse, records: DataFrame, delivery: int, load_date: date) -> None:
     """Quarantine and merge one delivery. Applying it a second time changes no result."""
     records = checkpoint(records)
     rejected = claims_feed.rejected(records).withColumn("delivery", F.lit(delivery))

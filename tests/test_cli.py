@@ -38,7 +38,7 @@ def test_sql_sees_what_a_load_adds_to_the_warehouse(tmp_path, capsys):
 def test_a_stream_takes_its_inbox_and_previews_the_result(tmp_path, capsys):
     record = feed_record("ann", "20201219", "122620")
     write_table(tmp_path / "inbox" / "week.parquet", CLAIMS_FEED, [record])
-    folders = ["--inbox", str(tmp_path / "inbox"), "--warehouse", str(tmp_path / "warehouse")]
+    folders = ["--inbox-path", str(tmp_path / "inbox"), "--warehouse", str(tmp_path / "warehouse")]
     cli.main(["stream_batch_quality", *folders, "--file-format", "parquet"])
     assert "2020-12-26" in capsys.readouterr().out
 

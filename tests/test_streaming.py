@@ -108,6 +108,7 @@ def test_batch_quality_counts_every_row_once(spark, agency):
     streamed = rows(agency.deliver_with_a_crash(job, step=2))
     assert streamed == rows(claims_feed.batch_quality(frame(spark, CLAIMS_FEED, FEED)))
     assert sum(row[1] for row in streamed) == len(FEED)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
 def test_spells_match_brute_force(spark, agency, certified):
