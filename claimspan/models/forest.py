@@ -7,7 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspan.models.training import Features, TrainingSet
@@ -21,9 +25,25 @@ MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 5
 
 # Trees are independent, so they are grown as several groves side by side. That keeps each task's
-# split statistics small and is several times faster than one fit, except on very few rows.
+# split statistics small and is about twice as fast as one fit, except on very few rows.
 MAX_GROVES = 8
-ROWS_WORTH_A_GROVE = 800
+ROWS_WORTH_A_GROVE = 600
+
+
+class _Grove(RandomForestRegressionModel):
+    """A fitted Spark forest that makes Python objects of its trees only when asked.
+
+    PySpark's own class makes them after every fit, which can take longer than growing them.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
 
 
 @dataclass(frozen=True)
@@ -42,7 +62,7 @@ class Forest:
         vectors = checkpoint(features.as_vectors(training.rows).select("label", "features"))
         groves = min(math.ceil(training.size / ROWS_WORTH_A_GROVE), MAX_GROVES, trees)
         regressors = [
-            RandomForestRegressor(
+            _GroveRegressor(
                 numTrees=len(range(grove, trees, groves)),
                 bootstrap=True,
                 featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
