@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from claimspan import plans
+from claimspan.operators import merge
 from claimspan.operators.keys import KeyViolation
+from claimspan.plans.definitions import sql_definition
 from claimspan.plans.loading.analysis import SAMPLED_PEOPLE, analysis_table
 from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS
 from claimspan.plans.loading.wages import QUARTER_WAGES, REJECTED_WAGES
@@ -21,9 +23,11 @@ from claimspan.sources.warehouse import Warehouse
 from tests.stops import Stopped, stop_before_step
 from tests.support import (
     SPRING,
+    assert_same_rows,
     claim_weeks,
     feed_record,
     rows,
+    run_sql,
     saved_lines,
     wage_record,
     write_source,
@@ -149,6 +153,16 @@ def test_next_week_loads_corrections_but_no_older_version(spark, source, tmp_pat
     ]
 
 
+def test_an_overlap_too_large_to_broadcast_merges_the_same(
+    spark, awkward_source, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    loaded = plans.load_claims(spark, awkward_source).toArrow()
+    assert set(loaded["action"].to_pylist()) == {"inserted", "replaced", "kept"}
+    assert_same_rows(loaded, run_sql(awkward_source, sql_definition("load_claims")))
+
+
 def test_a_first_load_needs_no_panel_or_map(spark, tmp_path):
     write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
     write_table(tmp_path / OCCUPATION_CODES.file_name, OCCUPATION_CODES, [])
