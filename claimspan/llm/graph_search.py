@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspan.llm.pruned_graph import GraphShape, beam_search, build_graph, on_unit_sphere
+from claimspan.llm.pruned_graph import GraphShape, beam_search, build_graph, directions
 from claimspan.llm.texts import places
 from claimspan.llm.vectors import (
     Grid,
@@ -92,7 +92,7 @@ def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
         "node": np.arange(len(order), dtype=np.int32),
         "vec_ids": copies.take(order),
         "vector": rows["vector"].take(first[order]),
-        "edges": list(build_graph(on_unit_sphere(distinct[order]), shape)),
+        "edges": list(build_graph(directions(distinct[order]), shape)),
     }
     return pa.table(columns)
 
@@ -101,9 +101,8 @@ def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.T
     nodes = nodes.sort_by("node")
     vectors = as_matrix(nodes["vector"])
     asked = as_matrix(queries["vector"], vectors.shape[1])
-    largest = np.abs(asked).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
-    directions = np.pad(asked / largest, [(0, 0), (0, 1)]).astype(np.float32)
-    found = beam_search(on_unit_sphere(vectors), as_matrix(nodes["edges"]), directions, beam)
+    points = (vectors / np.abs(vectors).max()).astype(np.float32)
+    found = beam_search(points, as_matrix(nodes["edges"]), directions(asked), beam)
 
     # Summed in one fixed order, so that equal vectors tie exactly in every shard.
     scores = np.zeros(found.shape)

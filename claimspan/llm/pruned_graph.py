@@ -1,7 +1,8 @@
 """The neighbour graph of one shard (Subramanya et al., 2019), searched for many queries at once.
 
-Points have unit length, so a larger inner product is a smaller distance. An edge list is padded
-with the node's own number.
+Edges join vectors of similar direction: the graph is built on points of unit length, for which a
+larger inner product is a smaller distance. Queries then walk it by their inner product with the
+vectors as they are. An edge list is padded with the node's own number.
 """
 
 from dataclasses import dataclass
@@ -27,15 +28,11 @@ class GraphShape:
     relaxation: float = 1.2
 
 
-def on_unit_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale the vectors alike, and fill each up to unit length in one more dimension.
-
-    A query is 0 in that dimension, so its nearest points are those of largest inner product.
-    """
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    filled = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (filled / np.sqrt(squares.max())).astype(np.float32)
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at unit length in single precision, however large or small; zero stays zero."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+    lengths = np.linalg.norm(scaled, axis=1, keepdims=True)
+    return (scaled / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
 def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
