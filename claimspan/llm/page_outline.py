@@ -2,17 +2,29 @@
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate
+from html import unescape
+from itertools import compress
 
 import xxhash
 
+# Elements whose content is not markup, comments, declarations, or else a tag with its attributes.
+# Each may be cut off by the end of the page, so that matching never has to back up.
+MARKUP = re.compile(
+    r"""<(?: (script|style|textarea|title) (?=[\s/>]) .*? (?:</\1\s*>|\Z)
+           | !-- .*? (?:-->|\Z)
+           | [!?] [^>]* >?
+           | (/?) ([a-z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*) >? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+
 # Elements that flow within a line. All others separate blocks of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-    "script small span strike strong style sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,8 +39,8 @@ ENDS_OPEN = {
 }
 # Tags, ARIA roles and words of class names or ids by which a page marks what is not its article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script "
-    "select style svg template textarea title video".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select "
+    "svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
@@ -47,7 +59,7 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 MENU_MIN_LINKS, MENU_LINK_SHARE = 3, 0.8
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element, and the text pieces from ``start`` up to ``end`` that lie inside it."""
 
@@ -67,118 +79,125 @@ class Element:
     digest: int | None = None
 
 
-class Outline(HTMLParser):
-    """The elements of a page. Missing end tags, stray ones and cut-off markup are tolerated."""
+class Outline:
+    """The elements of a page that hold text. Missing and stray end tags are tolerated."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.pieces: list[str] = []
         self.elements: list[Element] = []
         self._open = [Element("", 0, [], "")]
         self._open_tags: Counter[str] = Counter()
-        # The parser rejects unknown marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        self._gap = ""
+        parts = iter([None] * MARKUP.groups + MARKUP.split(html))
+        for _, is_end, tag, attributes, text in zip(*[parts] * (MARKUP.groups + 1)):
+            if tag:
+                tag = tag.lower()
+                if tag not in INLINE:
+                    self._gap = " "
+                if is_end:
+                    self._close(tag)
+                elif tag not in VOID:
+                    self._start(tag, attributes)
+            if text:
+                self._add_text(unescape(text))
         while len(self._open) > 1:
             self._end_element()
 
     def subtrees(self) -> set[tuple[int, bool]]:
-        """The hash of each block element with text, and whether it lies in a marked article."""
+        """The hash of each block element, and whether it lies in a marked article."""
         return {(e.digest, e.in_article) for e in self.elements if e.digest is not None}
 
-    def main_text(self, templates: Container[int] = ()) -> str:
+    def main_pieces(self, templates: Container[int] = ()) -> Iterable[str]:
         """The text of the article, without the given subtrees and without marked furniture."""
-        furniture = self._cover(e for e in self.elements if e.is_furniture)
-        unmarked = [e for e in self.elements if e.chars and not furniture[e.start]]
-        articles = [e for e in unmarked if e.tag == "article"]
-        roots = [e for e in articles if e.has_headline] or articles
-        roots = roots or [e for e in unmarked if e.is_main]
-        wanted = self._cover(roots) if roots else [1] * len(self.pieces)
-        template = self._cover(e for e in self.elements if e.digest in templates)
-        flagged = zip(self.pieces, wanted, furniture, template)
-        kept = (piece for piece, inside, *out in flagged if piece == " " or inside and not any(out))
-        return " ".join("".join(kept).split())
-
-    def _cover(self, elements: Iterable[Element]) -> list[int]:
-        """For each piece of text, how many of the elements hold it."""
-        steps = [0] * (len(self.pieces) + 1)
-        for element in elements:
-            steps[element.start] += 1
-            steps[element.end] -= 1
-        return list(accumulate(steps))
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_inline = tag in INLINE
-        if not is_inline:
-            while tag != "br" and (
-                self._open[-1].block == "p" or self._open[-1].block in ENDS_OPEN.get(tag, ())
-            ):
-                self.handle_endtag(self._open[-1].block)
-        start, parent = len(self.pieces), self._open[-1]
-        self.pieces.append("" if is_inline else " ")
-        if tag in VOID:
-            return
-        content, block = (parent.content, parent.block) if is_inline else ([tag], tag)
-        element = Element(tag, start, content, block, parent.in_article or tag == "article")
-        marks = _furniture_marks(dict(attrs)) if attrs else set()
-        if tag in FURNITURE_TAGS:
-            marks.add(tag)
-        if element.in_article:
-            marks.discard("header")
-        element.is_furniture = bool(marks) and tag not in ("html", "body")
-        element.is_main = tag == "main" or ("role", "main") in attrs
+        pieces = self.pieces.copy()
+        _blank(pieces, (e for e in self.elements if e.is_furniture))
+        marked = [e for e in self.elements if e.is_main or e.tag == "article"]
+        marked = [e for e in marked if any(map(str.strip, pieces[e.start : e.end]))]
+        articles = [e for e in marked if e.tag == "article"]
+        roots = [e for e in articles if e.has_headline] or articles or marked
+        _blank(pieces, (e for e in self.elements if e.digest in templates))
+        is_wanted = [not roots] * len(pieces)
+        for root in roots:
+            is_wanted[root.start : root.end] = [True] * (root.end - root.start)
+        return compress(pieces, is_wanted)
+
+    def main_text(self, templates: Container[int] = ()) -> str:
+        """The ``main_pieces`` as one line."""
+        return " ".join("".join(self.main_pieces(templates)).split())
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in INLINE:
+            content, block = self._open[-1].content, self._open[-1].block
+        else:
+            while (block := self._open[-1].block) == "p" or block in ENDS_OPEN.get(tag, ()):
+                self._close(block)
+            content, block = [tag], tag
+        in_article = self._open[-1].in_article or tag == "article"
+        element = Element(tag, len(self.pieces), content, block, in_article)
+        if tag in FURNITURE_TAGS or tag == "main" or TELLING_ATTRIBUTE.search(attributes):
+            _read_marks(element, attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        still_open = self._open_tags[tag]
-        while still_open and self._open_tags[tag] == still_open:
+        if attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             self._end_element()
-        if tag not in INLINE:
-            self.pieces.append(" ")
-
-    def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
-        element, words = self._open[-1], data.strip()
-        if words and element.tag not in ("script", "style"):
-            element.content.append(words)
-            element.chars += len(words)
-
-    def _end_element(self) -> None:
-        element, parent = self._open.pop(), self._open[-1]
+
+    def _close(self, tag: str) -> None:
+        if self._open_tags.get(tag):
+            while self._end_element().tag != tag:
+                pass
+
+    def _add_text(self, text: str) -> None:
+        self.pieces.append(self._gap + text)
+        self._gap = ""
+        if words := text.strip():
+            self._open[-1].content.append(words)
+            self._open[-1].chars += len(words)
+
+    def _end_element(self) -> Element:
+        element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        element.end = len(self.pieces)
-        element.has_headline |= element.tag == "h1"
-        element.has_main_text |= element.is_main or element.tag == "article" and element.has_headline
-        if element.tag == "a":
-            element.links, element.link_chars = 1, element.chars
-        if element.chars and element.tag not in INLINE:
-            content = "\0".join(element.content).encode("utf-8", "replace")
-            element.digest = xxhash.xxh3_64_intdigest(content, seed=element.in_article) >> 1
-            parent.content.append(str(element.digest))
-        is_menu = (
-            element.links >= MENU_MIN_LINKS
-            and element.link_chars >= MENU_LINK_SHARE * element.chars
-            and not element.in_article
-        )
+        if element.chars:
+            element.end = len(self.pieces)
+            _summarise(element, self._open[-1])
+            self.elements.append(element)
+        return element
+
+
+def _read_marks(element: Element, attributes: str) -> None:
+    """Note what the tag and its attributes say about the element's part in the page."""
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    names = DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    marks = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
+    marks |= {element.tag} & FURNITURE_TAGS | {values.get("role")} & FURNITURE_ROLES
+    if element.in_article:
+        marks.discard("header")
+    is_hidden = "hidden" in values or NOT_DISPLAYED.search(values.get("style", ""))
+    element.is_furniture = bool(marks or is_hidden) and element.tag not in ("html", "body")
+    element.is_main = "main" in (element.tag, values.get("role"))
+
+
+def _summarise(element: Element, parent: Element) -> None:
+    """Hash a finished element, judge it by what it holds, and pass that on to its parent."""
+    tag = element.tag
+    if tag == "a":
+        element.links, element.link_chars = 1, element.chars
+    elif tag not in INLINE:
+        content = "\0".join(element.content).encode("utf-8", "replace")
+        element.digest = xxhash.xxh3_64_intdigest(content, element.in_article) >> 1
+        parent.content.append(str(element.digest))
+    parent.chars += element.chars
+    if element.has_main_text or element.is_main or tag == "article" and element.has_headline:
         # A wrapper around the article, such as a form that spans the page, is no furniture.
-        element.is_furniture = (element.is_furniture or is_menu) and not element.has_main_text
-        parent.chars += element.chars
-        if not element.is_furniture:
-            parent.has_headline |= element.has_headline
-            parent.has_main_text |= element.has_main_text
-        if not (element.is_furniture or element.in_article):
+        element.is_furniture, parent.has_main_text = False, True
+    elif element.links >= MENU_MIN_LINKS and element.link_chars >= MENU_LINK_SHARE * element.chars:
+        element.is_furniture = True
+    if not element.is_furniture:
+        parent.has_headline |= element.has_headline or tag == "h1"
+        if not element.in_article:
             parent.links += element.links
             parent.link_chars += element.link_chars
-        self.elements.append(element)
-
-
-def _furniture_marks(attributes: Mapping[str, str | None]) -> set[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    marks = {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))}
-    marks &= FURNITURE_WORDS
-    if attributes.get("role") in FURNITURE_ROLES:
-        marks.add("role")
-    if "hidden" in attributes or NOT_DISPLAYED.search(attributes.get("style") or ""):
-        marks.add("hidden")
-    return marks
+
+
+def _blank(pieces: list[str], elements: Iterable[Element]) -> None:
+    for element in elements:
+        pieces[element.start : element.end] = " " * (element.end - element.start)

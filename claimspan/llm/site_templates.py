@@ -108,9 +108,12 @@ def extract_main_text(
 
 
 def _hash_pages(pages: list[str]) -> tuple[list, list]:
-    outlines = [Outline(html) for html in pages]
-    contents = [xxhash.xxh3_64_intdigest(page.main_text().encode()) >> 1 for page in outlines]
-    return contents, [sorted(page.subtrees()) for page in outlines]
+    contents, subtrees = [], []
+    for outline in map(Outline, pages):
+        content = "".join(map(str.strip, outline.main_pieces()))
+        contents.append(xxhash.xxh3_64_intdigest(content.encode()) >> 1)
+        subtrees.append(sorted(outline.subtrees()))
+    return contents, subtrees
 
 
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
