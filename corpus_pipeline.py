@@ -18,7 +18,7 @@ from claimspan.llm.tables import DOCUMENTS
 from claimspan.llm.tokens import token_count
 from claimspan.runtime import new_folder
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
