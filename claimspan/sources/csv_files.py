@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspan.runtime import new_folder, run_together
-from claimspan.sources.files import Folder, unique_stamp
+from claimspan.sources.files import STAGING, Folder, unique_stamp
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,10 @@ DELIVERY_WRITE_OPTIONS = _QUOTING
 
 REPORT_NULL = "NA"
 
+# A file whose values may hold line breaks is read by a single task. Set this to false in the
+# session if none does, and large files are split.
+MULTI_LINE_SETTING = "spark.claimspan.csv.multiLine"
+
 
 def read_report(
     spark: SparkSession, path: str, schema: StructType | str | None = None
@@ -40,7 +44,8 @@ def read_report(
     Without a schema the types are guessed in an extra pass, and a code like ``031`` becomes 31.
     """
     reader = spark.read.options(**_STRICT_READ, nullValue=REPORT_NULL)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
 
 
 def _as_flat_text(report: DataFrame) -> DataFrame:
@@ -58,17 +63,19 @@ def write_reports(
 ) -> str:
     """Write each report as CSV under its name in ``output``, in place of an earlier one.
 
-    Returns the folder, which is a new one in the shared folder if ``output`` is None.
+    All are written aside before the first is swapped in, so a report that fails to compute leaves
+    every earlier one in place. Returns the folder, a new shared one if ``output`` is None.
     """
-    folder = Folder(spark, output or new_folder(spark, "reports"))
-    stamp = unique_stamp()
-    for name in reports:
-        folder.set_aside(name, stamp)
+    folder, stamp = Folder(spark, output or new_folder(spark, "reports")), unique_stamp()
+    staged = {name: f"{STAGING}/{stamp}-{number}" for number, name in enumerate(reports)}
 
     def write(name: str) -> None:
         writer = _as_flat_text(reports[name]).write.options(**_QUOTING, nullValue=REPORT_NULL)
-        writer.partitionBy(*split_by).csv(folder.path(name))
+        writer.partitionBy(*split_by).csv(folder.path(staged[name]))
 
     run_together(spark, [partial(write, name) for name in reports])
+    for name in reports:
+        folder.set_aside(name, stamp)
+        folder.move(staged[name], name)
     log.info("wrote %s to %s", ", ".join(reports), folder.root)
     return folder.root

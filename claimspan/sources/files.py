@@ -4,11 +4,13 @@ Nothing here deletes. Content that a job replaces is kept under ``_replaced`` in
 """
 
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 REPLACED = "_replaced"
+STAGING = "_staging"
 
 
 def unique_stamp() -> str:
@@ -42,6 +44,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small text file."""
+        with closing(self._fs.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._fs.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry to a name that is still free."""
         target = self._entry(new_name)

@@ -67,6 +67,11 @@ class Table:
             return read_report(spark, path, self.schema)
         return self.read_parquet(spark, path)
 
+    def stored_columns(self, spark: SparkSession, source: Source) -> list[str]:
+        """The columns of the table as ``source`` holds it, those of its partitions included."""
+        path = self.find(spark, source)
+        return list(self.columns) if path.endswith(".csv") else spark.read.parquet(path).columns
+
     def read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
         """Read Parquet files under this table's schema.
 

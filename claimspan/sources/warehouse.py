@@ -6,19 +6,30 @@ checked content in ``_approved``, and the next run finishes the swap. One writer
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from claimspan.operators.keys import check_key
-from claimspan.runtime import new_folder, small_table
-from claimspan.sources.files import Folder, unique_stamp
+from claimspan.runtime import broadcast_if_small, checkpoint, new_folder, small_table
+from claimspan.sources.files import STAGING, Folder, unique_stamp
 from claimspan.sources.tables import Source, Table, source_folders
 
 log = logging.getLogger(__name__)
 
-_STAGING = "_staging"
 _APPROVED_TABLES = "_approved/tables"
 _APPROVED_PARTITIONS = "_approved/partitions"
+_APPROVED_FILES = "_approved/files"
+_RETIRED_LIST = "_retired"
+
+# The column that tells which of a table's files a row is stored in.
+FILE = "_file"
+
+
+def files_of(located: DataFrame) -> list[str]:
+    """The files that hold these rows. They are never more than Spark lists to scan the table."""
+    return sorted(name for (name,) in located.select(FILE).distinct().collect())
 
 
 class Warehouse:
@@ -43,6 +54,19 @@ class Warehouse:
         """The table's rows as they are now."""
         return self._read(table, table.file_name)
 
+    def read_located(self, table: Table) -> DataFrame:
+        """The table's rows, each with the ``FILE`` that it is stored in."""
+        file = F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
+        return self.read(table).withColumn(FILE, file)
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        if not files:
+            return small_table(self.spark, [], table.schema)
+        root = self.folder.path(table.file_name)
+        reader = self.spark.read.schema(table.schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{file}" for file in files)).selectExpr(*table.columns)
+
     def can_start(self, table: Table) -> bool:
         """Whether the source holds a copy of the table to start from."""
         return table.find(self.spark, self.source) is not None
@@ -68,29 +92,57 @@ class Warehouse:
         """Swap in the partitions that ``rows`` fill, unless they break the key; keep the rest."""
         if not self.has(table):
             return self.replace(table, rows)
-        prefix = f"{table.partition_by[0]}="
-        if not all(child.startswith(prefix) for child in self.folder.children(table.file_name)):
-            raise ValueError(f"{self.folder.path(table.file_name)} is not laid out as {prefix}...")
+        self._check_layout(table)
         self._approve(table, rows, _APPROVED_PARTITIONS)
         self._publish_partitions(table.file_name)
 
+    def replace_files(self, table: Table, files: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some files, unless they break the key; keep all others.
+
+        The caller makes sure that no other file holds a key of ``rows``.
+        """
+        self._check_layout(table)
+        self._approve(table, rows, _APPROVED_FILES, retired=files)
+        self._publish_files(table.file_name)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` in place of those with their keys, rewriting only files that hold one."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        key, rows = list(table.key), checkpoint(rows)
+        replaced = self.read_located(table).select(*key, FILE).join(rows, key, "left_semi")
+        replaced = broadcast_if_small(replaced)
+        files = files_of(replaced)
+        kept = self.read_files(table, files).join(replaced, key, "left_anti")
+        self.replace_files(table, files, kept.unionByName(rows.selectExpr(*table.columns)))
+
     def _read(self, table: Table, name: str) -> DataFrame:
         return table.read_parquet(self.spark, self.folder.path(name))
 
+    def _check_layout(self, table: Table) -> None:
+        prefix = f"{table.partition_by[0]}=" if table.partition_by else ""
+        if not all(child.startswith(prefix) for child in self.folder.children(table.file_name)):
+            raise ValueError(f"{self.folder.path(table.file_name)} is not laid out as {prefix}...")
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
 
-    def _approve(self, table: Table, rows: DataFrame, approved: str) -> None:
-        staged = f"{_STAGING}/{table.name}-{unique_stamp()}"
+    def _approve(
+        self, table: Table, rows: DataFrame, approved: str, retired: Sequence[str] | None = None
+    ) -> None:
+        staged = f"{STAGING}/{table.name}-{unique_stamp()}"
         self._writer(table, rows).parquet(self.folder.path(staged))
         if table.key:
             check_key(self._read(table, staged), table.key, self.folder.path(staged))
+        if retired is not None:
+            self.folder.write_text(f"{staged}/{_RETIRED_LIST}", "\n".join(retired))
         self.folder.move(staged, f"{approved}/{table.file_name}")
 
     def _publish_approved(self) -> None:
         for approved, publish in [
             (_APPROVED_TABLES, self._publish_table),
             (_APPROVED_PARTITIONS, self._publish_partitions),
+            (_APPROVED_FILES, self._publish_files),
         ]:
             if self.folder.holds(approved):
                 for name in self.folder.children(approved):
@@ -109,3 +161,18 @@ class Warehouse:
             self.folder.move(f"{approved}/{partition}", f"{name}/{partition}")
         self.folder.set_aside(approved, stamp)
         log.info("published %d partitions of %s", len(partitions), self.folder.path(name))
+
+    def _publish_files(self, name: str) -> None:
+        approved, stamp = f"{_APPROVED_FILES}/{name}", unique_stamp()
+        retired = self.folder.read_text(f"{approved}/{_RETIRED_LIST}").splitlines()
+        for file in retired:
+            self.folder.set_aside(f"{name}/{file}", stamp)
+        self._move_into(approved, name)
+        self.folder.set_aside(approved, stamp)
+        log.info("replaced %d files of %s", len(retired), self.folder.path(name))
+
+    def _move_into(self, new: str, existing: str) -> None:
+        """Merge one folder into another. Every write names its files anew, so only folders meet."""
+        for child in self.folder.children(new):
+            move = self._move_into if self.folder.holds(f"{existing}/{child}") else self.folder.move
+            move(f"{new}/{child}", f"{existing}/{child}")

@@ -29,12 +29,15 @@ def configure(spark):
     earlier = {}
 
     def change(setting: str, value) -> None:
-        earlier.setdefault(setting, spark.conf.get(setting))
+        earlier.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, value)
 
     yield change
     for setting, value in earlier.items():
-        spark.conf.set(setting, value)
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture

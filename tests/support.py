@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from decimal import Decimal
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimspan.runtime import small_table
 from claimspan.sources.tables import CLAIMS_FEED, SOURCE_TABLES, Table
@@ -30,6 +32,8 @@ SUMMER = date(2020, 6, 27)
 
 def sample_data(scale: str) -> str:
     """The folder of the shared sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -96,6 +100,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that any one task of the result holds."""
+    tasks = Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values())
+
+
 def saved_lines(folder: Path) -> list[str]:
     """The lines of a saved CSV report, with its header once."""
     parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv"))]

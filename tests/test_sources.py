@@ -6,12 +6,12 @@ import pytest
 
 from claimspan.operators.keys import KeyViolation
 from claimspan.runtime import small_table
-from claimspan.sources.csv_files import read_report, write_reports
+from claimspan.sources.csv_files import MULTI_LINE_SETTING, read_report, write_reports
 from claimspan.sources.database import Connection, read_sql_table
 from claimspan.sources.tables import CLAIMS_FEED, COUNTY_LABOR, MissingColumns, Table
 from claimspan.sources.warehouse import Warehouse
 from tests.stops import Stopped, stop_before_step
-from tests.support import frame, rows, saved_lines, write_table
+from tests.support import frame, largest_task, rows, saved_lines, write_table
 
 LEDGER = Table("ledger", {"id": "int", "day": "int", "note": "string"}, ("id", "day"), ("day",))
 
@@ -51,6 +51,24 @@ def test_a_rerun_replaces_a_report_and_touches_nothing_else(spark, tmp_path):
     assert (tmp_path / "mine.txt").read_text() == "keep"
 
 
+def test_a_failed_rerun_leaves_all_earlier_reports_in_place(spark, tmp_path):
+    old, new = ledger(spark, (1, 1, "old")), ledger(spark, (2, 2, "new"))
+    write_reports(spark, str(tmp_path), {"first": old, "second": old})
+    failing = new.selectExpr("id", "day", "string(raise_error('planned failure')) AS note")
+    with pytest.raises(Exception, match="planned failure"):
+        write_reports(spark, str(tmp_path), {"first": new, "second": failing})
+    assert [saved_lines(tmp_path / name)[1:] for name in ["first", "second"]] == [["1,1,old"]] * 2
+
+
+def test_a_large_csv_file_without_line_breaks_in_values_can_be_split(spark, configure, tmp_path):
+    (tmp_path / "ledger.csv").write_text("id,day,note\n" + "1,2,three\n" * 1_000)
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    assert largest_task(LEDGER.read(spark, str(tmp_path))) == 1_000
+    configure(MULTI_LINE_SETTING, False)
+    split = LEDGER.read(spark, str(tmp_path))
+    assert split.count() == 1_000 and largest_task(split) < 250
+
+
 def test_a_database_is_read_in_ranges_of_ids(spark):
     requests = []
 
@@ -117,3 +135,13 @@ def test_an_interrupted_swap_ends_with_all_old_or_all_new_rows(spark, tmp_path,
     with stop_before_step(step), pytest.raises(Stopped):
         store.replace_partitions(LEDGER, ledger(spark, *new))
     assert rows(Warehouse(spark, str(tmp_path)).read(LEDGER)) == (new if step else old)
+
+
+@pytest.mark.parametrize("step", range(5))
+def test_an_interrupted_upsert_ends_with_all_old_or_all_new_rows(spark, tmp_path, step):
+    old, new = [(1, 1, "old"), (2, 1, "kept")], [(1, 1, "new"), (1, 2, "new")]
+    store = Warehouse(spark, str(tmp_path))
+    store.replace(LEDGER, ledger(spark, *old).coalesce(1))
+    with stop_before_step(step), pytest.raises(Stopped):
+        store.upsert(LEDGER, ledger(spark, *new))
+    assert rows(Warehouse(spark, str(tmp_path)).read(LEDGER)) == ([*new, old[1]] if step else old)
