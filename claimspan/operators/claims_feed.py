@@ -19,6 +19,8 @@ from claimspan.sources.tables import CLAIMS_FEED, require_columns
 
 Reader = Callable[[Column], Column]
 
+BATCH = "certification_week"
+
 # What the agency's system writes when a record has no benefit week.
 PLACEHOLDER_WEEK = "19691231"
 
@@ -130,13 +132,27 @@ def rejected(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", rejection_reason()).filter("reason IS NOT NULL")
 
 
+def with_batch(feed: DataFrame) -> DataFrame:
+    """Add each delivered record's batch date, null if it cannot be read."""
+    return feed.select("*", field(BATCH))
+
+
+def _possible_batches(loaded: DataFrame) -> DataFrame:
+    """The distinct batch dates. Their year has two digits, so there are at most 36,525."""
+    is_possible = f"{BATCH} BETWEEN DATE '2000-01-01' AND DATE '2099-12-31'"
+    return loaded.select(BATCH).filter(is_possible).distinct()
+
+
+def is_outside(loaded: DataFrame) -> Column:
+    """Whether a row's batch date is null or none of ``loaded``. This test prunes partitions."""
+    dates = _possible_batches(loaded).agg(F.collect_list(BATCH)).scalar()
+    return ~F.coalesce(F.array_contains(dates, F.col(BATCH)), F.lit(False))
+
+
 def outside_batches(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The records whose batch is no ``certification_week`` of ``loaded``. Nulls block nothing."""
-    # A batch date has a two-digit year, so at most 36,525 dates can match and be broadcast.
-    batches = loaded.selectExpr("certification_week AS _loaded")
-    possible = batches.filter("_loaded BETWEEN DATE '2000-01-01' AND DATE '2099-12-31'").distinct()
-    is_loaded = field("certification_week") == F.col("_loaded")
-    return feed.join(F.broadcast(possible), is_loaded, "left_anti")
+    batches = F.broadcast(_possible_batches(loaded).toDF("_loaded"))
+    return feed.join(batches, field(BATCH) == F.col("_loaded"), "left_anti")
 
 
 def latest_records(feed: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Key checks, and joins on group keys in which null is a value like any other."""
+"""Key checks, and joins on keys that may be null, hot, or the partitions of a table."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspan.runtime import MAX_BROADCAST_ROWS, checkpoint
+
+HOT_KEY_ROWS = 100_000
+
 
 class KeyViolation(ValueError):
     """Rows repeat or lack a key that must identify them."""
@@ -34,14 +38,34 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def has_date_of(rows: DataFrame, column: str) -> Column:
-    """A test for the dates that ``rows`` hold in ``column``, for reading only their partitions.
+def on_dates_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The ``stored`` rows whose date in ``column`` occurs in ``rows``.
+
+    The calendar bounds the broadcast dates, and Spark uses them to skip the other partitions.
+    """
+    days = rows.select(column).filter(f"{column} BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'")
+    return stored.join(F.broadcast(days.distinct()), column, "left_semi")
+
+
+def look_up_skewed(
+    rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left-join a table with one row per ``key``, without bringing a hot key into one task.
 
-    The distinct dates are collected; the calendar bounds them however many rows there are.
+    A sample finds the keys with about ``hot_rows`` rows or more. Their few table rows are broadcast
+    and only the other rows are shuffled; the result is the same whichever keys are chosen.
+    ``rows`` are read three times, so checkpoint them if they are costly.
     """
-    days = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
-    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+    sightings = min(hot_rows, 100)
+    counts = rows.select(key).sample(sightings / hot_rows, seed=0).groupBy(key).count()
+    hottest = counts.filter(F.col("count") >= sightings).orderBy(F.desc("count"))
+    hot = F.broadcast(checkpoint(hottest.limit(MAX_BROADCAST_ROWS).select(key)))
+    hot_entries = F.broadcast(table.join(hot, key, "left_semi"))
+    return (
+        rows.join(hot, key, "left_anti")
+        .join(table, key, "left")
+        .unionByName(rows.join(hot, key, "left_semi").join(hot_entries, key, "left"))
+    )
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Merging newly certified person-weeks into the stored panel."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.operators.claims_feed import with_benefit_year
-from claimspan.operators.cross_section import WEEK
+from claimspan.operators.keys import stack
 from claimspan.runtime import broadcast_if_small
 from claimspan.sources.tables import CLAIM_WEEKS
 
@@ -40,38 +42,58 @@ def _is_stale() -> Column:
     return F.expr("coalesce(stored.certification_week > certification_week, false)")
 
 
-def merge_claim_weeks(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert each incoming row, or let it replace the stored one unless that was certified later.
+@dataclass(frozen=True)
+class Merge:
+    """Each incoming row is inserted, or replaces the stored one unless that was certified later.
 
-    ``load_action`` says whether a loaded row was ``inserted`` or ``replaced`` one, measured
-    against the panel before that day's loads, so loading the same rows again changes nothing.
-
-    The overlap is found on the keys alone. It holds only corrections and is normally small enough
-    to broadcast, so whole rows are shuffled just once, into the weeks that they are stored by.
+    The ``overlap`` of both is found on the keys alone. It holds only corrections and is normally
+    small enough to broadcast, so whole stored rows need no shuffle.
     """
-    if "load_action" not in stored.columns:
-        stored = stored.withColumn("load_action", F.lit(None).cast("string"))
-    same_day = F.col("stored.date_updated") == F.col("date_updated")
-    action = F.coalesce(F.when(same_day, F.col("stored.load_action")), F.lit("replaced"))
-    overlap = _beside_stored(incoming, stored, "inner", "date_updated", "load_action").select(
-        *KEY, F.when(_is_stale(), "stale").otherwise(action).alias("load_action")
-    )
-    overlap = broadcast_if_small(overlap, MAX_BROADCAST_KEYS)
-    takes_effect = F.col("load_action") != "stale"
-    kept = stored.join(overlap.filter(takes_effect), KEY, "left_anti")
-    loaded = incoming.join(overlap, KEY, "left").fillna({"load_action": "inserted"})
-    return kept.unionByName(loaded.filter(takes_effect)).hint("rebalance", WEEK)
+
+    incoming: DataFrame
+    overlap: DataFrame
+
+    @classmethod
+    def of(cls, stored: DataFrame, incoming: DataFrame, carry: Sequence[str] = ()) -> "Merge":
+        """Find the overlap, noting the ``carry`` columns of its stored rows."""
+        if "load_action" not in stored.columns:
+            stored = stored.withColumn("load_action", F.lit(None).cast("string"))
+        same_day = F.col("stored.date_updated") == F.col("date_updated")
+        action = F.coalesce(F.when(same_day, F.col("stored.load_action")), F.lit("replaced"))
+        met = _beside_stored(incoming, stored, "inner", "date_updated", "load_action", *carry)
+        overlap = met.select(
+            *KEY,
+            F.when(_is_stale(), "stale").otherwise(action).alias("load_action"),
+            *(f"stored.{column}" for column in carry),
+        )
+        return cls(incoming, broadcast_if_small(overlap, MAX_BROADCAST_KEYS))
+
+    def superseded(self) -> DataFrame:
+        """The keys and carried columns of the stored rows that give way."""
+        return self.overlap.filter("load_action <> 'stale'")
+
+    def kept(self, stored: DataFrame) -> DataFrame:
+        """Those of some stored rows that stay."""
+        return stored.join(self.superseded(), KEY, "left_anti")
+
+    def loaded(self) -> DataFrame:
+        """The incoming rows that take effect.
+
+        ``load_action`` says whether a row was ``inserted`` or ``replaced`` one, measured against
+        the panel before that day's loads, so loading the same rows again changes nothing.
+        """
+        judged = self.incoming.join(self.overlap.select(*KEY, "load_action"), KEY, "left")
+        return judged.fillna({"load_action": "inserted"}).filter("load_action <> 'stale'")
 
 
 def merge_outcomes(incoming: DataFrame, identities: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the ``outcome`` that a merge would have for each incoming row, and the ``stored_pay``."""
-    outcome = (
-        F.when(F.isnull("ssn_id"), "new_person")
-        .when(F.isnull("stored"), "new_week")
-        .when(_is_stale(), "stale")
-        .otherwise("replace")
-    )
-    with_ids = incoming.join(identities, "ssn", "left")
-    return _beside_stored(with_ids, stored, "left", "total_pay").select(
+    """Add the ``outcome`` that a merge would have for each incoming row, and the ``stored_pay``.
+
+    Unseen people skip the join to the panel, where a week's null ids would all meet in one task.
+    """
+    outcome = F.when(F.isnull("stored"), "new_week").when(_is_stale(), "stale").otherwise("replace")
+    known = _beside_stored(incoming.join(identities, "ssn"), stored, "left", "total_pay").select(
         *incoming.columns, outcome.alias("outcome"), F.col("stored.total_pay").alias("stored_pay")
     )
+    unseen = incoming.join(identities, "ssn", "left_anti")
+    return stack([known, unseen.withColumn("outcome", F.lit("new_person"))])

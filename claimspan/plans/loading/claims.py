@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators import claims_feed
+from claimspan.operators.claims_feed import BATCH
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.keys import has_date_of
-from claimspan.operators.merge import as_panel_rows, merge_claim_weeks
+from claimspan.operators.keys import on_dates_of, stack
+from claimspan.operators.merge import Merge, as_panel_rows
 from claimspan.plans.loading.people import register_people
-from claimspan.runtime import checkpoint_together, run_together
+from claimspan.runtime import checkpoint, checkpoint_together
 from claimspan.sources.tables import (
     CLAIM_WEEKS,
     CLAIMS_FEED,
@@ -20,7 +21,7 @@ from claimspan.sources.tables import (
     Source,
     Table,
 )
-from claimspan.sources.warehouse import Warehouse
+from claimspan.sources.warehouse import FILE, Warehouse, files_of
 from claimspan.study import LOAD_DATE
 
 # The panel as the load writes it. Rows that came with the starting panel have no load action.
@@ -28,13 +29,19 @@ PANEL = replace(CLAIM_WEEKS, columns={**CLAIM_WEEKS.columns, "load_action": "str
 
 # The batches that the panel has taken in. The panel alone cannot tell: a batch whose rows have all
 # been superseded leaves no trace there, and would be loaded again.
-LOADED_BATCHES = Table("loaded_batches", {"certification_week": "date", "loaded_by": "string"})
+LOADED_BATCHES = Table("loaded_batches", {BATCH: "date", "loaded_by": "string"})
 
-REJECTED_CLAIMS = Table("rejected_claims", {**CLAIMS_FEED.columns, "reason": "string"})
+# The raw table as ingestion lays it out, so that a load can read just the new batches.
+RAW_CLAIMS = replace(
+    CLAIMS_FEED, columns={**CLAIMS_FEED.columns, BATCH: "date"}, partition_by=(BATCH,)
+)
+REJECTED_CLAIMS = Table(
+    "rejected_claims", {**RAW_CLAIMS.columns, "reason": "string"}, partition_by=(BATCH,)
+)
 
 
 def _batches_of(rows: DataFrame, loaded_by: str) -> DataFrame:
-    batches = rows.select("certification_week").dropna().distinct()
+    batches = rows.select(BATCH).dropna().distinct()
     return batches.withColumn("loaded_by", F.lit(loaded_by))
 
 
@@ -46,40 +53,53 @@ def loaded_batches(store: Warehouse) -> DataFrame:
     return store.read(LOADED_BATCHES)
 
 
-def merge_records(store: Warehouse, records: DataFrame, load_date: date, loaded_by: str) -> None:
-    """Merge usable delivered records into the panel, rewriting only the weeks that they touch.
+def read_batched_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The feed with each record's batch date: its partition if it has one, or else parsed."""
+    feed = CLAIMS_FEED.read(spark, source)
+    is_laid_out = BATCH in CLAIMS_FEED.stored_columns(spark, source)
+    return RAW_CLAIMS.read(spark, source) if is_laid_out else claims_feed.with_batch(feed)
+
+
+def merge_records(
+    store: Warehouse, records: DataFrame, occupations: DataFrame, load_date: date, loaded_by: str
+) -> None:
+    """Merge usable delivered records, which carry their batch date, into the panel.
+
+    The first load lays the panel out by week. Later ones read the keys of the weeks that they
+    touch, add their rows as new files, and rewrite only the files that hold a replaced row.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
     result when repeated, so a load that stops anywhere can simply be run again.
     """
     winners, batches = checkpoint_together(
-        claims_feed.conform(claims_feed.latest_records(records)),
-        _batches_of(claims_feed.conform(records, ["certification_week"]), loaded_by),
+        claims_feed.conform(claims_feed.latest_records(records)), _batches_of(records, loaded_by)
     )
-    panel = store.read(PANEL) if store.has(PANEL) else store.read_or_start(CLAIM_WEEKS)
-    identities = register_people(store, winners, in_use=[panel])
-    occupations = OCCUPATION_CODES.read(store.spark, store.source)
-    incoming = as_panel_rows(winners, identities, occupations, load_date)
+    incoming = as_panel_rows(winners, register_people(store, winners), occupations, load_date)
     if store.has(PANEL):
-        touched = panel.filter(has_date_of(winners, WEEK))
-        store.replace_partitions(PANEL, merge_claim_weeks(touched, incoming))
+        touched = on_dates_of(store.read_located(PANEL), winners, WEEK)
+        merge = Merge.of(touched, incoming, carry=[FILE])
+        files = files_of(merge.superseded())
+        kept = merge.kept(store.read_files(PANEL, files))
+        store.replace_files(PANEL, files, kept.unionByName(merge.loaded().hint("rebalance", WEEK)))
     else:
-        store.replace(PANEL, merge_claim_weeks(panel, incoming))
+        panel = store.read_or_start(CLAIM_WEEKS)
+        merge = Merge.of(panel, incoming)
+        store.replace(PANEL, stack([merge.kept(panel), merge.loaded()]).hint("rebalance", WEEK))
     store.append(LOADED_BATCHES, batches)
 
 
 def run_claims_load(store: Warehouse, load_date: date) -> None:
-    """Quarantine the feed's unusable records and merge the batches that are not loaded yet."""
-    feed = CLAIMS_FEED.read(store.spark, store.source)
-    _, loaded = run_together(
-        store.spark,
-        [
-            lambda: store.replace(REJECTED_CLAIMS, claims_feed.rejected(feed)),
-            lambda: loaded_batches(store),
-        ],
-    )
-    new_records = claims_feed.outside_batches(claims_feed.usable(feed), loaded)
-    merge_records(store, new_records, load_date, loaded_by="weekly_load")
+    """Read the batches that are not loaded yet, once; quarantine the unusable and merge the rest.
+
+    A new quarantine also takes in the older batches. Records without a batch are always screened.
+    """
+    feed = read_batched_feed(store.spark, store.source)
+    occupations = OCCUPATION_CODES.read(store.spark, store.source)
+    is_new = claims_feed.is_outside(loaded_batches(store))
+    wanted = is_new if store.has(REJECTED_CLAIMS) else is_new | F.col("reason").isNotNull()
+    arrived = checkpoint(feed.withColumn("reason", claims_feed.rejection_reason()).filter(wanted))
+    store.replace_partitions(REJECTED_CLAIMS, arrived.filter("reason IS NOT NULL"))
+    merge_records(store, arrived.filter("reason IS NULL"), occupations, load_date, "weekly_load")
 
 
 def action_on(load_date: date) -> Column:

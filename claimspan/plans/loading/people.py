@@ -1,29 +1,47 @@
 """The stored identity map, which the claims and wage loads share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.functions.parsing import is_filled
 from claimspan.operators.claims_feed import field
 from claimspan.operators.identity import highest_id, new_identities
-from claimspan.operators.keys import check_key, stack
+from claimspan.operators.keys import KeyViolation, check_key, stack
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, WAGE_FEED, Source
+from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS, WAGE_FEED, Source, Table
 from claimspan.sources.warehouse import Warehouse
 
+# The highest id of the starting panel, which may hold people that the map lacks. Every later id is
+# in the map, so this mark is taken once and the panel is never scanned for it again.
+HIGHEST_PANEL_ID = Table("highest_panel_id", {"ssn_id": "bigint"})
 
-def register_people(
-    store: Warehouse, hashes: DataFrame, in_use: Sequence[DataFrame] = ()
-) -> DataFrame:
+
+def _highest_panel_id(store: Warehouse) -> DataFrame:
+    sees_a_panel = store.has(CLAIM_WEEKS) or store.can_start(CLAIM_WEEKS)
+    if sees_a_panel and not store.has(HIGHEST_PANEL_ID):
+        panel = store.read_or_start(CLAIM_WEEKS)
+        if store.has(PERSON_IDS) and store.can_start(PERSON_IDS) and not store.has(CLAIM_WEEKS):
+            _refuse_taken_ids(store, panel)
+        store.replace(HIGHEST_PANEL_ID, panel.agg(F.max("ssn_id").alias("ssn_id")))
+    return store.read_or_start(HIGHEST_PANEL_ID)
+
+
+def _refuse_taken_ids(store: Warehouse, panel: DataFrame) -> None:
+    """Stop if a panel that earlier loads could not see uses an id that they gave out."""
+    first_map = PERSON_IDS.read(store.spark, store.source)
+    given = store.read(PERSON_IDS).join(first_map, list(PERSON_IDS.columns), "left_anti")
+    if taken := given.join(panel, "ssn_id", "left_semi").count():
+        raise KeyViolation(f"{taken} ids of the starting panel were since given to other people")
+
+
+def register_people(store: Warehouse, hashes: DataFrame) -> DataFrame:
     """Give every unseen ``ssn`` an id, store the extended map, and return all of it.
 
     The map is stored before any table uses the new ids, so a restarted load finds them again.
-    New ids also lie above those of the ``in_use`` tables, which may hold people the map lacks.
+    Whichever job asks, new ids lie above those of the map and of the panel.
     """
     known = store.read_or_start(PERSON_IDS)
-    last_id = highest_id(known, *in_use)
+    last_id = highest_id(known, _highest_panel_id(store))
     if last_id and not (store.has(PERSON_IDS) or store.can_start(PERSON_IDS)):
         raise FileNotFoundError(f"ids are in use, but {store.source} has no {PERSON_IDS.name}")
     fresh = new_identities(hashes, known, last_id)

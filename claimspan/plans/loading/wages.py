@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators import wages
-from claimspan.operators.keys import stack
+from claimspan.operators.keys import look_up_skewed, stack
 from claimspan.plans.loading.people import register_people
 from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, WAGE_FILE, Source, Table
+from claimspan.sources.tables import PERSON_IDS, WAGE_FEED, WAGE_FILE, Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import BASE_YEAR, LOAD_DATE
 
@@ -44,15 +44,14 @@ def run_wage_load(store: Warehouse, feed: DataFrame, year: int, load_date: date)
     """Quarantine the doubtful records of ``feed`` and make the others the whole wage table."""
     jobs = checkpoint(wages.reported_jobs(feed, year))
     accepted, conflicts = wages.job_quarters(jobs), wages.job_quarters(jobs, conflict=True)
-    panel = [store.read(CLAIM_WEEKS)] if store.has(CLAIM_WEEKS) else []
     _, identities = run_together(
         store.spark,
         [
             lambda: store.replace(REJECTED_WAGES, wages.rejected_wages(feed, conflicts, year)),
-            lambda: register_people(store, accepted, in_use=panel),
+            lambda: register_people(store, accepted),
         ],
     )
-    with_ids = wages.job_quarters(jobs.join(identities, "ssn", "left"))
+    with_ids = wages.job_quarters(look_up_skewed(jobs, identities, "ssn"))
     store.replace(QUARTER_WAGES, with_ids.withColumn("date_updated", F.lit(load_date)))
 
 

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimspan.operators.claims_feed import BATCH, with_batch
 from claimspan.operators.profiling import control_totals
-from claimspan.sources.tables import CLAIMS_FEED
+from claimspan.plans.loading.claims import RAW_CLAIMS
 from claimspan.sources.warehouse import Warehouse
 from claimspan.streaming.inbox import Inbox, catch_up
 
 
 def ingest_claim_files(spark: SparkSession, inbox: Inbox, warehouse: str) -> DataFrame:
-    """Append each new file to the raw table exactly once, and report control totals per batch."""
+    """Append each new file to the raw table exactly once, and report control totals per batch.
+
+    The table is partitioned by batch date, so that a load reads only the batches that it lacks.
+    """
     store = Warehouse(spark, warehouse)
-    raw_table = store.folder.path(CLAIMS_FEED.file_name)
-    writer = inbox.records(spark).writeStream.format("parquet").option("path", raw_table)
-    catch_up(writer, store, "ingest_claim_files")
-    return control_totals(spark.read.schema(CLAIMS_FEED.schema).parquet(raw_table), ["week"])
+    raw_table = store.folder.path(RAW_CLAIMS.file_name)
+    writer = with_batch(inbox.records(spark)).writeStream.format("parquet").partitionBy(BATCH)
+    catch_up(writer.option("path", raw_table), store, "ingest_claim_files")
+    ingested = spark.read.schema(RAW_CLAIMS.schema).parquet(raw_table)
+    return control_totals(ingested.drop(BATCH), ["week"])

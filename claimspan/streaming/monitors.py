@@ -1,13 +1,15 @@
 """Running summaries of the claim files, kept current without waiting for the load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.functions.dates import unbroken_runs
 from claimspan.operators import claims_feed
+from claimspan.operators.claims_feed import BATCH
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.keys import has_date_of
-from claimspan.runtime import checkpoint
+from claimspan.operators.keys import stack
 from claimspan.sources.tables import Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.streaming.inbox import Inbox, catch_up
@@ -23,22 +25,18 @@ BATCH_QUALITY = Table(
         "max_lag_days": "int",
     },
 )
-CERTIFICATIONS = Table(
-    "certifications",
-    {"ssn": "string", WEEK: "date", "certification_week": "date", "total_pay": "int"},
-)
+_TOTALS = ["claimant_count", "recertified_count", "paid_count", "pay_sum"]
+# ``delivery`` is the last one that the totals include, so that a retry does not add it again.
 WEEKLY_COUNTS = Table(
-    "weekly_counts",
-    {WEEK: "date", "claimant_count": "bigint", "recertified_count": "bigint", "pay_sum": "bigint"},
+    "weekly_counts", {WEEK: "date", **dict.fromkeys([*_TOTALS, "delivery"], "bigint")}
 )
-# A person gets a new row whenever they certify; the one that has seen most weeks is current.
-SPELL_UPDATES = Table(
-    "spell_updates",
+CURRENT_SPELLS = Table(
+    "current_spells",
     {
         "ssn": "string",
-        "weeks_seen": "int",
         "spells": "array<struct<first_week: date, last_week: date, week_count: bigint>>",
     },
+    key=("ssn",),
 )
 
 
@@ -57,33 +55,62 @@ def stream_batch_quality(spark: SparkSession, inbox: Inbox, warehouse: str) -> D
     return store.read_or_start(BATCH_QUALITY)
 
 
-def stream_weekly_counts(spark: SparkSession, inbox: Inbox, warehouse: str) -> DataFrame:
+def _contribution(versions: Column) -> list[Column]:
+    """What a person-week with these certified versions adds to each of its week's ``_TOTALS``."""
+    latest, first = F.array_max(versions), F.array_min(versions)
+    parts = [
+        latest.isNotNull(),
+        latest[BATCH] > first[BATCH],
+        latest["total_pay"].isNotNull(),
+        latest["total_pay"],
+    ]
+    return [F.coalesce(part.cast("bigint"), F.lit(0)) for part in parts]
+
+
+def person_week_changes(certified: DataFrame) -> DataFrame:
+    """For each person-week that a delivery touches, how much it changes the week's totals.
+
+    The stream's state is the person-week's few distinct versions. Each is stamped with the time of
+    its micro-batch, which a retry keeps, and so the versions that were there before stand out.
+    """
+    version = F.struct(BATCH, "total_pay", F.current_timestamp().alias("arrived"))
+    known = (
+        certified.select("ssn", WEEK, version.alias("version"))
+        .groupBy("ssn", WEEK)
+        .agg(F.collect_set("version").alias("versions"))
+    )
+    earlier = F.filter("versions", lambda version: version["arrived"] != F.current_timestamp())
+    totals = zip(_TOTALS, _contribution(F.col("versions")), _contribution(earlier))
+    return known.select(WEEK, *((now - before).alias(name) for name, now, before in totals))
+
+
+def apply_changes(store: Warehouse, changes: DataFrame, delivery: int) -> None:
+    """Add one delivery's changes to the stored weekly totals, unless those include it already."""
+    totals = store.read_or_start(WEEKLY_COUNTS)
+    last_applied = F.coalesce(totals.agg(F.max("delivery")).scalar(), F.lit(-1))
+    summed = (
+        stack([totals, changes.filter(last_applied < delivery)])
+        .groupBy(WEEK)
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        .withColumn("delivery", F.lit(delivery).cast("bigint"))
+    )
+    pay_sum = F.when(F.col("paid_count") > 0, F.col("pay_sum"))
+    store.replace(WEEKLY_COUNTS, summed.withColumn("pay_sum", pay_sum))
+
+
+def stream_weekly_counts(
+    spark: SparkSession, inbox: Inbox, warehouse: str, *, state_partitions: int | None = None
+) -> DataFrame:
     """Keep weekly head counts and pay totals current, corrections replacing earlier amounts.
 
-    Each delivery joins a log of certifications, and the weeks that it touches are counted again
-    from that log. Repeats in the log change no count, so a retried delivery does no harm.
+    A delivery looks up its own person-weeks in the stream's state and adds the differences that
+    they make, so its cost does not grow with what came before.
     """
     store = Warehouse(spark, warehouse)
-
-    def update(certified: DataFrame, _: int) -> None:
-        certified = checkpoint(certified.sortWithinPartitions(WEEK))
-        store.append(CERTIFICATIONS, certified)
-        is_touched = has_date_of(certified, WEEK)
-        recounted = (
-            claims_feed.latest_pay(store.read(CERTIFICATIONS).filter(is_touched))
-            .groupBy(WEEK)
-            .agg(
-                F.count("*").alias("claimant_count"),
-                F.expr("count_if(certification_week > first_certified) AS recertified_count"),
-                F.sum("total_pay").alias("pay_sum"),
-            )
-        )
-        unchanged = store.read_or_start(WEEKLY_COUNTS).filter(~is_touched)
-        store.replace(WEEKLY_COUNTS, unchanged.unionByName(recounted))
-
-    writer = claims_feed.certifications(inbox.records(spark)).writeStream.foreachBatch(update)
-    catch_up(writer, store, "stream_weekly_counts")
-    return store.read_or_start(WEEKLY_COUNTS)
+    changes = person_week_changes(claims_feed.certifications(inbox.records(spark)))
+    writer = changes.writeStream.outputMode("update").foreachBatch(partial(apply_changes, store))
+    catch_up(writer, store, "stream_weekly_counts", state_partitions)
+    return store.read_or_start(WEEKLY_COUNTS).drop("paid_count", "delivery")
 
 
 def stream_claimant_spells(
@@ -92,7 +119,8 @@ def stream_claimant_spells(
     """Track each claimant's unbroken runs of benefit weeks, late weeks closing earlier gaps.
 
     The stream's state is each person's set of weeks, which the calendar bounds however many
-    records they have. A delivery recomputes the spells of its own people only.
+    records they have. A delivery recomputes the spells of its own people only, and puts them in
+    the place of their old ones in a table that is always current.
     """
     store = Warehouse(spark, warehouse)
     calendars = (
@@ -100,13 +128,9 @@ def stream_claimant_spells(
         .groupBy("ssn")
         .agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
     )
-    updates = calendars.withColumns(
-        {"weeks_seen": F.size("weeks"), "spells": unbroken_runs("weeks")}
-    )
+    updates = calendars.select("ssn", unbroken_runs("weeks").alias("spells"))
     writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: store.append(SPELL_UPDATES, changed)
+        lambda changed, _: store.upsert(CURRENT_SPELLS, changed)
     )
     catch_up(writer, store, "stream_claimant_spells", state_partitions)
-    current = F.max_by("spells", "weeks_seen").alias("spells")
-    per_person = store.read_or_start(SPELL_UPDATES).groupBy("ssn").agg(current)
-    return per_person.select("ssn", F.inline("spells"))
+    return store.read_or_start(CURRENT_SPELLS).select("ssn", F.inline("spells"))

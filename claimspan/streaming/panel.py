@@ -1,28 +1,35 @@
 """The weekly claims load, driven by arriving files."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators import claims_feed
-from claimspan.operators.keys import has_date_of
-from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS, loaded_batches, merge_records
-from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS, Source, Table
+from claimspan.operators.claims_feed import BATCH
+from claimspan.operators.keys import on_dates_of
+from claimspan.plans.loading.claims import (
+    PANEL,
+    RAW_CLAIMS,
+    REJECTED_CLAIMS,
+    loaded_batches,
+    merge_records,
+)
+from claimspan.runtime import broadcast_if_small, checkpoint, run_together
+from claimspan.sources.tables import OCCUPATION_CODES, PERSON_IDS, Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.streaming.inbox import Inbox, catch_up
 from claimspan.study import LOAD_DATE
 
+log = logging.getLogger(__name__)
+
 LOADED_BY = "stream"
+PERSON_WEEK = ["social_security_number", "week_end_date"]
 
-# Usable records as they arrived. The panel holds typed values only, so when a batch is spread over
-# several deliveries its winners are chosen again from here.
-RECEIVED_CLAIMS = Table(
-    "received_claims",
-    {**CLAIMS_FEED.columns, "certification_week": "date"},
-    partition_by=("certification_week",),
-)
+# Usable records as they arrived. The panel holds typed values only, so when a person-week comes
+# again in the same batch, its winner is chosen again from here.
+RECEIVED_CLAIMS = Table("received_claims", RAW_CLAIMS.columns, partition_by=(BATCH,))
 REJECTED_DELIVERIES = Table(
     "rejected_deliveries",
     {**REJECTED_CLAIMS.columns, "delivery": "bigint"},
@@ -30,23 +37,25 @@ REJECTED_DELIVERIES = Table(
 )
 
 
-def apply_delivery(store: Warehouse, records: DataFrame, delivery: int, load_date: date) -> None:
-    """Quarantine and merge one delivery. Applying it a second time changes no result."""
-    records = checkpoint(records)
+def apply_delivery(
+    store: Warehouse, records: DataFrame, occupations: DataFrame, delivery: int, load_date: date
+) -> None:
+    """Quarantine one delivery and merge its own person-weeks. Doing so twice changes no result."""
+    records = checkpoint(claims_feed.with_batch(records))
     rejected = claims_feed.rejected(records).withColumn("delivery", F.lit(delivery))
     closed = loaded_batches(store).filter(F.col("loaded_by") != LOADED_BY)
-    batch = claims_feed.field("certification_week")
-    received = claims_feed.outside_batches(claims_feed.usable(records), closed).select("*", batch)
-    _, _, in_these_batches = run_together(
+    received = claims_feed.usable(records).filter(claims_feed.is_outside(closed))
+    _, _, person_weeks = run_together(
         store.spark,
         [
             lambda: store.replace_partitions(REJECTED_DELIVERIES, rejected),
             lambda: store.append(RECEIVED_CLAIMS, received),
-            lambda: has_date_of(received, "certification_week"),
+            lambda: broadcast_if_small(received.select(*PERSON_WEEK, BATCH).distinct()),
         ],
     )
-    whole_batches = store.read(RECEIVED_CLAIMS).filter(in_these_batches)
-    merge_records(store, whole_batches.drop("certification_week"), load_date, LOADED_BY)
+    same_batches = on_dates_of(store.read(RECEIVED_CLAIMS), person_weeks, BATCH)
+    rivals = same_batches.join(person_weeks, [*PERSON_WEEK, BATCH], "left_semi")
+    merge_records(store, rivals, occupations, load_date, LOADED_BY)
 
 
 def stream_weekly_load(
@@ -60,12 +69,16 @@ def stream_weekly_load(
     """Apply arriving claim files to the panel, and return its rows of known people.
 
     However the records are split into files and in whatever order these arrive, the panel ends up
-    as ``load_claims`` would leave it. ``source`` holds the starting panel, map and crosswalk.
+    as ``load_claims`` would leave it. ``source`` holds the starting panel and map. Without an
+    occupation crosswalk there, loaded rows get no occupation.
     """
     store = Warehouse(spark, warehouse, source)
+    if not store.can_start(OCCUPATION_CODES):
+        log.warning("%s has no %s; occupations will be null", source, OCCUPATION_CODES.name)
+    occupations = store.read_or_start(OCCUPATION_CODES)
 
     def apply(records: DataFrame, delivery: int) -> None:
-        apply_delivery(store, records, delivery, load_date)
+        apply_delivery(store, records, occupations, delivery, load_date)
 
     catch_up(inbox.records(spark).writeStream.foreachBatch(apply), store, "stream_weekly_load")
     return (

@@ -2,21 +2,24 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from claimspan import plans
-from claimspan.operators import merge
-from claimspan.operators.keys import KeyViolation
+from claimspan.operators import claims_feed, merge
+from claimspan.operators.keys import KeyViolation, look_up_skewed
 from claimspan.plans.definitions import sql_definition
 from claimspan.plans.loading.analysis import SAMPLED_PEOPLE, analysis_table
-from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS
+from claimspan.plans.loading.claims import PANEL, RAW_CLAIMS, REJECTED_CLAIMS, run_claims_load
 from claimspan.plans.loading.wages import QUARTER_WAGES, REJECTED_WAGES
 from claimspan.sources.tables import (
     CLAIM_WEEKS,
     CLAIMS_FEED,
     OCCUPATION_CODES,
     PERSON_IDS,
+    WAGE_FEED,
     WAGE_FILE,
 )
 from claimspan.sources.warehouse import Warehouse
@@ -26,6 +29,8 @@ from tests.support import (
     assert_same_rows,
     claim_weeks,
     feed_record,
+    frame,
+    largest_task,
     rows,
     run_sql,
     saved_lines,
@@ -56,6 +61,7 @@ WAGES = [
     wage_record("bo", "b", "2.00", quarter=None),
     wage_record(None, "b", "3.00"),
 ]
+ID_JOBS = ["load_claims", "load_wages", "assign_person_ids"]
 REFRESHED = [PERSON_IDS, PANEL, QUARTER_WAGES, analysis_table()]
 
 
@@ -153,6 +159,83 @@ def test_next_week_loads_corrections_but_no_older_version(spark, source, tmp_pat
     ]
 
 
+def spoil(*files: Path) -> None:
+    """Deliberately corrupt the first columns of Parquet files, so that reading them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(bytes(300) + file.read_bytes()[300:])
+
+
+def test_a_second_load_reads_and_rewrites_only_what_the_new_batch_touches(spark, source, tmp_path):
+    raw, warehouse = tmp_path / "raw", tmp_path / "warehouse"
+    store = Warehouse(spark, str(warehouse), [str(raw), source])
+
+    def deliver_and_load(records: list[dict], load_date: date) -> None:
+        ingested = claims_feed.with_batch(frame(spark, CLAIMS_FEED, records))
+        Warehouse(spark, str(raw)).append(RAW_CLAIMS, ingested)
+        run_claims_load(store, load_date)
+
+    deliver_and_load(FEED, date(2021, 1, 19))
+    first_files = set(warehouse.glob("[cr]*.parquet/*/*.parquet"))
+    spoil(*raw.glob("*/*/*.parquet"))
+    spoil(*warehouse.glob("claim_weeks.parquet/*=2020-03-28/*.parquet"))
+    deliver_and_load([feed_record("al", "20200404", "011621")], date(2021, 1, 26))
+    (second_file,) = set(warehouse.glob("[cr]*.parquet/*/*.parquet")) - first_files
+    correction = feed_record("al", "20200404", "012321", total_pay="5")
+    deliver_and_load([correction], date(2021, 2, 2))
+
+    assert all(file.exists() for file in first_files)
+    assert [file.name for file in warehouse.glob("_replaced/**/part-*")] == [second_file.name]
+    week = store.read(PANEL).filter("week_end_date = '2020-04-04'")
+    assert rows(week, "ssn_id", "total_pay") == [(5, 100), (6, None), (7, 5)]
+
+
+@pytest.mark.parametrize("order", list(permutations(ID_JOBS)))
+def test_no_new_person_gets_an_id_that_only_the_panel_knows(spark, tmp_path, order):
+    source = small_source(tmp_path / "source", claim_weeks=STORED + claim_weeks(7, [9]))
+    for job in order:
+        getattr(plans, job)(spark, source, str(tmp_path))
+    identities = Warehouse(spark, str(tmp_path)).read(PERSON_IDS)
+    assert rows(identities) == [(1, "ann"), (5, "bo"), (8, "cy"), (9, "di")]
+
+
+def test_a_panel_that_turns_up_after_its_ids_were_given_out_is_refused(spark, tmp_path):
+    write_table(tmp_path / "wages" / WAGE_FEED.file_name, WAGE_FEED, WAGES)
+    write_table(tmp_path / "wages" / PERSON_IDS.file_name, PERSON_IDS, PEOPLE)
+    plans.load_wages(spark, str(tmp_path / "wages"), str(tmp_path))
+    source = small_source(tmp_path / "source", claim_weeks=STORED + claim_weeks(7, [9]))
+    with pytest.raises(KeyViolation, match="given to other people"):
+        plans.load_claims(spark, source, str(tmp_path))
+
+
+def test_a_missing_input_is_noticed_before_anything_is_written(spark, tmp_path):
+    write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
+    with pytest.raises(FileNotFoundError, match="occupation_codes"):
+        plans.load_claims(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_surge_of_new_people_in_one_week_is_spread_over_tasks(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    week = "DATE '2020-03-28'"
+    surge = spark.range(700).selectExpr(
+        "string(id) AS ssn", f"{week} AS week_end_date", f"{week} AS certification_week"
+    )
+    people, stored = frame(spark, PERSON_IDS, PEOPLE), frame(spark, CLAIM_WEEKS, STORED)
+    outcomes = merge.merge_outcomes(surge, people, stored)
+    assert rows(outcomes.groupBy("outcome").count()) == [("new_person", 700)]
+    assert largest_task(outcomes) < 150
+
+
+def test_a_heavy_hash_gets_its_id_without_filling_one_task(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    person = "CASE WHEN id % 2 = 0 THEN 'ann' WHEN id = 1 THEN 'bo' ELSE string(id) END AS ssn"
+    jobs = spark.range(0, 7_000, 1, 7).selectExpr(person)
+    with_ids = look_up_skewed(jobs, frame(spark, PERSON_IDS, PEOPLE), "ssn", hot_rows=1_000)
+    assert rows(with_ids.groupBy("ssn_id").count()) == [(None, 3_499), (1, 3_500), (5, 1)]
+    assert largest_task(with_ids) < 700
+
+
 def test_an_overlap_too_large_to_broadcast_merges_the_same(
     spark, awkward_source, configure, monkeypatch
 ):

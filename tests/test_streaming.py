@@ -10,15 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from claimspan import plans, streaming
 from claimspan.operators import claims_feed
-from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS
+from claimspan.plans.loading.claims import PANEL, REJECTED_CLAIMS, read_batched_feed
+from claimspan.runtime import checkpoint
 from claimspan.sources.csv_files import DELIVERY_WRITE_OPTIONS
-from claimspan.sources.tables import CLAIMS_FEED, PERSON_IDS
+from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS
 from claimspan.sources.warehouse import Warehouse
+from claimspan.streaming import monitors
 from claimspan.streaming.inbox import Inbox
 from claimspan.streaming.panel import REJECTED_DELIVERIES
 from tests.awkward_tables import awkward_tables
 from tests.stops import stop_before_step
-from tests.support import feed_record, frame, rows, write_source, write_table
+from tests.support import claim_weeks, feed_record, frame, rows, write_source, write_table
 
 FEED = awkward_tables()["claims_feed"]
 
@@ -85,7 +87,34 @@ def test_a_replayed_old_file_never_undoes_a_correction(spark, agency, tmp_path):
     assert rows(panel, "certification_week", "total_pay") == [(date(2021, 1, 9), 100)]
 
 
-def test_weekly_counts_match_brute_force(spark, agency, certified):
+def test_the_streamed_load_needs_no_occupation_crosswalk(spark, agency, tmp_path, caplog):
+    source = tmp_path / "source"
+    write_table(source / CLAIM_WEEKS.file_name, CLAIM_WEEKS, claim_weeks(1, [1]))
+    write_table(source / PERSON_IDS.file_name, PERSON_IDS, [{"ssn_id": 1, "ssn": "al"}])
+    agency.deliver([feed_record("bo", "20201219", "122620", total_pay="5")])
+    panel = streaming.stream_weekly_load(spark, agency.inbox, str(source), agency.warehouse)
+    assert rows(panel, "ssn", "ssn_id", "total_pay") == [("al", 1, 100), ("bo", 2, 5)]
+    assert "occupation_codes" in caplog.text
+
+
+def test_a_one_row_delivery_changes_its_weeks_totals_by_one_row(spark, agency, monkeypatch):
+    applied, apply_changes = [], monitors.apply_changes
+
+    def note_and_apply(store, changes, delivery):
+        changes = checkpoint(changes)
+        applied.append(rows(changes.drop("week_end_date")))
+        apply_changes(store, changes, delivery)
+
+    monkeypatch.setattr(monitors, "apply_changes", note_and_apply)
+    agency.deliver([feed_record(f"p{n}", "20201219", "122620", total_pay="10") for n in range(50)])
+    agency.deliver([feed_record("p0", "20201219", "010221", total_pay="3")])
+    totals = streaming.stream_weekly_counts(spark, agency.inbox, agency.warehouse)
+    assert applied == [[(1, 0, 1, 10)] * 50, [(0, 1, 0, -7)]]
+    assert rows(totals) == [(date(2020, 12, 19), 50, 1, 493)]
+
+
+@pytest.mark.parametrize("step", [0, 2])
+def test_weekly_counts_match_brute_force(spark, agency, certified, step):
     versions = defaultdict(lambda: defaultdict(list))
     for person, week, batch, pay in certified:
         versions[week][person].append((batch, pay is not None, pay))
@@ -98,7 +127,7 @@ def test_weekly_counts_match_brute_force(spark, agency, certified):
     def job():
         return streaming.stream_weekly_counts(spark, agency.inbox, agency.warehouse)
 
-    assert rows(agency.deliver_with_a_crash(job, step=3)) == sorted(expected)
+    assert rows(agency.deliver_with_a_crash(job, step)) == sorted(expected)
 
 
 def test_batch_quality_counts_every_row_once(spark, agency):
@@ -154,6 +183,9 @@ def test_every_value_survives_ingestion_and_no_file_is_appended_twice(spark, tmp
     totals = streaming.ingest_claim_files(spark, inbox, warehouse)
 
     assert rows(CLAIMS_FEED.read(spark, warehouse)) == rows(frame(spark, CLAIMS_FEED, records))
+    dated = claims_feed.with_batch(frame(spark, CLAIMS_FEED, records))
+    assert rows(read_batched_feed(spark, warehouse)) == rows(dated)
+    assert any(tmp_path.glob("warehouse/claims_feed.parquet/certification_week=2020-12-26"))
     cells = [record[column] for record in records for column in CLAIMS_FEED.columns]
     distinct = {tuple(record[column] for column in CLAIMS_FEED.columns) for record in records}
     characters = sum(len(cell or "") for cell in cells)
