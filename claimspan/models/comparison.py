@@ -15,7 +15,7 @@ from claimspan.models.tree import Tree
 from claimspan.operators.encoding import split_label, temporal_split
 from claimspan.operators.evaluation import SCORE, metrics_at_shares, rank_scores
 from claimspan.operators.keys import stack
-from claimspan.runtime import checkpoint, run_together
+from claimspan.runtime import checkpoint, new_folder, run_together
 from claimspan.study import OUTREACH_SHARE, SEED
 
 METRICS = ("accuracy", "precision_at_k", "recall_at_k")
@@ -49,6 +49,19 @@ def _cohort_sizes(table: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _split_by_group(table: DataFrame, groups: Sequence[Mapping[str, str]]) -> list[DataFrame]:
+    """Each group's rows. They are stored apart in one pass, so that no group scans the others."""
+    by, spark = list(groups[0]), table.sparkSession
+    if not by:
+        return [table]
+    folder = new_folder(spark, "groups")
+    tagged = table.withColumn("_group", F.xxhash64(*by))
+    tagged.write.partitionBy("_group").parquet(folder)
+    stored = spark.read.schema(tagged.schema).parquet(folder)
+    tags = [F.xxhash64(*map(F.lit, group.values())) for group in groups]
+    return [stored.filter(F.col("_group") == tag).drop("_group") for tag in tags]
+
+
 def _test_scores(
     table: DataFrame,
     groups: Sequence[Mapping[str, str]],
@@ -56,13 +69,10 @@ def _test_scores(
     models: Sequence[str],
     seed: int,
 ) -> DataFrame:
-    """Fit every model for every group, side by side, and stack their scored test rows."""
+    """Fit every model once per group, in one bounded pool, and stack the scored test rows."""
     spark = table.sparkSession
 
-    def prepare(group: Mapping[str, str]) -> tuple[TrainingSet, DataFrame]:
-        rows = table
-        for column, value in group.items():
-            rows = rows.filter(F.col(column) == value)
+    def prepare(rows: DataFrame) -> tuple[TrainingSet, DataFrame]:
         train, test = temporal_split(rows)
         return TrainingSet.of(train, numbers), test
 
@@ -71,7 +81,7 @@ def _test_scores(
         kept = [*groups[0], F.lit(model).alias("model"), "ssn_id", "label", SCORE]
         return checkpoint(scored.select(*kept))
 
-    prepared = run_together(spark, [partial(prepare, group) for group in groups])
+    prepared = run_together(spark, [partial(prepare, x) for x in _split_by_group(table, groups)])
     fits = [partial(fit_and_score, model, *sets) for sets in prepared for model in models]
     return stack(run_together(spark, fits))
 

@@ -1,22 +1,18 @@
 """A random forest that treats the 0/1 label as a number, so that its mean is a score."""
 
-import math
-import random
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimspan.models.training import Features, TrainingSet
 from claimspan.operators.evaluation import SCORE
-from claimspan.runtime import checkpoint, run_together, small_table
+from claimspan.runtime import checkpoint, new_folder, small_table
 from claimspan.study import SEED
 
 TREES = 500
@@ -24,13 +20,8 @@ CANDIDATES_PER_SPLIT = 6
 MIN_LEAF_ROWS = 5
 DEFAULT_DEPTH = 5
 
-# Trees are independent, so they are grown as several groves side by side. That keeps each task's
-# split statistics small and is about twice as fast as one fit, except on very few rows.
-MAX_GROVES = 8
-ROWS_WORTH_A_GROVE = 600
 
-
-class _Grove(RandomForestRegressionModel):
+class _LeanModel(RandomForestRegressionModel):
     """A fitted Spark forest that makes Python objects of its trees only when asked.
 
     PySpark's own class makes them after every fit, which can take longer than growing them.
@@ -41,9 +32,9 @@ class _Grove(RandomForestRegressionModel):
         return super().trees
 
 
-class _GroveRegressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Grove:
-        return _Grove(java_model)
+class _LeanRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _LeanModel:
+        return _LeanModel(java_model)
 
 
 @dataclass(frozen=True)
@@ -51,48 +42,46 @@ class Forest:
     """A fitted forest."""
 
     features: Features
-    groves: Sequence[RandomForestRegressionModel]
+    model: RandomForestRegressionModel
 
     @classmethod
     def fit(
         cls, training: TrainingSet, seed: int = SEED, depth: int = DEFAULT_DEPTH, trees: int = TREES
     ) -> "Forest":
-        """Grow each tree on its own bootstrap sample of all training rows."""
-        features, seeds = training.features, random.Random(seed)
+        """Grow all trees in one fit, each on its own bootstrap sample of all training rows."""
+        features = training.features
+        regressor = _LeanRegressor(
+            numTrees=trees,
+            bootstrap=True,
+            featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            maxDepth=depth,
+            maxBins=features.tree_bins,
+            predictionCol=SCORE,
+            seed=seed,
+        )
         vectors = checkpoint(features.as_vectors(training.rows).select("label", "features"))
-        groves = min(math.ceil(training.size / ROWS_WORTH_A_GROVE), MAX_GROVES, trees)
-        regressors = [
-            _GroveRegressor(
-                numTrees=len(range(grove, trees, groves)),
-                bootstrap=True,
-                featureSubsetStrategy=str(CANDIDATES_PER_SPLIT),
-                minInstancesPerNode=MIN_LEAF_ROWS,
-                maxDepth=depth,
-                maxBins=features.tree_bins,
-                predictionCol=f"_grove_{grove}",
-                seed=seeds.getrandbits(31),
-            )
-            for grove in range(groves)
-        ]
-        fits = [partial(regressor.fit, vectors) for regressor in regressors]
-        return cls(features, run_together(vectors.sparkSession, fits))
-
-    @property
-    def trees(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        return cls(features, regressor.fit(vectors))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predict_score``, the mean of the trees' predictions."""
-        predicted = PipelineModel(list(self.groves)).transform(self.features.as_vectors(rows))
-        total = " + ".join(f"{g.getNumTrees} * {g.getPredictionCol()}" for g in self.groves)
-        return predicted.selectExpr(*rows.columns, f"({total}) / {self.trees} AS {SCORE}")
+        return self.model.transform(self.features.as_vectors(rows)).selectExpr(*rows.columns, SCORE)
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Every node of every tree, read back from the saved model."""
+        saved = new_folder(spark, "forest")
+        self.model.save(saved)
+        return spark.read.parquet(f"{saved}/data").toDF("tree", "node").select("tree", "node.*")
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the decrease in squared error, averaged over the trees."""
-        summed = sum(g.getNumTrees * g.featureImportances.toArray() for g in self.groves)
-        shares = zip(self.features.names, summed / (summed.sum() or 1))
-        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+        """Each feature's share of the decrease in squared error, summed over all splits."""
+        # A split's gain is per bootstrapped row, and the first statistic counts those rows.
+        decrease = F.sum(F.col("gain") * F.col("impurityStats")[0])
+        splits = self.nodes(spark).filter("leftChild >= 0")
+        decreases = dict(splits.groupBy("split.featureIndex").agg(decrease).collect())
+        total = sum(decreases.values()) or 1
+        shares = {name: decreases.get(i, 0) / total for i, name in enumerate(self.features.names)}
+        ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
         records = [
             {"feature": feature, "importance": share, "importance_rank": rank}
             for rank, (feature, share) in enumerate(ranked, start=1)

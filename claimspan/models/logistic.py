@@ -1,35 +1,41 @@
 """Unpenalised logistic regression, with categories as dummies and a table of significance."""
 
+import json
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.models.training import Features, TrainingSet, index_column
 from claimspan.operators.evaluation import SCORE
 from claimspan.runtime import checkpoint, small_table
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "(Intercept)"
 COEFFICIENT_SCHEMA = (
     "term string, estimate double, std_error double, z_value double, p_value double,"
     " train_rows bigint, deviance double, aic double"
 )
+SUMMARY_SCHEMA = (
+    "train_rows bigint, positives bigint, null_deviance double, df_null bigint,"
+    " estimated_terms int, df_residual bigint, deviance double, aic double, converged boolean"
+)
 
 # A term is collinear if earlier terms leave less than this share of its square sum unexplained.
 COLLINEARITY_TOLERANCE = 1e-10
 
-# Where labels are separated there is no maximum, and the solver can overshoot while chasing it.
-# A fit that ends up worse than a coin toss is repeated with the next lower limit.
-ITERATION_LIMITS = (25, 12, 6, 3, 1)
-COIN_TOSS_DEVIANCE = 2 * math.log(2) + 1e-9
+# A fit has converged once a step promises to lower the deviance by less than this share of it.
+DEVIANCE_TOLERANCE = 1e-8
+MAX_PASSES = 100
 
 
 def _dummied(features: Features) -> dict[str, Sequence[str]]:
@@ -73,73 +79,153 @@ def independent_terms(gram: np.ndarray, candidates: Sequence[int]) -> list[int]:
     return kept
 
 
-def _keep_slopes(rows: DataFrame, slopes: Sequence[int]) -> DataFrame:
-    if not slopes:
-        return rows.withColumn("features", array_to_vector(F.array().cast("array<double>")))
-    return VectorSlicer(inputCol="terms", outputCol="features", indices=slopes).transform(rows)
+@dataclass(frozen=True)
+class Formula:
+    """All that scoring needs: one weight per entry of ``term_names``, 0 where there is no term."""
+
+    features: Features
+    weights: Sequence[float]
+
+    def log_odds(self) -> Column:
+        """The weighted sum of the terms of an ``indexed`` row."""
+        parts, position = ["w[0]"], 1
+        for category, levels in _dummied(self.features).items():
+            parts.append(f"w[{position} + int({index_column(category)})]")
+            position += len(levels)
+        for place, number in enumerate(self.features.numbers, position):
+            parts.append(f"w[{place}] * {number}")
+        # Bound as one constant, the weights stay out of the generated code, which is then reused.
+        weights = f"from_json('{json.dumps([list(self.weights)])}', 'array<array<double>>')"
+        return F.expr(f"transform({weights}, w -> {' + '.join(parts)})[0]")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``predict_score``, the probability of label 1."""
+        probability = (1 / (1 + F.exp(-self.log_odds()))).alias(SCORE)
+        return self.features.indexed(rows).select(*rows.columns, probability)
+
+
+class _Point(NamedTuple):
+    """Some weights, with the deviance there and the likelihood's slope and curvature."""
+
+    weights: np.ndarray
+    deviance: float
+    slope: np.ndarray
+    information: np.ndarray
+
+
+def _likelihood(training: TrainingSet) -> Callable[[np.ndarray], _Point]:
+    """A function that measures the fit of any weights in one pass over the training rows.
+
+    Each row's terms are scaled by the root of its variance and extended by its Pearson and
+    deviance residuals. The Gram matrix of those vectors holds all that a Newton step needs.
+    """
+    features = training.features
+    encoded = checkpoint(with_terms(training.rows, features).drop(*features.levels))
+    scaler = Interaction(inputCols=["_deviation", "terms"], outputCol="_scaled")
+    extender = VectorAssembler(inputCols=["_scaled", "_pearson", "_residual"], outputCol="_row")
+
+    def measure(weights: np.ndarray) -> _Point:
+        margin = Formula(features, weights.tolist()).log_odds() * F.expr("2 * label - 1")
+        rows = encoded.select("terms", "label", margin.alias("m")).selectExpr(
+            "terms",
+            "0.5 / cosh(greatest(m, -200) / 2) AS _deviation",
+            "(2 * label - 1) * exp(-greatest(m, -200) / 2) AS _pearson",
+            "sqrt(2 * (greatest(-m, 0) + log1p(exp(-abs(m))))) AS _residual",
+        )
+        sums = gram_matrix(extender.transform(scaler.transform(rows)), "_row", len(weights) + 2)
+        return _Point(weights, float(sums[-1, -1]), sums[-2, :-2], sums[:-2, :-2])
+
+    return measure
+
+
+def _covariance(point: _Point, estimated: Sequence[int]) -> np.ndarray:
+    """The inverse of the information matrix.
+
+    Terms that separate the labels make that all but singular. They get huge variances here, and
+    the others stay right.
+    """
+    strengths, directions = np.linalg.eigh(point.information[np.ix_(estimated, estimated)])
+    weakest = np.finfo(float).eps * max(strengths[-1], 1)
+    return directions / np.maximum(strengths, weakest) @ directions.T
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """A fitted regression. ``slopes`` are the positions of the terms that could be estimated."""
+    """A fitted regression. ``estimated`` are the positions of the terms that could be estimated."""
 
     training: TrainingSet
-    slopes: Sequence[int]
-    model: GeneralizedLinearRegressionModel
+    estimated: Sequence[int]
+    optimum: _Point
+    converged: bool
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> "Logistic":
-        """Fit by maximum likelihood, after dropping constant and collinear terms."""
-        encoded = checkpoint(with_terms(training.rows, training.features).select("label", "terms"))
-        names = term_names(training.features)
+    def fit(cls, training: TrainingSet, max_passes: int = MAX_PASSES) -> "Logistic":
+        """Fit by maximum likelihood, after dropping constant and collinear terms.
+
+        This is Newton's method with a line search: a step that would raise the deviance is halved,
+        so the fit cannot overshoot where labels are separated. If the deviance has not settled
+        after ``max_passes``, the best fit so far is returned, marked and logged as not converged.
+        """
+        names, measure = term_names(training.features), _likelihood(training)
+        best = measure(np.zeros(len(names)))
         candidates = [position for position, name in enumerate(names) if name]
-        _, *slopes = independent_terms(gram_matrix(encoded, "terms", len(names)), candidates)
-        regression = GeneralizedLinearRegression(family="binomial", predictionCol=SCORE)
-        for limit in ITERATION_LIMITS:
-            model = regression.setMaxIter(limit).fit(_keep_slopes(encoded, slopes))
-            if model.summary.deviance <= COIN_TOSS_DEVIANCE * training.size:
-                break
-        return cls(training, slopes, model)
+        estimated, length = independent_terms(best.information, candidates), 1.0
+        for _ in range(max_passes):
+            step = np.zeros(len(names))
+            step[estimated] = _covariance(best, estimated) @ best.slope[estimated]
+            negligible = DEVIANCE_TOLERANCE * (best.deviance + 1)
+            has_settled = step @ best.slope < negligible
+            tried = measure(best.weights + length * step)
+            if tried.deviance < best.deviance + negligible:
+                best, length = tried, 1.0
+            else:
+                length /= 2
+            if has_settled:
+                return cls(training, estimated, best, converged=True)
+        log.warning("the logistic regression has not converged after %d passes", max_passes)
+        return cls(training, estimated, best, converged=False)
+
+    @property
+    def formula(self) -> Formula:
+        """The fitted weights, apart from the training rows."""
+        return Formula(self.training.features, self.optimum.weights.tolist())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predict_score``, the fitted probability of label 1."""
-        encoded = _keep_slopes(with_terms(rows, self.training.features), self.slopes)
-        return self.model.transform(encoded).selectExpr(*rows.columns, SCORE)
-
-    def standard_errors(self) -> np.ndarray:
-        """Those of the intercept and slopes, from the inverse of the information matrix X'WX.
-
-        Terms that separate the labels make it all but singular. Spark's own summary then has no
-        errors at all; here those terms get huge ones, and the others stay right.
-        """
-        root_weight = F.sqrt(F.col(SCORE) * (1 - F.col(SCORE)))
-        fitted = self.model.summary.predictions.withColumn("_root_weight", root_weight)
-        scaler = Interaction(inputCols=["_root_weight", "terms"], outputCol="_weighted")
-        weighted = scaler.transform(fitted)
-        information = gram_matrix(weighted, "_weighted", len(term_names(self.training.features)))
-        estimated = [0, *self.slopes]
-        strengths, directions = np.linalg.eigh(information[np.ix_(estimated, estimated)])
-        return np.sqrt(directions**2 @ (1 / np.maximum(strengths, np.finfo(float).eps)))
+        return self.formula.score(rows)
 
     def coefficients(self) -> DataFrame:
         """One row per term with its Wald test; a dropped term has null statistics."""
-        names = term_names(self.training.features)
-        estimated = [INTERCEPT, *(names[position] for position in self.slopes)]
-        estimates = [self.model.intercept, *self.model.coefficients.toArray()]
+        names, estimates = term_names(self.training.features), self.optimum.weights[self.estimated]
+        errors = np.sqrt(np.diag(_covariance(self.optimum, self.estimated)))
         tests = {
-            term: {
+            names[position]: {
                 "estimate": estimate,
                 "std_error": error,
                 "z_value": estimate / error,
                 "p_value": math.erfc(abs(estimate / error) / math.sqrt(2)),
             }
-            for term, estimate, error in zip(estimated, estimates, self.standard_errors())
-        }
-        deviance = self.model.summary.deviance
-        fit = {
-            "train_rows": self.training.size,
-            "deviance": deviance,
-            "aic": deviance + 2 * len(estimated),
+            for position, estimate, error in zip(self.estimated, estimates, errors)
         }
-        records = [{"term": term, **tests.get(term, {}), **fit} for term in names if term]
+        records = [{"term": term, **tests.get(term, {}), **self._fit()} for term in names if term]
         return small_table(self.training.rows.sparkSession, records, COEFFICIENT_SCHEMA)
+
+    def summary(self) -> DataFrame:
+        """One row that sets the fit against that of the intercept alone."""
+        rows, positives = self.training.size, self.training.positives
+        by_label = [count for count in [positives, rows - positives] if count]
+        record = {
+            **self._fit(),
+            "positives": positives,
+            "null_deviance": -2 * sum(count * math.log(count / rows) for count in by_label),
+            "df_null": rows - 1,
+            "estimated_terms": len(self.estimated),
+            "df_residual": rows - len(self.estimated),
+            "converged": self.converged,
+        }
+        return small_table(self.training.rows.sparkSession, [record], SUMMARY_SCHEMA)
+
+    def _fit(self) -> dict[str, float]:
+        deviance = self.optimum.deviance
+        aic = deviance + 2 * len(self.estimated)
+        return {"train_rows": self.training.size, "deviance": deviance, "aic": aic}

@@ -14,25 +14,19 @@ from claimspan.operators.encoding import as_levels
 from claimspan.operators.features import CATEGORIES, FeatureSpec
 from claimspan.runtime import checkpoint
 
-# Spark's weighted least squares takes at most 4,096 terms, which bounds the levels collected here.
+# Bounds the levels collected here, and with them a regression's terms-by-terms matrices.
 MAX_LEVELS = 4_000
 MIN_TREE_BINS = 32
 
 # Numbers are rounded so that a tree never splits values that differ only by the order of a sum.
 NUMBER_DIGITS = 9
 
-# A forest keeps 500 bootstrap weights per row, so partitions stay small. Every partition also
-# ships its own split statistics, so small inputs are spread only as far as it pays.
-MAX_PARTITION_ROWS = 100_000
-MIN_PARTITION_ROWS = 10_000
+# A forest keeps 500 bootstrap weights per row, so partitions stay small.
+PARTITION_ROWS = 50_000
 
 
 class NothingToLearn(ValueError):
-    """There are no training rows."""
-
-
-def _partition_count(rows: int) -> int:
-    return math.ceil(max(rows / MAX_PARTITION_ROWS, math.sqrt(rows / MIN_PARTITION_ROWS)))
+    """There are no training rows, or none with one of the labels."""
 
 
 def index_column(category: str) -> str:
@@ -40,9 +34,14 @@ def index_column(category: str) -> str:
     return f"_{category}_index"
 
 
-def _level_index(category: str, levels: Sequence[str]) -> Column:
+def _level_position(category: str, levels: Sequence[str]) -> Column:
+    """The place of the row's level from 1, or 0 for one that training never saw."""
     known = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
-    index = F.greatest(F.array_position(known, F.col(category)) - 1.0, F.lit(0.0))
+    return F.array_position(known, F.col(category))
+
+
+def _level_index(category: str, levels: Sequence[str]) -> Column:
+    index = F.greatest(_level_position(category, levels) - 1.0, F.lit(0.0))
     unordered = {"ml_attr": {"type": "nominal", "num_vals": len(levels)}}
     return index.alias(index_column(category), metadata=unordered)
 
@@ -68,6 +67,11 @@ class Features:
     def _indexes(self) -> list[Column]:
         return [_level_index(name, levels) for name, levels in self.levels.items()]
 
+    def unseen_levels(self) -> Column:
+        """How many of a row's category values training never saw."""
+        positions = [_level_position(name, levels) for name, levels in self.levels.items()]
+        return sum((position == 0).cast("int") for position in positions)
+
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Make any row fit a model, adding each category's level number as its ``index_column``.
 
@@ -109,7 +113,18 @@ class TrainingSet:
         size = sum(row["count"] for row in seen) // len(categories)
         laid_out = (
             rows.select("ssn_id", F.col("label").cast("double"), *categories, *numbers)
-            .repartition(_partition_count(size), "ssn_id")
+            .repartition(math.ceil(size / PARTITION_ROWS), "ssn_id")
             .sortWithinPartitions("ssn_id")
         )
         return cls(checkpoint(laid_out), Features(levels, numbers), size)
+
+    @cached_property
+    def positives(self) -> int:
+        """The number of rows with label 1."""
+        return self.rows.filter("label = 1").count()
+
+    def with_both_labels(self) -> "TrainingSet":
+        """The set itself, unless all its rows have the same label."""
+        if self.positives in (0, self.size):
+            raise NothingToLearn("the training cohort has only one of the two labels")
+        return self
