@@ -11,12 +11,18 @@ from types import NoneType, UnionType
 from typing import Any
 
 from claimspan import plans, streaming
+from claimspan.plans.prediction import entrants
 from claimspan.runtime import session_builder
 from claimspan.sources import database
 from claimspan.sources.csv_files import write_reports
 
 JOBS = {name: getattr(module, name) for module in [plans, streaming] for name in module.__all__}
-COMMANDS = {**JOBS, "sql": database.sql}
+COMMANDS = {
+    **JOBS,
+    "score_entrants": entrants.score_entrants,
+    "sql": database.sql,
+    "train_entry_model": entrants.train_entry_model,
+}
 
 
 def _without_none(hint: Any) -> Any:

@@ -67,3 +67,12 @@ def level_counts(spells: DataFrame, variables: Sequence[str]) -> DataFrame:
         .filter("ones + zeros > 0")
         .drop("per_split")
     )
+
+
+def variable_counts(spells: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per ``split`` and ``variable``: the ``rows_with`` a value and the ``rows_without``."""
+    counted = spells.groupBy("split").agg(
+        F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in variables)
+    )
+    long = counted.unpivot(["split", "_rows"], list(variables), "variable", "rows_with")
+    return long.selectExpr("split", "variable", "rows_with", "_rows - rows_with AS rows_without")

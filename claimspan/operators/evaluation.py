@@ -133,9 +133,14 @@ def precision_recall(ranked: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFr
     )
 
 
+def is_in_top_share(share: float) -> Column:
+    """Whether a ranked row is among the best ``share`` of its group, rounded down."""
+    return F.col("rank") <= _covered(exact_decimal(share))
+
+
 def top_share(ranked: DataFrame, share: float = OUTREACH_SHARE) -> DataFrame:
     """The best-ranked rows that ``share`` of each group covers. Ties never enlarge the list."""
-    return ranked.filter(F.col("rank") <= _covered(exact_decimal(share)))
+    return ranked.filter(is_in_top_share(share))
 
 
 def metrics_at_shares(

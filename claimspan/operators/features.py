@@ -39,13 +39,15 @@ class FeatureSpec:
     """The choices behind a model table.
 
     By default mean pay covers the same weeks as the label, and missing wages are filled from both
-    cohorts; both let later data into the features. ``pay_weeks`` and ``impute_from`` stop that.
-    ``first_week`` keeps weeks before entry from counting toward a long spell.
+    cohorts; both let later data into the features. ``pay_weeks``, or a ``pay`` of ``first`` in
+    place of ``mean``, and ``impute_from`` stop that. ``first_week`` keeps weeks before entry from
+    counting toward a long spell.
     """
 
     cohorts: study.Cohorts = field(default_factory=lambda: study.COHORTS)
     horizon: int = study.HORIZON_WEEKS
     first_week: int | None = None
+    pay: str = "mean"
     pay_weeks: int | None = None
     impute_from: str | None = None
     min_age: int = study.MIN_AGE
@@ -137,12 +139,13 @@ def spell_features(
     pay_counts = _within(spec.pay_weeks or spec.horizon)
     pay_is_known = F.bool_and(F.col("total_pay").isNotNull() | ~pay_counts)
     mean_pay = F.when(pay_is_known, mean(F.when(pay_counts, F.col("total_pay")), skip_nulls=True))
+    pay = {"mean": mean_pay, "first": F.min_by("total_pay", WEEK).cast("double")}[spec.pay]
     spells = label_spells(
         repair_entry_weeks(claims, by),
         spec.horizon,
         by,
         spec.first_week,
-        also=[first_record.alias("first"), mean_pay.alias("avg_total_pay")],
+        also=[first_record.alias("first"), pay.alias("avg_total_pay")],
     )
     age = age_at_entry()
     return attach_industry(spells.select("*", "first.*"), groups, spec.industry_overrides).select(

@@ -13,20 +13,25 @@ from claimspan.study import MIN_PEOPLE
 BLOCK_BITS = 8
 
 
-def score_histogram(
-    rows: DataFrame, score: str, bins: int, by: Sequence[str] = (), min_people: int = MIN_PEOPLE
-) -> DataFrame:
-    """Every one of ``bins`` equal bins from 0 to 1; empty and small ones are masked alike."""
+def score_bins(rows: DataFrame, score: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``people`` in every one of ``bins`` equal bins from 0 to 1. Not yet safe to release."""
     in_range = F.col(score).between(0, 1)
     bin_of_row = F.when(in_range, F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)))
     tallies = rows.groupBy(*by, bin_of_row.otherwise(-1).cast("int").alias("bin")).count()
-    every_bin = (
+    return (
         tallies.groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("tally"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .selectExpr(*by, "bin", f"bin / {bins:d} AS lower_edge", "tally[bin] AS people")
+        .fillna({"people": 0})
     )
-    return mask_small(every_bin, min_units=min_people, count="people")
+
+
+def score_histogram(
+    rows: DataFrame, score: str, bins: int, by: Sequence[str] = (), min_people: int = MIN_PEOPLE
+) -> DataFrame:
+    """The ``score_bins``, with empty and small ones masked alike."""
+    return mask_small(score_bins(rows, score, bins, by), min_units=min_people, count="people")
 
 
 def merge_sparse_bins(

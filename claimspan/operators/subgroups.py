@@ -1,6 +1,6 @@
 """Breaking claimants down along several dimensions in one pass."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,14 +25,26 @@ DIMENSIONS: dict[str, Callable[[], Column]] = {
     "occupation": lambda: or_unknown("occupation_major_code"),
     "industry": lambda: F.when(is_classified(), or_unknown(INDUSTRY)),
 }
+# For charts and exports, which have no place for rows whose industry or region has no name.
+NAMED_GROUPS = DIMENSIONS | {
+    "industry": lambda: F.when(is_classified(), F.col(INDUSTRY)),
+    "region": lambda: F.col("region"),
+}
 
 
-def by_dimension(claims: DataFrame, dimensions: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def by_dimension(
+    claims: DataFrame,
+    dimensions: Sequence[str],
+    keep: Sequence[str],
+    rules: Mapping[str, Callable[[], Column]] = DIMENSIONS,
+) -> DataFrame:
     """The ``keep`` columns of each row, once per ``dimension`` with the row's ``category`` in it.
 
-    The industry dimension needs the industry group to be attached already.
+    The industry and region dimensions need those to be attached already.
     """
-    categories = [DIMENSIONS[name]().alias(name) for name in dimensions]
+    if unknown := set(dimensions) - set(rules):
+        raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {list(rules)}")
+    categories = [rules[name]().alias(name) for name in dimensions]
     return (
         claims.select(*keep, *categories)
         .unpivot(list(keep), list(dimensions), "dimension", "category")

@@ -61,25 +61,29 @@ from claimspan.plans.loading.audits import (
 from claimspan.plans.loading.claims import load_claims
 from claimspan.plans.loading.people import assign_person_ids
 from claimspan.plans.loading.wages import annual_wages, load_wages, wage_key_violations
+from claimspan.plans.prediction.entrants import score_new_entrants
 from claimspan.plans.prediction.models import (
     compare_models,
     forest_importance,
     forest_permutation_importance,
     forest_scores,
     logistic_coefficients,
+    logistic_fit_summary,
     logistic_scores,
     regional_compare_models,
     tree_complexity,
     tree_nodes,
     tree_scores,
 )
-from claimspan.plans.release.models import dummy_counts, logistic_release
+from claimspan.plans.release.models import dummy_counts, logistic_release, model_release_package
 from claimspan.plans.release.package import (
     employer_payroll_release,
     fuzzy_median_pay,
+    grouped_pay_release,
     masked_county_rates,
     release_package,
 )
+from claimspan.plans.release.revisions import release_revisions
 from claimspan.plans.release.tables import (
     biweekly_exit_rates,
     combine_small_groups,
@@ -97,6 +101,7 @@ from claimspan.plans.trends.charts import (
     chart_tables,
     county_rate_map,
     regional_chart_tables,
+    regional_subgroup_charts,
 )
 from claimspan.plans.trends.estimates import (
     approx_industry_claimants,
@@ -158,6 +163,7 @@ __all__ = [
     "forest_scores",
     "fuzzy_median_pay",
     "fuzzy_wage_quartiles",
+    "grouped_pay_release",
     "impute_wages",
     "industry_change_after_peak",
     "industry_code_frequencies",
@@ -167,12 +173,14 @@ __all__ = [
     "load_claims",
     "load_wages",
     "logistic_coefficients",
+    "logistic_fit_summary",
     "logistic_release",
     "logistic_scores",
     "masked_county_rates",
     "merged_wage_histogram",
     "metrics_at_k",
     "missing_feature_values",
+    "model_release_package",
     "new_batches",
     "null_profile",
     "outreach_list",
@@ -186,16 +194,19 @@ __all__ = [
     "regional_exit_report",
     "regional_model_table",
     "regional_peak_weeks",
+    "regional_subgroup_charts",
     "regional_subgroup_counts",
     "regional_subgroup_exits",
     "regional_top_occupations",
     "release_check",
     "release_package",
+    "release_revisions",
     "safe_exit_rates",
     "safe_score_histogram",
     "sample_claimants",
     "sample_county_rates",
     "sample_weekly_estimates",
+    "score_new_entrants",
     "secondary_suppression",
     "spell_labels",
     "spending_coverage",

@@ -62,6 +62,12 @@ def covered_spells(
     return features.spell_features(covered, groups, spec, by, carry=spec.spending)
 
 
+def with_wages(spells: DataFrame, source: Source, spec: FeatureSpec) -> DataFrame:
+    """The spells with each person's earlier wages, null if unknown, computed once."""
+    wages = read_annual_wages(spells.sparkSession, source, spec.wage_year)
+    return checkpoint(spells.join(wages, "ssn_id", "left"))
+
+
 def prepare_spells(
     spark: SparkSession,
     source: Source,
@@ -70,9 +76,7 @@ def prepare_spells(
     by: Sequence[str] = (),
 ) -> Spells:
     """Add earlier wages to the ``covered_spells``, and fill in missing ones by education group."""
-    spells = covered_spells(spark, source, spec, claims, by)
-    wages = read_annual_wages(spark, source, spec.wage_year)
-    observed = checkpoint(spells.join(wages, "ssn_id", "left"))
+    observed = with_wages(covered_spells(spark, source, spec, claims, by), source, spec)
     learned_from = F.col("cohort") == spec.impute_from if spec.impute_from else F.lit(True)
     imputed = features.impute_group_means(
         observed, spec.wages, [*by, "education"], fills={spec.wages: learned_from}

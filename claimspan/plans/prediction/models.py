@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.functions.measures import classify
-from claimspan.models import comparison, forest, tree, tree_size
+from claimspan.models import comparison, forest, logistic, tree, tree_size
 from claimspan.models.forest import Forest
 from claimspan.models.logistic import Logistic
 from claimspan.models.permutation import error_increase
-from claimspan.models.training import TrainingSet
+from claimspan.models.training import NothingToLearn, TrainingSet
 from claimspan.models.tree import Tree
 from claimspan.operators import evaluation
 from claimspan.operators.encoding import temporal_split
@@ -27,7 +27,7 @@ from claimspan.plans.features.model_table import (
     read_model_table,
     regional_spells,
 )
-from claimspan.runtime import checkpoint, new_folder
+from claimspan.runtime import checkpoint, new_folder, small_table
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import Source
 from claimspan.study import OUTREACH_SHARE, SCORE_THRESHOLD, SEED
@@ -113,6 +113,29 @@ def logistic_coefficients(
     return Logistic.fit(training).coefficients()
 
 
+def logistic_fit_summary(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    spec: FeatureSpec = FeatureSpec(),
+    model_table: str | None = None,
+) -> DataFrame:
+    """Report the regression's null and residual deviance, and save them beside its coefficients.
+
+    There is no row, and no file, unless the training rows have both labels.
+    """
+    try:
+        training, _ = _train_and_test(spark, source, spec, model_table)
+        fit = Logistic.fit(training.with_both_labels())
+    except NothingToLearn:
+        return small_table(spark, [], logistic.SUMMARY_SCHEMA)
+    summary = fit.summary()
+    files = {"logistic_coefficients": fit.coefficients(), "logistic_fit_summary": summary}
+    write_reports(spark, output, files)
+    return summary
+
+
 def tree_scores(
     spark: SparkSession,
     source: Source,

@@ -1,7 +1,7 @@
 """The last gate before release: exports are checked, then written apart from their head counts."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,19 +55,23 @@ class Export:
 
 
 def write_exports(
-    spark: SparkSession, output: str | None, exports: Sequence[Export], min_units: int
+    spark: SparkSession,
+    output: str | None,
+    exports: Sequence[Export],
+    min_units: int,
+    more_support: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Write ``export/<name>`` and ``support/<name>`` for each export, or nothing if any fails."""
     for export in exports:
         if shown := IDENTIFIERS.intersection([*export.labels, *export.values]):
             raise UnsafeRelease(f"{export.name} would show {', '.join(sorted(shown))}")
     failing = [e.failing_rows(min_units).select(F.lit(e.name).alias("name")) for e in exports]
-    if names := sorted(row.name for row in stack(failing).distinct().collect()):
+    if failing and (names := sorted(row.name for row in stack(failing).distinct().collect())):
         raise UnsafeRelease(f"{', '.join(names)} would show numbers behind fewer than {min_units}")
 
-    files = {}
+    support = {**{export.name: export.support for export in exports}, **(more_support or {})}
+    files = {f"support/{name}": rows.orderBy(*rows.columns) for name, rows in support.items()}
     for export in exports:
         shown = export.rows.select(*export.labels, *export.values)
         files[f"export/{export.name}"] = shown.orderBy(*export.labels)
-        files[f"support/{export.name}"] = export.support.orderBy(*export.support.columns)
     write_reports(spark, output, files)

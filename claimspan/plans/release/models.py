@@ -1,26 +1,89 @@
-"""What must accompany a released model: the head counts behind each of its dummies."""
+"""Releasing a model: its safe exports, and the head counts that must accompany them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspan.models.logistic import Logistic
-from claimspan.models.training import TrainingSet
+from claimspan.models.logistic import INTERCEPT, Logistic
+from claimspan.models.training import NothingToLearn, TrainingSet
 from claimspan.operators.disclosure import mask_small
-from claimspan.operators.encoding import level_counts, split_label, temporal_split
+from claimspan.operators.encoding import level_counts, split_label, temporal_split, variable_counts
+from claimspan.operators.evaluation import SCORE, is_in_top_share, rank_scores
 from claimspan.operators.features import CATEGORIES, FeatureSpec
+from claimspan.operators.histograms import score_bins
+from claimspan.operators.keys import stack
 from claimspan.plans.features.model_table import covered_spells, prepare_spells
 from claimspan.plans.release.exports import Export, write_exports
-from claimspan.runtime import checkpoint
+from claimspan.runtime import checkpoint, checkpoint_together, run_together, small_table
 from claimspan.sources.tables import Source
 from claimspan.study import MIN_PEOPLE
 
+SCORE_BINS = 50
+TOP_TENTH = 0.1
+PACKAGE_SCHEMA = (
+    "section string, split string, item string, rows_with bigint, rows_without bigint,"
+    " people bigint, value double"
+)
+
 _STATISTICS = ["estimate", "std_error", "z_value", "p_value"]
+_DUMMY_NAME = "concat_ws('=', variable, level)"
 
 
 def _dummy_counts(spells: DataFrame) -> DataFrame:
     return level_counts(spells.withColumn("split", split_label()), [*CATEGORIES, "label"])
 
 
+def safe_terms(terms: DataFrame, counts: DataFrame, min_people: int) -> DataFrame:
+    """Each term's statistics and the ``people`` behind them, all blank if those are too few.
+
+    A dummy contrasts its level with the category's base level, so it rests on the fewest of its
+    ones, its zeros and the base's people. The intercept describes all base levels at once and rests
+    on the rarest. Numbers rest on all training rows.
+    """
+    levels = counts.filter("split = 'train' AND ones > 0 AND variable <> 'label'")
+    base = F.min_by("ones", "level").over(Window.partitionBy("variable"))
+    levels = levels.withColumn("base", base)
+    dummies = levels.selectExpr(f"{_DUMMY_NAME} AS term", "least(ones, zeros, base) AS fewest")
+    intercept = levels.select(F.lit(INTERCEPT).alias("term"), F.min("base").alias("fewest"))
+    supported = terms.join(dummies.union(intercept), "term", "left").select(
+        "term", *_STATISTICS, F.coalesce("fewest", "train_rows").alias("people")
+    )
+    return mask_small(supported, _STATISTICS, min_people, count="people")
+
+
+def _terms_export(name: str, fit: Logistic, counts: DataFrame, min_people: int) -> Export:
+    safe = checkpoint(safe_terms(fit.coefficients(), counts, min_people))
+    return Export(name, safe, ["term"], _STATISTICS, ["people"], support=counts)
+
+
+def _histogram_export(scores: DataFrame, min_people: int) -> Export:
+    bins = checkpoint(score_bins(scores, SCORE, SCORE_BINS, ["split"]))
+    safe = mask_small(bins, min_units=min_people, count="people")
+    return Export("score_histogram", safe, ["bin", "lower_edge"], ["people"], ["people"], bins)
+
+
+def _precision_export(scores: DataFrame, min_people: int) -> Export:
+    is_top, is_slow = is_in_top_share(TOP_TENTH), F.col("label") == 1
+    counts = checkpoint(
+        rank_scores(scores, by=[])
+        .groupBy("split")
+        .agg(F.count_if(is_top & is_slow).alias("hits"), F.count_if(is_top).alias("covered"))
+    )
+    misses = F.col("covered") - F.col("hits")
+    people = F.when(~misses.between(1, min_people - 1), F.col("hits"))
+    rates = counts.withColumns(
+        {"people": people, "misses": misses, "precision": F.try_divide("hits", "covered")}
+    )
+    safe = mask_small(rates, ["precision"], min_people, count="people")
+    return Export("precision", safe, ["split"], ["precision"], ["people"], counts, ["misses"])
+
+
+def _supporting_counts(table: DataFrame, spec: FeatureSpec) -> list[DataFrame]:
+    """The counts of every variable, and those of every dummy, in both sets."""
+    variables = ["label", *CATEGORIES, *spec.scaled_numbers]
+    present = variable_counts(table.withColumn("split", split_label()), variables)
+    return checkpoint_together(present, _dummy_counts(table))
+
+
 def dummy_counts(
     spark: SparkSession,
     source: Source,
@@ -41,21 +104,67 @@ def logistic_release(
     min_people: int = MIN_PEOPLE,
     spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
-    """Export the logistic regression's table, blank for dummies with too few zeros or ones.
-
-    ``people`` is the smaller of a dummy's two training counts; other terms rest on all rows.
-    """
+    """Export the logistic regression's table, blank for terms that rest on too few people."""
     table = prepare_spells(spark, source, spec).scaled(spec)
     train, _ = temporal_split(table)
-    terms = Logistic.fit(TrainingSet.of(train, spec.scaled_numbers)).coefficients()
-    counts = checkpoint(_dummy_counts(table))
-    behind_dummies = counts.filter("split = 'train'").select(
-        F.concat_ws("=", "variable", "level").alias("term"), F.least("ones", "zeros").alias("fewer")
-    )
-    supported = terms.join(behind_dummies, "term", "left").select(
-        "term", *_STATISTICS, F.coalesce("fewer", "train_rows").alias("people")
+    variables, dummies = _supporting_counts(table, spec)
+    fit = Logistic.fit(TrainingSet.of(train, spec.scaled_numbers))
+    export = _terms_export("logistic_terms", fit, dummies, min_people)
+    write_exports(spark, output, [export], min_people, {"variable_counts": variables})
+    return export.rows
+
+
+def _model_exports(
+    table: DataFrame, dummies: DataFrame, spec: FeatureSpec, min_people: int
+) -> list[Export]:
+    """Coefficients, histogram and precision of one and the same fit; none without training rows."""
+    train, test = temporal_split(table)
+    try:
+        fit = Logistic.fit(TrainingSet.of(train, spec.scaled_numbers))
+    except NothingToLearn:
+        return []
+    scored = fit.score(test).select(split_label().alias("split"), "ssn_id", "label", SCORE)
+    scores = checkpoint(scored)
+    return run_together(
+        table.sparkSession,
+        [
+            lambda: _terms_export("coefficients", fit, dummies, min_people),
+            lambda: _histogram_export(scores, min_people),
+            lambda: _precision_export(scores, min_people),
+        ],
     )
-    safe = checkpoint(mask_small(supported, _STATISTICS, min_people, count="people"))
-    export = Export("logistic_terms", safe, ["term"], _STATISTICS, ["people"], support=counts)
-    write_exports(spark, output, [export], min_people)
-    return safe
+
+
+def model_release_package(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    min_people: int = MIN_PEOPLE,
+    spec: FeatureSpec = FeatureSpec(),
+) -> DataFrame:
+    """Assemble a model's export request: coefficients, score histogram, precision and counts.
+
+    Returns one row per exported number and per supporting count, which is never masked.
+    """
+    table = prepare_spells(spark, source, spec).scaled(spec)
+    variables, dummies = _supporting_counts(table, spec)
+    exports = _model_exports(table, dummies, spec, min_people)
+    write_exports(spark, output, exports, min_people, {"variable_counts": variables})
+
+    sections = {"variable_counts": variables, "dummy_counts": dummies}
+    sections |= {export.name: export.rows for export in exports}
+    shown = {
+        "variable_counts": ["split", "variable AS item", "rows_with", "rows_without"],
+        "dummy_counts": [
+            "split",
+            f"{_DUMMY_NAME} AS item",
+            "ones AS rows_with",
+            "zeros AS rows_without",
+        ],
+        "coefficients": ["'train' AS split", "term AS item", "people", "estimate AS value"],
+        "score_histogram": ["split", "string(bin) AS item", "people"],
+        "precision": ["split", "'top_tenth' AS item", "people", "precision AS value"],
+    }
+    parts = [sections[name].selectExpr(f"'{name}' AS section", *shown[name]) for name in sections]
+    return stack([small_table(spark, [], PACKAGE_SCHEMA), *parts])

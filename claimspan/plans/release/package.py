@@ -12,19 +12,21 @@ from claimspan.operators import cross_section, disclosure
 from claimspan.operators.charts import top_group_trends
 from claimspan.operators.cohorts import exit_curves
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.crosswalks import INDUSTRY, at_level
+from claimspan.operators.crosswalks import INDUSTRY, at_level, attach_industry, attach_region
 from claimspan.operators.disclosure import COUNT, suppress_small
 from claimspan.operators.keys import stack
+from claimspan.operators.subgroups import NAMED_GROUPS, by_dimension
 from claimspan.operators.wages import accepted_wages
 from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.plans.release.exports import Export, write_exports
 from claimspan.plans.trends.peaks import peak_county_rates, state_and_industry_counts
 from claimspan.runtime import checkpoint, run_together
-from claimspan.sources.tables import WAGE_FEED, Source
-from claimspan.study import BASE_YEAR, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START
+from claimspan.sources.tables import COUNTY_REGIONS, INDUSTRY_GROUPS, WAGE_FEED, Source
+from claimspan.study import BASE_YEAR, HOME_STATE, MIN_PEOPLE, SPRING_ENTRY_WEEKS, TREND_START
 
-# A fuzzy median this close to the true one gives it away.
-MEDIAN_TOLERANCE = 0.001
+QUARTILES = {"fuzzy_q1": 0.25, "fuzzy_med": 0.5, "fuzzy_q3": 0.75}
+# A fuzzy percentile this close to the true one gives it away.
+PERCENTILE_TOLERANCE = 0.001
 
 
 def _count_export(name: str, counts: DataFrame, labels: Sequence[str], min_people: int) -> Export:
@@ -56,7 +58,7 @@ def _fuzzy_median_export(
             WEEK,
             "fuzzy_med",
             F.col("units").alias("number_individuals"),
-            (F.col("fuzzy_med_gap") <= MEDIAN_TOLERANCE).alias("equals_true_median"),
+            (F.col("fuzzy_med_gap") <= PERCENTILE_TOLERANCE).alias("equals_true_median"),
         )
     )
     support = safe.drop("fuzzy_med")
@@ -90,20 +92,15 @@ def _county_rate_export(
     return Export("county_rates", masked, ["county_fips_code"], ["claimant_rate"], [COUNT], rates)
 
 
-def release_package(
+def package_exports(
     spark: SparkSession,
     source: Source,
-    output: str | None = None,
-    *,
     min_people: int = MIN_PEOPLE,
     since: date = TREND_START,
     entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
     year: int = BASE_YEAR,
-) -> DataFrame:
-    """Assemble the export request: counts, fuzzy medians, exit rates and county rates.
-
-    Returns one row per released number, with the head count behind it.
-    """
+) -> list[Export]:
+    """The exports of the weekly request, computed side by side but not yet written."""
     industry_exports, *other_exports = run_together(
         spark,
         [
@@ -113,8 +110,11 @@ def release_package(
             lambda: _county_rate_export(spark, source, since, year, min_people),
         ],
     )
-    exports = industry_exports + other_exports
-    write_exports(spark, output, exports, min_people)
+    return industry_exports + other_exports
+
+
+def released_numbers(exports: Sequence[Export]) -> DataFrame:
+    """One row per number that the exports show, with the head count behind it."""
     numbers = [
         export.rows.select(
             F.lit(export.name).alias("export_name"),
@@ -127,6 +127,74 @@ def release_package(
     return stack(numbers).dropna(subset="value")
 
 
+def release_package(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    min_people: int = MIN_PEOPLE,
+    since: date = TREND_START,
+    entry_weeks: Sequence[date] = SPRING_ENTRY_WEEKS,
+    year: int = BASE_YEAR,
+) -> DataFrame:
+    """Assemble the export request: counts, fuzzy medians, exit rates and county rates.
+
+    Returns one row per released number, with the head count behind it.
+    """
+    exports = package_exports(spark, source, min_people, since, entry_weeks, year)
+    write_exports(spark, output, exports, min_people)
+    return released_numbers(exports)
+
+
+def grouped_pay_release(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    dimensions: Sequence[str] = ("industry", "region"),
+    min_people: int = MIN_PEOPLE,
+    since: date = TREND_START,
+    state: str = HOME_STATE,
+) -> DataFrame:
+    """Export fuzzy quartiles of weekly pay, all weeks pooled, for each of the chosen groupings.
+
+    A grouping is ``region`` or any subgroup dimension. A group needs enough distinct people,
+    however many weeks they claim.
+    """
+    claims = read_regular_claims(spark, source, since).dropna(subset="total_pay")
+    if "industry" in dimensions:
+        claims = attach_industry(claims, INDUSTRY_GROUPS.read(spark, source))
+    if "region" in dimensions:
+        claims = attach_region(claims, COUNTY_REGIONS.read(spark, source), state)
+    paid = by_dimension(claims, dimensions, ["ssn_id", "total_pay"], NAMED_GROUPS)
+    group, people = ["dimension", "category"], "number_individuals"
+    quartiles, head_counts = run_together(
+        spark,
+        [
+            lambda: disclosure.fuzzy_percentiles(paid, "total_pay", QUARTILES, group),
+            lambda: checkpoint(paid.groupBy(*group).agg(F.count_distinct("ssn_id").alias(people))),
+        ],
+    )
+    closest = F.least(*(f"{name}_gap" for name in QUARTILES))
+    groups = checkpoint(
+        quartiles.join(head_counts, group).select(
+            *group,
+            F.col("units").alias("person_weeks"),
+            people,
+            *QUARTILES,
+            (closest <= PERCENTILE_TOLERANCE).alias("equals_true_quartile"),
+        )
+    )
+
+    def export(dimension: str) -> Export:
+        own = groups.filter(F.col("dimension") == dimension).drop("dimension")
+        safe, support = suppress_small(own, min_people, people), own.drop(*QUARTILES)
+        return Export(f"pay_by_{dimension}", safe, ["category"], [*QUARTILES], [people], support)
+
+    write_exports(spark, output, [export(dimension) for dimension in dimensions], min_people)
+    return suppress_small(groups, min_people, people)
+
+
 def fuzzy_median_pay(
     spark: SparkSession,
     source: Source,

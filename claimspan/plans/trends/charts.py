@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from claimspan import study
 from claimspan.functions.dates import recurs_from
 from claimspan.functions.labels import count_label, week_label
-from claimspan.operators import cross_section
-from claimspan.operators.charts import chart_points
+from claimspan.operators import cross_section, crosswalks
+from claimspan.operators.charts import chart_points, top_group_attrition, top_group_trends
+from claimspan.operators.cohorts import exit_curves
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.crosswalks import INDUSTRY, INDUSTRY_NAME, attach_outline
 from claimspan.operators.keys import stack
+from claimspan.operators.subgroups import NAMED_GROUPS, by_dimension
 from claimspan.plans.cohorts.exits import cohort_exit_report, regional_exit_report
-from claimspan.plans.inputs import read_regular_claims
+from claimspan.plans.inputs import read_entry_cohort, read_regular_claims
 from claimspan.plans.trends.peaks import peak_county_rates
 from claimspan.plans.trends.reports import cross_section_report, regional_cross_section_report
-from claimspan.runtime import checkpoint, new_folder, run_together
-from claimspan.sources.csv_files import read_report, write_reports
-from claimspan.sources.tables import COUNTY_AREAS, Source
+from claimspan.runtime import checkpoint, checkpoint_together, new_folder, run_together
+from claimspan.sources.csv_files import REPORT_NULL, read_report, write_reports
+from claimspan.sources.tables import COUNTY_AREAS, COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 
 TICK_DAYS = 14
+SUBGROUP = ["region", "dimension", "category"]
 
 
 def _text_columns(groups: Sequence[str]) -> str:
@@ -119,6 +122,85 @@ def regional_chart_tables(
     )
 
 
+def _subgroup_reports(
+    regular: DataFrame, cohort: DataFrame, dimensions: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Counts, pay and exit curves per region and per subgroup, from one pass over each input."""
+    rules = {**NAMED_GROUPS, "everyone": lambda: F.lit("")}
+    levels = ["everyone", *dimensions]
+    paid = by_dimension(regular, levels, ["region", WEEK, "total_pay"], rules)
+    present = by_dimension(cohort, levels, ["region", WEEK, "ssn_id", "byr_start_week"], rules)
+    weekly, curves = checkpoint_together(
+        cross_section.weekly_counts_and_pay(paid, SUBGROUP), exit_curves(present, SUBGROUP)
+    )
+    measures = {
+        "counts": weekly.drop("avg_total_pay"),
+        "pay": weekly.drop("claimant_count"),
+        "exits": curves,
+    }
+    reports = {}
+    for name, rows in measures.items():
+        reports[f"region_{name}"] = rows.filter("dimension = 'everyone'").drop(*SUBGROUP[1:])
+        reports[f"subgroup_{name}"] = rows.filter("dimension <> 'everyone'")
+    return {name: rows.orderBy(*rows.columns) for name, rows in reports.items()}
+
+
+def _subgroup_charts(spark: SparkSession, reports: str) -> dict[str, DataFrame]:
+    """The top-five charts of every region and dimension, from the saved reports alone."""
+    by = SUBGROUP[:2]
+    pay_schema = f"{WEEK} date, {_text_columns(SUBGROUP)}avg_total_pay double"
+    totals = _with_na_codes(_read_counts(spark, f"{reports}/region_counts", ["region"]))
+    counts = _with_na_codes(_read_counts(spark, f"{reports}/subgroup_counts", SUBGROUP))
+    pay = _with_na_codes(read_report(spark, f"{reports}/subgroup_pay", pay_schema))
+    curves = _with_na_codes(_read_curves(spark, f"{reports}/subgroup_exits", SUBGROUP))
+
+    charted = counts.select(by).distinct()
+    peaks = cross_section.peak_weeks(totals, ["region"]).join(charted, "region")
+    weekly = counts.join(pay, [WEEK, *SUBGROUP])
+    largest = checkpoint(top_group_trends(weekly, peaks, "category", by=by))
+    trends = cross_section.complete_weeks(largest, among=totals)
+    attrition = top_group_attrition(curves, "category", by=by)
+    series = [*SUBGROUP, "group_rank AS category_rank"]
+    count_point = [*series, WEEK, "double(claimant_count) AS value"]
+    return {
+        "peak_bars": largest.filter(f"{WEEK} = peak_week").selectExpr(*count_point),
+        "count_trends": trends.selectExpr(*count_point),
+        "pay_trends": trends.selectExpr(*series, WEEK, "avg_total_pay AS value"),
+        "attrition": attrition.selectExpr(*series, "week_number", "stay_pct AS value"),
+    }
+
+
+def _with_na_codes(saved: DataFrame) -> DataFrame:
+    """For files whose text is never null: what was read as null is a code that is spelled NA."""
+    return saved.fillna(REPORT_NULL)
+
+
+def regional_subgroup_charts(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    dimensions: Sequence[str] = ("gender", "race", "age_band", "occupation", "industry"),
+    regions: Sequence[str] = (),
+    since: date = study.TREND_START,
+    entry_weeks: Sequence[date] = study.SPRING_ENTRY_WEEKS,
+    state: str = study.HOME_STATE,
+) -> DataFrame:
+    """Save each region's counts, pay and exit curves by any dimensions, and chart the top fives."""
+    output = output or new_folder(spark, "charts")
+    counties, groups = COUNTY_REGIONS.read(spark, source), INDUSTRY_GROUPS.read(spark, source)
+
+    def located(claims: DataFrame) -> DataFrame:
+        in_regions = crosswalks.within_regions(claims, counties, state, regions)
+        return crosswalks.attach_industry(in_regions, groups)
+
+    regular = located(read_regular_claims(spark, source, since))
+    cohort = located(read_entry_cohort(spark, source, entry_weeks))
+    write_reports(spark, output, _subgroup_reports(regular, cohort, dimensions))
+    points = _with_na_codes(_save_charts(spark, output, _subgroup_charts(spark, output)))
+    return points.select("chart", *SUBGROUP, WEEK, "week_number", "category_rank", "value")
+
+
 def annotated_claimant_trend(
     spark: SparkSession,
     source: Source,

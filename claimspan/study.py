@@ -22,6 +22,8 @@ POLICY_WEEK = date(2020, 3, 21)
 # Entry Saturdays of the cohort that models learn from and of the one they are tested on.
 SPRING_ENTRY_WEEKS = (date(2020, 3, 28), date(2020, 4, 4))
 SUMMER_ENTRY_WEEKS = (date(2020, 6, 27), date(2020, 7, 4))
+# Entry Saturdays of the newest entrants, whose outcome is not known yet.
+NEWEST_ENTRY_WEEKS = (date(2020, 11, 21), date(2020, 11, 28))
 TRAIN_COHORT = "cohort1"
 TEST_COHORT = "cohort2"
 COHORTS: Cohorts = MappingProxyType(

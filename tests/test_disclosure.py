@@ -2,14 +2,17 @@
 
 from collections import Counter
 from itertools import product
+from operator import itemgetter
 from random import Random
 
 import pytest
 
 from claimspan import plans
+from claimspan.models.logistic import COEFFICIENT_SCHEMA
 from claimspan.operators import disclosure, histograms
 from claimspan.plans.definitions import sql_definition
 from claimspan.plans.release.exports import Export, UnsafeRelease, write_exports
+from claimspan.plans.release.models import safe_terms
 from claimspan.runtime import small_table
 from tests.support import claim_weeks, rows, run_sql, sample_data, saved_lines, write_source
 
@@ -136,14 +139,65 @@ def test_the_package_keeps_head_counts_apart_and_follows_the_threshold(spark, tm
         assert sum(not line.endswith("NA") for line in lines) == count
 
 
-def test_a_released_regression_hides_the_terms_of_rare_levels(spark, tmp_path):
+def test_a_released_regression_hides_the_terms_of_rare_levels_and_bases(spark, tmp_path):
     source = sample_data("sf0.01")
     released = plans.logistic_release(spark, source, str(tmp_path))
     counts = run_sql(source, sql_definition("dummy_counts")).to_pylist()
-    in_training = [count for count in counts if count["split"] == "train"]
-    rare = {f"{c['variable']}={c['level']}" for c in in_training if not c["releasable"]}
+    levels = [c for c in counts if c["split"] == "train" and c["ones"] and c["variable"] != "label"]
+    levels.sort(key=itemgetter("level"), reverse=True)
+    bases = {c["variable"]: c["ones"] for c in levels}
+    unsafe = [c for c in levels if not c["releasable"] or bases[c["variable"]] < 10]
+    rare = {f"{c['variable']}={c['level']}" for c in unsafe}
+    rare |= {"(Intercept)"} if min(bases.values()) < 10 else set()
     terms = {term for (term,) in rows(released, "term")}
     lines = saved_lines(tmp_path / "export" / "logistic_terms")
     blank = {line.split(",")[0] for line in lines if line.endswith(",NA,NA,NA,NA")}
     assert blank == rare & terms and 0 < len(blank) < len(terms)
     assert len(saved_lines(tmp_path / "support" / "logistic_terms")) == 1 + len(counts)
+    assert len(saved_lines(tmp_path / "support" / "variable_counts")) == 1 + 2 * 14
+
+
+@pytest.mark.parametrize(("base", "shown"), [(9, None), (10, 10)])
+def test_a_base_level_of_nine_people_blanks_its_category_and_the_intercept(spark, base, shown):
+    levels = [("trade", "a", base), ("trade", "b", 40), ("trade", "c", 60 - base)]
+    levels += [("shift", "0", 0), ("shift", "1", 30), ("shift", "2", 70), ("label", "0", 5)]
+    counts = table(
+        spark,
+        "split string, variable string, level string, ones bigint, zeros bigint",
+        *(("train", *level, 100 - level[2]) for level in levels),
+    )
+    names = ["(Intercept)", "shift=2", "trade=b", "trade=c", "x"]
+    terms = table(spark, COEFFICIENT_SCHEMA, *((name, 1.0, 1.0, 1.0, 0.3, 100) for name in names))
+    safe = rows(safe_terms(terms, counts, 10), "term", "people", "estimate")
+    people = [shown, 30, shown, shown, 100]
+    assert safe == [(name, n, n and 1.0) for name, n in zip(names, people)]
+
+
+def test_a_model_package_counts_and_shows_the_rows_that_were_fitted_and_scored(spark, tmp_path):
+    source, out = sample_data("sf0.1"), tmp_path / "out"
+    package = plans.model_release_package(spark, source, str(out), min_people=5).collect()
+    spells = plans.build_model_table(spark, source, str(tmp_path)).toPandas()
+    saved = str(tmp_path / "model_table")
+    scores = plans.logistic_scores(spark, source, model_table=saved).collect()
+
+    def section(name: str, split: str) -> dict:
+        return {row.item: row[3:] for row in package if (row.section, row.split) == (name, split)}
+
+    for split, cohort in [("train", "cohort1"), ("test", "cohort2")]:
+        own = spells[spells.cohort == cohort].drop(columns=["ssn_id", "cohort", "byr_start_week"])
+        present = {name: (n, len(own) - n, None, None) for name, n in own.count().items()}
+        assert section("variable_counts", split) == present
+        assert section("dummy_counts", split)["label=1"][0] == own.label.sum()
+    bins = Counter(int(row.predict_score * 50) for row in scores)
+    bars = {str(n): (None, None, bins[n] if bins[n] >= 5 else None, None) for n in range(50)}
+    assert section("score_histogram", "test") == bars
+    top = sorted(scores, key=lambda row: (-row.predict_score, row.ssn_id))[: len(scores) // 10]
+    hits = sum(row.label for row in top)
+    assert section("precision", "test") == {"top_tenth": (None, None, hits, hits / len(top))}
+    assert section("coefficients", "train")["age_scaled"][3] > 0
+    assert saved_lines(out / "support" / "precision")[1:] == [f"test,{hits},{len(top)}"]
+    assert {folder.name: saved_lines(folder)[0] for folder in out.glob("export/*")} == {
+        "coefficients": "term,estimate,std_error,z_value,p_value",
+        "precision": "split,precision",
+        "score_histogram": "bin,lower_edge,people",
+    }

@@ -8,17 +8,22 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from claimspan import plans
+from claimspan import plans, study
 from claimspan.models import comparison, tree_size
 from claimspan.models.forest import Forest
 from claimspan.models.logistic import Logistic
 from claimspan.models.permutation import error_increase
 from claimspan.models.training import NothingToLearn, TrainingSet
 from claimspan.models.tree import Tree
-from claimspan.operators.features import CATEGORIES
+from claimspan.operators.cohorts import entry_cohort
+from claimspan.operators.features import CATEGORIES, FeatureSpec
 from claimspan.plans.features.model_table import read_model_table
-from claimspan.runtime import small_table
+from claimspan.plans.prediction.entrants import score_entrants
+from claimspan.runtime import run_together, small_table
+from claimspan.sources.csv_files import write_reports
+from claimspan.sources.tables import CLAIM_WEEKS
 from tests.support import rows, sample_data, saved_lines
 
 SCHEMA = "ssn_id bigint, label int, trade string, shift string, x double, y double"
@@ -47,14 +52,17 @@ def area_under_curve(scores) -> float:
     return (positive_ranks.sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def newton_fit(table: pd.DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Estimates, standard errors and deviance of a logistic regression on the named terms."""
-
+def design_matrix(table: pd.DataFrame, terms: list[str]) -> np.ndarray:
     def values(term: str) -> np.ndarray:
         name, is_dummy, level = term.partition("=")
         return table[name] == level if is_dummy else table[name].fillna(0)
 
-    design = np.column_stack([np.ones(len(table)), *map(values, terms[1:])]).astype(float)
+    return np.column_stack([np.ones(len(table)), *map(values, terms[1:])]).astype(float)
+
+
+def newton_fit(table: pd.DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Estimates, standard errors and deviance of a logistic regression on the named terms."""
+    design = design_matrix(table, terms)
     labels, estimates = table.label.to_numpy(), np.zeros(len(terms))
     for _ in range(20):
         fitted = 1 / (1 + np.exp(-design @ estimates))
@@ -122,8 +130,10 @@ def test_a_separating_level_leaves_the_other_terms_right(spark):
 
 def test_an_unseen_level_scores_like_the_first_training_level(spark, training):
     pair = [{"ssn_id": 1, "trade": trade, "shift": "1", "x": 0.5} for trade in ["B", "new"]]
-    first, unseen = Logistic.fit(training).score(small_table(spark, pair, SCHEMA)).collect()
+    counted = small_table(spark, pair, SCHEMA).withColumn("n", training.features.unseen_levels())
+    first, unseen = Logistic.fit(training).score(counted).collect()
     assert first.predict_score == unseen.predict_score
+    assert (first.n, unseen.n) == (0, 1)
 
 
 DEGENERATE_ROWS = {
@@ -149,12 +159,80 @@ def test_degenerate_training_rows_still_score_everyone(spark, case):
     )
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(training, caplog):
+    hurried, settled = Logistic.fit(training, max_passes=2), Logistic.fit(training)
+    assert caplog.text.count("has not converged") == 1
+    assert [fit.summary().first().converged for fit in [hurried, settled]] == [False, True]
+
+
+def test_fully_separated_labels_are_fitted_down_to_no_deviance(spark):
+    summary = Logistic.fit(training_set(spark, DEGENERATE_ROWS["separated"])).summary().first()
+    assert summary.converged and summary.deviance < 1e-6
+
+
+def test_the_fit_summary_is_saved_beside_its_coefficients(spark, saved_table, tmp_path):
+    summary = plans.logistic_fit_summary(spark, output=str(tmp_path), **saved_table).first()
+    train = read_model_table(spark, saved_table["model_table"]).filter("cohort = 'cohort1'")
+    table = train.toPandas()
+    terms = [line.split(",")[0] for line in saved_lines(tmp_path / "logistic_coefficients")[1:]]
+    null_deviance, deviance = (newton_fit(table, some)[2] for some in [terms[:1], terms])
+    n, k = len(table), len(terms)
+    expected = [n, table.label.sum(), null_deviance, n - 1, k, n - k, deviance, deviance + 2 * k]
+    assert summary[:-1] == pytest.approx(expected) and summary.converged
+    assert deviance < 0.92 * null_deviance
+    assert len(saved_lines(tmp_path / "logistic_fit_summary")) == 2
+
+
+@pytest.mark.parametrize(
+    "job", [plans.logistic_fit_summary, plans.score_new_entrants, plans.model_release_package]
+)
+def test_jobs_that_need_a_fit_have_no_rows_without_training_rows(spark, empty_source, job):
+    assert rows(job(spark, empty_source)) == []
+
+
+def test_importance_is_the_decrease_in_squared_error_pooled_over_all_trees(spark, training):
+    forest = Forest.fit(training, depth=3, trees=6)
+    nodes = {(node.tree, node.id): node for node in forest.nodes(spark).collect()}
+
+    def squared_error(tree: int, node_id: int) -> float:
+        count, total, squares = nodes[tree, node_id].impurityStats
+        return squares - total**2 / count
+
+    decrease = dict.fromkeys(training.features.names, 0.0)
+    for (tree, node_id), node in nodes.items():
+        if node.leftChild >= 0:
+            after = squared_error(tree, node.leftChild) + squared_error(tree, node.rightChild)
+            feature = training.features.names[node.split.featureIndex]
+            decrease[feature] += squared_error(tree, node_id) - after
+    expected = {name: amount / sum(decrease.values()) for name, amount in decrease.items()}
+    assert dict(rows(forest.importances(spark), "feature", "importance")) == pytest.approx(expected)
+
+
+def test_flipping_the_later_cohorts_labels_changes_no_score(spark, tmp_path):
+    source = sample_data("sf0.01")
+    table = plans.build_model_table(spark, source, str(tmp_path))
+    flipped = table.withColumn("label", F.expr("if(cohort = 'cohort2', 1 - label, label)"))
+    write_reports(spark, str(tmp_path), {"flipped": flipped})
+
+    def both_ways(job, *columns: str) -> list[list[tuple]]:
+        def run(name: str) -> list[tuple]:
+            return rows(job(spark, source, model_table=str(tmp_path / name)), *columns)
+
+        return run_together(spark, [lambda: run("model_table"), lambda: run("flipped")])
+
+    for job in [plans.logistic_scores, plans.tree_scores, plans.forest_scores]:
+        before, after = both_ways(job, "ssn_id", "predict_score")
+        assert before == after
+    before, after = both_ways(plans.compare_models, "model", "precision_at_k")
+    assert [a[1] + b[1] for a, b in zip(before, after)] == pytest.approx([1, 1, 1])
+
+
 def test_no_training_rows_is_a_clear_error(spark):
     with pytest.raises(NothingToLearn):
         training_set(spark, [])
 
 
-def test_the_node_table_alone_reproduces_counts_and_leaves(spark, saved_table):
+def test_the_node_table_alone_reproduces_counts_and_leaves(spark, saved_table, tmp_path):
     nodes = plans.tree_nodes(spark, **saved_table).collect()
     table = read_model_table(spark, saved_table["model_table"]).toPandas().fillna(0)
     expected_leaves = []
@@ -175,10 +253,16 @@ def test_the_node_table_alone_reproduces_counts_and_leaves(spark, saved_table):
 
     (root,) = [node for node in nodes if node.parent_id is None]
     descend(root, table)
-    scores = plans.tree_scores(spark, **saved_table)
+    scores = plans.tree_scores(spark, output=str(tmp_path), **saved_table)
     assert rows(scores, "ssn_id", "leaf_id", "predict_score") == sorted(expected_leaves)
     assert area_under_curve(scores) > 0.65
 
+    in_order = sorted(scores.collect(), key=lambda row: (-row.predict_score, row.ssn_id))
+    curve = pd.concat(map(pd.read_csv, (tmp_path / "tree_precision_recall").glob("*.csv")))
+    hits = np.cumsum([row.label for row in in_order])
+    assert list(curve.sort_values("rank").recall) == pytest.approx(hits / hits[-1])
+    assert "ssn_id" not in curve.columns
+
 
 def test_pruning_finds_the_best_subtree_at_every_price(training):
     nodes = Tree.fit(training, depth=4).nodes
@@ -244,7 +328,7 @@ def test_a_forest_depends_on_its_seed_but_not_on_the_layout_of_rows(spark):
     test, records = small_table(spark, planted(50, seed=1), SCHEMA), planted(2000)
     training, reordered = training_set(spark, records), training_set(spark, records[::-1])
     forest = Forest.fit(training, seed=1, trees=20)
-    assert forest.trees == 20 and len(forest.groves) > 1
+    assert forest.model.getNumTrees == 20
     assert rows(Forest.fit(reordered, seed=1, trees=20).score(test)) == rows(forest.score(test))
     assert rows(Forest.fit(training, seed=2, trees=20).score(test)) != rows(forest.score(test))
 
@@ -296,3 +380,31 @@ def test_a_region_without_both_labels_is_reported_without_metrics(spark):
     compared = comparison.compare(table, ["x"], models=["LR"], by=["region"])
     shown = compared.selectExpr("region", "train_rows", "pop_at_k", "accuracy IS NULL")
     assert rows(shown) == [("all fast", 40, 4, True), ("mixed", 40, 4, False)]
+
+
+def test_new_entrants_are_scored_by_a_saved_fit_on_first_week_facts(spark, tmp_path):
+    source, model = sample_data("sf0.1"), str(tmp_path / "out")
+    found = plans.score_new_entrants(spark, source, model).orderBy("score_rank").collect()
+
+    cohorts = {"cohort1": study.SPRING_ENTRY_WEEKS, "cohort2": study.NEWEST_ENTRY_WEEKS}
+    spec = FeatureSpec(cohorts, pay="first", impute_from="cohort1")
+    table = plans.build_model_table(spark, source, spec=spec).toPandas().set_index("ssn_id")
+    train, entrants = table[table.cohort == "cohort1"], table[table.cohort == "cohort2"]
+    dummies = [f"{name}={level}" for name in CATEGORIES for level in sorted(set(train[name]))[1:]]
+    terms = ["(Intercept)", *dummies, *spec.scaled_numbers]
+    in_order = entrants.loc[[row.ssn_id for row in found]]
+    expected = 1 / (1 + np.exp(-design_matrix(in_order, terms) @ newton_fit(train, terms)[0]))
+    assert len(found) == len(entrants) > 20
+    assert [row.predict_score for row in found] == pytest.approx(sorted(expected)[::-1], abs=1e-5)
+    assert [row.predict_score for row in found] == pytest.approx(expected, abs=1e-5)
+    assert [row.selected for row in found] == [n < len(found) // 10 for n in range(len(found))]
+    assert len(saved_lines(tmp_path / "out" / "selected_entrants")) == 1 + len(found) // 10
+
+    newest = entry_cohort(CLAIM_WEEKS.read(spark, source), study.NEWEST_ENTRY_WEEKS)
+    first_week = "min(week_end_date) OVER (PARTITION BY ssn_id, county_fips_code)"
+    other_later_pay = F.expr(f"if(week_end_date > {first_week}, 7, total_pay)")
+    repaid = newest.withColumn("total_pay", other_later_pay)
+    repaid.write.parquet(str(tmp_path / "later" / CLAIM_WEEKS.file_name))
+    again = score_entrants(spark, [str(tmp_path / "later"), source], model)
+    scores = {row.ssn_id: row.predict_score for row in found}
+    assert dict(rows(again, "ssn_id", "predict_score")) == pytest.approx(scores)
