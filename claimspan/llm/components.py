@@ -18,8 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     while True:
         parents = links.groupBy("node").agg(F.min("lower").alias("parent"))
         climbed = salted_lookup(links, parents.toDF("lower", "above"), ["lower"], ["node"])
-        one_end = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        other_end = F.coalesce("above", "lower")
+        one_end, other_end = F.expr("if(lower = parent, node, parent)"), F.ifnull("above", "lower")
         has_moved = F.col("above").isNotNull() | (F.col("lower") != F.col("parent"))
         moved = checkpoint(
             climbed.join(parents, "node")

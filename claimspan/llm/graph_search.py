@@ -70,13 +70,15 @@ def build_index(
     """
     n_shards = parts_of(vectors, shard_rows)
     rows = _usable(vectors, id_column, vector_column)
-    shards = spread(rows.withColumn("shard", hash_part("vec_id", n_shards, "shard")), "shard")
-    nodes = shards.groupBy("shard").applyInArrow(lambda rows: _index_shard(rows, shape), NODE_SCHEMA)
+    sharded = rows.withColumn("shard", hash_part("vec_id", n_shards, "shard"))
+    shards = spread(sharded, "shard").groupBy("shard")
+    nodes = shards.applyInArrow(lambda shard: _index_shard(shard, shape), NODE_SCHEMA)
     return GraphIndex(checkpoint(nodes), n_shards)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    return finite_vectors(rows, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
+    is_not_zero = F.exists("vector", lambda x: x != 0)
+    return finite_vectors(rows, id_column, vector_column).where(is_not_zero)
 
 
 def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:

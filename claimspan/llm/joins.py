@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large share of the rows, and that spare user columns."""
+"""Joins that stay even when one key holds many of the rows, and that spare user columns."""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -58,9 +58,9 @@ def pack_batches(
         raise ValueError("a batch must hold the longest sequence, and there must be a bucket")
     total = F.greatest(n_tokens.cast("long"), F.lit(0))
     sized = checkpoint(docs.select(F.col(id_column).alias("doc_id"), total.alias("total")))
-    pieces = sized.selectExpr(
-        "*", f"posexplode(sequence(0L, greatest(total - 1, 0), {max_length})) AS (piece, token_start)"
-    ).withColumn("n_tokens", F.expr(f"least(total - token_start, {max_length})"))
+    starts = F.expr(f"sequence(0L, greatest(total - 1, 0), {max_length})")
+    pieces = sized.select("*", F.posexplode(starts).alias("piece", "token_start"))
+    pieces = pieces.withColumn("n_tokens", F.expr(f"least(total - token_start, {max_length})"))
     histogram = dict(pieces.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     layout = small_table(
         docs.sparkSession,

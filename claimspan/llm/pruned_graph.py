@@ -54,7 +54,9 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     return np.hstack([np.where(edges == following, nodes, edges), following])
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """The best ``beam`` nodes that a greedy walk finds for each query, in no order."""
     groups = np.array_split(queries, range(SEARCHES_AT_ONCE, len(queries), SEARCHES_AT_ONCE))
     return np.concatenate([_walk(points, edges, group, min(beam, len(points))) for group in groups])

@@ -23,6 +23,7 @@ FEATURE_BITS, FEATURE_KINDS = 16, 3
 N_FEATURES = FEATURE_KINDS << FEATURE_BITS
 # Vote patterns are counted on the cluster; at most 3 ** 13 of them reach the driver.
 MAX_LABELLERS = 13
+POSTERIOR_TOLERANCE = 1e-8
 TRAINING_SHARDS = 4
 
 
@@ -46,7 +47,7 @@ class LabelModel:
         return _logistic(prior + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad)
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-8) -> LabelModel:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Expectation-maximisation over the distinct vote patterns and their counts.
 
     It starts from the belief that most texts are good and that labellers seldom blame those. That
@@ -68,7 +69,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, tolerance: float =
             rate(bad @ said_bad, bad @ (said_good | said_bad), start.right_on_bad),
         )
         earlier, posterior = posterior, model.posterior(patterns)
-        if np.abs(posterior - earlier).max(initial=0) < tolerance:
+        if np.abs(posterior - earlier).max(initial=0) < POSTERIOR_TOLERANCE:
             return model
 
 
@@ -90,7 +91,7 @@ def quality_features(profile: Profile) -> SparseRows:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The labellers with their estimated accuracies, and the scorer's weights; the last is a bias."""
+    """The labellers, their estimated accuracies, and the scorer's weights with its bias last."""
 
     labellers: Sequence[Labeller]
     labels: LabelModel

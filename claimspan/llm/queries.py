@@ -20,6 +20,7 @@ from claimspan.sources.tables import Source
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
+MIN_QUALITY = 0.5
 
 
 def predict_languages(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,7 +33,7 @@ def predict_languages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def join_similar_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Class documents whose word 5-grams have a Jaccard similarity of 0.8, and count their links."""
+    """Class documents whose word 5-grams have a Jaccard similarity of 0.8; count their links."""
     return similarity_classes(DOCUMENTS.read(spark, source))
 
 
@@ -94,7 +95,7 @@ def score_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Score every document with a classifier learned from weak labels, and say which to keep."""
     docs = DOCUMENTS.read(spark, source)
     rated = docs.select("doc_id", fit_quality_model(docs).predict(F.col("text")).alias("rating"))
-    return rated.selectExpr("doc_id", "rating.score", "rating.score >= 0.5 AS keep", "rating.weak_label")
+    return rated.select("doc_id", "rating.*").withColumn("keep", F.col("score") >= MIN_QUALITY)
 
 
 def find_exact_neighbours(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,9 +137,8 @@ WITH whole AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT asked.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asked.vector, other.vector)]), 0)::BIGINT
-               AS score
+    SELECT asked.vec_id AS query_id, other.vec_id, list_zip(asked.vector, other.vector) AS pairs,
+           coalesce(list_sum([p[1] * p[2] FOR p IN pairs]), 0)::BIGINT AS score
     FROM whole AS asked JOIN whole AS other ON asked.vec_id <> other.vec_id
     WHERE asked.vec_id % 100 = 0
 )

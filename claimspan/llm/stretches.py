@@ -65,7 +65,7 @@ class Stretches(NamedTuple):
         return self._make(column[chosen] for column in self)
 
     def pack(self) -> bytes:
-        """The stretches compressed, with the bytes of each number column grouped by significance."""
+        """The stretches compressed, with the bytes of their numbers grouped by significance."""
         planes = [column.view(np.uint8).reshape(len(column), -1).T for column in self[:-1]]
         text = self.content[np.arange(self.content.shape[1], dtype=np.uint8) < self.length[:, None]]
         head = zstandard.compress(np.concatenate(planes).tobytes(), 1)

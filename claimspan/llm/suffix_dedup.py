@@ -65,7 +65,8 @@ def remove_repeated_substrings(
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
     )
     spans = repeated_spans(texts, match_bytes, shard_bytes).repartition("doc_id")
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    own_spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    per_document = spans.groupBy("doc_id").agg(own_spans)
     schema = "removed array<struct<start: int, end: int>>, kept binary"
     cut = F.arrow_udf(_cut_spans, schema)("text", "spans").alias("cut")
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
@@ -105,13 +106,14 @@ def hot_anchors(texts: DataFrame, match_bytes: int) -> np.ndarray:
             yield pa.record_batch({"anchor": block.take(firsts).anchor_keys()})
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
-    counts = sample.mapInArrow(anchors_of_distinct_stretches, "anchor long").groupBy("anchor").count()
+    anchors = sample.mapInArrow(anchors_of_distinct_stretches, "anchor long")
+    counts = anchors.groupBy("anchor").count()
     hottest = counts.where(F.col("count") >= HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "anchor")
     return hottest.limit(MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], match_bytes: int) -> Iterator[Stretches]:
-    """All stretches of a scan, in blocks of bounded size. Long texts are read in overlapping cuts."""
+    """All stretches of a scan, in bounded blocks. Long texts are read in overlapping cuts."""
     pieces = (
         (doc_id, offset, text[offset : offset + CHUNK_SIZE + match_bytes - 1])
         for batch in batches

@@ -4,9 +4,17 @@ from claimspan.sources.tables import Table
 
 DOCUMENTS = Table(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
     key=("doc_id",),
 )
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
 # Stored floats widen to doubles exactly.
-EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>"}, key=("vec_id",))
+EMBEDDINGS = Table(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<double>"}, key=("vec_id",)
+)

@@ -32,7 +32,9 @@ class _TokenCounts(dict):
     def _encoding(self) -> tiktoken.Encoding:
         entries = map(bytes.split, self._rank_file.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def __missing__(self, word: str) -> int:
         count = len(self._encoding.encode_ordinary(f" {word}"))

@@ -52,7 +52,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of copies and near copies; blank texts are no group."""
+    """Keep the first document of each group of copies and near copies; blank texts all stay."""
     return keep_one_per_class(docs)
 
 
@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, saving each result as Parquet in a new ``output`` folder."""
+    """Apply the stages to the documents, saving each result as Parquet in the new ``output``."""
     output = output or new_folder(spark, "corpus")
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:

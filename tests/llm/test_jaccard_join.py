@@ -46,9 +46,9 @@ def near_copies() -> list[tuple]:
     return list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_texts=16, block_grams=1_500)])
-def test_classes_and_link_counts_equal_brute_force(spark, many_partitions, similarity):
-    corpus = near_copies()
+@pytest.mark.parametrize("blocks", [{}, {"block_texts": 16, "block_grams": 1_500}])
+def test_classes_and_link_counts_equal_brute_force(spark, many_partitions, blocks):
+    corpus, similarity = near_copies(), Similarity(**blocks)
     assert rows(similarity_classes(documents(spark, corpus), similarity)) == brute_force(corpus)
 
 

@@ -3,11 +3,7 @@
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import salted_lookup, with_group_totals
-from tests.support import rows
-
-
-def largest_task(result) -> int:
-    return max(count for _, count in rows(result.groupBy(F.spark_partition_id()).count()))
+from tests.support import largest_task, rows
 
 
 def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, configure, many_partitions):
@@ -23,4 +19,4 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, configure,
 
     looked_up = salted_lookup(table, spark.sql("SELECT -1L AS key, 'hot' AS name"), ["key"], ["id"])
     assert rows(looked_up.groupBy("name").count()) == [(None, 3_499), ("hot", 3_500)]
-    assert largest_task(looked_up.where("coalesce(name, '') != 'cold'")) < 350
+    assert largest_task(looked_up) < 350

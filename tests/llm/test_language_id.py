@@ -16,7 +16,7 @@ def predictions(model, docs) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(n, prose(n, 60, language), language) for n, language in enumerate([*SYLLABLES] * 30)]
+    labelled = [(n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
     odd = [(900, None, "en"), (901, "", "de"), (902, prose(0, 50), None), (None, "123", "fr")]
     docs = with_clashing_columns(documents(spark, labelled + odd + labelled[:5]))
     return fit_language_model(docs, texts_per_language=20)

@@ -54,7 +54,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, name, stage):
-    odd = [(1, prose(1, 50_000), "en"), (2, prose(2, 9, "fr"), "fr"), (None, "Then."), (3, ""), (4,)]
+    odd = [(1, prose(1, 50_000), "en"), (2, prose(2, 9, "fr"), "fr"), (None, "Then.")]
+    odd += [(3, ""), (4, None)]
     docs = with_clashing_columns(documents(spark, [*odd, odd[1]]))
     result = stage(spark, docs, "")
     assert result.where("doc_id = 1").count() > 0

@@ -28,7 +28,8 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_the_job_agrees_with_labels_that_it_never_reads(spark):
     source = sample_data("sf0.01")
-    judged = score_quality(spark, source).join(spark.read.parquet(f"{source}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    judged = score_quality(spark, source).join(labels, "doc_id")
     kept = dict(rows(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int")))))
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 

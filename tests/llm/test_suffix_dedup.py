@@ -28,7 +28,8 @@ def brute_force(corpus: list[tuple], match_bytes: int = 50) -> list[tuple]:
             if first_holder.setdefault(data[at : at + match_bytes], doc_id) < doc_id:
                 marked[at : at + match_bytes] = b"x" * match_bytes
         kept = bytes(byte for byte, mark in zip(data, marked) if not mark)
-        results.append((doc_id, len(data), [run.span() for run in re.finditer(b"x+", marked)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", marked)]
+        results.append((doc_id, len(data), spans, kept))
     return results
 
 
@@ -40,7 +41,8 @@ def borrowing_corpus() -> list[tuple]:
         for part in range(draw.randint(1, 4)):
             lender = draw.choice(texts)
             start = draw.randrange(len(lender))
-            parts += [lender[start : start + draw.randint(30, 140)], prose(9 * seed + part, seed % 7)]
+            parts.append(lender[start : start + draw.randint(30, 140)])
+            parts.append(prose(9 * seed + part, seed % 7))
         texts.append("".join(parts))
     return list(zip(draw.sample(range(-(2**40), 2**40), len(texts) + 9), texts + texts[:9]))
 
@@ -89,7 +91,8 @@ def test_odd_rows_long_texts_clashing_columns_and_an_empty_table(spark):
     corpus = [(1, long), (2, f"<{long}>"), (3, periodic), (4, periodic), (5, None), (6, "")]
     corpus += [(7, prose(1, 30))] * 2
     docs = with_clashing_columns(documents(spark, [*corpus, (None, "a" * 60)]))
-    assert rows(remove_repeated_substrings(docs)) == [(None, 60, [], b"a" * 60), *brute_force(corpus)]
+    expected = [(None, 60, [], b"a" * 60), *brute_force(corpus)]
+    assert rows(remove_repeated_substrings(docs)) == expected
     assert rows(remove_repeated_substrings(docs.limit(0))) == []
 
 

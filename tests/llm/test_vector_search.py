@@ -58,7 +58,8 @@ def test_the_graph_finds_nine_tenths_over_several_shards_and_blocks(spark):
     exact = brute_force(vectors, range(0, len(vectors), 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert recall(found, exact) >= 0.95
-    assert [row[3] for row in found] == pytest.approx([vectors[q] @ vectors[n] for q, _, n, _ in found])
+    products = [vectors[query_id] @ vectors[vec_id] for query_id, _, vec_id, _ in found]
+    assert [score for *_, score in found] == pytest.approx(products)
 
 
 def test_the_neighbour_job_reaches_its_recall(spark):
@@ -93,7 +94,8 @@ def test_the_trees_are_exact_over_several_shards_and_blocks(spark, width, scale)
     table = embeddings(spark, enumerate(vectors.tolist()))
     sizes = {"shard_rows": 700, "block_rows": 60, "leaf_rows": 8}
     found = exact_top_k(table, table.where("vec_id % 20 = 0"), 10, scale, **sizes)
-    assert rows(found) == brute_force(np.floor(scale * vectors).astype(int), range(0, 3_000, 20), 10)
+    whole = np.floor(scale * vectors).astype(int)
+    assert rows(found) == brute_force(whole, range(0, 3_000, 20), 10)
 
 
 def test_boxes_and_a_carried_score_spare_most_leaves():
