@@ -9,7 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspan.llm.pruned_graph import GraphShape, beam_search, build_graph, directions
+from claimspan.llm.pruned_graph import (
+    SEARCHES_AT_ONCE,
+    GraphShape,
+    beam_search,
+    build_graph,
+    directions,
+)
 from claimspan.llm.texts import places
 from claimspan.llm.vectors import (
     Grid,
@@ -21,6 +27,7 @@ from claimspan.llm.vectors import (
 )
 from claimspan.runtime import checkpoint, spread
 
+SEARCH_BEAM = 128
 NODE_SCHEMA = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
 
 
@@ -35,24 +42,33 @@ class GraphIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam: int = 128,
+        beam: int | None = SEARCH_BEAM,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         block_rows: int = 4_096,
     ) -> DataFrame:
         """Each query's ``k`` best rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        A beam search runs in every shard; a wider ``beam`` finds more and costs more. The score is
-        the exact inner product in double precision, and ties go to the smaller id. The row with
-        the query's own id is left out. With fewer than ``k`` other rows, all are returned. Queries
-        are cleaned as in ``build_index``.
+        A beam search runs in every shard; a wider ``beam`` finds more and costs more, and None
+        scores every row instead. The score is the exact inner product in double precision, and
+        ties go to the smaller id. The row with the query's own id is left out. With fewer than
+        ``k`` other rows, all are returned. Queries are cleaned as in ``build_index``.
         """
         asked = _usable(queries, id_column, vector_column).withColumnRenamed("vec_id", "query_id")
         grid = Grid(self.n_shards, parts_of(queries, block_rows))
         visits = asked.withColumn("shard", grid.every_shard())
-        search_shard = partial(_search_shard, k, max(beam, k + 1))
+        search_shard = partial(_search_shard, k, beam)
         return best_per_query(grid.search(self.nodes, visits, search_shard, "double"), k)
 
+    def recall(
+        self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, **options
+    ) -> float | None:
+        """The share of the queries' true ``k`` best rows that this beam finds, for choosing it."""
+        found = self.search(queries, k, beam, **options).select("query_id", "vec_id", "rank")
+        exact = self.search(queries, k, None, **options).drop("rank")
+        matched = exact.join(found, ["query_id", "vec_id"], "left")
+        return matched.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
 
 def build_index(
     vectors: DataFrame,
@@ -99,12 +115,21 @@ def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     return pa.table(columns)
 
 
-def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.Table:
+def _scan(vectors: np.ndarray, asked: np.ndarray, wanted: int) -> np.ndarray:
+    """Each query's best nodes by brute force."""
+    groups = np.array_split(asked, range(SEARCHES_AT_ONCE, len(asked), SEARCHES_AT_ONCE))
+    return np.concatenate([np.argsort(-group @ vectors.T)[:, :wanted].copy() for group in groups])
+
+
+def _search_shard(k: int, beam: int | None, nodes: pa.Table, queries: pa.Table) -> pa.Table:
     nodes = nodes.sort_by("node")
     vectors = as_matrix(nodes["vector"])
     asked = as_matrix(queries["vector"], vectors.shape[1])
-    points = (vectors / np.abs(vectors).max()).astype(np.float32)
-    found = beam_search(points, as_matrix(nodes["edges"]), directions(asked), beam)
+    if beam is None:
+        found = _scan(vectors, asked, k + 1)
+    else:
+        points = (vectors / np.abs(vectors).max()).astype(np.float32)
+        found = beam_search(points, as_matrix(nodes["edges"]), directions(asked), max(beam, k + 1))
 
     # Summed in one fixed order, so that equal vectors tie exactly in every shard.
     scores = np.zeros(found.shape)

@@ -54,10 +54,11 @@ def uneven_vectors(n_rows: int, width: int) -> np.ndarray:
 def test_the_graph_finds_nine_tenths_over_several_shards_and_blocks(spark):
     vectors = uneven_vectors(9_000, 48)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = rows(build_index(table).search(table.where("vec_id % 20 = 0"), 20, block_rows=200))
+    index, queries = build_index(table), table.where("vec_id % 20 = 0")
+    found = rows(index.search(queries, 20, block_rows=200))
     exact = brute_force(vectors, range(0, len(vectors), 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert recall(found, exact) >= 0.95
+    assert index.recall(queries, 20) == recall(found, exact) >= 0.95
     products = [vectors[query_id] @ vectors[vec_id] for query_id, _, vec_id, _ in found]
     assert [score for *_, score in found] == pytest.approx(products)
 
