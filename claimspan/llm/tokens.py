@@ -18,6 +18,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # That pattern always cuts before the space that leads a word, so words can be counted singly.
 LEADING_SPACE = re.compile(r" (?=\S)")
+# The tokenizer overflows its stack on a million blanks in a row, so it gets such words in parts.
+LONGEST_WORD = 100_000
 MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 500_000, 64
 
 
@@ -36,15 +38,19 @@ class _TokenCounts(dict):
             "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    def _count(self, word: str) -> int:
+        parts = (word[at : at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD))
+        return sum(len(self._encoding.encode_ordinary(part)) for part in parts)
+
     def __missing__(self, word: str) -> int:
-        count = len(self._encoding.encode_ordinary(f" {word}"))
+        count = self._count(f" {word}")
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
             self[word] = count
         return count
 
     def in_text(self, text: str) -> int:
         first, *words = LEADING_SPACE.split(text)
-        return len(self._encoding.encode_ordinary(first)) + sum(map(self.__getitem__, words))
+        return self._count(first) + sum(map(self.__getitem__, words))
 
 
 def default_vocabulary() -> Path:
