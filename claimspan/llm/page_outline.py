@@ -135,7 +135,7 @@ class Outline:
         in_article = self._open[-1].in_article or tag == "article"
         element = Element(tag, len(self.pieces), content, block, in_article)
         if tag in FURNITURE_TAGS or tag == "main" or TELLING_ATTRIBUTE.search(attributes):
-            _read_marks(element, attributes)
+            _read_marks(element, attributes, in_article or self._open_tags["main"] > 0)
         self._open.append(element)
         self._open_tags[tag] += 1
         if attributes.endswith(('"/', "'/", " /")) or attributes == "/":
@@ -163,13 +163,14 @@ class Outline:
         return element
 
 
-def _read_marks(element: Element, attributes: str) -> None:
+def _read_marks(element: Element, attributes: str, in_content: bool) -> None:
     """Note what the tag and its attributes say about the element's part in the page."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     marks = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
     marks |= {element.tag} & FURNITURE_TAGS | {values.get("role")} & FURNITURE_ROLES
-    if element.in_article:
+    if in_content:
+        # There, a header holds the article's own title.
         marks.discard("header")
     is_hidden = "hidden" in values or NOT_DISPLAYED.search(values.get("style", ""))
     element.is_furniture = bool(marks or is_hidden) and element.tag not in ("html", "body")

@@ -1,12 +1,16 @@
 """Template removal on made-up sites."""
 
+import re
+from html import unescape
+
 import pytest
 
 from claimspan.llm.page_outline import Outline
+from claimspan.llm.queries import extract_articles
 from claimspan.llm.site_templates import extract_main_text
 from claimspan.llm.tables import PAGES
 from tests.llm.support import prose, table_of, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, sample_data
 
 
 def unmarked_page(article: str, slogan: str = "All the news") -> str:
@@ -58,6 +62,15 @@ def test_copies_of_a_page_odd_rows_and_an_empty_table(spark):
     assert texts(spark, []) == []
 
 
+def test_the_job_returns_exactly_the_text_between_the_article_tags(spark):
+    source, expected = sample_data("sf0.1"), []
+    for page_id, url, html in rows(PAGES.read(spark, source)):
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        expected.append((page_id, url, text, len(text)))
+    assert rows(extract_articles(spark, source)) == expected
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -66,6 +79,7 @@ def test_copies_of_a_page_odd_rows_and_an_empty_table(spark):
         ("<nav>n</nav><header>h</header><p>text<aside>s</aside><footer>f", "text"),
         ("<div>out</div><article><header><h1>Title</h1></header>body</article>", "Title body"),
         ("<main>text<div id=readerComments><article>nice</article></div></main>out", "text"),
+        ("<header>Site</header><main><div class=post-header>Title</div>body", "Title body"),
         ("<form><article><h1>a</h1>b<form>name<input></form></article></form>", "a b"),
         ("<div class='post has-sidebar'>text<div class=cookie-bar>ok?</div></div>", "text"),
         ("<ul><li><a>one</a><li><a>two</a><li><a>three</a></ul><p>see <a>this</a>", "see this"),
