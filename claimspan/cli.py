@@ -85,25 +85,26 @@ def _arguments(target: Callable, options: Mapping[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser("claimspan", description="Run a claims job on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(COMMANDS.items()):
+    parser = argparse.ArgumentParser("claimspan", description="Run a job on Spark.")
+    subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in sorted(commands.items()):
         summary = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        headline = summary.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=headline, description=summary)
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="save the result as CSV in FOLDER")
         command.add_argument("--show", type=int, default=20, metavar="N", help="preview N rows")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the job that the arguments name, then save or preview its result."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimspan").setLevel(logging.INFO)
-    spark, job = session_builder(f"claimspan {options.job}").getOrCreate(), COMMANDS[options.job]
+    spark, job = session_builder(f"claimspan {options.job}").getOrCreate(), commands[options.job]
     result = job(spark, **_arguments(job, vars(options)))
     if options.save:
         write_reports(spark, options.save, {options.job: result})
