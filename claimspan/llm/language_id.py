@@ -73,7 +73,7 @@ class LanguageModel:
         """A struct of ``lang_pred`` and its ``score`` from 0 to 1, read from the whole text.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-        language was learned. Equal texts get equal results.
+        language was learned. Equal texts get equal results, and ties go to the first language code.
         """
         return map_texts(text, self.identify, "lang_pred string, score double")
 
@@ -118,8 +118,8 @@ def fit_language_model(
 
     Rows without a label or text teach nothing, and copies of a text count once. The sample is
     drawn by the hash of the text, so it depends on no other column and on no partitioning. A
-    language that ``families`` does not list is a family by itself. A table without labels gives
-    a model that knows no language.
+    language that ``families`` does not list is a family by itself. A table that is empty or has
+    no labels gives a model that knows no language.
     """
     spark = labelled.sparkSession
     rows = labelled.select(

@@ -19,7 +19,7 @@ from claimspan.llm.joins import free_name
 from claimspan.runtime import checkpoint, small_table
 
 DRAW_BITS, BUCKET_BITS = 60, 12
-# Totals and thresholds, one per source, pass through the driver and are broadcast.
+# Totals and thresholds, one per source, are collected and broadcast.
 MAX_SOURCES = 100_000
 
 Source = str | None
@@ -114,10 +114,10 @@ def plan_mixture(
 ) -> Mixture:
     """Find every source's threshold under each budget, a multiple of the corpus's total ``size``.
 
-    Documents are taken whole, so a source misses its target by at most half of one of them. A null
-    source is a source like any other, and one without a weight is left out. A null size is 0, and
-    a source of size 0 has target 0. Rows with the same id, null included, share a draw and are
-    taken together. Other columns are ignored, and an empty table gives an empty mixture.
+    Documents are taken whole, however long, so a source misses its target by at most half of one.
+    A null source is a source like any other, and one without a weight is left out. A null size is
+    0, and a source of size 0 has target 0. Rows with the same id, null included, share a draw and
+    are taken together. Other columns are ignored, and an empty table gives an empty mixture.
     """
     sized = checkpoint(
         docs.select(

@@ -21,7 +21,7 @@ from claimspan.runtime import spread
 
 FEATURE_BITS, FEATURE_KINDS = 16, 3
 N_FEATURES = FEATURE_KINDS << FEATURE_BITS
-# Vote patterns are counted on the cluster; at most 3 ** 13 of them reach the driver.
+# Vote patterns are counted on the cluster; at most 3 ** 13 of them are collected.
 MAX_LABELLERS = 13
 POSTERIOR_TOLERANCE = 1e-8
 TRAINING_SHARDS = 4
@@ -100,7 +100,8 @@ class QualityModel:
     def predict(self, text: Column) -> Column:
         """A struct of the scorer's ``score`` and the labellers' ``weak_label``, both from 0 to 1.
 
-        A text that is null or has no word scores 0 on both. Equal texts get equal results.
+        The whole text is read, however long. One that is null or has no word scores 0 on both.
+        Equal texts get equal results.
         """
         return map_texts(text, self.rate, "score double, weak_label double")
 

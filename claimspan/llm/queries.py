@@ -104,6 +104,19 @@ def find_exact_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     return exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+JOBS = (
+    predict_languages,
+    join_similar_documents,
+    deduplicate_lines,
+    extract_articles,
+    mix_sources,
+    deduplicate_substrings,
+    pack_documents,
+    find_near_neighbours,
+    score_quality,
+    find_exact_neighbours,
+)
+
 # What two of the jobs return, stated plainly in DuckDB's SQL for tests on small tables.
 DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (

@@ -1,7 +1,8 @@
 """From raw documents to training batches, by the operators of ``claimspan.llm``.
 
 Every stage takes all that the stage before it kept. All but the last return the columns they were
-given, whatever other columns those include, and every stage turns an empty table into an empty one.
+given, whatever other columns those include. Every stage reads whole texts, however long, and turns
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the labelled documents, and reject texts that are in none of them.
 
     Null texts and texts without a letter go. A missing ``lang`` is filled with the prediction.
-    Without a single label there is nothing to learn, and every text with a letter stays.
+    Without a single label there is nothing to learn, and every text with a letter stays. Repeated
+    rows stay or go together, and other nulls do not matter.
     """
     model = fit_language_model(docs)
     if not model.families:
@@ -41,7 +43,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later runs of repeated lines, and the documents that had nothing else.
 
-    ``n_chars`` follows a shortened text. Texts that came in null or blank are left alone.
+    ``n_chars`` follows a shortened text. Texts that came in null or blank are left alone, as are
+    rows without an id. Repeated rows are one document, and are all cut alike.
     """
     runs = free_name(docs, "removed_runs")
     is_cut = F.size(runs) > 0
@@ -52,12 +55,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies; blank texts all stay."""
+    """Keep the first document of each group of copies and near copies.
+
+    Of repeated rows one stays. Null and blank texts and rows without an id belong to no group.
+    """
     return keep_one_per_class(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, so that every source meets its target in words."""
+    """Take each document zero, one or two times, so that every source meets its target in words.
+
+    A null source is a source, a null text has no words, and rows with one id are taken together.
+    """
     size = word_count(F.col("text"))
     return plan_mixture(docs, size, SOURCE_WEIGHTS, [MIX_BUDGET], MAX_EPOCHS).take(docs, MIX_BUDGET)
 
