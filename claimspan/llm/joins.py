@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimspan.runtime import SHUFFLE_PARTITIONS
@@ -65,6 +65,13 @@ def salted_lookup(
     return salted.join(wanted, [*keys, SALT], "left").drop(SALT)
 
 
+def dealt_in_turn(rows: DataFrame, group: Column) -> GroupedData:
+    """Groups of like size, numbered from 0, dealt to the partitions in turn instead of by hash."""
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    placed = rows.withColumns({"group": group, "partition": (group % partitions).cast("int")})
+    return placed.repartitionById(partitions, "partition").groupBy("partition", "group")
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}

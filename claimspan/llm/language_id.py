@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.linear import Example, SparseRows, hashed_features, sample_texts
 from claimspan.llm.texts import Characters, in_chunks, map_texts, run_starts, texts_of
-from claimspan.runtime import small_table, spread
+from claimspan.runtime import small_table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -142,11 +143,8 @@ def fit_language_model(
     available = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))
     sample = sample_texts(rows, texts_per_language, available[F.col("language")], ["language"])
     cast = F.broadcast(small_table(spark, roles, "duel int, language string, sign int"))
-    trained = (
-        spread(sample.join(cast, "language"), "duel")
-        .groupBy("duel")
-        .applyInArrow(_train_machine, "duel int, weights binary")
-    )
+    per_duel = dealt_in_turn(sample.join(cast, "language"), F.col("duel"))
+    trained = per_duel.applyInArrow(_train_machine, "duel int, weights binary")
     machines = {duels[duel]: np.frombuffer(raw, np.float32) for duel, raw in trained.collect()}
     return LanguageModel(present, machines)
 
