@@ -68,6 +68,7 @@ class Element:
     content: list[str]
     block: str
     in_article: bool = False
+    place: int = 0
     is_main: bool = False
     is_furniture: bool = False
     has_headline: bool = False
@@ -103,9 +104,10 @@ class Outline:
         while len(self._open) > 1:
             self._end_element()
 
-    def subtrees(self) -> set[tuple[int, bool]]:
-        """The hash of each block element, and whether it lies in a marked article."""
-        return {(e.digest, e.in_article) for e in self.elements if e.digest is not None}
+    def subtrees(self) -> list[tuple[int, bool, int]]:
+        """Each distinct block's hash, whether it is in a marked article, and its path's hash."""
+        blocks = {e.digest: e for e in self.elements if e.digest is not None}
+        return [(digest, e.in_article, e.place) for digest, e in blocks.items()]
 
     def main_pieces(self, templates: Container[int] = ()) -> Iterable[str]:
         """The text of the article, without the given subtrees and without marked furniture."""
@@ -132,8 +134,10 @@ class Outline:
             while (block := self._open[-1].block) == "p" or block in ENDS_OPEN.get(tag, ()):
                 self._close(block)
             content, block = [tag], tag
-        in_article = self._open[-1].in_article or tag == "article"
-        element = Element(tag, len(self.pieces), content, block, in_article)
+        parent = self._open[-1]
+        in_article = parent.in_article or tag == "article"
+        place = 0 if in_article else (parent.place * 1_000_003 + len(parent.content) + 1) % 2**63
+        element = Element(tag, len(self.pieces), content, block, in_article, place)
         if tag in FURNITURE_TAGS or tag == "main" or TELLING_ATTRIBUTE.search(attributes):
             _read_marks(element, attributes, in_article or self._open_tags["main"] > 0)
         self._open.append(element)

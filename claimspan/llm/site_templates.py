@@ -1,16 +1,17 @@
 """Main text of web pages, by removing what the pages of a site have in common.
 
 Every block element is hashed with all that it holds. Spark counts on how many pages of a host each
-hash occurs, and a subtree that recurs on many of them is the site's template and is deleted.
-Counting cannot see what changes from page to page, such as adverts and reader comments, nor
-anything on a host with one or two pages. Those go if the markup itself names them.
+hash occurs, and a subtree that recurs on many of them is the site's template and is deleted. So are
+subtrees that take turns in one place of nearly all pages, as rotating adverts do. Counting cannot
+see what never recurs, such as reader comments, nor anything on a host with one or two pages. Those
+go if the markup itself names them.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import salted_lookup
@@ -24,19 +25,17 @@ MAX_BROADCAST_SUBTREES = 1_000_000
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template from this number and this share of its host's distinct pages on."""
-
-    pages: int
-    share: float
-
-    def is_reached(self, pages: Column, host_pages: Column) -> Column:
-        """Whether a subtree on ``pages`` of a host's ``host_pages`` is template."""
-        return (pages >= self.pages) & (pages >= self.share * host_pages)
+    """On how many of a host's distinct pages, and on what share of them, a template subtree occurs.
 
+    Articles may well quote each other, so it takes more to delete from inside an ``<article>``.
+    Subtrees that take turns need only ``turn_share`` each, if together they reach ``strict_share``.
+    """
 
-ON_THE_PAGE = Recurrence(pages=3, share=0.5)
-# Articles may well quote each other, so it takes more to delete from inside an <article>.
-IN_AN_ARTICLE = Recurrence(pages=5, share=0.8)
+    pages: int = 3
+    share: float = 0.5
+    strict_pages: int = 5
+    strict_share: float = 0.8
+    turn_share: float = 0.005
 
 
 def host_key(url: Column) -> Column:
@@ -45,17 +44,14 @@ def host_key(url: Column) -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
-def find_templates(
-    pages: DataFrame,
-    on_the_page: Recurrence = ON_THE_PAGE,
-    in_an_article: Recurrence = IN_AN_ARTICLE,
-) -> DataFrame:
+def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
     """One row per ``host`` and template ``subtree``, counted over all ``url`` and ``html``.
 
     Pages of a host with the same main text count as one, so an article that is served under many
-    addresses does not become its own template.
+    addresses does not become its own template. The least share bounds a host's templates by a
+    multiple of the subtrees of its average page.
     """
-    schema = "content long, subtrees array<struct<subtree: long, in_article: boolean>>"
+    schema = "content long, subtrees array<struct<subtree: long, in_article: boolean, place: long>>"
     outlines = pages.where(host_key(F.col("url")).isNotNull()).select(
         host_key(F.col("url")).alias("host"),
         map_texts(F.col("html"), _hash_pages, schema).alias("page"),
@@ -63,18 +59,26 @@ def find_templates(
     distinct = checkpoint(
         outlines.groupBy("host", "page.content").agg(F.max("page.subtrees").alias("subtrees"))
     ).where(F.size("subtrees") > 0)
-    recurring = (
+    recurring = checkpoint(
         distinct.select("host", F.inline("subtrees"))
+        .groupBy("host", "subtree", "in_article", "place")
+        .count()
         .groupBy("host", "subtree", "in_article")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(on_the_page.pages, in_an_article.pages))
+        .agg(F.sum("count").alias("pages"), F.max(F.struct("count", "place")).alias("usual"))
+        .where(F.col("pages") >= rule.pages)
     )
     sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
-    counts = F.col("pages"), F.col("host_pages")
-    is_template = F.when(F.col("in_article"), in_an_article.is_reached(*counts)).otherwise(
-        on_the_page.is_reached(*counts)
+    share = F.col("pages") / F.col("host_pages")
+    same_place = Window.partitionBy("host", "in_article", "usual.place")
+    turns = F.sum(F.when(share < rule.share, F.col("usual.count"))).over(same_place)
+    counted = (
+        salted_lookup(recurring, sizes, ["host"], ["subtree"])
+        .where(share >= rule.turn_share)
+        .withColumn("place_share", turns / F.col("host_pages"))
     )
-    counted = salted_lookup(recurring, sizes, ["host"], ["subtree"])
+    is_template = F.when(
+        F.col("in_article"), (F.col("pages") >= rule.strict_pages) & (share >= rule.strict_share)
+    ).otherwise((share >= rule.share) | (F.col("place_share") >= rule.strict_share))
     return counted.where(is_template).select("host", "subtree")
 
 
@@ -112,7 +116,7 @@ def _hash_pages(pages: list[str]) -> tuple[list, list]:
     for outline in map(Outline, pages):
         content = "".join(map(str.strip, outline.main_pieces()))
         contents.append(xxhash.xxh3_64_intdigest(content.encode()) >> 1)
-        subtrees.append(sorted(outline.subtrees()))
+        subtrees.append(outline.subtrees())
     return contents, subtrees
 
 

@@ -39,6 +39,15 @@ def test_subtrees_that_recur_on_a_host_go_there_and_nowhere_else(spark, max_broa
     ]
 
 
+def test_subtrees_that_take_turns_in_one_place_go_but_equally_frequent_quotes_stay(spark):
+    articles = [f"{prose(n, 20)}</p><p>{'Quoted' if n < 8 else n}" for n in range(24)]
+    pages = [
+        (n, f"https://a.example/{n}", unmarked_page(article, slogan=f"Offer {n % 6}"))
+        for n, article in enumerate(articles)
+    ]
+    assert texts(spark, pages) == [(n, x.replace("</p><p>", " ")) for n, x in enumerate(articles)]
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(number: int) -> str:
         quote = "<p>Often quoted</p>" * (number < 6)
