@@ -44,14 +44,17 @@ def read_sql_table(
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Give every table of a source or warehouse a view of its own name, for use in SQL."""
+    """Give every table of a source or warehouse a view of its own name, for use in SQL.
+
+    A partitioned table that has no rows yet has no file to tell its columns, and gets no view.
+    """
     declared_csv = {f"{table.name}.csv": table for table in SOURCE_TABLES}
     for folder in reversed(source_folders(spark, source)):
         for name in folder.children("."):
             view, _, file_format = name.partition(".")
             if name in declared_csv:
                 declared_csv[name].read(spark, folder.root).createOrReplaceTempView(view)
-            elif file_format == "parquet" and view.isidentifier():
+            elif file_format == "parquet" and view.isidentifier() and folder.children(name):
                 spark.read.parquet(folder.path(name)).createOrReplaceTempView(view)
 
 
