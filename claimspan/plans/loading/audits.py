@@ -8,7 +8,7 @@ from claimspan.operators import claims_feed
 from claimspan.operators.claims_feed import field
 from claimspan.operators.cross_section import WEEK, weekly_grain
 from claimspan.operators.merge import merge_outcomes
-from claimspan.plans.loading.claims import REJECTED_CLAIMS
+from claimspan.plans.loading.claims import REJECTED_CLAIMS, read_batched_feed
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS, Source
 from claimspan.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def quarantine_claims(
     spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Set aside the claim records that cannot be keyed, and count them by key text and reason."""
-    store, feed = Warehouse(spark, warehouse), CLAIMS_FEED.read(spark, source)
+    store, feed = Warehouse(spark, warehouse), read_batched_feed(spark, source)
     store.replace(REJECTED_CLAIMS, claims_feed.rejected(feed))
     quarantined = store.read(REJECTED_CLAIMS)
     is_usable = claims_feed.rejection_reason().isNull()
