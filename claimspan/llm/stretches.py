@@ -69,7 +69,7 @@ class Stretches(NamedTuple):
         planes = [column.view(np.uint8).reshape(len(column), -1).T for column in self[:-1]]
         text = self.content[np.arange(self.content.shape[1], dtype=np.uint8) < self.length[:, None]]
         head = zstandard.compress(np.concatenate(planes).tobytes(), 1)
-        return len(head).to_bytes(4, "little") + head + zstandard.compress(text.tobytes(), 1)
+        return len(head).to_bytes(4, "little") + head + zstandard.compress(text.tobytes(), 2)
 
     @classmethod
     def unpack(cls, parcel: bytes, match_bytes: int) -> "Stretches":
@@ -155,6 +155,16 @@ def smallest_in_group(group: np.ndarray, values: np.ndarray) -> np.ndarray:
     return smallest[group]
 
 
+def merge_spans(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Spans that overlap or touch within a document as one, ordered by document and start."""
+    ids, document = np.unique(doc_id, return_inverse=True)
+    starts, ends = np.sort((document << 32) + start), np.sort((document << 32) + end)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    return np.array([ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
+
+
 def _anchor_positions(data: np.ndarray, match_bytes: int) -> np.ndarray:
     """For the window at each position, where its anchor starts; the leftmost of equals."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)

@@ -1,22 +1,13 @@
 """Exact removal of substrings that an earlier document already holds, by suffix sorting.
 
 Spark deals the suffixes of the whole corpus to shards so that those which begin with the same
-``match_bytes`` meet (see ``stretches``). Each shard builds its suffix array one bucket at a time
-(see ``suffix_array``). There, equal beginnings are neighbours, and all but those of the smallest
-document id are marked. Bytes are compared, never just hashes.
-
-Two measures keep shards even. A scan task combines identical stretches before the shuffle, so a
-passage that is everywhere is sent once per block of input. And the stretches of an anchor that
-occurs in very many different contexts are dealt window by window.
+``match_bytes`` meet (see ``suffix_routing``). Each shard builds its suffix array one bucket at a
+time, with a difference cover (see ``suffix_array``). There, equal beginnings are neighbours, and
+all but those of the smallest document id are marked. Bytes are compared, never just hashes.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +16,18 @@ from claimspan.llm.stretches import (
     MAX_MATCH_BYTES,
     Stretches,
     equal_rows,
-    hash_rows,
+    merge_spans,
     smallest_in_group,
 )
 from claimspan.llm.suffix_array import SuffixSorter
-from claimspan.llm.texts import CHUNK_SIZE, bytes_of, in_chunks, run_starts
-from claimspan.runtime import checkpoint, spread
+from claimspan.llm.suffix_routing import Routing
+from claimspan.llm.texts import bytes_of, run_starts
+from claimspan.operators.keys import stack
+from claimspan.runtime import checkpoint
 
-BLOCK_STRETCHES = 400_000
 SHARD_BYTES = 2 << 20
-# An anchor is hot if a sample of one document in 128 shows it in 64 different stretches. The
-# choice only routes work; the result is the same for any list of hot anchors.
-SAMPLE_EVERY, HOT_SAMPLE_COUNT, MAX_HOT_ANCHORS = 128, 64, 1_000_000
 SPAN_COLUMNS = ["doc_id", "start", "end"]
 SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-PARCEL = pa.schema([("shard", pa.int64()), ("stretches", pa.binary()), ("spans", pa.binary())])
 
 
 def remove_repeated_substrings(
@@ -60,11 +48,16 @@ def remove_repeated_substrings(
     part and is kept. Rows that repeat an id are one document: all are returned, and all lose the
     same spans. Other columns are ignored, and an empty table gives an empty result.
     """
+    if not ANCHOR_BYTES <= match_bytes <= MAX_MATCH_BYTES:
+        raise ValueError(f"match_bytes must lie between {ANCHOR_BYTES} and {MAX_MATCH_BYTES}")
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
     )
-    spans = repeated_spans(texts, match_bytes, shard_bytes).repartition("doc_id")
+    searched = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= match_bytes))
+    routing = Routing.plan(searched, match_bytes, shard_bytes)
+    passes = [_repeated_spans(searched, routing, number) for number in range(routing.n_passes)]
+    spans = stack(passes).repartition("doc_id")
     own_spans = F.collect_list(F.struct("start", "end")).alias("spans")
     per_document = spans.groupBy("doc_id").agg(own_spans)
     schema = "removed array<struct<start: int, end: int>>, kept binary"
@@ -74,22 +67,10 @@ def remove_repeated_substrings(
     return joined.select("doc_id", n_bytes, cut).select("doc_id", "n_bytes", "cut.*")
 
 
-def repeated_spans(texts: DataFrame, match_bytes: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``end`` of repeated spans, which may overlap.
-
-    A shard holds the suffixes of about ``shard_bytes`` of text, whatever the size of the corpus.
-    """
-    if not ANCHOR_BYTES <= match_bytes <= MAX_MATCH_BYTES:
-        raise ValueError(f"match_bytes must lie between {ANCHOR_BYTES} and {MAX_MATCH_BYTES}")
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= match_bytes))
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    hot = texts.sparkSession.sparkContext.broadcast(hot_anchors(texts, match_bytes))
-    deal = partial(_deal, match_bytes, math.ceil(total_bytes / shard_bytes), hot)
-    parcels = texts.mapInArrow(deal, "shard long, stretches binary, spans binary")
-    found = (
-        spread(parcels, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _search(shard, match_bytes), "doc_id long, start int, end int")
+def _repeated_spans(texts: DataFrame, routing: Routing, this_pass: int) -> DataFrame:
+    """The ``doc_id``, ``start`` and ``end`` of the spans that one pass finds; they may overlap."""
+    found = routing.shards(texts, this_pass).applyInArrow(
+        lambda parcels: _search(parcels, routing), "doc_id long, start int, end int"
     )
     spans = checkpoint(found)
     # The spans are safe now, so the disk that the suffixes took can be given back.
@@ -97,74 +78,12 @@ def repeated_spans(texts: DataFrame, match_bytes: int, shard_bytes: int = SHARD_
     return spans
 
 
-def hot_anchors(texts: DataFrame, match_bytes: int) -> np.ndarray:
-    """The keys of the anchors that would crowd a shard, estimated from a sample of documents."""
-
-    def anchors_of_distinct_stretches(batches: Iterator[pa.RecordBatch]):
-        for block in _blocks(batches, match_bytes):
-            _, firsts = np.unique(equal_rows(block.content), return_index=True)
-            yield pa.record_batch({"anchor": block.take(firsts).anchor_keys()})
-
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
-    anchors = sample.mapInArrow(anchors_of_distinct_stretches, "anchor long")
-    counts = anchors.groupBy("anchor").count()
-    hottest = counts.where(F.col("count") >= HOT_SAMPLE_COUNT).orderBy(F.desc("count"), "anchor")
-    return hottest.limit(MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy()
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], match_bytes: int) -> Iterator[Stretches]:
-    """All stretches of a scan, in bounded blocks. Long texts are read in overlapping cuts."""
-    pieces = (
-        (doc_id, offset, text[offset : offset + CHUNK_SIZE + match_bytes - 1])
-        for batch in batches
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), bytes_of(batch["text"]))
-        for offset in range(0, len(text) - match_bytes + 1, CHUNK_SIZE)
-    )
-    chunks = in_chunks(pieces, lambda piece: len(piece[2]))
-    parts = (Stretches.cut(chunk, match_bytes) for chunk in chunks)
-    return map(Stretches.join, in_chunks(parts, lambda part: len(part.doc_id), BLOCK_STRETCHES))
-
-
-def _deal(
-    match_bytes: int, n_shards: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, match_bytes):
-        block = yield from _combine(block, n_shards)
-        keys = block.anchor_keys()
-        is_hot = np.isin(keys, hot.value)
-        yield _parcels(block, np.flatnonzero(~is_hot), keys % n_shards)
-        hot_rows = np.flatnonzero(is_hot)
-        for first in range(0, len(hot_rows), step := BLOCK_STRETCHES // match_bytes):
-            windows = block.take(hot_rows[first : first + step]).single_windows(match_bytes)
-            windows = yield from _combine(windows, n_shards)
-            shards = hash_rows(windows.content[:, :match_bytes]) % n_shards
-            yield _parcels(windows, np.arange(len(shards)), shards)
-
-
-def _combine(block: Stretches, n_shards: int):
-    """Send on the spans of stretches that the block also has earlier, and return the others."""
-    is_later = block.doc_id > block.earliest_copies()
-    if is_later.any():
-        start = block.offset[is_later]
-        spans = _merged(block.doc_id[is_later], start, start + block.length[is_later])
-        yield pa.record_batch([[int(spans[0, 0] % n_shards)], [None], [spans.tobytes()]], PARCEL)
-    return block.take(~is_later)
-
-
-def _parcels(block: Stretches, rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    rows = rows[np.argsort(shards[rows], kind="stable")]
-    firsts = np.flatnonzero(run_starts(shards[rows]))
-    packed = [block.take(part).pack() for part in np.split(rows, firsts)[1:]]
-    return pa.record_batch([shards[rows[firsts]], packed, [None] * len(packed)], PARCEL)
-
-
-def _search(shard: pa.Table, match_bytes: int) -> pa.Table:
-    """The spans of one shard: those found before the shuffle, and those in its suffix array."""
-    found = [np.zeros((3, 0), np.int64)]
-    found += [np.frombuffer(spans, np.int64).reshape(3, -1) for spans in bytes_of(shard["spans"])]
-    if parcels := shard["stretches"].drop_null().to_pylist():
-        stretches = Stretches.join([Stretches.unpack(parcel, match_bytes) for parcel in parcels])
-        found.append(_later_windows(stretches.take(stretches.may_match(match_bytes)), match_bytes))
+def _search(parcels: pa.Table, routing: Routing) -> pa.Table:
+    """The spans of one shard: those finished on the way, and those in its suffix array."""
+    found = [np.frombuffer(spans, np.int64).reshape(3, -1) for spans in bytes_of(parcels["spans"])]
+    if stretches := routing.unpack(parcels):
+        candidates = stretches.take(stretches.may_match(routing.match_bytes))
+        found.append(_later_windows(candidates, routing.match_bytes))
     doc_id, start, end = np.concatenate(found, axis=1)
     return pa.table([doc_id, start.astype(np.int32), end.astype(np.int32)], names=SPAN_COLUMNS)
 
@@ -197,20 +116,10 @@ def _first_documents(stretches: Stretches, match_bytes: int) -> np.ndarray:
     return owners
 
 
-def _merged(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Spans that overlap or touch within a document as one, ordered by document and start."""
-    ids, document = np.unique(doc_id, return_inverse=True)
-    starts, ends = np.sort((document << 32) + start), np.sort((document << 32) + end)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return np.array([ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
-
-
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     flat = spans.flatten()
     columns = [spans.value_parent_indices(), flat.field("start"), flat.field("end")]
-    row, start, end = _merged(*(column.to_numpy() for column in columns))
+    row, start, end = merge_spans(*(column.to_numpy() for column in columns))
     bounds = np.searchsorted(row, np.arange(len(texts) + 1))
     removed, kept = [], []
     for text, low, high in zip(bytes_of(texts), bounds, bounds[1:]):

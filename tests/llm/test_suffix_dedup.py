@@ -5,15 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimspan.llm import suffix_dedup
+from claimspan.llm import suffix_routing
 from claimspan.llm.queries import deduplicate_substrings
 from claimspan.llm.stretches import Stretches
 from claimspan.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from claimspan.llm.suffix_dedup import remove_repeated_substrings
+from claimspan.llm.suffix_routing import Routing
 from claimspan.llm.tables import DOCUMENTS
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows, sample_data
@@ -78,12 +80,30 @@ def test_removal_equals_brute_force_over_many_shards(spark, match_bytes):
     assert rows(cleaned) == brute_force(corpus, match_bytes)
 
 
-def test_dealing_hot_anchors_window_by_window_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "SAMPLE_EVERY", 1)
-    monkeypatch.setattr(suffix_dedup, "HOT_SAMPLE_COUNT", 5)
+def test_relays_passes_and_hot_anchors_change_nothing(spark, monkeypatch):
+    for name, value in {"SAMPLE_EVERY": 1, "HOT_SAMPLE_COUNT": 5, "FAN_OUT": 4}.items():
+        monkeypatch.setattr(suffix_routing, name, value)
     docs = documents(spark, corpus := borrowing_corpus())
-    assert len(suffix_dedup.hot_anchors(docs, 50)) > 10
-    assert rows(remove_repeated_substrings(docs, shard_bytes=3_000)) == brute_force(corpus)
+    routing = Routing.plan(docs, 50, shard_bytes=1_000)
+    assert routing.n_passes == 3 and len(routing.hot_anchors.value) > 10
+    assert rows(remove_repeated_substrings(docs, shard_bytes=1_000)) == brute_force(corpus)
+
+
+def test_a_passage_in_every_document_crowds_no_shard_and_takes_one_shuffle(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(suffix_routing, "SAMPLE_EVERY", 4)
+    passage = prose(0, 7)
+    corpus = [(n, f"{prose(n, 5)} {passage} {prose(-n, 5, 'de')}") for n in range(3_000)]
+    docs = documents(spark, corpus)
+    routing = Routing.plan(docs, 50, shard_bytes=5_000)
+    sizes = routing.shards(docs, 0).applyInArrow(
+        lambda parcels: pa.table({"size": [len(routing.unpack(parcels).doc_id)]}), "size long"
+    )
+    stretches = [size for (size,) in rows(sizes)]
+    assert len(stretches) > 50 and max(stretches) < 2 * np.mean(stretches)
+    sizes.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
 
 
 def test_odd_rows_long_texts_clashing_columns_and_an_empty_table(spark):
