@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.pruned_graph import (
     SEARCHES_AT_ONCE,
     GraphShape,
@@ -25,7 +26,7 @@ from claimspan.llm.vectors import (
     hash_part,
     parts_of,
 )
-from claimspan.runtime import checkpoint, spread
+from claimspan.runtime import checkpoint
 
 SEARCH_BEAM = 128
 NODE_SCHEMA = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
@@ -87,7 +88,7 @@ def build_index(
     n_shards = parts_of(vectors, shard_rows)
     rows = _usable(vectors, id_column, vector_column)
     sharded = rows.withColumn("shard", hash_part("vec_id", n_shards, "shard"))
-    shards = spread(sharded, "shard").groupBy("shard")
+    shards = dealt_in_turn(sharded, F.col("shard"))
     nodes = shards.applyInArrow(lambda shard: _index_shard(shard, shape), NODE_SCHEMA)
     return GraphIndex(checkpoint(nodes), n_shards)
 

@@ -13,6 +13,7 @@ from claimspan.llm.texts import places
 
 SEARCHES_AT_ONCE = 256
 ENTRY_POINTS = 32
+EXPANDED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def beam_search(
 
 
 def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Expand each query's best open node, until all nodes of its beam have been expanded."""
+    """Expand each query's few best open nodes, until all nodes of its beam have been expanded."""
     entries = max(beam, min(ENTRY_POINTS, len(points)))
     scores = np.einsum("qd,nd->qn", queries, points[:entries])
     nodes = np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
@@ -73,12 +74,18 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
     seen[:, :entries] = True
     found, walking = np.empty_like(nodes), np.arange(len(queries))
     while len(walking):
-        row, best = np.arange(len(walking)), open_scores.argmax(axis=1)
-        open_scores[row, best] = -np.inf
-        reached = edges[nodes[row, best]]
-        fresh = (points.take(reached, axis=0) @ queries[walking, :, None])[:, :, 0]
-        fresh[seen[walking[:, None], reached]] = -np.inf
-        seen[walking[:, None], reached] = True
+        row = np.arange(len(walking))
+        reached, is_known = [], []
+        for _ in range(EXPANDED_AT_ONCE):
+            best = open_scores.argmax(axis=1)
+            open_scores[row, best] = -np.inf
+            reached.append(edges.take(nodes[row, best], axis=0))
+            cells = reached[-1] + walking[:, None] * len(points)
+            is_known.append(seen.take(cells))
+            seen.put(cells, True)
+        reached = np.hstack(reached)
+        fresh = _products(points, reached, queries[walking])
+        fresh[np.hstack(is_known)] = -np.inf
 
         pooled = np.hstack([scores, fresh])
         kept = np.argpartition(pooled, -beam, axis=1)[:, -beam:] + row[:, None] * pooled.shape[1]
@@ -92,6 +99,15 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
     return found
 
 
+def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's inner products with its own nodes, a few queries at a time to stay in cache."""
+    products = np.empty((*nodes.shape, 1), np.float32)
+    for first in range(0, len(nodes), 8):
+        some = slice(first, first + 8)
+        np.matmul(points.take(nodes[some], axis=0), queries[some, :, None], out=products[some])
+    return products[:, :, 0]
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape
 ) -> np.ndarray:
@@ -106,7 +122,7 @@ def _prune(
 ) -> np.ndarray:
     """Prune strictly first, so that a dense cluster cannot use up all edges, then relaxed."""
     candidates = np.sort(candidates, axis=1)
-    distance = 1 - (points.take(candidates, axis=0) @ points[nodes, :, None])[:, :, 0]
+    distance = 1 - _products(points, candidates, points[nodes])
     distance[(candidates == nodes[:, None]) | (np.diff(candidates, prepend=-1) == 0)] = np.inf
     order = np.argsort(distance, axis=1, kind="stable")
     candidates, distance = (np.take_along_axis(x, order, axis=1) for x in [candidates, distance])

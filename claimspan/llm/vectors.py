@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.texts import places
-from claimspan.runtime import spread
 
 
 def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -69,7 +69,8 @@ class Grid:
             shards.withColumn("block", every_block),
             visits.withColumn("block", hash_part("query_id", self.n_blocks, "block")),
         ]
-        corpus, asked = (spread(side, "shard", "block").groupBy("shard", "block") for side in sides)
+        task = F.col("block").cast("long") * self.n_shards + F.col("shard")
+        corpus, asked = (dealt_in_turn(side, task) for side in sides)
         columns = {"query_id": "long", "vec_id": "long", "score": score_type}
         types = {"long": pa.int64(), "double": pa.float64()}
         nothing = pa.schema({name: types[kind] for name, kind in columns.items()}).empty_table()
