@@ -21,8 +21,10 @@ MIN_TREE_BINS = 32
 # Numbers are rounded so that a tree never splits values that differ only by the order of a sum.
 NUMBER_DIGITS = 9
 
-# A forest keeps 500 bootstrap weights per row, so partitions stay small.
+# A forest keeps 500 bootstrap weights per row, so partitions stay small. It also chooses its splits
+# in one task per partition, however few the rows, so there are always several.
 PARTITION_ROWS = 50_000
+MIN_PARTITIONS = 4
 
 
 class NothingToLearn(ValueError):
@@ -113,7 +115,7 @@ class TrainingSet:
         size = sum(row["count"] for row in seen) // len(categories)
         laid_out = (
             rows.select("ssn_id", F.col("label").cast("double"), *categories, *numbers)
-            .repartition(math.ceil(size / PARTITION_ROWS), "ssn_id")
+            .repartition(max(math.ceil(size / PARTITION_ROWS), MIN_PARTITIONS), "ssn_id")
             .sortWithinPartitions("ssn_id")
         )
         return cls(checkpoint(laid_out), Features(levels, numbers), size)
