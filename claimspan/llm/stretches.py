@@ -18,22 +18,23 @@ from claimspan.llm.texts import mix, places, run_starts
 
 ANCHOR_BYTES = 16
 MAX_MATCH_BYTES = 128
-COLUMN_TYPES = (np.int64, np.int32, np.uint8, np.uint8)
+COLUMN_TYPES = (np.int64, np.int64, np.int32, np.uint8, np.uint8)
 
 
 class Stretches(NamedTuple):
     """Where each stretch comes from, where its anchor lies in it, and its zero-padded bytes."""
 
     doc_id: np.ndarray
+    version: np.ndarray
     offset: np.ndarray
     length: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
 
     @classmethod
-    def cut(cls, pieces: Sequence[tuple[int, int, bytes]], match_bytes: int) -> "Stretches":
-        """Cut (doc_id, offset, bytes) pieces of text, each at least one window long."""
-        doc_ids, offsets, texts = zip(*pieces)
+    def cut(cls, pieces: Sequence[tuple[int, int, int, bytes]], match_bytes: int) -> "Stretches":
+        """Cut (doc_id, version, offset, bytes) pieces of text, each at least one window long."""
+        doc_ids, versions, offsets, texts = zip(*pieces)
         width, sizes = stretch_width(match_bytes), np.array([len(text) for text in texts])
         data = np.frombuffer(b"".join([*texts, bytes(width)]), np.uint8)
         begins, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes) - match_bytes + 1
@@ -49,6 +50,7 @@ class Stretches(NamedTuple):
         content *= np.arange(width, dtype=np.uint8) < lengths[:, None]
         return cls(
             np.array(doc_ids, np.int64)[piece],
+            np.array(versions, np.int64)[piece],
             (starts + (np.array(offsets) - begins)[piece]).astype(np.int32),
             lengths,
             (anchors[starts] - starts).astype(np.uint8),
@@ -78,13 +80,13 @@ class Stretches(NamedTuple):
         ends = np.cumsum([np.dtype(kind).itemsize for kind in COLUMN_TYPES])
         head = np.frombuffer(zstandard.decompress(parcel[4:text_start]), np.uint8)
         planes = np.split(head.reshape(ends[-1], -1), ends[:-1])
-        doc_id, offset, length, anchor = (
+        *origin, length, anchor = (
             plane.T.copy().view(kind).ravel() for plane, kind in zip(planes, COLUMN_TYPES)
         )
         filled = np.arange(stretch_width(match_bytes), dtype=np.uint8) < length[:, None]
         content = np.zeros(filled.shape, np.uint8)
         content[filled] = np.frombuffer(zstandard.decompress(parcel[text_start:]), np.uint8)
-        return cls(doc_id, offset, length, anchor, content)
+        return cls(*origin, length, anchor, content)
 
     def substrings(self, rows: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """``size`` bytes of each of the given stretches."""
@@ -103,7 +105,16 @@ class Stretches(NamedTuple):
         offsets = (self.offset[rows] + starts).astype(np.int32)
         anchors = (self.anchor[rows] - starts).astype(np.uint8)
         lengths = np.full(len(rows), match_bytes, np.uint8)
-        return self._make([self.doc_id[rows], offsets, lengths, anchors, content])
+        origin = self.doc_id[rows], self.version[rows]
+        return self._make([*origin, offsets, lengths, anchors, content])
+
+    def spans(self, chosen: np.ndarray) -> np.ndarray:
+        """The id, version, start and end of the merged spans that the chosen stretches cover."""
+        origin = np.column_stack([self.doc_id[chosen], self.version[chosen]])
+        first_of_text = smallest_in_group(equal_rows(origin.view(np.uint8)), np.arange(len(origin)))
+        start = self.offset[chosen]
+        text, start, end = merge_spans(first_of_text, start, start + self.length[chosen])
+        return np.array([*origin[text].T, start, end])
 
     def earliest_copies(self) -> np.ndarray:
         """For each stretch, the smallest id of a document that has the very same one."""

@@ -20,13 +20,13 @@ from claimspan.llm.stretches import (
     smallest_in_group,
 )
 from claimspan.llm.suffix_array import SuffixSorter
-from claimspan.llm.suffix_routing import Routing
+from claimspan.llm.suffix_routing import KEY, Routing
 from claimspan.llm.texts import bytes_of, run_starts
 from claimspan.operators.keys import stack
-from claimspan.runtime import checkpoint
+from claimspan.runtime import broadcast_if_small, checkpoint
 
 SHARD_BYTES = 2 << 20
-SPAN_COLUMNS = ["doc_id", "start", "end"]
+SPAN_COLUMNS = [*KEY, "start", "end"]
 SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -45,32 +45,43 @@ def remove_repeated_substrings(
     character, so pass those through ``make_valid_utf8`` to use them as text.
 
     A null text is empty, and texts shorter than a match are kept. A row with a null id takes no
-    part and is kept. Rows that repeat an id are one document: all are returned, and all lose the
-    same spans. Other columns are ignored, and an empty table gives an empty result.
+    part and is kept. Rows that share an id take nothing from each other: all are returned, each
+    judged on its own text. Other columns are ignored, and an empty table gives an empty result.
     """
     if not ANCHOR_BYTES <= match_bytes <= MAX_MATCH_BYTES:
         raise ValueError(f"match_bytes must lie between {ANCHOR_BYTES} and {MAX_MATCH_BYTES}")
-    texts = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
-    )
+    texts = _keyed_texts(docs, id_column, text_column)
     searched = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= match_bytes))
     routing = Routing.plan(searched, match_bytes, shard_bytes)
     passes = [_repeated_spans(searched, routing, number) for number in range(routing.n_passes)]
-    spans = stack(passes).repartition("doc_id")
+    spans = stack(passes).repartition(*KEY)
     own_spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    per_document = spans.groupBy("doc_id").agg(own_spans)
+    per_document = spans.groupBy(*KEY).agg(own_spans)
     schema = "removed array<struct<start: int, end: int>>, kept binary"
     cut = F.arrow_udf(_cut_spans, schema)("text", "spans").alias("cut")
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    joined = texts.join(per_document, "doc_id", "left")
+    joined = texts.join(per_document, KEY, "left")
     return joined.select("doc_id", n_bytes, cut).select("doc_id", "n_bytes", "cut.*")
 
 
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Binary texts with a ``version`` that tells apart those under one id.
+
+    Every stretch carries it, so it is 0 where the id is unique and then compresses to nothing.
+    """
+    texts = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
+    )
+    shared_ids = broadcast_if_small(texts.groupBy("doc_id").count().where("count > 1"))
+    version = F.when(F.col("count").isNull(), 0).otherwise(F.xxhash64("text")).alias("version")
+    return texts.join(shared_ids, "doc_id", "left").select("doc_id", version, "text")
+
+
 def _repeated_spans(texts: DataFrame, routing: Routing, this_pass: int) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``end`` of the spans that one pass finds; they may overlap."""
+    """The key, ``start`` and ``end`` of the spans that one pass finds; they may overlap."""
     found = routing.shards(texts, this_pass).applyInArrow(
-        lambda parcels: _search(parcels, routing), "doc_id long, start int, end int"
+        lambda parcels: _search(parcels, routing), "doc_id long, version long, start int, end int"
     )
     spans = checkpoint(found)
     # The spans are safe now, so the disk that the suffixes took can be given back.
@@ -80,12 +91,12 @@ def _repeated_spans(texts: DataFrame, routing: Routing, this_pass: int) -> DataF
 
 def _search(parcels: pa.Table, routing: Routing) -> pa.Table:
     """The spans of one shard: those finished on the way, and those in its suffix array."""
-    found = [np.frombuffer(spans, np.int64).reshape(3, -1) for spans in bytes_of(parcels["spans"])]
+    found = [np.frombuffer(spans, np.int64).reshape(4, -1) for spans in bytes_of(parcels["spans"])]
     if stretches := routing.unpack(parcels):
         candidates = stretches.take(stretches.may_match(routing.match_bytes))
         found.append(_later_windows(candidates, routing.match_bytes))
-    doc_id, start, end = np.concatenate(found, axis=1)
-    return pa.table([doc_id, start.astype(np.int32), end.astype(np.int32)], names=SPAN_COLUMNS)
+    *key, start, end = np.concatenate(found, axis=1)
+    return pa.table([*key, start.astype(np.int32), end.astype(np.int32)], names=SPAN_COLUMNS)
 
 
 def _later_windows(stretches: Stretches, match_bytes: int) -> np.ndarray:
@@ -98,8 +109,8 @@ def _later_windows(stretches: Stretches, match_bytes: int) -> np.ndarray:
     is_later = owners[same[rows]] < stretches.doc_id[rows, None]
     # The windows of a stretch all overlap, so its marked ones form a single span.
     first, after_last = is_later.argmax(axis=1), owners.shape[1] - is_later[:, ::-1].argmax(axis=1)
-    offset = stretches.offset[rows]
-    return np.array([stretches.doc_id[rows], offset + first, offset + after_last + match_bytes - 1])
+    key, offset = (stretches.doc_id[rows], stretches.version[rows]), stretches.offset[rows]
+    return np.array([*key, offset + first, offset + after_last + match_bytes - 1])
 
 
 def _first_documents(stretches: Stretches, match_bytes: int) -> np.ndarray:
@@ -123,8 +134,7 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     bounds = np.searchsorted(row, np.arange(len(texts) + 1))
     removed, kept = [], []
     for text, low, high in zip(bytes_of(texts), bounds, bounds[1:]):
-        pairs = zip(start[low:high].tolist(), end[low:high].tolist())
-        own = [(first, min(last, len(text))) for first, last in pairs if first < len(text)]
+        own = list(zip(start[low:high].tolist(), end[low:high].tolist()))
         edges = [0, *(edge for span in own for edge in span), len(text)]
         removed.append(own)
         kept.append(b"".join(text[first:last] for first, last in zip(edges[::2], edges[1::2])))

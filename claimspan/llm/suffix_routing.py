@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import dealt_in_turn
-from claimspan.llm.stretches import Stretches, equal_rows, hash_rows, merge_spans
+from claimspan.llm.stretches import Stretches, equal_rows, hash_rows
 from claimspan.llm.texts import CHUNK_SIZE, bytes_of, in_chunks, run_starts
 
+KEY = ["doc_id", "version"]
 BLOCK_STRETCHES = 300_000
 FAN_OUT = 512
 # An anchor is hot if a sample of one document in 128 shows it in 64 different stretches. The
@@ -39,7 +40,7 @@ Parcels = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Routing:
-    """How the suffixes of a table of ``doc_id`` and binary ``text`` reach their shards."""
+    """How the suffixes of a table of ``doc_id``, ``version`` and ``text`` reach their shards."""
 
     match_bytes: int
     n_passes: int
@@ -101,8 +102,7 @@ class Routing:
         """Send on the spans of stretches that the block also has earlier; return the others."""
         is_later = block.doc_id > block.earliest_copies()
         if is_later.any():
-            start = block.offset[is_later]
-            spans = merge_spans(block.doc_id[is_later], start, start + block.length[is_later])
+            spans = block.spans(is_later)
             any_shard = int(spans[:, 0].sum() % self.shards_per_pass)
             yield pa.record_batch([[any_shard], [None], [spans.tobytes()]], PARCEL)
         return block.take(~is_later)
@@ -122,12 +122,12 @@ class Routing:
 def _cut(batches: Iterator[pa.RecordBatch], match_bytes: int) -> Iterator[Stretches]:
     """All stretches of a scan, a chunk at a time. Long texts are read in overlapping cuts."""
     pieces = (
-        (doc_id, offset, text[offset : offset + CHUNK_SIZE + match_bytes - 1])
+        (*key, offset, text[offset : offset + CHUNK_SIZE + match_bytes - 1])
         for batch in batches
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), bytes_of(batch["text"]))
+        for *key, text in zip(*(batch[name].to_pylist() for name in KEY), bytes_of(batch["text"]))
         for offset in range(0, len(text) - match_bytes + 1, CHUNK_SIZE)
     )
-    chunks = in_chunks(pieces, lambda piece: len(piece[2]))
+    chunks = in_chunks(pieces, lambda piece: len(piece[-1]))
     return (Stretches.cut(chunk, match_bytes) for chunk in chunks)
 
 

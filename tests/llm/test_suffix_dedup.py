@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from claimspan.llm import suffix_routing
 from claimspan.llm.queries import deduplicate_substrings
@@ -63,12 +64,13 @@ def test_buckets_join_up_to_the_suffix_array(parts):
 
 
 def test_stretches_hold_every_window_once_and_survive_packing():
-    pieces = [(7, 0, prose(0, 200).encode()), (-1, 1_000, b"z" * 50)]
+    pieces = [(7, 0, 0, prose(0, 200).encode()), (-1, -(2**62), 1_000, b"z" * 50)]
     stretches = Stretches.unpack(Stretches.cut(pieces, 50).pack(), 50)
     windows = stretches.single_windows(50)
-    assert list(zip(windows.doc_id, windows.offset, map(bytes, windows.content[:, :50]))) == [
-        (doc_id, offset + at, text[at : at + 50])
-        for doc_id, offset, text in pieces
+    origins = windows.doc_id, windows.version, windows.offset
+    assert list(zip(*origins, map(bytes, windows.content[:, :50]))) == [
+        (doc_id, version, offset + at, text[at : at + 50])
+        for doc_id, version, offset, text in pieces
         for at in range(len(text) - 49)
     ]
 
@@ -84,7 +86,7 @@ def test_relays_passes_and_hot_anchors_change_nothing(spark, monkeypatch):
     for name, value in {"SAMPLE_EVERY": 1, "HOT_SAMPLE_COUNT": 5, "FAN_OUT": 4}.items():
         monkeypatch.setattr(suffix_routing, name, value)
     docs = documents(spark, corpus := borrowing_corpus())
-    routing = Routing.plan(docs, 50, shard_bytes=1_000)
+    routing = Routing.plan(docs.withColumn("version", F.lit(0)), 50, shard_bytes=1_000)
     assert routing.n_passes == 3 and len(routing.hot_anchors.value) > 10
     assert rows(remove_repeated_substrings(docs, shard_bytes=1_000)) == brute_force(corpus)
 
@@ -95,7 +97,7 @@ def test_a_passage_in_every_document_crowds_no_shard_and_takes_one_shuffle(
     monkeypatch.setattr(suffix_routing, "SAMPLE_EVERY", 4)
     passage = prose(0, 7)
     corpus = [(n, f"{prose(n, 5)} {passage} {prose(-n, 5, 'de')}") for n in range(3_000)]
-    docs = documents(spark, corpus)
+    docs = documents(spark, corpus).withColumn("version", F.lit(0))
     routing = Routing.plan(docs, 50, shard_bytes=5_000)
     sizes = routing.shards(docs, 0).applyInArrow(
         lambda parcels: pa.table({"size": [len(routing.unpack(parcels).doc_id)]}), "size long"
@@ -116,6 +118,12 @@ def test_odd_rows_long_texts_clashing_columns_and_an_empty_table(spark):
     assert rows(remove_repeated_substrings(docs.limit(0))) == []
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    corpus = [(doc_id % 20, text) for doc_id, text in borrowing_corpus()]
+    cleaned = remove_repeated_substrings(documents(spark, corpus), shard_bytes=3_000)
+    assert rows(cleaned) == sorted(brute_force(corpus))
+
+
 def test_the_job_digests_what_is_left(spark):
     source = sample_data("sf0.001")
     expected = brute_force(rows(DOCUMENTS.read(spark, source), "doc_id", "text"))
