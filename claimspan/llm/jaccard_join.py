@@ -46,7 +46,7 @@ from claimspan.runtime import checkpoint, spread
 
 KEY = ["doc_id", "version"]
 TILE = ["anchor", "low_block", "high_block"]
-VERDICT = ["doc_id", "version", "n_links", "lowest_linked"]
+VERDICT = ["doc_id", "version", "n_links", "lowest_id", "lowest_version"]
 
 
 @dataclass(frozen=True)
@@ -85,10 +85,12 @@ def similarity_classes(
     A class is a connected group of linked documents, named by its smallest id. Words are runs
     between white space, compared without regard to case. A text shorter than one n-gram matches
     only its copies. A null or blank text has no link and is a class by itself; a row with a null
-    id has no link and a null class. Repeated rows count as copies, and rows that share an id share
-    their links' class. Other columns are ignored, and an empty table gives an empty result.
+    id has no link and a null class. Repeated rows count as copies. Different texts under one id
+    are linked only if they are similar, so two classes may then bear one name. Other columns are
+    ignored, and an empty table gives an empty result.
     """
-    return _classify(docs, similarity, id_column, text_column).drop("version")
+    classes = _classify(docs, similarity, id_column, text_column)
+    return classes.selectExpr("doc_id", "root.doc_id AS class_id", "n_links")
 
 
 def keep_one_per_class(
@@ -99,18 +101,20 @@ def keep_one_per_class(
 ) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns, exactly once.
 
-    Documents without a link stay, blank texts and null ids among them.
+    Documents without a link stay, blank texts among them, and so does every row without an id.
+    Of similar texts under the smallest id, the one with the smallest hash stays.
     """
     key, found = document_key(id_column, text_column), free_name(docs, "found")
     classes = _classify(docs, similarity, id_column, text_column)
-    later = classes.where("doc_id != class_id").select(*KEY)
-    version = free_name(docs, "version")
-    keyed = docs.withColumn(version, key["version"])
+    later = classes.where(F.struct(*KEY) != F.col("root")).select(*KEY)
+    version, has_id = free_name(docs, "version"), key["doc_id"].isNotNull()
+    keyed = docs.where(has_id).withColumn(version, key["version"])
     kept = attach(keyed, later, {**key, "version": F.col(version)}, found, "left_anti")
-    return kept.dropDuplicates([id_column, version]).drop(version)
+    return kept.dropDuplicates([id_column, version]).drop(version).union(docs.where(~has_id))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
+    """Per row: its key, the key of the first document of its class as ``root``, and its links."""
     texts = docs.select(*named(document_key(id_column, text)), F.col(text).alias("text"))
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     banding = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
@@ -130,19 +134,19 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text: str
     schema = ", ".join(f"{column} long" for column in VERDICT)
     verdicts = checkpoint(tiles.mapInArrow(partial(_verify_tiles, similarity), schema))
 
-    forest = verdicts.where("lowest_linked < doc_id").select("doc_id", "lowest_linked")
-    roots = component_roots(forest.toDF("node", "lower")).toDF("doc_id", "root")
+    forest = verdicts.selectExpr(
+        "struct(doc_id, version) AS node",
+        "struct(lowest_id AS doc_id, lowest_version AS version) AS lower",
+    )
+    roots = component_roots(forest.where("lower < node")).select("node.*", "root")
+    root_or_self = "coalesce(root, struct(doc_id, version)) AS root"
     per_set = (
         sets.join(verdicts.groupBy(*KEY).agg(F.sum("n_links").alias("n_links")), KEY, "left")
-        .join(roots, "doc_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(root, doc_id) AS class_id",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
-        )
+        .join(roots, KEY, "left")
+        .selectExpr("digest", root_or_self, "coalesce(n_links, 0) + copies - 1 AS n_links")
     )
     return salted_lookup(sketches.select(*KEY, "digest"), per_set, ["digest"], KEY).selectExpr(
-        *KEY, "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
+        *KEY, root_or_self, "coalesce(n_links, 0) AS n_links"
     )
 
 
@@ -171,7 +175,7 @@ def _tiles(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     blocks = F.least(F.ceil(fullness), F.col("group_rows"))
     return (
         seats.join(texts, KEY)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("block", F.pmod(F.xxhash64(*KEY), blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .selectExpr(
             "anchor",
@@ -217,8 +221,8 @@ def _verify(members: Sequence[_Member], threshold: float) -> np.ndarray:
     earlier = intersection_sizes([np.array(anchors, np.int64) for anchors in earlier_anchors])
     _, low_block, high_block = tiles[0]
     counted = linked & (earlier == 0) & (np.add.outer(block, block) == low_block + high_block)
-    lowest = np.take(doc_id, _lowest_reachable(linked))
-    return np.array([doc_id, version, counted @ np.array(copies), lowest])[:, linked.any(axis=1)]
+    lowest = np.take([doc_id, version], _lowest_reachable(linked), axis=1)
+    return np.array([doc_id, version, counted @ np.array(copies), *lowest])[:, linked.any(axis=1)]
 
 
 def _lowest_reachable(linked: np.ndarray) -> np.ndarray:

@@ -62,6 +62,16 @@ def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
     assert rows(kept, "doc_id", "version") == [(n, "mine") for n in [None, 3, 5, 8]]
 
 
+def test_sharing_an_id_or_lacking_one_removes_no_text(spark):
+    first, other, twin = prose(1, 200), prose(2, 200), prose(3, 200)
+    corpus = [(1, first), (2, f"{first} more"), (2, other), (3, f"{twin} a"), (3, f"{twin} b")]
+    corpus += [(None, first, "en", "web"), (None, first, "en", "books")]
+    kept = keep_one_per_class(documents(spark, corpus))
+    *untouched, one_twin = rows(kept, "doc_id", "text")
+    assert untouched == [(None, first), (None, first), (1, first), (2, other)]
+    assert one_twin in corpus[3:5]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert rows(similarity_classes(documents(spark, []))) == []
 
