@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import dealt_in_turn
-from claimspan.llm.linear import Example, SparseRows, hashed_features, sample_texts
+from claimspan.llm.linear import Example, SparseRows, distinct_texts, hashed_features, sample_texts
 from claimspan.llm.texts import Characters, in_chunks, map_texts, run_starts, texts_of
 from claimspan.runtime import small_table
 
@@ -126,7 +126,7 @@ def fit_language_model(
     rows = labelled.select(
         F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text")
     ).dropna()
-    counts = dict(rows.groupBy("language").count().take(MAX_MACHINES + 2))
+    counts = dict(rows.groupBy("language").agg(distinct_texts()).take(MAX_MACHINES + 2))
     present = _group_by_family(sorted(counts), families)
     duels = [duel for sides in [present, *map(_singly, present)] for duel in combinations(sides, 2)]
     if len(duels) > MAX_MACHINES:

@@ -67,13 +67,19 @@ def hashed_features(
     return SparseRows(n_rows, row, (cells - row * width).astype(np.int32), values)
 
 
+def distinct_texts() -> Column:
+    """An aggregate that estimates the distinct values of ``text``, for ``sample_texts``."""
+    return F.approx_count_distinct("text", rsd=0.1)
+
+
 def sample_texts(
     rows: DataFrame, limit: int, available: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """At most ``limit`` distinct values of ``text`` per group: those with the lowest hash.
 
-    ``available`` is the number of rows in a row's group. It lets the scan thin each group to
-    about twice the limit, so that only those texts are shuffled. ``draw`` holds the hash.
+    ``available`` is the number of ``distinct_texts`` in a row's group. It lets the scan thin each
+    group to about twice the limit, so that only those texts are shuffled. Copies share a hash, so
+    thinning by the number of rows could leave none. ``draw`` holds the hash.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     place = F.row_number().over(Window.partitionBy(*by).orderBy("draw"))

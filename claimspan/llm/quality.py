@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.llm.heuristics import BAD, GOOD, LABELLERS, Kind, Labeller, Profile
-from claimspan.llm.linear import Example, SparseRows, hashed_features, sample_texts
+from claimspan.llm.linear import Example, SparseRows, distinct_texts, hashed_features, sample_texts
 from claimspan.llm.texts import in_chunks, map_texts, mix, run_starts, texts_of
 from claimspan.runtime import spread
 
@@ -131,9 +131,11 @@ def fit_quality_model(
     ballot = map_texts(
         F.col("text"), lambda chunk: [list(Profile(chunk).votes(labellers))], "votes array<byte>"
     )
-    tally = sorted(texts.select(ballot["votes"].alias("votes")).groupBy("votes").count().collect())
-    patterns = np.array([votes for votes, _ in tally]).reshape(len(tally), len(labellers))
-    counts = np.array([count for _, count in tally])
+    by_votes = texts.withColumn("votes", ballot["votes"]).groupBy("votes")
+    totals = F.count("*").alias("rows"), distinct_texts().alias("texts")
+    tally = sorted(by_votes.agg(*totals).collect())
+    patterns = np.array([pattern.votes for pattern in tally]).reshape(len(tally), len(labellers))
+    counts = np.array([pattern.rows for pattern in tally])
     labels = fit_label_model(patterns, counts)
 
     def train(shard: pa.Table) -> pa.Table:
@@ -145,7 +147,7 @@ def fit_quality_model(
         weights = _fit_logistic(examples, targets)
         return pa.table({"texts": [len(shard)], "weights": [weights.tobytes()]})
 
-    sample = sample_texts(texts, training_texts, F.lit(int(counts.sum())))
+    sample = sample_texts(texts, training_texts, F.lit(sum(pattern.texts for pattern in tally)))
     sharded = sample.withColumn("shard", F.pmod(F.hash("draw"), F.lit(TRAINING_SHARDS)))
     grouped = spread(sharded, "shard").groupBy("shard")
     fits = sorted(grouped.applyInArrow(train, "texts long, weights binary").collect())

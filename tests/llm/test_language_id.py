@@ -50,6 +50,14 @@ def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spa
     assert found[5] == found[6]
 
 
+def test_languages_made_of_many_copies_of_few_texts_are_still_learned(spark):
+    originals = [(prose(n, 80, lang), lang) for n, lang in enumerate([*SYLLABLES] * 3)]
+    copies = [(n, *original) for n, original in enumerate(originals * 300)]
+    model = fit_language_model(documents(spark, copies), texts_per_language=5)
+    predicted, _ = model.identify([prose(1_000, 60, lang) for lang in SYLLABLES])
+    assert list(predicted) == [*SYLLABLES]
+
+
 def test_one_language_no_label_and_no_row(spark):
     docs = documents(spark, [(1, "some words", "en"), (2, "?", None)])
     assert predictions(fit_language_model(docs), docs) == [(1, "en", 1.0), (2, "und", 0.0)]

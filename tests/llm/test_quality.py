@@ -47,6 +47,14 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     assert found[1] == found[2]
 
 
+def test_many_copies_of_few_texts_still_train_the_scorer(spark):
+    # Junk made up for the test by spoiling clean text.
+    texts = [prose(n, 40).replace(" ", " " if n < 12 else "### ") for n in range(16)]
+    model = fit_quality_model(documents(spark, enumerate(texts * 500)), training_texts=16)
+    found = scores(model, documents(spark, enumerate(texts)))
+    assert [doc_id for doc_id, score in found if score >= 0.5] == [*range(12)]
+
+
 def test_a_clean_corpus_is_kept_and_an_empty_one_teaches_nothing(spark):
     docs = documents(spark, [(n, prose(n, 5 + 10 * n)) for n in range(30)])
     assert min(score for _, score in scores(fit_quality_model(docs), docs)) > 0.9
