@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from claimspan.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 HOT_KEY_ROWS = 100_000
+# The most rows that a bitmap of keys broadcasts. Ten million keys set a seventh of its bits.
+BITMAP_WORDS = 1 << 20
 
 
 class KeyViolation(ValueError):
@@ -47,6 +49,22 @@ def on_dates_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.join(F.broadcast(days.distinct()), column, "left_semi")
 
 
+def thin_to_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, words: int = BITMAP_WORDS
+) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and few others, without shuffling ``rows``.
+
+    The wanted keys are hashed into a bitmap of at most ``words`` 64-bit words, which bounds the
+    broadcast however many they are. More keys only let more other rows through, so follow this
+    with an exact join. The key must have the same type on both sides.
+    """
+    cell = f"pmod(xxhash64({key}), {64 * words})"
+    word, bit = F.expr(f"{cell} div 64"), F.expr(f"shiftleft(1L, int({cell} % 64))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def look_up_skewed(
     rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

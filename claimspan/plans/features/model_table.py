@@ -10,8 +10,7 @@ from claimspan.operators import features
 from claimspan.operators.crosswalks import within_regions
 from claimspan.operators.features import CATEGORIES, FeatureSpec
 from claimspan.plans.features.spending import spending_lags
-from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
-from claimspan.runtime import checkpoint
+from claimspan.plans.inputs import read_cohort_claims, with_annual_wages
 from claimspan.sources.csv_files import read_report, write_reports
 from claimspan.sources.tables import COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 
@@ -62,12 +61,6 @@ def covered_spells(
     return features.spell_features(covered, groups, spec, by, carry=spec.spending)
 
 
-def with_wages(spells: DataFrame, source: Source, spec: FeatureSpec) -> DataFrame:
-    """The spells with each person's earlier wages, null if unknown, computed once."""
-    wages = read_annual_wages(spells.sparkSession, source, spec.wage_year)
-    return checkpoint(spells.join(wages, "ssn_id", "left"))
-
-
 def prepare_spells(
     spark: SparkSession,
     source: Source,
@@ -76,7 +69,8 @@ def prepare_spells(
     by: Sequence[str] = (),
 ) -> Spells:
     """Add earlier wages to the ``covered_spells``, and fill in missing ones by education group."""
-    observed = with_wages(covered_spells(spark, source, spec, claims, by), source, spec)
+    spells = covered_spells(spark, source, spec, claims, by)
+    observed = with_annual_wages(spells, source, spec.wage_year)
     learned_from = F.col("cohort") == spec.impute_from if spec.impute_from else F.lit(True)
     imputed = features.impute_group_means(
         observed, spec.wages, [*by, "education"], fills={spec.wages: learned_from}

@@ -11,7 +11,7 @@ from claimspan.operators import features
 from claimspan.operators.encoding import encode_dummies, split_label
 from claimspan.operators.features import CATEGORIES, SPELL, FeatureSpec
 from claimspan.operators.profiling import changed_attributes, null_counts
-from claimspan.plans.inputs import read_annual_wages, read_cohort_claims
+from claimspan.plans.inputs import read_cohort_claims, with_annual_wages
 from claimspan.runtime import checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS, INDUSTRY_GROUPS, Source
 from claimspan.study import COHORTS, HORIZON_WEEKS, TRAIN_COHORT, Cohorts
@@ -87,9 +87,8 @@ def impute_wages(
 ) -> DataFrame:
     """Fill missing wages with the education group's mean, from both cohorts or training alone."""
     spells = claimant_features(spark, source, spec=spec).select(*SPELL, "education")
-    wages = read_annual_wages(spark, source, spec.wage_year)
     fills = {"wages_pooled": F.lit(True), "wages_train_only": F.col("cohort") == TRAIN_COHORT}
-    with_wages = checkpoint(spells.join(wages, "ssn_id", "left"))
+    with_wages = with_annual_wages(spells, source, spec.wage_year)
     return features.impute_group_means(with_wages, spec.wages, ["education"], fills).select(
         *spells.columns, F.isnull(spec.wages).alias("imputed"), *fills
     )

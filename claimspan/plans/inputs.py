@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimspan.operators.cohorts import entry_cohort, named_cohorts
 from claimspan.operators.cross_section import regular_claims
+from claimspan.operators.keys import thin_to_keys
 from claimspan.operators.wages import wages_by_id
+from claimspan.runtime import checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS, WAGE_FEED, Source
 from claimspan.study import Cohorts
 
@@ -29,6 +31,12 @@ def read_cohort_claims(spark: SparkSession, source: Source, cohorts: Cohorts) ->
     return named_cohorts(CLAIM_WEEKS.read(spark, source), cohorts)
 
 
-def read_annual_wages(spark: SparkSession, source: Source, year: int) -> DataFrame:
-    """The accepted wages of ``year``, totalled per ``ssn_id``."""
-    return wages_by_id(WAGE_FEED.read(spark, source), PERSON_IDS.read(spark, source), year)
+def with_annual_wages(people: DataFrame, source: Source, year: int) -> DataFrame:
+    """The rows with their person's accepted wages of ``year``, null if unknown, computed once.
+
+    Most earners are in no cohort, so their records are left out before any hash is shuffled.
+    """
+    spark, people = people.sparkSession, checkpoint(people)
+    identities = thin_to_keys(PERSON_IDS.read(spark, source), people, "ssn_id")
+    feed = thin_to_keys(WAGE_FEED.read(spark, source), identities, "ssn")
+    return checkpoint(people.join(wages_by_id(feed, identities, year), "ssn_id", "left"))

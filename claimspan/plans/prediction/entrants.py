@@ -12,7 +12,8 @@ from claimspan.models.logistic import Formula, Logistic
 from claimspan.models.training import Features, NothingToLearn, TrainingSet
 from claimspan.operators.evaluation import SCORE, is_in_top_share, rank_scores
 from claimspan.operators.features import FeatureSpec, standardize
-from claimspan.plans.features.model_table import covered_spells, with_wages
+from claimspan.plans.features.model_table import covered_spells
+from claimspan.plans.inputs import with_annual_wages
 from claimspan.runtime import checkpoint, new_folder, small_table
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import Source, Table
@@ -39,7 +40,7 @@ def _entrants(
     spark: SparkSession, source: Source, spec: FeatureSpec, entry_weeks: Sequence[date]
 ) -> DataFrame:
     one_cohort = replace(spec, cohorts={"entrants": entry_weeks})
-    return with_wages(covered_spells(spark, source, one_cohort), source, spec)
+    return with_annual_wages(covered_spells(spark, source, one_cohort), source, spec.wage_year)
 
 
 def _model_rows(entrants: DataFrame, spec: FeatureSpec, wage_means: Sequence[tuple]) -> DataFrame:
