@@ -2,10 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
-from itertools import compress
+from itertools import accumulate, compress
 
 import xxhash
 
@@ -13,13 +13,15 @@ import xxhash
 # Each may be cut off by the end of the page, so that matching never has to back up.
 MARKUP = re.compile(
     r"""<(?: (script|style|textarea|title) (?=[\s/>]) .*? (?:</\1\s*>|\Z)
-           | !-- .*? (?:-->|\Z)
+           | !(?=--) .*? (?:--!?>|\Z)
            | [!?] [^>]* >?
            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*) >? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+# Python refuses to read thousands of digits. Eight significant ones are already beyond Unicode.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements that flow within a line. All others separate blocks of text.
 INLINE = frozenset(
@@ -89,7 +91,7 @@ class Outline:
         self._open = [Element("", 0, [], "")]
         self._open_tags: Counter[str] = Counter()
         self._gap = ""
-        parts = iter([None] * MARKUP.groups + MARKUP.split(html))
+        parts = iter([None] * MARKUP.groups + MARKUP.split(LONG_REFERENCE.sub(r"&#\1", html)))
         for _, is_end, tag, attributes, text in zip(*[parts] * (MARKUP.groups + 1)):
             if tag:
                 tag = tag.lower()
@@ -111,17 +113,14 @@ class Outline:
 
     def main_pieces(self, templates: Container[int] = ()) -> Iterable[str]:
         """The text of the article, without the given subtrees and without marked furniture."""
-        pieces = self.pieces.copy()
-        _blank(pieces, (e for e in self.elements if e.is_furniture))
+        pieces = _without(self.pieces, (e for e in self.elements if e.is_furniture))
+        chars_before = list(accumulate(map(len, map(str.strip, pieces)), initial=0))
         marked = [e for e in self.elements if e.is_main or e.tag == "article"]
-        marked = [e for e in marked if any(map(str.strip, pieces[e.start : e.end]))]
+        marked = [e for e in marked if chars_before[e.end] > chars_before[e.start]]
         articles = [e for e in marked if e.tag == "article"]
         roots = [e for e in articles if e.has_headline] or articles or marked
-        _blank(pieces, (e for e in self.elements if e.digest in templates))
-        is_wanted = [not roots] * len(pieces)
-        for root in roots:
-            is_wanted[root.start : root.end] = [True] * (root.end - root.start)
-        return compress(pieces, is_wanted)
+        pieces = _without(pieces, (e for e in self.elements if e.digest in templates))
+        return compress(pieces, _depths(len(pieces), roots)) if roots else pieces
 
     def main_text(self, templates: Container[int] = ()) -> str:
         """The ``main_pieces`` as one line."""
@@ -203,6 +202,14 @@ def _summarise(element: Element, parent: Element) -> None:
             parent.link_chars += element.link_chars
 
 
-def _blank(pieces: list[str], elements: Iterable[Element]) -> None:
+def _depths(n_pieces: int, elements: Iterable[Element]) -> Iterator[int]:
+    """In how many of the elements each piece lies, in one sweep however deeply they nest."""
+    steps = [0] * (n_pieces + 1)
     for element in elements:
-        pieces[element.start : element.end] = " " * (element.end - element.start)
+        steps[element.start] += 1
+        steps[element.end] -= 1
+    return accumulate(steps)
+
+
+def _without(pieces: list[str], elements: Iterable[Element]) -> list[str]:
+    return [" " if depth else piece for piece, depth in zip(pieces, _depths(len(pieces), elements))]

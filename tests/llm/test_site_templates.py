@@ -95,7 +95,14 @@ def test_the_job_returns_exactly_the_text_between_the_article_tags(spark):
         ("<p hidden>x<p style='display: none'>y<p>1 < 2 &amp;amp; z</i></div>", "1 < 2 &amp; z"),
         ("<article>one</article><article>two</article><![what]>", "one two"),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep nesting"),
+        ("a<!-->b<!--->c<!-- <p> --!>d<!-- never closed", "abcd"),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'1' * 5_000};z", "A\ufffdz", id="long references"),
     ],
 )
 def test_markup_rules(html, expected):
     assert Outline(html).main_text() == expected
+
+
+def test_unclosed_articles_and_menus_nest_without_limit():
+    depth = 50_000
+    assert Outline("<article>a" * depth + "<nav>b" * depth).main_text().split() == ["a"] * depth
