@@ -7,7 +7,7 @@ from unicodedata import category
 
 import numpy as np
 
-from claimspan.llm.texts import Characters, mix
+from claimspan.llm.texts import CUT_SIZE, Characters, mix, run_starts, words_of
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -60,14 +60,28 @@ def _kind(char: str) -> int:
 
 
 class Profile:
-    """The characters and words of a chunk of texts, from which votes and features are drawn."""
+    """What votes and features are drawn from: a chunk's words, and its characters by ``Kind``.
 
-    def __init__(self, texts: Sequence[str]):
-        self.characters = Characters(texts)
-        self.kinds = self.characters.map(_kind)
-        self.words = self.characters.words()
+    Characters are read a cut at a time. What stays is their counts, a flag for each visible one,
+    and the kind and text of every run of one kind.
+    """
+
+    def __init__(self, texts: Sequence[str], cut_size: int = CUT_SIZE):
+        self.words = words_of(texts, cut_size)
         self.gaps = _gaps(self.words.text, self.words.hash)
         self.n_words = np.bincount(self.words.text, minlength=len(texts))
+        self._by_kind = np.zeros(len(texts) * len(Kind), np.intp)
+        self._doubled_marks = np.zeros(len(texts), np.intp)
+        parts, last_point = [], ord(" ")
+        for cut in Characters.in_cuts(texts, cut_size):
+            kinds = cut.map(_kind).astype(np.uint8)
+            is_doubled = (np.diff(cut.points, prepend=last_point) == 0) & (kinds >= Kind.PAUSE)
+            self._by_kind += np.bincount(cut.text * len(Kind) + kinds, minlength=len(self._by_kind))
+            self._doubled_marks += np.bincount(cut.text[is_doubled], minlength=len(texts))
+            parts.append((kinds[kinds != Kind.SPACE] <= Kind.UPPER, *_runs(kinds, cut.text)))
+            last_point = cut.points[-1]
+        self._is_letter, *runs = map(np.concatenate, zip(*parts))
+        self.run_kind, self.run_text = _runs(*runs)
 
     def votes(self, labellers: Sequence[Labeller]) -> np.ndarray:
         """One row per text, with each labeller's vote."""
@@ -80,9 +94,8 @@ class Profile:
         return np.column_stack(columns).astype(np.int8)
 
     def _measures(self) -> dict[str, np.ndarray]:
-        n_texts, text, kinds = self.characters.n_texts, self.characters.text, self.kinds
-        by_kind = np.bincount(text * len(Kind) + kinds, minlength=n_texts * len(Kind))
-        counts = by_kind.reshape(n_texts, len(Kind)).T
+        n_texts = len(self.n_words)
+        counts = self._by_kind.reshape(n_texts, len(Kind)).T
         letters = counts[Kind.LOWER] + counts[Kind.UPPER]
         visible = np.maximum(counts.sum(axis=0) - counts[Kind.SPACE], 1)
         n_words = np.maximum(self.n_words, 1)
@@ -90,19 +103,18 @@ class Profile:
         def share_of_words(chosen: np.ndarray) -> np.ndarray:
             return np.bincount(self.words.text[chosen], minlength=n_texts) / n_words
 
-        is_letter = kinds[kinds != Kind.SPACE] <= Kind.UPPER
         word_starts = np.cumsum(self.words.length) - self.words.length
-        doubled = (np.diff(self.characters.points) == 0) & (kinds[1:] >= Kind.PAUSE)
+        has_letter = np.logical_or.reduceat(self._is_letter, word_starts)
         pairs = mix(self.words.hash) + np.roll(self.words.hash, 1)
         pairs[np.diff(self.words.text, prepend=-1) > 0] = 0
         return {
             "symbols_per_word": counts[Kind.SYMBOL] / n_words,
             "letter_share": letters / visible,
-            "words_with_letters": share_of_words(np.logical_or.reduceat(is_letter, word_starts)),
+            "words_with_letters": share_of_words(has_letter),
             "upper_case_share": counts[Kind.UPPER] / np.maximum(letters, 1),
             "digit_share": counts[Kind.DIGIT] / visible,
             "exclamations_per_word": counts[Kind.SHOUT] / n_words,
-            "doubled_marks_per_word": np.bincount(text[1:][doubled], minlength=n_texts) / n_words,
+            "doubled_marks_per_word": self._doubled_marks / n_words,
             "stutter_share": share_of_words(self.gaps == 1),
             "recent_repeat_share": share_of_words((self.gaps > 0) & (self.gaps <= 4)),
             "repeated_pair_share": share_of_words(_gaps(self.words.text, pairs) > 0),
@@ -111,6 +123,12 @@ class Profile:
         }
 
 
+def _runs(kinds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kind and text of each run of one kind within one text."""
+    changes = run_starts(kinds) | run_starts(text)
+    return kinds[changes], text[changes]
+
+
 def _gaps(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """How far back each token last occurred in its own text; 0 if it is new there."""
     order = np.argsort(hashes, kind="stable")

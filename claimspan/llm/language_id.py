@@ -5,7 +5,7 @@ n-grams. A machine that only has to tell two close relatives apart can spend all
 what differs between them, and a text meets only the machines of its own family.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,8 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import dealt_in_turn
-from claimspan.llm.linear import Example, SparseRows, distinct_texts, hashed_features, sample_texts
-from claimspan.llm.texts import Characters, in_chunks, map_texts, run_starts, texts_of
+from claimspan.llm.linear import (
+    Example,
+    SparseRows,
+    Tokens,
+    distinct_texts,
+    hashed_features,
+    sample_texts,
+)
+from claimspan.llm.texts import CUT_SIZE, Characters, in_chunks, map_texts, run_starts, texts_of
 from claimspan.runtime import small_table
 
 UNDETERMINED = "und"
@@ -46,21 +53,29 @@ FAMILIES = {
 Side = tuple[str, ...]
 
 
-def letter_grams(texts: Sequence[str]) -> SparseRows:
+def letter_grams(texts: Sequence[str], cut_size: int = CUT_SIZE) -> SparseRows:
     """Features of each text's letters in lower case, all else counting as a gap between words."""
-    characters = Characters(texts)
-    letters = characters.map(lambda char: ord(char.lower()[0]) if char.isalpha() else 0)
-    is_letter = letters > 0
-    has_letter = np.bincount(characters.text[is_letter], minlength=len(texts)) > 0
-    first_gap = run_starts(is_letter) | run_starts(characters.text)
-    kept = (is_letter | first_gap) & has_letter[characters.text]
-    letters, text = letters[kept], characters.text[kept]
-    grams, hashes = [], np.zeros(len(letters) + 1, np.uint32)
-    for last in range(LONGEST_GRAM):
-        hashes = (hashes[:-1] + letters[last:] + np.uint32(1)) * np.uint32(0x9E3779B1)
-        within_text = text[last:] == text[: len(hashes)]
-        grams.append((text[last:][within_text], hashes[within_text]))
-    return hashed_features(len(texts), grams, FEATURE_BITS)
+    return hashed_features(len(texts), LONGEST_GRAM, _grams_by_cut(texts, cut_size), FEATURE_BITS)
+
+
+def _grams_by_cut(texts: Sequence[str], cut_size: int) -> Iterator[Tokens]:
+    """The grams that end in each cut, which is read after the last letters of the one before."""
+    has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
+    letters, text = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+    for cut in Characters.in_cuts(texts, cut_size):
+        carried = min(len(letters), LONGEST_GRAM - 1)
+        fresh = cut.map(lambda char: ord(char.lower()[0]) if char.isalpha() else 0)
+        letters, text = np.append(letters[-carried:], fresh), np.append(text[-carried:], cut.text)
+        is_letter = letters > 0
+        kept = (is_letter | run_starts(is_letter) | run_starts(text)) & has_letter[text]
+        letters, text = letters[kept], text[kept]
+        grams, hashes = [], np.zeros(len(letters) + 1, np.uint32)
+        for last in range(LONGEST_GRAM):
+            hashes = (hashes[:-1] + letters[last:] + np.uint32(1)) * np.uint32(0x9E3779B1)
+            is_counted = text[last:] == text[: len(hashes)]
+            is_counted[: max(carried - last, 0)] = False
+            grams.append((text[last:][is_counted], hashes[is_counted]))
+        yield grams
 
 
 @dataclass(frozen=True)

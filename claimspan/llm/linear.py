@@ -1,6 +1,7 @@
 """What the two linear text classifiers share: hashed features and bounded training samples."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from claimspan.llm.texts import run_starts
 
 Example = tuple[np.ndarray, np.ndarray]
+# For each kind of token, the row and the hash of every occurrence.
+Tokens = Sequence[tuple[np.ndarray, np.ndarray]]
+# Distinct cells of a matrix in order, and how many tokens fell into each.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 class SparseRows(NamedTuple):
@@ -40,16 +45,22 @@ class SparseRows(NamedTuple):
         return list(zip(np.split(self.column, cuts), np.split(self.value, cuts)))
 
 
-def hashed_features(
-    n_rows: int, tokens: Sequence[tuple[np.ndarray, np.ndarray]], bits: int
-) -> SparseRows:
-    """Unit vectors of root frequencies, from several kinds of (row, token hash) arrays.
+def hashed_features(n_rows: int, n_kinds: int, cuts: Iterable[Tokens], bits: int) -> SparseRows:
+    """Unit vectors of root frequencies, from tokens that are counted one cut at a time.
 
     Each kind has ``2 ** bits`` columns of its own, chosen by the hash's top bits, and the same
     weight. The root keeps a few very frequent tokens from drowning the others.
     """
-    width = len(tokens) << bits
+    width = n_kinds << bits
     cell_type = np.promote_types(np.min_scalar_type(n_rows * width), np.uint32)
+    cells, counts = reduce(_add_tallies, (_tally(tokens, bits, cell_type) for tokens in cuts))
+    totals = np.bincount(cells >> bits, counts)[cells >> bits] * n_kinds
+    row = cells // width
+    values = np.sqrt(counts / totals).astype(np.float32)
+    return SparseRows(n_rows, row, (cells - row * width).astype(np.int32), values)
+
+
+def _tally(tokens: Tokens, bits: int, cell_type: np.dtype) -> Tally:
     cells = np.concatenate(
         [
             (row.astype(cell_type) * len(tokens) + kind) << bits
@@ -59,12 +70,13 @@ def hashed_features(
     )
     cells.sort()
     firsts = np.flatnonzero(run_starts(cells))
-    counts = np.diff(firsts, append=len(cells))
-    cells = cells[firsts].astype(np.intp)
-    totals = np.bincount(cells >> bits, counts)[cells >> bits] * len(tokens)
-    row = cells // width
-    values = np.sqrt(counts / totals).astype(np.float32)
-    return SparseRows(n_rows, row, (cells - row * width).astype(np.int32), values)
+    return cells[firsts].astype(np.intp), np.diff(firsts, append=len(cells))
+
+
+def _add_tallies(one: Tally, other: Tally) -> Tally:
+    cells, counts = map(np.concatenate, zip(one, other))
+    distinct, same = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(same, counts)
 
 
 def distinct_texts() -> Column:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from claimspan.llm.texts import Characters, mix, places, run_starts
+from claimspan.llm.texts import mix, places, run_starts, words_of
 
 
 class Banding(NamedTuple):
@@ -37,7 +37,7 @@ def gram_sets(texts: Sequence[str], n: int) -> list[np.ndarray]:
 
     A text of fewer than ``n`` words is a single gram, and one without words has none.
     """
-    words = Characters(texts).words()
+    words = words_of(texts)
     n_words = np.bincount(words.text, minlength=len(texts))
     n_grams = np.where(n_words >= n, n_words - n + 1, np.minimum(n_words, 1))
     first = np.repeat(np.cumsum(n_words) - n_words, n_grams) + places(n_grams)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimspan.llm.heuristics import BAD, GOOD, LABELLERS, Kind, Labeller, Profile
 from claimspan.llm.linear import Example, SparseRows, distinct_texts, hashed_features, sample_texts
-from claimspan.llm.texts import in_chunks, map_texts, mix, run_starts, texts_of
+from claimspan.llm.texts import in_chunks, map_texts, mix, texts_of
 from claimspan.runtime import spread
 
 FEATURE_BITS, FEATURE_KINDS = 16, 3
@@ -75,9 +75,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
 
 def quality_features(profile: Profile) -> SparseRows:
     """Hashed words, sequences of character classes, and distances between repeats of a word."""
-    words, text = profile.words, profile.characters.text
-    changes = run_starts(profile.kinds) | run_starts(text)
-    kinds, text = profile.kinds[changes], text[changes]
+    words, kinds, text = profile.words, profile.run_kind.astype(np.uint16), profile.run_text
     shapes = (kinds[:-2] * len(Kind) + kinds[1:-1]) * len(Kind) + kinds[2:]
     within_text = text[:-2] == text[2:]
     _, gap_size = np.frexp(profile.gaps * (profile.gaps < 16))
@@ -86,7 +84,7 @@ def quality_features(profile: Profile) -> SparseRows:
         (text[2:][within_text], mix(shapes[within_text])),
         (words.text, mix(gap_size)),
     ]
-    return hashed_features(len(profile.n_words), tokens, FEATURE_BITS)
+    return hashed_features(len(profile.n_words), FEATURE_KINDS, [tokens], FEATURE_BITS)
 
 
 @dataclass(frozen=True)

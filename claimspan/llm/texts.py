@@ -14,6 +14,8 @@ T = TypeVar("T")
 
 CHUNK_SIZE = 1 << 18
 ITEM_OVERHEAD = 64
+# Large enough that a chunk of ordinary texts is read in one cut.
+CUT_SIZE = 2 * CHUNK_SIZE
 
 
 def in_chunks(
@@ -88,28 +90,53 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-class Characters:
-    """The code points of several texts side by side, each text between two spaces of its own."""
+class Characters(NamedTuple):
+    """Code points of texts side by side, each text between two spaces, and whose each one is."""
 
-    def __init__(self, texts: Sequence[str]):
-        joined = "".join(f" {text} " for text in texts)
-        self.n_texts = len(texts)
-        self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 2 for t in texts])
-        self._alphabet = np.flatnonzero(np.bincount(self.points))
+    points: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def in_cuts(cls, texts: Sequence[str], size: int = CUT_SIZE) -> Iterator["Characters"]:
+        """All characters, ``size`` at a time, so that a very long text needs no larger arrays."""
+        joined = f" {'  '.join(texts)} "
+        bounds = np.cumsum([0, *(len(text) + 2 for text in texts)])
+        numbers = np.arange(len(texts), dtype=np.int32)
+        for start in range(0, len(joined), size):
+            points = np.frombuffer(joined[start : start + size].encode("utf-32-le"), np.uint32)
+            lengths = np.diff(bounds.clip(start, start + size))
+            yield cls(points.astype(np.intp), np.repeat(numbers, lengths))
 
     def map(self, function: Callable[[str], int]) -> np.ndarray:
         """Apply ``function`` to every character, calling it once for each distinct one."""
-        table = np.zeros(self._alphabet[-1] + 1, np.uint32)
-        table[self._alphabet] = [function(chr(point)) for point in self._alphabet]
+        alphabet = np.flatnonzero(np.bincount(self.points))
+        table = np.zeros(alphabet[-1] + 1, np.uint32)
+        table[alphabet] = [function(chr(point)) for point in alphabet]
         return table[self.points]
 
-    def words(self) -> Words:
-        """The runs between white space, hashed without regard to case."""
-        folded = self.map(lambda char: 0 if char.isspace() else ord(char.lower()[0]) + 1)
+
+def words_of(texts: Sequence[str], cut_size: int = CUT_SIZE) -> Words:
+    """The runs between white space, hashed without regard to case.
+
+    A hash is a sum over the word's characters and their places, so parts of a word add up.
+    """
+    parts = _word_parts(Characters.in_cuts(texts, cut_size))
+    is_first, text, lengths, hashes = map(np.concatenate, zip(*parts))
+    firsts = np.flatnonzero(is_first)
+    return Words(text[firsts], np.add.reduceat(lengths, firsts), np.add.reduceat(hashes, firsts))
+
+
+def _word_parts(cuts: Iterable[Characters]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the runs of each cut: whether they begin a word, their text, length and hash."""
+    left_open = 0
+    for cut in cuts:
+        folded = cut.map(lambda char: 0 if char.isspace() else ord(char.lower()[0]) + 1)
         inside = folded > 0
-        edges = np.flatnonzero(np.diff(inside)) + 1
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        placed = mix(places(lengths) << 32 | folded[inside])
-        hashes = np.add.reduceat(placed, np.cumsum(lengths) - lengths)
-        return Words(self.text[starts], lengths, hashes)
+        place, firsts = places(lengths), np.cumsum(lengths) - lengths
+        if inside[0]:
+            place[: lengths[0]] += left_open
+        left_open = place[-1] + 1 if inside[-1] else 0
+        hashes = np.add.reduceat(mix(place << 32 | folded[inside]), firsts)
+        yield place[firsts] == 0, cut.text[starts], lengths, hashes
