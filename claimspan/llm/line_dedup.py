@@ -6,29 +6,48 @@ positions of recurring fingerprints need to be looked at. Each is extended to th
 right until it fills a window, and joined to the earliest position with the same extension. Joining
 to the earliest alone keeps the work linear for a line that is everywhere, and doing so per
 extension keeps it exact. Overlapping windows then add up to maximal runs.
+
+One line may be a whole paragraph or a notice that is everywhere. To find those, every run too short
+to fill a window is a fingerprint of its own, and goes through the same join.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.llm.joins import attach, document_key, free_name, named, with_group_totals
+from claimspan.llm.mixing import word_count
 from claimspan.runtime import checkpoint
 
 KEY = ["doc_id", "version"]
 LINE_PADDING = " \t\r"
 
 
+@dataclass(frozen=True)
+class ShortRuns:
+    """When a repeated run of few lines is no coincidence.
+
+    It has ``min_words`` words, or ``min_documents`` documents hold it, or it is all of its text.
+    """
+
+    min_words: int
+    min_documents: int
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     min_run: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
     runs_column: str = "removed_runs",
+    short_runs: ShortRuns | None = None,
 ) -> DataFrame:
     """Delete every run of ``min_run`` or more lines that also starts earlier in the corpus.
 
+    Shorter runs that start earlier go too if they meet ``short_runs``, in texts of any line count.
+
     Earlier means in a document with a smaller id, or higher up in the same one. Runs are judged
     on the input and never cross documents. Lines are compared without the blanks around them.
     Blank lines neither count nor interrupt; those inside a repeated window go with it.
@@ -46,7 +65,10 @@ def remove_repeated_lines(
     hashed = checkpoint(hashed.where("doc_id IS NOT NULL")).select(*KEY, "lines.*")
     fingerprints = _fingerprints(hashed.where(F.size("hashes") >= min_run), min_run)
     recurring = with_group_totals(fingerprints, ["fingerprint"], [*KEY, "position"], min_rows=2)
-    repeats = _later_windows(checkpoint(_extend(recurring, min_run)))
+    windows = _extend(recurring, min_run)
+    if short_runs and min_run > 1:
+        windows = windows.unionByName(_short_windows(hashed, min_run - 1, short_runs))
+    repeats = _later_windows(checkpoint(windows))
     covered = F.flatten(F.collect_list(F.sequence("first", "last")))
     deleted = repeats.groupBy(*KEY).agg(F.sort_array(F.array_distinct(covered)).alias("lines"))
 
@@ -69,12 +91,13 @@ def _indices(items: Column) -> Column:
 
 
 def _line_hashes(text: Column) -> Column:
-    """The ``hashes`` and line ``numbers`` of the lines that are not blank."""
+    """The ``hashes``, counts of ``words`` and line ``numbers`` of the lines that are not blank."""
 
     def describe(lines: Column) -> Column:
         filled = F.filter(lines, lambda line: line != "")
         return F.struct(
             F.transform(filled, lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform(filled, word_count).alias("words"),
             F.filter(_indices(lines), lambda number: lines[number] != "").alias("numbers"),
         )
 
@@ -119,18 +142,45 @@ def _extend(fingerprints: DataFrame, min_run: int) -> DataFrame:
             F.xxhash64(window).alias("extension"),
             F.col("numbers")[start].alias("first"),
             F.col("numbers")[start + min_run - 1].alias("last"),
+            F.lit(1).alias("min_documents"),
         )
     )
 
 
+def _short_windows(hashed: DataFrame, max_lines: int, rule: ShortRuns) -> DataFrame:
+    """The recurring runs of up to ``max_lines`` lines, and how many documents must hold each."""
+    n_lines, length = F.size("hashes"), F.col("length")
+
+    def describe(start: Column) -> Column:
+        counts = F.slice("words", start + 1, length)
+        words = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+        is_telling = (words >= rule.min_words) | (length == n_lines)
+        return F.struct(
+            F.xxhash64(F.slice("hashes", start + 1, length)).alias("fingerprint"),
+            F.col("numbers")[start].alias("first"),
+            F.col("numbers")[start + length - 1].alias("last"),
+            F.when(is_telling, 1).otherwise(rule.min_documents).alias("min_documents"),
+        )
+
+    runs = (
+        hashed.where(n_lines > 0)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(n_lines, F.lit(max_lines)))))
+        .select(*KEY, F.inline(F.transform(F.sequence(F.lit(0), n_lines - length), describe)))
+    )
+    recurring = with_group_totals(runs, ["fingerprint"], [*KEY, "first"], min_rows=2)
+    return recurring.select(*runs.columns, F.col("fingerprint").alias("extension"))
+
+
 def _later_windows(windows: DataFrame) -> DataFrame:
-    """The windows that match one at an earlier position."""
+    """The windows that match one at an earlier position, and that enough documents hold."""
     position = [*KEY, "first"]
     earliest = F.min(F.struct(*position)).alias("earliest")
+    documents = F.count_distinct(*KEY).alias("documents")
     matches = with_group_totals(
-        windows, ["fingerprint", "extension"], position, [earliest], min_rows=2
+        windows, ["fingerprint", "extension"], position, [earliest, documents], min_rows=2
     )
-    return matches.where(F.struct(*position) > F.col("earliest"))
+    is_later = F.struct(*position) > F.col("earliest")
+    return matches.where(is_later & (F.col("documents") >= F.col("min_documents")))
 
 
 def _without_lines(text: Column, deleted: Column) -> Column:

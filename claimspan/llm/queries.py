@@ -7,7 +7,7 @@ from claimspan.llm.graph_search import build_index
 from claimspan.llm.jaccard_join import similarity_classes
 from claimspan.llm.kd_search import exact_top_k
 from claimspan.llm.language_id import fit_language_model
-from claimspan.llm.line_dedup import remove_repeated_lines
+from claimspan.llm.line_dedup import ShortRuns, remove_repeated_lines
 from claimspan.llm.mixing import plan_mixture, repeating_weights, word_count
 from claimspan.llm.packing import pack_batches
 from claimspan.llm.quality import fit_quality_model
@@ -21,6 +21,7 @@ from claimspan.sources.tables import Source
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
 MIN_QUALITY = 0.5
+SHORT_RUNS = ShortRuns(min_words=50, min_documents=10)
 
 
 def predict_languages(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,8 +39,8 @@ def join_similar_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Delete runs of three or more lines that occurred earlier, and return what is left."""
-    return remove_repeated_lines(DOCUMENTS.read(spark, source)).selectExpr(
+    """Delete repeats of three lines, of 50 words, of a whole text or of a line in ten documents."""
+    return remove_repeated_lines(DOCUMENTS.read(spark, source), short_runs=SHORT_RUNS).selectExpr(
         "doc_id",
         "text",
         "aggregate(removed_runs, 0L, (n, run) -> n + run.last - run.first + 1) AS n_lines_removed",
@@ -122,14 +123,21 @@ DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), windows AS (
-    SELECT doc_id, number AS first, max(number) OVER three AS last, list(bare) OVER three AS content
+), filled AS (
+    SELECT doc_id, number AS first, list(number) OVER three AS numbers,
+           list(bare) OVER three AS ahead, count(*) OVER (PARTITION BY doc_id) AS n_lines
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines)
     WHERE bare <> ''
     WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), windows AS (
+    SELECT doc_id, first, numbers[size] AS last, ahead[1:size] AS content, size, n_lines
+    FROM filled JOIN (VALUES (1), (2), (3)) AS sizes(size) ON size <= len(ahead)
 ), repeats AS (
-    SELECT * FROM windows WHERE len(content) = 3
+    SELECT * FROM windows
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1
+        AND (size IN (3, n_lines)
+             OR len(regexp_extract_all(array_to_string(content, ' '), '[^\x20\x09-\x0D]+')) >= 50
+             OR count(DISTINCT doc_id) OVER (PARTITION BY content) >= 10)
 ), deleted AS (
     SELECT doc_id, number, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run
     FROM (SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number FROM repeats)

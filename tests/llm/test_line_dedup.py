@@ -1,12 +1,15 @@
 """Winnowing against a search over all windows of lines."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from claimspan.llm.line_dedup import remove_repeated_lines
+from claimspan.llm.line_dedup import ShortRuns, remove_repeated_lines
 from claimspan.llm.queries import DEDUPLICATED_LINES_SQL, deduplicate_lines
-from tests.llm.support import documents, run_sql, with_clashing_columns
+from claimspan.llm.tables import DOCUMENTS
+from tests.llm.support import documents, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows, sample_data
 
 
@@ -54,6 +57,53 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     assert rows(remove_repeated_lines(docs.limit(0))) == []
 
 
+def test_the_job_deletes_long_frequent_and_whole_text_repeats_of_few_lines(spark, tmp_path):
+    long, almost, pair = prose(1, 50), prose(2, 49), f"{prose(3, 25)}\n\n{prose(4, 25)}"
+    first = f"{long}\na\n{almost}\nb\n{pair}\nc\nNotice\nd\nThanks"
+    cases = [
+        (0, first, first),
+        (1, f"e\n {long}\nf", "e\nf"),
+        (2, f"{long}\ng", "g"),
+        (3, f"h\n{pair}", "h"),
+        (4, f"{almost}\ni", f"{almost}\ni"),
+        (5, "Short text", "Short text"),
+        (6, "Short text", ""),
+        (7, None, None),
+        (8, " \n", " \n"),
+        (None, long, long),
+        *((n, f"{n}\nNotice", f"{n}") for n in range(10, 19)),
+        *((n, f"{n}\nThanks", f"{n}\nThanks") for n in [*range(20, 28), 27]),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    docs.write.parquet(str(tmp_path / DOCUMENTS.file_name))
+    found = rows(deduplicate_lines(spark, str(tmp_path)), "doc_id", "text")
+    assert Counter(found) == Counter((doc_id, left) for doc_id, _, left in cases)
+
+
+@pytest.mark.parametrize("min_run", [1, 4])
+def test_short_runs_equal_a_search_over_all_of_them(spark, many_partitions, min_run):
+    draw, rule = random.Random(min_run), ShortRuns(min_words=7, min_documents=11)
+    pool = ["", "", *(prose(n, 1 + n % 7) for n in range(40))]
+    corpus = {n: draw.choices(pool, k=draw.randrange(10)) for n in range(100)}
+    places, deleted = defaultdict(list), set()
+    for doc_id, lines in corpus.items():
+        filled = [number for number, line in enumerate(lines) if line]
+        for start, end in combinations(range(len(filled) + 1), 2):
+            run = filled[start:end]
+            places[tuple(lines[number] for number in run)].append((doc_id, run, run == filled))
+    for content, found in places.items():
+        is_long = len(content) >= min_run or len(" ".join(content).split()) >= rule.min_words
+        is_frequent = len({place[0] for place in found}) >= rule.min_documents
+        for doc_id, run, is_whole in found[1:]:
+            if len(run) <= min_run and (is_long or is_frequent or is_whole):
+                deleted.update((doc_id, number) for number in range(run[0], run[-1] + 1))
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in corpus.items()])
+    assert rows(remove_repeated_lines(docs, min_run, short_runs=rule), "doc_id", "text") == [
+        (doc_id, "\n".join(x for n, x in enumerate(lines) if (doc_id, n) not in deleted))
+        for doc_id, lines in corpus.items()
+    ]
+
+
 def test_the_job_matches_its_sql_and_runs_no_python(spark, capsys):
     source = sample_data("sf0.01")
     result = deduplicate_lines(spark, source)
