@@ -14,7 +14,7 @@ from claimspan.llm.language_id import fit_language_model
 from claimspan.llm.line_dedup import remove_repeated_lines
 from claimspan.llm.mixing import plan_mixture, word_count
 from claimspan.llm.packing import pack_batches
-from claimspan.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS
+from claimspan.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHORT_RUNS, SOURCE_WEIGHTS
 from claimspan.llm.tables import DOCUMENTS
 from claimspan.llm.tokens import token_count
 from claimspan.runtime import new_folder
@@ -43,13 +43,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later runs of repeated lines, and the documents that had nothing else.
 
+    One or two lines are enough if they are long, in many documents, or a whole text.
     ``n_chars`` follows a shortened text. Texts that came in null or blank are left alone, as are
     rows without an id. Repeated rows are one document, and are all cut alike.
     """
     runs = free_name(docs, "removed_runs")
     is_cut = F.size(runs) > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
-    cleaned = remove_repeated_lines(docs, runs_column=runs)
+    cleaned = remove_repeated_lines(docs, runs_column=runs, short_runs=SHORT_RUNS)
     kept = cleaned.where(~is_cut | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", n_chars).drop(runs)
 

@@ -52,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids(packed) == ids(mixed)
 
 
+def test_a_shared_paragraph_and_a_common_notice_reach_the_mix_once(spark, tmp_path):
+    paragraph, own = prose(7_000, 60), [lines(n, "en") for n in range(12)]
+    shared = [paragraph] * 2 + ["Then shing ered."] * 10
+    docs = [(n, f"{own[n]}\n{line}", "en", "source") for n, line in enumerate(shared)]
+    documents(spark, docs).write.parquet(str(tmp_path / DOCUMENTS.file_name))
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    distinct = spark.read.parquet(str(tmp_path / "out" / "jaccard_join.parquet"))
+    expected = [(n, text if n in (0, 2) else own[n]) for n, text, *_ in docs]
+    assert rows(distinct, "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, name, stage):
     odd = [(1, prose(1, 50_000), "en"), (2, prose(2, 9, "fr"), "fr"), (None, "Then.")]
