@@ -3,6 +3,9 @@
 Both steps are tournaments of one-versus-one linear support vector machines over hashed character
 n-grams. A machine that only has to tell two close relatives apart can spend all its weights on
 what differs between them, and a text meets only the machines of its own family.
+
+A tournament has a winner even for a language that was never learned. ``KnownGrams`` tells such
+texts by their many n-grams that no training text has.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -34,6 +37,11 @@ N_FEATURES = LONGEST_GRAM << FEATURE_BITS
 MAX_MACHINES = 1_024
 # Turns a margin into odds: a text on the margin, at 1, is given 99 to 1.
 MARGIN_LOG_ODDS = 4.6
+KNOWN_BITS = 24
+# The share of unknown grams that names, quotations and codes may add to a text.
+FOREIGN_SHARE = 0.25
+# By Hoeffding's bound, a share of n overlapping grams is this / sqrt(n) too high once in 1,000.
+CHANCE_EXCESS = 3.7
 
 # Groups of closely related languages, by ISO 639-1 code.
 FAMILIES = {
@@ -123,6 +131,76 @@ class LanguageModel:
         return winner, closest[winner, np.arange(rows.n_rows)]
 
 
+@dataclass(frozen=True)
+class KnownGrams:
+    """A bitmap of the longest grams of all learned languages.
+
+    ``usual`` has, per language, the share of unknown grams that 99% of held-out texts stay under.
+    """
+
+    bitmap: np.ndarray
+    usual: Mapping[str, float]
+
+    def screen(self, model: LanguageModel, text: Column) -> Column:
+        """The model's prediction, and whether the text ``is_familiar`` for that language.
+
+        Where there is too little to judge by, it is: for a text of a word or two or without
+        letters, and for a language learned from a single text. A close relative that shares most
+        of its grams with the learned languages passes too.
+        """
+
+        def judge(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+            language, score = model.identify(texts)
+            return language, score, self._are_familiar(texts, language)
+
+        return map_texts(text, judge, "lang_pred string, score double, is_familiar boolean")
+
+    def _are_familiar(self, texts: Sequence[str], languages: Sequence[str]) -> np.ndarray:
+        total, unknown = np.zeros((2, len(texts)))
+        for *_, (text, hashes) in _grams_by_cut(texts, CUT_SIZE):
+            bit = hashes >> (32 - KNOWN_BITS)
+            is_unknown = (self.bitmap[bit >> 3] >> (bit & 7)) & 1 == 0
+            total += np.bincount(text, minlength=len(texts))
+            unknown += np.bincount(text[is_unknown], minlength=len(texts))
+        excess = unknown - total * [self.usual.get(language, 1.0) for language in languages]
+        return excess <= np.maximum(FOREIGN_SHARE * total, CHANCE_EXCESS * np.sqrt(total))
+
+
+def fit_known_grams(
+    labelled: DataFrame,
+    text_column: str = "text",
+    label_column: str = "lang",
+    texts_per_language: int = 1_000,
+) -> KnownGrams:
+    """Gather each language's grams in a task of its own, from the sample that trains the model."""
+    rows = labelled.select(
+        F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text")
+    ).dropna()
+    counts = F.broadcast(rows.groupBy("language").agg(distinct_texts().alias("available")))
+    counted = rows.join(counts, "language")
+    sample = sample_texts(counted, texts_per_language, F.col("available"), ["language"])
+    schema = "language string, grams binary, usual double"
+    gathered = sample.groupBy("language").applyInArrow(_gather_grams, schema)
+    bitmap, usual = np.zeros(1 << (KNOWN_BITS - 3), np.uint8), {}
+    for language, grams, share in gathered.collect():
+        bit = np.frombuffer(grams, np.int32)
+        np.bitwise_or.at(bitmap, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
+        usual[language] = share
+    return KnownGrams(bitmap, usual)
+
+
+def _gather_grams(sample: pa.Table) -> pa.Table:
+    """One language's grams. Each text is held out in turn: what it alone has is unknown."""
+    examples = []
+    for chunk in in_chunks(texts_of(sample["text"])):
+        longest = (grams[-1:] for grams in _grams_by_cut(chunk, CUT_SIZE))
+        examples += hashed_features(len(chunk), 1, longest, KNOWN_BITS).examples()
+    grams, holders = np.unique(np.concatenate([own for own, _ in examples]), return_counts=True)
+    unknown = [np.sum(roots[holders[grams.searchsorted(own)] == 1] ** 2) for own, roots in examples]
+    found = {"grams": [grams.tobytes()], "usual": [float(np.quantile(unknown, 0.99))]}
+    return pa.table({"language": sample["language"][:1], **found})
+
+
 def fit_language_model(
     labelled: DataFrame,
     text_column: str = "text",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimspan.llm.jaccard_join import keep_one_per_class
 from claimspan.llm.joins import free_name
-from claimspan.llm.language_id import fit_language_model
+from claimspan.llm.language_id import fit_known_grams, fit_language_model
 from claimspan.llm.line_dedup import remove_repeated_lines
 from claimspan.llm.mixing import plan_mixture, word_count
 from claimspan.llm.packing import pack_batches
@@ -25,7 +25,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and reject texts that are in none of them.
 
-    Null texts and texts without a letter go. A missing ``lang`` is filled with the prediction.
+    A text goes if it is null, has no letter, is a near tie between languages, or has far more
+    unknown n-grams than held-out texts have. A word or two of another language, or a close relative
+    of a learned one, may have too few. A missing ``lang`` is filled with the prediction.
     Without a single label there is nothing to learn, and every text with a letter stays. Repeated
     rows stay or go together, and other nulls do not matter.
     """
@@ -34,9 +36,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = free_name(docs, "guess")
     guess = F.col(name)
+    screened = fit_known_grams(docs).screen(model, F.col("text"))
     # As a generator the prediction is made once; Spark would copy a plain column into the filter.
-    predicted = docs.withColumn(name, F.explode(F.array(model.predict(F.col("text")))))
-    accepted = predicted.where(guess["score"] >= MIN_LANGUAGE_SCORE)
+    predicted = docs.withColumn(name, F.explode(F.array(screened)))
+    accepted = predicted.where(guess["is_familiar"] & (guess["score"] >= MIN_LANGUAGE_SCORE))
     return accepted.withColumn("lang", F.coalesce("lang", guess["lang_pred"])).drop(name)
 
 

@@ -75,6 +75,17 @@ def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, name, stage)
     assert stage(spark, docs.limit(0), "").count() == 0
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "de"], ["en", "de", "fr", "es"]])
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, learned):
+    labelled = [(n, prose(n, 80, x), x) for n, x in enumerate(learned * 30)]
+    quoting = f"{prose(200, 90)} {prose(201, 10, 'xx')}"
+    familiar = [*labelled, (200, quoting), (201, prose(202, 6)), (202, prose(203, 20_000))]
+    unlearned = sorted({"es", "xx"} - set(learned))
+    foreign = [(n, prose(n, 60, x)) for n, x in enumerate(unlearned * 10, 300)]
+    kept = corpus_pipeline.identify_language(spark, documents(spark, familiar + foreign), "")
+    assert rows(kept, "doc_id") == [row[:1] for row in familiar]
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     docs = documents(spark, [(1, "word"), (2, "42"), (3, None)])
     assert rows(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(1,)]
