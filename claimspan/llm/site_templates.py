@@ -29,6 +29,8 @@ class Recurrence:
 
     Articles may well quote each other, so it takes more to delete from inside an ``<article>``.
     Subtrees that take turns need only ``turn_share`` each, if together they reach ``strict_share``.
+    Outside articles, ``section_pages`` pages with a subtree in one place are enough at any share,
+    because each section of a large host may have a layout of its own.
     """
 
     pages: int = 3
@@ -36,6 +38,7 @@ class Recurrence:
     strict_pages: int = 5
     strict_share: float = 0.8
     turn_share: float = 0.005
+    section_pages: int = 100
 
 
 def host_key(url: Column) -> Column:
@@ -48,8 +51,8 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
     """One row per ``host`` and template ``subtree``, counted over all ``url`` and ``html``.
 
     Pages of a host with the same main text count as one, so an article that is served under many
-    addresses does not become its own template. The least share bounds a host's templates by a
-    multiple of the subtrees of its average page.
+    addresses does not become its own template. A host has as many templates as its sections need;
+    their number is not capped.
     """
     schema = "content long, subtrees array<struct<subtree: long, in_article: boolean, place: long>>"
     outlines = pages.where(host_key(F.col("url")).isNotNull()).select(
@@ -79,7 +82,9 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
     is_template = F.when(
         F.col("in_article"), (F.col("pages") >= rule.strict_pages) & (share >= rule.strict_share)
     ).otherwise((share >= rule.share) | (F.col("place_share") >= rule.strict_share))
-    return counted.where(is_template).select("host", "subtree")
+    of_host = counted.where(is_template).select("host", "subtree")
+    fills_section = ~F.col("in_article") & (F.col("usual.count") >= rule.section_pages)
+    return of_host.union(recurring.where(fills_section).select("host", "subtree")).distinct()
 
 
 def extract_main_text(

@@ -48,6 +48,21 @@ def test_subtrees_that_take_turns_in_one_place_go_but_equally_frequent_quotes_st
     assert texts(spark, pages) == [(n, x.replace("</p><p>", " ")) for n, x in enumerate(articles)]
 
 
+def test_footers_of_small_sections_of_a_large_host_go_but_quotes_stay(spark):
+    def page(n: int) -> tuple[str, str]:
+        if n < 300:
+            return f"<div><p>Story {n}</div><div>Desk {n % 3}</div>", f"Story {n}"
+        if n < 450:
+            return f"<article><p>Story {n}<p>Quoted</article>", f"Story {n} Quoted"
+        if n < 600:
+            return "<div>" * (n % 3) + f"<p>Story {n}<p>Cited", f"Story {n} Cited"
+        return f"<p>Story {n}", f"Story {n}"
+
+    site = [page(n) for n in range(25_000)]
+    pages = [(n, f"https://a.example/{n}", html) for n, (html, _) in enumerate(site)]
+    assert texts(spark, pages) == [(n, text) for n, (_, text) in enumerate(site)]
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(number: int) -> str:
         quote = "<p>Often quoted</p>" * (number < 6)
