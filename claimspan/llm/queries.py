@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspan.llm.clustering import fit_clustering
 from claimspan.llm.graph_search import build_index
 from claimspan.llm.jaccard_join import similarity_classes
 from claimspan.llm.kd_search import exact_top_k
@@ -11,16 +12,19 @@ from claimspan.llm.line_dedup import ShortRuns, remove_repeated_lines
 from claimspan.llm.mixing import plan_mixture, repeating_weights, word_count
 from claimspan.llm.packing import pack_batches
 from claimspan.llm.quality import fit_quality_model
+from claimspan.llm.quantised import integer_vectors
 from claimspan.llm.site_templates import extract_main_text
 from claimspan.llm.suffix_dedup import remove_repeated_substrings
 from claimspan.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
 from claimspan.llm.tokens import token_count
-from claimspan.runtime import checkpoint
+from claimspan.llm.whitening import fit_whitening
+from claimspan.runtime import checkpoint, saved
 from claimspan.sources.tables import Source
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
 MIN_QUALITY = 0.5
+GRID_SCALE = 256
 SHORT_RUNS = ShortRuns(min_words=50, min_documents=10)
 
 
@@ -105,6 +109,46 @@ def find_exact_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     return exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def cluster_embeddings(spark: SparkSession, source: Source) -> DataFrame:
+    """Put every vector of 64 components into one of 40 clusters, and report how tight they are."""
+    vectors = saved(integer_vectors(EMBEDDINGS.read(spark, source), GRID_SCALE), "vectors")
+    clustering = fit_clustering(vectors, n_clusters=40, dimensions=64, iterations=5, seed=2)
+    assigned = checkpoint(clustering.assign(vectors))
+    inertias = checkpoint(assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")))
+    total = inertias.agg(F.sum("inertia")).first()[0]
+    clusters = clustering.as_table(spark).join(inertias, "cluster")
+    digests = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(digests), "cluster")
+    return described.select(*assigned.columns, *digests.columns[1:])
+
+
+def whiten_embeddings(spark: SparkSession, source: Source) -> DataFrame:
+    """Whiten every vector along the four leading components of the distinct vectors."""
+    vectors = integer_vectors(EMBEDDINGS.read(spark, source), GRID_SCALE)
+    distinct = saved(vectors.select("vector").distinct(), "vectors")
+    whitening = fit_whitening(distinct, n_components=4)
+    per_vector = vectors.select(
+        "vec_id",
+        whitening.centre.scaled_deviation(F.col("vector")).alias("deviation"),
+        whitening.transform(F.col("vector")).alias("coordinates"),
+    )
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return per_vector.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.centre.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
 JOBS = (
     predict_languages,
     join_similar_documents,
@@ -116,6 +160,8 @@ JOBS = (
     find_near_neighbours,
     score_quality,
     find_exact_neighbours,
+    cluster_embeddings,
+    whiten_embeddings,
 )
 
 # What two of the jobs return, stated plainly in DuckDB's SQL for tests on small tables.
