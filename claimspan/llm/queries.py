@@ -1,6 +1,6 @@
 """Each operator as a job over a whole table, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.llm.clustering import fit_clustering
@@ -15,23 +15,28 @@ from claimspan.llm.quality import fit_quality_model
 from claimspan.llm.quantised import integer_vectors
 from claimspan.llm.site_templates import extract_main_text
 from claimspan.llm.suffix_dedup import remove_repeated_substrings
-from claimspan.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from claimspan.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from claimspan.llm.tokens import token_count
+from claimspan.llm.toxicity import fit_toxicity_model
 from claimspan.llm.whitening import fit_whitening
 from claimspan.runtime import checkpoint, saved
 from claimspan.sources.tables import Source
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
-MIN_QUALITY = 0.5
+MIN_QUALITY, TOXIC_SCORE = 0.5, 0.5
 GRID_SCALE = 256
 SHORT_RUNS = ShortRuns(min_words=50, min_documents=10)
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def predict_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every document's language, learning from four fifths and holding out the rest."""
-    docs = DOCUMENTS.read(spark, source)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, held_out = DOCUMENTS.read(spark, source), is_held_out()
     guess = fit_language_model(docs.where(~held_out)).predict(F.col("text"))
     predicted = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return predicted.select("doc_id", "held_out", "guess.*")
@@ -149,6 +154,21 @@ def whiten_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, source: Source) -> DataFrame:
+    """Score every document's toxicity, learning from the labels of four fifths of them."""
+    docs = DOCUMENTS.read(spark, source)
+    model = fit_toxicity_model(docs, LABELS.read(spark, source).where(~is_held_out()))
+    verdict = model.predict(F.col("text")).alias("verdict")
+    return docs.select("doc_id", is_held_out().alias("held_out"), verdict).select(
+        "doc_id",
+        "held_out",
+        "verdict.score",
+        (F.col("verdict.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "verdict.n_windows",
+        "verdict.toxic_windows",
+    )
+
+
 JOBS = (
     predict_languages,
     join_similar_documents,
@@ -162,6 +182,7 @@ JOBS = (
     find_exact_neighbours,
     cluster_embeddings,
     whiten_embeddings,
+    score_toxicity,
 )
 
 # What two of the jobs return, stated plainly in DuckDB's SQL for tests on small tables.

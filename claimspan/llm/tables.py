@@ -14,6 +14,7 @@ DOCUMENTS = Table(
     key=("doc_id",),
 )
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
+LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, key=("doc_id",))
 # Stored floats widen to doubles exactly.
 EMBEDDINGS = Table(
     "embeddings", {"vec_id": "bigint", "embedding": "array<double>"}, key=("vec_id",)

@@ -43,7 +43,12 @@ def texts_of(column: pa.Array) -> Iterator[str]:
     return (value.decode("utf-8", "replace") for value in bytes_of(column))
 
 
-def map_texts(text: Column, compute: Callable[[list[str]], Sequence], schema: str) -> Column:
+def map_texts(
+    text: Column,
+    compute: Callable[[list[str]], Sequence],
+    schema: str,
+    chunk_size: int = CHUNK_SIZE,
+) -> Column:
     """A struct per text. ``compute`` turns a chunk of texts into one sequence per field."""
     struct = StructType.fromDDL(schema)
     result_type = to_arrow_type(struct)
@@ -51,7 +56,7 @@ def map_texts(text: Column, compute: Callable[[list[str]], Sequence], schema: st
     @F.arrow_udf(struct)
     def per_text(column: pa.Array) -> pa.Array:
         parts = [pa.array([], result_type)]
-        for chunk in in_chunks(texts_of(column)):
+        for chunk in in_chunks(texts_of(column), limit=chunk_size):
             fields = [pa.array(v, field.type) for v, field in zip(compute(chunk), result_type)]
             parts.append(pa.StructArray.from_arrays(fields, fields=list(result_type)))
         return pa.concat_arrays(parts)

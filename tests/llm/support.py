@@ -24,7 +24,7 @@ SYLLABLES = {
 INNER_NAMES = (
     "version digest bucket anchor block found lines hashes position first last draw size total mix "
     "guess score rank shard vector query_id host page templates spans language piece removed_runs "
-    "copies _salt _slice"
+    "copies id label key cluster distance part _salt _slice"
 ).split()
 
 
