@@ -4,18 +4,21 @@ from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspan.operators.ranking import with_rank
 from claimspan.runtime import checkpoint, small_table
 
+MAX_LENGTH = 4_096
+
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` lengths to pad to that add the fewest tokens in all.
 
     Dynamic programming over the distinct lengths: the best way to cover the shortest ``end`` of
-    them with ``k`` buckets is a best way with ``k - 1`` buckets, and one more bucket.
+    them with ``k`` buckets is a best way with ``k - 1`` buckets, and one more bucket. Of equally
+    good choices, the one whose longer buckets reach furthest down is taken.
     """
     lengths = sorted(histogram)
     if len(lengths) <= n_buckets:
@@ -37,7 +40,7 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 def pack_batches(
     docs: DataFrame,
     n_tokens: Column,
-    max_length: int = 4_096,
+    max_length: int = MAX_LENGTH,
     n_buckets: int = 16,
     batch_tokens: int = 65_536,
     id_column: str = "doc_id",
@@ -82,6 +85,47 @@ def pack_batches(
     )
 
 
+def fill_batches(
+    layout: DataFrame,
+    docs: DataFrame,
+    tokens: Column,
+    pad_token: int,
+    max_length: int = MAX_LENGTH,
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Turn the ``layout`` that ``pack_batches`` made of ``docs`` into what a trainer reads.
+
+    There is one row per ``batch_id``. Its ``input_ids`` hold a sequence per slot, padded to the
+    ``bucket_length``; its ``pieces`` tell each one's ``doc_id``, ``piece`` and ``n_tokens``, from
+    which an attention mask follows. No row is larger than a batch, however long a document is.
+
+    Repeated rows and rows with a null or shared id each fill a slot of their own. Documents without
+    tokens are in no batch, and other columns are ignored. A slot that ``tokens`` cannot fill,
+    because the layout was made with other texts or settings, is an error.
+    """
+    same_piece = F.struct("doc_id", "piece", F.col("n_tokens").cast("int").alias("n_tokens"))
+
+    def numbered(pieces: DataFrame, *order: Column | str) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("origin").orderBy(*order))
+        return pieces.withColumn("origin", same_piece).withColumn("copy", copy)
+
+    starts = f"sequence(1, size(tokens), {max_length})"
+    cuts = f"if(size(tokens) > 0, transform({starts}, at -> slice(tokens, at, {max_length})), NULL)"
+    encoded = docs.select(F.col(id_column).alias("doc_id"), tokens.alias("tokens"))
+    pieces = encoded.select("doc_id", F.posexplode(F.expr(cuts)).alias("piece", "ids"))
+    contents = numbered(pieces.withColumn("n_tokens", F.size("ids")), "ids")
+    slots = numbered(layout.dropna(subset="batch_id"), "batch_id", "slot")
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_token), F.col("padding").cast("int")))
+    sequence = F.coalesce(padded, F.raise_error("the layout does not fit these documents' tokens"))
+    filled = F.sort_array(F.collect_list(F.struct("slot", "origin", sequence.alias("ids"))))
+    return (
+        slots.join(contents.select("origin", "copy", "ids"), ["origin", "copy"], "left")
+        .groupBy("batch_id", "bucket_length")
+        .agg(filled.alias("slots"))
+        .selectExpr("batch_id", "bucket_length", "slots.ids AS input_ids", "slots.origin AS pieces")
+    )
+
+
 def _layout(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int) -> list[dict]:
     """For each length, its bucket and the range of batch ids that the bucket uses."""
     records, first_batch = [{"n_tokens": 0, "bucket_length": 0}], 0

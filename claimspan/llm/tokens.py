@@ -1,11 +1,14 @@
-"""Token counts under a published byte-level BPE vocabulary."""
+"""Tokens and their counts under a published byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
+from array import array
 from functools import cached_property
+from itertools import cycle
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -16,41 +19,57 @@ FOLDER_SETTING = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always cuts before the space that leads a word, so words can be counted singly.
+# That pattern always cuts before the space that leads a word, so words can be encoded singly.
 LEADING_SPACE = re.compile(r" (?=\S)")
-# The tokenizer overflows its stack on a million blanks in a row, so it gets such words in parts.
-LONGEST_WORD = 100_000
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 500_000, 64
+# It also makes one piece of a run of blanks, less the last one before other text, but overflows the
+# tokenizer's stack on a very long run. Such a piece is therefore cut out here, at the same places.
+# Python alone counts the separators 1C to 1F as blanks.
+_BLANK, _FILLED = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{1000,}})(?!{_FILLED})")
+ONE_PIECE_PATTERN = r"(?s).+"
+MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 400_000, 64
 
 
-class _TokenCounts(dict):
+class _WordTokens(dict):
     """The tokens of each word with its leading space, remembered for the length of a task."""
 
     def __init__(self, rank_file: Broadcast):
         super().__init__()
         self._rank_file = rank_file
 
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
+    @classmethod
+    def of(cls, vocabulary: str | Path | None) -> "_WordTokens":
+        rank_file = Path(vocabulary or default_vocabulary()).read_bytes()
+        return cls(SparkSession.active().sparkContext.broadcast(rank_file))
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         entries = map(bytes.split, self._rank_file.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding(
-            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding(ONE_PIECE_PATTERN)
 
-    def _count(self, word: str) -> int:
-        parts = (word[at : at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD))
-        return sum(len(self._encoding.encode_ordinary(part)) for part in parts)
+    def _encode(self, word: str) -> bytes:
+        tokens = array("i")
+        for part, is_piece in zip(LONG_BLANK_PIECE.split(word), cycle([False, True])):
+            tokens.fromlist((self._unsplit if is_piece else self._splitting).encode_ordinary(part))
+        return tokens.tobytes()
 
-    def __missing__(self, word: str) -> int:
-        count = self._count(f" {word}")
+    def __missing__(self, word: str) -> bytes:
+        tokens = self._encode(f" {word}")
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = count
-        return count
+            self[word] = tokens
+        return tokens
 
-    def in_text(self, text: str) -> int:
+    def in_text(self, text: str) -> np.ndarray:
         first, *words = LEADING_SPACE.split(text)
-        return self._count(first) + sum(map(self.__getitem__, words))
+        return np.frombuffer(self._encode(first) + b"".join(map(self.__getitem__, words)), np.intc)
 
 
 def default_vocabulary() -> Path:
@@ -60,12 +79,16 @@ def default_vocabulary() -> Path:
     return Path(os.environ[FOLDER_SETTING]) / DEFAULT_VOCABULARY
 
 
-def token_count(text: Column, vocabulary: str | Path | None = None) -> Column:
-    """The number of tokens in the whole text; null has none.
+def token_ids(text: Column, vocabulary: str | Path | None = None) -> Column:
+    """The tokens of the whole text, exactly as the tokenizer gives them; null has none.
 
     ``vocabulary`` is a tiktoken rank file. Only the submitting machine needs to have it.
     """
-    rank_file = Path(vocabulary or default_vocabulary()).read_bytes()
-    counts = _TokenCounts(SparkSession.active().sparkContext.broadcast(rank_file))
-    counted = map_texts(text, lambda texts: [list(map(counts.in_text, texts))], "tokens long")
-    return counted["tokens"]
+    tokens = _WordTokens.of(vocabulary)
+    return map_texts(text, lambda texts: [[*map(tokens.in_text, texts)]], "ids array<int>")["ids"]
+
+
+def token_count(text: Column, vocabulary: str | Path | None = None) -> Column:
+    """The number of ``token_ids``, which spares sending them back from the task's worker."""
+    tokens = _WordTokens.of(vocabulary)
+    return map_texts(text, lambda texts: [[len(tokens.in_text(x)) for x in texts]], "n long")["n"]
