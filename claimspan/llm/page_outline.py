@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate, compress
+from itertools import accumulate
+from typing import NamedTuple
 
 import xxhash
 
@@ -19,6 +20,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
 # Python refuses to read thousands of digits. Eight significant ones are already beyond Unicode.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -50,17 +52,35 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies share sidebar social sponsor sponsored "
+    "subscribe widget".split()
+)
+# Words that only say where or in what form such a thing appears. A name with any other word, such
+# as "related-work" or "has-sidebar", names no furniture.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container form global icons inline item "
+    "items left links list main mobile page panel post posts primary reader right secondary "
+    "section signup site slot sticky stories thread top unit user wrap wrapper".split()
 )
-# Class names such as "has-sidebar" or "tag-cookies" describe an element; they do not name it.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# An id on a heading repeats its words, and names inside code colour its syntax.
+HEADINGS, CODE = frozenset(f"h{level}" for level in range(1, 7)), ("pre", "code")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 MENU_MIN_LINKS, MENU_LINK_SHARE = 3, 0.8
 
 
+class Shares(NamedTuple):
+    """The share of a page's own text that an element needs, with the headline and without it."""
+
+    titled: float
+    untitled: float
+
+
+# What shows that the story lies in an element marked as furniture, and in one marked as content.
+WRAPPER_SHARES, ARTICLE_SHARES = Shares(0.5, 0.8), Shares(0.2, 0.5)
+
+
 @dataclass(slots=True)
 class Element:
     """An element, and the text pieces from ``start`` up to ``end`` that lie inside it."""
@@ -82,6 +102,44 @@ class Element:
     digest: int | None = None
 
 
+class MainText(NamedTuple):
+    """A page's article, and the characters that went as template and, after that, by markup."""
+
+    text: str
+    template_chars: int
+    markup_chars: int
+
+
+class Remainder:
+    """The text pieces of a page, with a space in the place of each deleted one."""
+
+    def __init__(self, pieces: list[str]):
+        self.pieces = pieces
+        self._before = list(accumulate(map(len, map(str.strip, pieces)), initial=0))
+        self.size = self._before[-1]
+
+    def size_of(self, element: Element) -> int:
+        """The characters that are left inside an element."""
+        return self._before[element.end] - self._before[element.start]
+
+    def without(self, elements: Sequence[Element]) -> "Remainder":
+        """What lies outside all the elements."""
+        return self._keep(elements, inside=False) if elements else self
+
+    def within(self, elements: Sequence[Element]) -> "Remainder":
+        """What lies inside any of the elements."""
+        return self._keep(elements, inside=True)
+
+    def _keep(self, elements: Sequence[Element], inside: bool) -> "Remainder":
+        """One sweep, however deeply the elements nest."""
+        steps = [0] * (len(self.pieces) + 1)
+        for element in elements:
+            steps[element.start] += 1
+            steps[element.end] -= 1
+        depths = zip(self.pieces, accumulate(steps))
+        return Remainder([piece if (depth > 0) == inside else " " for piece, depth in depths])
+
+
 class Outline:
     """The elements of a page that hold text. Missing and stray end tags are tolerated."""
 
@@ -90,7 +148,7 @@ class Outline:
         self.elements: list[Element] = []
         self._open = [Element("", 0, [], "")]
         self._open_tags: Counter[str] = Counter()
-        self._gap = ""
+        self._gap, self._title = "", TITLE.search(html)
         parts = iter([None] * MARKUP.groups + MARKUP.split(LONG_REFERENCE.sub(r"&#\1", html)))
         for _, is_end, tag, attributes, text in zip(*[parts] * (MARKUP.groups + 1)):
             if tag:
@@ -111,20 +169,41 @@ class Outline:
         blocks = {e.digest: e for e in self.elements if e.digest is not None}
         return [(digest, e.in_article, e.place) for digest, e in blocks.items()]
 
-    def main_pieces(self, templates: Container[int] = ()) -> Iterable[str]:
-        """The text of the article, without the given subtrees and without marked furniture."""
-        pieces = _without(self.pieces, (e for e in self.elements if e.is_furniture))
-        chars_before = list(accumulate(map(len, map(str.strip, pieces)), initial=0))
-        marked = [e for e in self.elements if e.is_main or e.tag == "article"]
-        marked = [e for e in marked if chars_before[e.end] > chars_before[e.start]]
-        articles = [e for e in marked if e.tag == "article"]
-        roots = [e for e in articles if e.has_headline] or articles or marked
-        pieces = _without(pieces, (e for e in self.elements if e.digest in templates))
-        return compress(pieces, _depths(len(pieces), roots)) if roots else pieces
-
-    def main_text(self, templates: Container[int] = ()) -> str:
-        """The ``main_pieces`` as one line."""
-        return " ".join("".join(self.main_pieces(templates)).split())
+    def story(self) -> int:
+        """A hash of the title, the headline and the dominant text, whatever else changes."""
+        article = self._by_markup(Remainder(self.pieces))
+        headline = article.within([e for e in self.elements if e.tag == "h1"])
+        parts = [self._title[1] if self._title else "", "".join(headline.pieces)]
+        told = "\0".join(map(str.strip, [*parts, max(article.pieces, key=_size, default="")]))
+        return xxhash.xxh3_64_intdigest(told.encode("utf-8", "replace")) >> 1
+
+    def main_text(self, templates: Mapping[int, int] | None = None) -> MainText:
+        """Delete the ``templates``, then the furniture that counting cannot see.
+
+        ``templates`` maps a subtree to its usual place. One that holds the page's dominant text in
+        another place stays: it is this page's story, which the others only quote.
+        """
+        page = Remainder(self.pieces)
+        recurring = [e for e in self.elements if e.digest in templates] if templates else []
+        if any(e.place != templates[e.digest] for e in recurring):
+            sizes = list(map(_size, self._by_markup(page).pieces))
+            dominant = sizes.index(max(sizes))
+            recurring = [
+                e for e in recurring if e.place == templates[e.digest] or not _holds(e, dominant)
+            ]
+        own = page.without(recurring)
+        article = self._by_markup(own)
+        text = " ".join("".join(article.pieces).split())
+        return MainText(text, page.size - own.size, own.size - article.size)
+
+    def _by_markup(self, text: Remainder) -> Remainder:
+        """Drop marked furniture unless it wraps the story, then narrow to the marked content."""
+        marked = [e for e in self.elements if e.is_furniture]
+        text = text.without([e for e in marked if not _may_wrap(e)])
+        text = text.without([e for e in filter(_may_wrap, marked) if not _wraps(e, text)])
+        headlines = [e for e in self.elements if e.tag == "h1"]
+        text = _narrowed(text, [e for e in self.elements if e.is_main], headlines)
+        return _narrowed(text, [e for e in self.elements if e.tag == "article"], headlines)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
@@ -138,7 +217,7 @@ class Outline:
         place = 0 if in_article else (parent.place * 1_000_003 + len(parent.content) + 1) % 2**63
         element = Element(tag, len(self.pieces), content, block, in_article, place)
         if tag in FURNITURE_TAGS or tag == "main" or TELLING_ATTRIBUTE.search(attributes):
-            _read_marks(element, attributes, in_article or self._open_tags["main"] > 0)
+            self._read_marks(element, attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
         if attributes.endswith(('"/', "'/", " /")) or attributes == "/":
@@ -165,19 +244,23 @@ class Outline:
             self.elements.append(element)
         return element
 
-
-def _read_marks(element: Element, attributes: str, in_content: bool) -> None:
-    """Note what the tag and its attributes say about the element's part in the page."""
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-    marks = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
-    marks |= {element.tag} & FURNITURE_TAGS | {values.get("role")} & FURNITURE_ROLES
-    if in_content:
-        # There, a header holds the article's own title.
-        marks.discard("header")
-    is_hidden = "hidden" in values or NOT_DISPLAYED.search(values.get("style", ""))
-    element.is_furniture = bool(marks or is_hidden) and element.tag not in ("html", "body")
-    element.is_main = "main" in (element.tag, values.get("role"))
+    def _read_marks(self, element: Element, attributes: str) -> None:
+        """Note what the tag and its attributes say about the element's part in the page."""
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        marks = {element.tag} & FURNITURE_TAGS | {values.get("role")} & FURNITURE_ROLES
+        names = values.get("class", "").split()
+        if element.tag not in HEADINGS:
+            names.append(values.get("id", ""))
+        for name in [] if any(map(self._open_tags.get, CODE)) else names:
+            telling = {word.lower() for word in NAME_WORD.findall(name)} - LAYOUT_WORDS
+            if telling <= FURNITURE_WORDS:
+                marks |= telling
+        if element.in_article or self._open_tags["main"]:
+            # There, a header holds the article's own title.
+            marks.discard("header")
+        is_hidden = "hidden" in values or NOT_DISPLAYED.search(values.get("style", ""))
+        element.is_furniture = bool(marks or is_hidden) and element.tag not in ("html", "body")
+        element.is_main = "main" in (element.tag, values.get("role"))
 
 
 def _summarise(element: Element, parent: Element) -> None:
@@ -195,21 +278,43 @@ def _summarise(element: Element, parent: Element) -> None:
         element.is_furniture, parent.has_main_text = False, True
     elif element.links >= MENU_MIN_LINKS and element.link_chars >= MENU_LINK_SHARE * element.chars:
         element.is_furniture = True
-    if not element.is_furniture:
+    if not element.is_furniture or tag in ("header", "form"):
         parent.has_headline |= element.has_headline or tag == "h1"
-        if not element.in_article:
-            parent.links += element.links
-            parent.link_chars += element.link_chars
+    if not (element.is_furniture or element.in_article):
+        parent.links += element.links
+        parent.link_chars += element.link_chars
+
+
+def _size(piece: str) -> int:
+    return len(piece.strip())
+
+
+def _holds(element: Element, piece: int) -> bool:
+    return element.start <= piece < element.end
+
+
+def _may_wrap(furniture: Element) -> bool:
+    """Whether the story could lie inside, as it does in a form that spans the page."""
+    return furniture.tag == "form" or (furniture.has_headline and furniture.tag != "header")
+
 
+def _wraps(furniture: Element, text: Remainder) -> bool:
+    needed = WRAPPER_SHARES.titled if furniture.has_headline else WRAPPER_SHARES.untitled
+    return text.size_of(furniture) > needed * text.size
 
-def _depths(n_pieces: int, elements: Iterable[Element]) -> Iterator[int]:
-    """In how many of the elements each piece lies, in one sweep however deeply they nest."""
-    steps = [0] * (n_pieces + 1)
-    for element in elements:
-        steps[element.start] += 1
-        steps[element.end] -= 1
-    return accumulate(steps)
 
+def _narrowed(text: Remainder, marked: list[Element], headlines: list[Element]) -> Remainder:
+    """The text of the largest ``marked`` elements if they hold the story, or else all of it.
 
-def _without(pieces: list[str], elements: Iterable[Element]) -> list[str]:
-    return [" " if depth else piece for piece, depth in zip(pieces, _depths(len(pieces), elements))]
+    A teaser is marked as an article too, but it has only a small share of the page's own text.
+    """
+    filled = [e for e in marked if text.size_of(e)]
+    titled = [e for e in filled if e.has_headline]
+    for candidates in filter(None, [titled, filled]):
+        largest = max(map(text.size_of, candidates))
+        kept = text.within([e for e in candidates if 2 * text.size_of(e) >= largest])
+        has_title = sum(map(kept.size_of, headlines)) == sum(map(text.size_of, headlines)) > 0
+        needed = ARTICLE_SHARES.titled if has_title else ARTICLE_SHARES.untitled
+        if kept.size > needed * text.size:
+            return kept
+    return text

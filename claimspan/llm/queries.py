@@ -10,13 +10,13 @@ from claimspan.llm.kd_search import exact_top_k
 from claimspan.llm.language_id import fit_language_model
 from claimspan.llm.line_dedup import ShortRuns, remove_repeated_lines
 from claimspan.llm.mixing import plan_mixture, repeating_weights, word_count
-from claimspan.llm.packing import pack_batches
+from claimspan.llm.packing import fill_batches, pack_batches
 from claimspan.llm.quality import fit_quality_model
 from claimspan.llm.quantised import integer_vectors
 from claimspan.llm.site_templates import extract_main_text
 from claimspan.llm.suffix_dedup import remove_repeated_substrings
 from claimspan.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from claimspan.llm.tokens import token_count
+from claimspan.llm.tokens import token_count, token_ids
 from claimspan.llm.toxicity import fit_toxicity_model
 from claimspan.llm.whitening import fit_whitening
 from claimspan.runtime import checkpoint, saved
@@ -26,6 +26,8 @@ SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
 MIN_QUALITY, TOXIC_SCORE = 0.5, 0.5
 GRID_SCALE = 256
+# The end-of-text token of the default vocabulary, which no text encodes to.
+PAD_TOKEN = 50_256
 SHORT_RUNS = ShortRuns(min_words=50, min_documents=10)
 
 
@@ -60,7 +62,8 @@ def deduplicate_lines(spark: SparkSession, source: Source) -> DataFrame:
 def extract_articles(spark: SparkSession, source: Source) -> DataFrame:
     """Extract the main text of every page, without its site's template."""
     articles = extract_main_text(PAGES.read(spark, source))
-    return articles.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "template_chars", "markup_chars")
 
 
 def mix_sources(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,6 +98,14 @@ def pack_documents(spark: SparkSession, source: Source, vocabulary: str | None =
     return pack_batches(DOCUMENTS.read(spark, source), token_count(F.col("text"), vocabulary))
 
 
+def batch_documents(
+    spark: SparkSession, source: Source, vocabulary: str | None = None, pad_token: int = PAD_TOKEN
+) -> DataFrame:
+    """Pack all documents, and fill each batch with its padded tokens, ready for a trainer."""
+    docs, tokens = DOCUMENTS.read(spark, source), token_ids(F.col("text"), vocabulary)
+    return fill_batches(pack_documents(spark, source, vocabulary), docs, tokens, pad_token)
+
+
 def find_near_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """For every twentieth vector, search the graph index for its 20 largest inner products."""
     vectors = EMBEDDINGS.read(spark, source)
@@ -177,6 +188,7 @@ JOBS = (
     mix_sources,
     deduplicate_substrings,
     pack_documents,
+    batch_documents,
     find_near_neighbours,
     score_quality,
     find_exact_neighbours,

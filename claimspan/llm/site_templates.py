@@ -7,20 +7,26 @@ see what never recurs, such as reader comments, nor anything on a host with one
 go if the markup itself names them.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspan.llm.joins import salted_lookup
-from claimspan.llm.page_outline import Outline
+from claimspan.llm.joins import named, salted_lookup
+from claimspan.llm.page_outline import MainText, Outline
+from claimspan.llm.shipping import Shipped
 from claimspan.llm.texts import map_texts, texts_of
-from claimspan.runtime import checkpoint
+from claimspan.operators.keys import stack
+from claimspan.runtime import checkpoint, saved
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
-MAX_BROADCAST_SUBTREES = 1_000_000
+# At sixteen bytes a template, this bounds the broadcast by 64 MB.
+MAX_BROADCAST_SUBTREES = 4_000_000
+MAIN_TEXT_SCHEMA = "text string, template_chars long, markup_chars long"
 
 
 @dataclass(frozen=True)
@@ -48,20 +54,35 @@ def host_key(url: Column) -> Column:
 
 
 def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
-    """One row per ``host`` and template ``subtree``, counted over all ``url`` and ``html``.
+    """One row per ``host`` and template ``subtree`` with its usual ``place``, from all pages.
 
-    Pages of a host with the same main text count as one, so an article that is served under many
-    addresses does not become its own template. A host has as many templates as its sections need;
-    their number is not capped.
+    Pages of a host that tell the same story count as one: those with one title, headline and
+    dominant text. So an article that is served under many addresses does not become its own
+    template, whatever changes around it. The number of a host's templates is not capped.
     """
-    schema = "content long, subtrees array<struct<subtree: long, in_article: boolean, place: long>>"
-    outlines = pages.where(host_key(F.col("url")).isNotNull()).select(
-        host_key(F.col("url")).alias("host"),
-        map_texts(F.col("html"), _hash_pages, schema).alias("page"),
-    )
-    distinct = checkpoint(
-        outlines.groupBy("host", "page.content").agg(F.max("page.subtrees").alias("subtrees"))
-    ).where(F.size("subtrees") > 0)
+    return _count_templates(_hashed(pages), rule)
+
+
+def _hashed(pages: DataFrame) -> DataFrame:
+    """The ``host``, ``version``, ``story`` and ``subtrees`` of each page that has a host."""
+
+    def hash_pages(chunk: list[str]) -> Iterable[tuple]:
+        return zip(*((outline.story(), outline.subtrees()) for outline in map(Outline, chunk)))
+
+    schema = "story long, subtrees array<struct<subtree: long, in_article: boolean, place: long>>"
+    outline = map_texts(F.col("html"), hash_pages, schema).alias("outline")
+    hosted = pages.select("html", *named(_page_key())).dropna(subset="host")
+    hashed = hosted.select(*_page_key(), outline).select(*_page_key(), "outline.*")
+    return saved(hashed, "subtrees").where(F.size("subtrees") > 0)
+
+
+def _page_key() -> dict[str, Column]:
+    """Pages of one host with the same markup lose the same subtrees, whatever their ids."""
+    return {"host": host_key(F.col("url")), "version": F.xxhash64("html")}
+
+
+def _count_templates(hashed: DataFrame, rule: Recurrence) -> DataFrame:
+    distinct = hashed.groupBy("host", "story").agg(F.max("subtrees").alias("subtrees"))
     recurring = checkpoint(
         distinct.select("host", F.inline("subtrees"))
         .groupBy("host", "subtree", "in_article", "place")
@@ -70,7 +91,7 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
         .agg(F.sum("count").alias("pages"), F.max(F.struct("count", "place")).alias("usual"))
         .where(F.col("pages") >= rule.pages)
     )
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = hashed.groupBy("host").agg(F.count_distinct("story").alias("host_pages"))
     share = F.col("pages") / F.col("host_pages")
     same_place = Window.partitionBy("host", "in_article", "usual.place")
     turns = F.sum(F.when(share < rule.share, F.col("usual.count"))).over(same_place)
@@ -82,9 +103,9 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
     is_template = F.when(
         F.col("in_article"), (F.col("pages") >= rule.strict_pages) & (share >= rule.strict_share)
     ).otherwise((share >= rule.share) | (F.col("place_share") >= rule.strict_share))
-    of_host = counted.where(is_template).select("host", "subtree")
     fills_section = ~F.col("in_article") & (F.col("usual.count") >= rule.section_pages)
-    return of_host.union(recurring.where(fills_section).select("host", "subtree")).distinct()
+    found = [counted.where(is_template), recurring.where(fills_section)]
+    return stack([some.select("host", "subtree", "usual.place") for some in found]).distinct()
 
 
 def extract_main_text(
@@ -95,37 +116,65 @@ def extract_main_text(
 ) -> DataFrame:
     """Per row: its id, its ``url`` and the main ``text`` of its whole ``html``.
 
-    ``templates`` defaults to those found in ``pages``. Up to ``max_broadcast`` of them are
-    broadcast, and no page is shuffled; more are joined by host, with large hosts split.
+    ``template_chars`` and ``markup_chars`` tell how much each of the two steps deleted.
+    ``templates`` defaults to those found in ``pages``. A page looks up only its own subtrees. Up
+    to ``max_broadcast`` templates are broadcast for that, and no page is shuffled; with more, the
+    subtrees are joined to the templates and each page receives its hits.
 
     Character references are decoded, white space is collapsed and blocks are joined in page order
     by one space. Null or empty HTML gives an empty text. A page without a host has no template.
     Repeated rows count once and are all returned; null ids are passed on. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    templates = checkpoint(find_templates(pages) if templates is None else templates)
-    per_host = templates.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
-    hosted = pages.select(
-        F.col(id_column).alias("page"), "url", "html", host_key(F.col("url")).alias("host")
-    )
+    hashed = cache(partial(_hashed, pages))
+    if templates is None:
+        templates = _count_templates(hashed(), Recurrence())
+    templates = checkpoint(templates)
+    keyed = pages.select(F.col(id_column).alias("page"), "url", "html", *named(_page_key()))
     if templates.count() <= max_broadcast:
-        joined = hosted.join(F.broadcast(per_host), "host", "left")
+        cleaned = keyed.withColumn("main", _clean_by_lookup(templates))
     else:
-        joined = salted_lookup(hosted, per_host, ["host"], ["page", "url"])
-    text = F.arrow_udf(_main_texts, "string")(F.col("html").cast("string"), "templates")
-    return joined.select(F.col("page").alias(id_column), "url", text.alias("text"))
+        hits = _template_hits(hashed(), templates)
+        joined = salted_lookup(keyed, hits, list(_page_key()), ["page", "url"])
+        clean = F.arrow_udf(_clean_by_hits, MAIN_TEXT_SCHEMA)
+        cleaned = joined.withColumn("main", clean(F.col("html").cast("string"), "hits"))
+    return cleaned.select(F.col("page").alias(id_column), "url", "main.*")
+
+
+def _clean_by_lookup(templates: DataFrame) -> Column:
+    """Each page's main text, from a binary search for its subtrees in the broadcast templates."""
+    keyed = templates.selectExpr("host ^ subtree AS key", "place").toArrow().sort_by("key")
+    table = Shipped(templates.sparkSession, [column.to_numpy() for column in keyed.columns])
+
+    def hits_of(outline: Outline, host: int | None) -> dict[int, int]:
+        keys, places = table.value
+        if host is None or not len(keys):
+            return {}
+        own = np.array([subtree for subtree, *_ in outline.subtrees()], np.int64)
+        at = keys.searchsorted(own ^ host) % len(keys)
+        is_hit = keys[at] == own ^ host
+        return dict(zip(own[is_hit].tolist(), places[at[is_hit]].tolist()))
+
+    @F.arrow_udf(MAIN_TEXT_SCHEMA)
+    def clean(pages: pa.Array, hosts: pa.Array) -> pa.Array:
+        paired = zip(map(Outline, texts_of(pages)), hosts.to_pylist())
+        return _as_structs(outline.main_text(hits_of(outline, host)) for outline, host in paired)
+
+    return clean(F.col("html").cast("string"), "host")
+
+
+def _template_hits(hashed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per page: its own subtrees that are templates. One that every page has is split by salt."""
+    own = hashed.select(*_page_key(), F.explode("subtrees.subtree").alias("subtree")).distinct()
+    found = salted_lookup(own, templates, ["host", "subtree"], ["version"]).dropna(subset="place")
+    hits = F.map_from_entries(F.collect_list(F.struct("subtree", "place")))
+    return found.groupBy(*_page_key()).agg(hits.alias("hits"))
 
 
-def _hash_pages(pages: list[str]) -> tuple[list, list]:
-    contents, subtrees = [], []
-    for outline in map(Outline, pages):
-        content = "".join(map(str.strip, outline.main_pieces()))
-        contents.append(xxhash.xxh3_64_intdigest(content.encode()) >> 1)
-        subtrees.append(outline.subtrees())
-    return contents, subtrees
+def _clean_by_hits(pages: pa.Array, hits: pa.Array) -> pa.Array:
+    paired = zip(map(Outline, texts_of(pages)), hits)
+    return _as_structs(outline.main_text(dict(own.as_py() or ())) for outline, own in paired)
 
 
-def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    paired = zip(texts_of(pages), templates)
-    texts = [Outline(html).main_text(set(known.as_py() or ())) for html, known in paired]
-    return pa.array(texts, pa.string())
+def _as_structs(texts: Iterable[MainText]) -> pa.Array:
+    return pa.array(texts, pa.struct(zip(MainText._fields, [pa.string(), pa.int64(), pa.int64()])))

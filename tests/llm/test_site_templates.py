@@ -1,17 +1,21 @@
 """Template removal on made-up sites."""
 
 import re
+from collections import Counter
 from html import unescape
+from random import Random
 
 import pytest
 
 from claimspan.llm.page_outline import Outline
 from claimspan.llm.queries import extract_articles
-from claimspan.llm.site_templates import extract_main_text
+from claimspan.llm.site_templates import Recurrence, extract_main_text, find_templates
 from claimspan.llm.tables import PAGES
 from tests.llm.support import prose, table_of, with_clashing_columns
 from tests.support import rows, sample_data
 
+STORY = prose(0, 60)
+
 
 def unmarked_page(article: str, slogan: str = "All the news") -> str:
     """A page whose markup gives no hint of what is template."""
@@ -86,13 +90,77 @@ def test_copies_of_a_page_odd_rows_and_an_empty_table(spark):
     assert texts(spark, []) == []
 
 
-def test_the_job_returns_exactly_the_text_between_the_article_tags(spark):
-    source, expected = sample_data("sf0.1"), []
-    for page_id, url, html in rows(PAGES.read(spark, source)):
+def test_a_story_under_many_addresses_is_not_its_own_template(spark):
+    offers = [f"<div><p>{STORY}</div><div>Offer {n}</div>" for n in range(3)]
+    counters = [f"<article><h1>Title</h1><p>{STORY}<p>{n} views</article>" for n in range(5)]
+    sites = [*(("a", html) for html in offers), *(("b", html) for html in counters)]
+    pages = [(n, f"https://{host}.example/{n}", html) for n, (host, html) in enumerate(sites)]
+    assert [text for _, text in texts(spark, pages)] == [
+        *(f"{STORY} Offer {n}" for n in range(3)),
+        *(f"Title {STORY} {n} views" for n in range(5)),
+    ]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_a_featured_story_stays_on_its_own_page_and_a_long_footer_goes(spark, max_broadcast):
+    def page(n: int, story: str, featured: str) -> tuple:
+        body = f"<div><p>{story}</div><div>{featured}</div><div>{prose(1, 30)}</div>"
+        return n, f"https://a.example/{n}", f"<title>{n}</title>{body}"
+
+    pages = [page(0, STORY, ""), *(page(n, f"Note {n}", f"<p>{STORY}") for n in range(1, 6))]
+    pages += [(None, None, "x"), (6, "https://a.example/", None), pages[5]]
+    notes = [(n, f"Note {n}") for n in [1, 2, 3, 4, 5, 5]]
+    expected = [(None, "x"), (0, STORY), *notes, (6, "")]
+    assert texts(spark, pages, max_broadcast=max_broadcast) == expected
+
+
+def test_templates_equal_a_plain_recount(spark):
+    draw = Random(0)
+    blocks = [[f"<p>Block {b}" for b in range(20) if draw.random() < b / 20] for _ in range(60)]
+    site = [(f"{n % 7 // 2}.example", f"<h1>{n}</h1>{''.join(x)}") for n, x in enumerate(blocks)]
+    sizes = Counter(host for host, _ in site)
+    counts = Counter((host, block) for (host, _), own in zip(site, blocks) for block in own)
+    recurring = [block for (host, block), n in counts.items() if n >= max(3, sizes[host] / 2)]
+    table = table_of(spark, site + site[:9], "url string, html string")
+    found = find_templates(table, Recurrence(strict_share=2))
+    assert rows(found, "subtree") == sorted(Outline(x).subtrees()[0][:1] for x in recurring)
+
+
+@pytest.fixture(scope="module")
+def sample_articles(spark) -> list[tuple]:
+    """Each sample page with the text between its article tags."""
+    found = []
+    for page_id, url, html in rows(PAGES.read(spark, sample_data("sf0.1"))):
         article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
         text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
-    assert rows(extract_articles(spark, source)) == expected
+        found.append((page_id, url, html, text))
+    return found
+
+
+def test_the_job_returns_exactly_the_text_between_the_article_tags(spark, sample_articles):
+    extracted = extract_articles(spark, sample_data("sf0.1"))
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in sample_articles]
+    assert rows(extracted, "page_id", "url", "text", "n_chars") == expected
+
+
+def test_counting_alone_extracts_the_articles_of_pages_without_any_hint(
+    spark, sample_articles, tmp_path
+):
+    def unmarked(page_id: int, url: str, html: str) -> tuple:
+        """The page on one of two large hosts, with plain divisions and no links or classes."""
+        host = f"{page_id % 2}.example"
+        untitled = re.sub("<(/?)h1>", r"<\1p>", html)
+        plain = re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", untitled)
+        return page_id, host, re.sub(r"</?a\b[^>]*>", "", plain).replace(url.split("/")[2], host)
+
+    pages = table_of(spark, [unmarked(*page) for *page, _ in sample_articles], PAGES.schema)
+    pages.write.parquet(str(tmp_path / PAGES.file_name))
+    extracted = extract_articles(spark, str(tmp_path))
+    expected = [(page_id, text, 0) for page_id, *_, text in sample_articles]
+    assert rows(extracted, "page_id", "text", "markup_chars") == expected
+    no_templates = table_of(spark, [], "host long, subtree long, place long")
+    uncounted = extract_main_text(pages, no_templates)
+    assert not set(rows(uncounted, "page_id", "text", "markup_chars")) & set(expected)
 
 
 @pytest.mark.parametrize(
@@ -115,9 +183,34 @@ def test_the_job_returns_exactly_the_text_between_the_article_tags(spark):
     ],
 )
 def test_markup_rules(html, expected):
-    assert Outline(html).main_text() == expected
+    assert Outline(html).main_text().text == expected
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="content-sidebar-wrap"><p>{}</p><div class=sidebar>s</div></div>',
+        "<form><nav>n</nav><div>{}</div></form>",
+        "<form><div><h1>{}</h1></div></form><form>Search</form>",
+        "<div class=widget><h1>{}</h1></div><div class=widget>Weather</div>",
+        '<article><section id="related-work">{}</section></article>',
+        '<article><h2 id="social-security">{}</h2></article>',
+        '<article><h2 id="market-share">{}</h2><div class=share-buttons>s</div></article>',
+        '<article><h2 id="cookies">{}</h2></article>',
+        '<article><span class="hljs-comment">{}</span></article>',
+        '<article><pre><span class="token comment">{}</span></pre></article>',
+        "<main><p>{}</p></main><article>A teaser</article>",
+        "<main><p>{}</p></main><article><h1>A teaser</h1></article>",
+        "<main>A teaser</main><article>{}</article>",
+        "<article>{}<section id=disqus_thread>A reader says</section></article>",
+        "<p>{0}<div id=comments>{0} {0} {0} {0} {0}</div>",
+    ],
+)
+def test_the_story_survives_its_wrappers_names_and_neighbours(html):
+    assert Outline(html.format(STORY)).main_text().text == STORY
 
 
 def test_unclosed_articles_and_menus_nest_without_limit():
     depth = 50_000
-    assert Outline("<article>a" * depth + "<nav>b" * depth).main_text().split() == ["a"] * depth
+    outline = Outline("<article>a" * depth + "<nav>b" * depth)
+    assert outline.main_text().text.split() == ["a"] * depth
