@@ -173,14 +173,10 @@ def fit_known_grams(
     texts_per_language: int = 1_000,
 ) -> KnownGrams:
     """Gather each language's grams in a task of its own, from the sample that trains the model."""
-    rows = labelled.select(
-        F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text")
-    ).dropna()
-    counts = F.broadcast(rows.groupBy("language").agg(distinct_texts().alias("available")))
-    counted = rows.join(counts, "language")
-    sample = sample_texts(counted, texts_per_language, F.col("available"), ["language"])
+    languages, sample = _sample_languages(labelled, text_column, label_column, texts_per_language)
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("language"))
     schema = "language string, grams binary, usual double"
-    gathered = sample.groupBy("language").applyInArrow(_gather_grams, schema)
+    gathered = dealt_in_turn(sample, number).applyInArrow(_gather_grams, schema)
     bitmap, usual = np.zeros(1 << (KNOWN_BITS - 3), np.uint8), {}
     for language, grams, share in gathered.collect():
         bit = np.frombuffer(grams, np.int32)
@@ -208,19 +204,15 @@ def fit_language_model(
     texts_per_language: int = 1_000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
 ) -> LanguageModel:
-    """Train every machine in a task of its own, on at most ``texts_per_language`` texts each.
+    """Train every machine in a task of its own, on about ``texts_per_language`` texts a side.
 
-    Rows without a label or text teach nothing, and copies of a text count once. The sample is
-    drawn by the hash of the text, so it depends on no other column and on no partitioning. A
-    language that ``families`` does not list is a family by itself. A table that is empty or has
-    no labels gives a model that knows no language.
+    The languages of a family share that number evenly. Rows without a label or text teach nothing,
+    and copies of a text count once. The sample is drawn by the hash of the text, so it depends on
+    no other column and on no partitioning. A language that ``families`` does not list is a family
+    by itself. A table that is empty or has no labels gives a model that knows no language.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(
-        F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text")
-    ).dropna()
-    counts = dict(rows.groupBy("language").agg(distinct_texts()).take(MAX_MACHINES + 2))
-    present = _group_by_family(sorted(counts), families)
+    languages, sample = _sample_languages(labelled, text_column, label_column, texts_per_language)
+    present = _group_by_family(languages, families)
     duels = [duel for sides in [present, *map(_singly, present)] for duel in combinations(sides, 2)]
     if len(duels) > MAX_MACHINES:
         raise ValueError(f"{label_column} needs over {MAX_MACHINES} machines; list more families")
@@ -228,20 +220,35 @@ def fit_language_model(
         return LanguageModel(present, {})
 
     roles = [
-        {"duel": number, "language": language, "sign": sign}
+        {"duel": number, "language": language, "sign": sign, "relatives": len(side)}
         for number, duel in enumerate(duels)
         for sign, side in zip([1, -1], duel)
         for language in side
     ]
-    available = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))
-    sample = sample_texts(rows, texts_per_language, available[F.col("language")], ["language"])
-    cast = F.broadcast(small_table(spark, roles, "duel int, language string, sign int"))
-    per_duel = dealt_in_turn(sample.join(cast, "language"), F.col("duel"))
+    schema = "duel int, language string, sign int, relatives int"
+    cast = F.broadcast(small_table(labelled.sparkSession, roles, schema))
+    within_share = F.col("place") * F.col("relatives") < texts_per_language
+    per_duel = dealt_in_turn(sample.join(cast, "language").where(within_share), F.col("duel"))
     trained = per_duel.applyInArrow(_train_machine, "duel int, weights binary")
     machines = {duels[duel]: np.frombuffer(raw, np.float32) for duel, raw in trained.collect()}
     return LanguageModel(present, machines)
 
 
+def _sample_languages(
+    labelled: DataFrame, text_column: str, label_column: str, limit: int
+) -> tuple[list[str], DataFrame]:
+    """The labels in order, and ``sample_texts`` of each ``language``."""
+    rows = labelled.select(
+        F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text")
+    ).dropna()
+    counts = dict(rows.groupBy("language").agg(distinct_texts()).take(MAX_MACHINES + 1))
+    if len(counts) > MAX_MACHINES:
+        raise ValueError(f"{label_column} has over {MAX_MACHINES} languages")
+    available = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))
+    per_language = available.cast("map<string, bigint>")[F.col("language")]
+    return sorted(counts), sample_texts(rows, limit, per_language, ["language"])
+
+
 def _group_by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[Side]:
     family_of = {language: tuple(members) for members in families.values() for language in members}
     grouped: dict[Side, list[str]] = {}
@@ -261,7 +268,7 @@ def _train_machine(sample: pa.Table) -> pa.Table:
     texts = list(texts_of(sample["text"]))
     texts += [_few_words(text, random) for text in texts]
     examples = [row for chunk in in_chunks(texts) for row in letter_grams(chunk).examples()]
-    weights = _fit_svm(examples, sample["sign"].to_pylist() * 2, random)
+    weights = fit_svm(examples, sample["sign"].to_pylist() * 2, random)
     return pa.table({"duel": sample["duel"][:1], "weights": [weights.tobytes()]})
 
 
@@ -271,7 +278,7 @@ def _few_words(text: str, random: np.random.Generator) -> str:
     return " ".join(words[first : first + random.integers(2, 8)])
 
 
-def _fit_svm(
+def fit_svm(
     examples: Sequence[Example],
     signs: Sequence[int],
     random: np.random.Generator,

@@ -5,10 +5,11 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.llm.texts import run_starts
+from claimspan.runtime import checkpoint
 
 Example = tuple[np.ndarray, np.ndarray]
 # For each kind of token, the row and the hash of every occurrence.
@@ -91,10 +92,12 @@ def sample_texts(
 
     ``available`` is the number of ``distinct_texts`` in a row's group. It lets the scan thin each
     group to about twice the limit, so that only those texts are shuffled. Copies share a hash, so
-    thinning by the number of rows could leave none. ``draw`` holds the hash.
+    thinning by the number of rows could leave none. A group's hashes alone then meet in one task,
+    never its texts. ``draw`` holds the hash, and ``place`` its rank in the group from 0.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("draw"))
-    thinned = rows.select(*by, "text", draw.alias("draw")).where(F.col("text").isNotNull())
-    distinct = thinned.where(F.col("draw") * available <= 2 * limit).distinct()
-    return distinct.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    drawn = rows.where(F.col("text").isNotNull() & (draw * available <= 2 * limit))
+    thinned = checkpoint(drawn.select(*by, "text", draw.alias("draw")).distinct())
+    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, limit).alias("lowest")
+    ranked = F.posexplode("lowest").alias("place", "draw")
+    return thinned.join(thinned.groupBy(*by).agg(lowest).select(*by, ranked), [*by, "draw"])

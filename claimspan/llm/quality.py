@@ -6,6 +6,7 @@ posterior probabilities are the soft labels of a logistic regression on hashed f
 then scores whole texts, including those on which the labellers abstain.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,17 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspan.llm.averaging import average_fits
 from claimspan.llm.heuristics import BAD, GOOD, LABELLERS, Kind, Labeller, Profile
+from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.linear import Example, SparseRows, distinct_texts, hashed_features, sample_texts
 from claimspan.llm.texts import in_chunks, map_texts, mix, texts_of
-from claimspan.runtime import spread
 
 FEATURE_BITS, FEATURE_KINDS = 16, 3
 N_FEATURES = FEATURE_KINDS << FEATURE_BITS
 # Vote patterns are counted on the cluster; at most 3 ** 13 of them are collected.
 MAX_LABELLERS = 13
 POSTERIOR_TOLERANCE = 1e-8
-TRAINING_SHARDS = 4
+# A task trains on this many texts at most, in whole passes of at least this many steps in all.
+SHARD_TEXTS, MIN_STEPS = 2_000, 30_000
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -119,9 +122,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers on all documents, and train the scorer on ``training_texts`` of them.
 
-    The sample is drawn by the hash of the text and holds no copies. It is split among a few tasks,
-    whose weights are averaged. Null and blank texts teach nothing, and other columns are ignored.
-    An empty table gives a scorer that rates every text 0.5.
+    The sample is drawn by the hash of the text and holds no copies. It is dealt to as many tasks
+    as its size needs, which train on every text, and their weights are averaged. Null and blank
+    texts teach nothing, and other columns are ignored. An empty table gives a scorer that rates
+    every text 0.5.
     """
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there must be between 1 and {MAX_LABELLERS} labellers")
@@ -136,30 +140,29 @@ def fit_quality_model(
     counts = np.array([pattern.rows for pattern in tally])
     labels = fit_label_model(patterns, counts)
 
-    def train(shard: pa.Table) -> pa.Table:
+    def train(shard: pa.Table) -> np.ndarray:
         examples, targets = [], []
         for chunk in in_chunks(texts_of(shard.sort_by("draw")["text"])):
             profile = Profile(chunk)
             examples += quality_features(profile).examples()
             targets += list(labels.posterior(profile.votes(labellers)))
-        weights = _fit_logistic(examples, targets)
-        return pa.table({"texts": [len(shard)], "weights": [weights.tobytes()]})
+        return fit_logistic(examples, targets)
 
-    sample = sample_texts(texts, training_texts, F.lit(sum(pattern.texts for pattern in tally)))
-    sharded = sample.withColumn("shard", F.pmod(F.hash("draw"), F.lit(TRAINING_SHARDS)))
-    grouped = spread(sharded, "shard").groupBy("shard")
-    fits = sorted(grouped.applyInArrow(train, "texts long, weights binary").collect())
-    weights = sum((n * np.frombuffer(raw) for n, raw in fits), np.zeros(N_FEATURES + 1))
-    return QualityModel(labellers, labels, weights / max(sum(n for n, _ in fits), 1))
+    available = sum(pattern.texts for pattern in tally)
+    sample = sample_texts(texts, training_texts, F.lit(available))
+    n_shards = max(math.ceil(min(training_texts, available) / SHARD_TEXTS), 1)
+    weights = average_fits(dealt_in_turn(sample, F.col("place") % n_shards), train, N_FEATURES + 1)
+    return QualityModel(labellers, labels, weights)
 
 
-def _fit_logistic(
-    examples: Sequence[Example], targets: Sequence[float], steps: int = 40_000, rate: float = 2.0
+def fit_logistic(
+    examples: Sequence[Example], targets: Sequence[float], rate: float = 2.0
 ) -> np.ndarray:
     """Stochastic gradient descent on the cross-entropy with soft labels, at a falling rate."""
     weights = np.zeros(N_FEATURES + 1)
-    order = np.resize(np.random.default_rng(0).permutation(len(examples)), steps)
-    for index, step_size in zip(order, np.linspace(rate, 0, steps)):
+    passes = math.ceil(MIN_STEPS / len(examples))
+    order = np.tile(np.random.default_rng(0).permutation(len(examples)), passes)
+    for index, step_size in zip(order, np.linspace(rate, 0, len(order), endpoint=False)):
         columns, values = examples[index]
         if len(columns):
             error = targets[index] - _logistic(weights.take(columns) @ values + weights[-1])

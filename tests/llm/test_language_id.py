@@ -1,9 +1,21 @@
 """Language identification: held-out accuracy, the hierarchy, and odd input."""
 
+import re
+from collections import Counter
+from functools import reduce
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimspan.llm.language_id import fit_language_model
+from claimspan.llm.language_id import (
+    FEATURE_BITS,
+    N_FEATURES,
+    LanguageModel,
+    fit_language_model,
+    fit_svm,
+    letter_grams,
+)
 from claimspan.llm.queries import predict_languages
 from claimspan.llm.tables import DOCUMENTS
 from tests.llm.support import SYLLABLES, documents, prose, with_clashing_columns
@@ -22,6 +34,39 @@ def model(spark):
     return fit_language_model(docs, texts_per_language=20)
 
 
+def test_features_are_the_roots_of_plainly_counted_gram_shares():
+    def column(gram: str) -> int:
+        hashed = reduce(lambda so_far, x: (so_far + ord(x) + 1) * 0x9E3779B1 % 2**32, gram, 0)
+        return (len(gram) - 1 << FEATURE_BITS) + (hashed >> 32 - FEATURE_BITS)
+
+    texts = ["Ab, 12 abé!", prose(0, 200, "de"), prose(1, 30, "xx")]
+    for text, (columns, values) in zip(texts, letter_grams(texts).examples()):
+        letters, shares = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} "), Counter()
+        for size in range(1, 5):
+            for start in range(len(letters) - size + 1):
+                shares[column(letters[start : start + size])] += 1 / (len(letters) - size + 1) / 4
+        assert dict(zip(columns.tolist(), values**2)) == pytest.approx(shares)
+
+
+def test_coordinate_descent_reaches_the_weights_of_plain_gradient_descent():
+    random = np.random.default_rng(0)
+    design = random.normal(size=(40, 5))
+    design /= np.linalg.norm(design, axis=1, keepdims=True)
+    signs, plain = np.sign(design[:, 0] + random.normal(0, 0.3, 40)), np.zeros(5)
+    for _ in range(20_000):
+        shortfall = np.maximum(1 - signs * (design @ plain), 0)
+        plain -= 0.002 * (plain - 2 * 4.0 * (shortfall * signs) @ design)
+    examples = [(np.arange(5), row) for row in design]
+    weights = fit_svm(examples, signs, random, cost=4.0, tolerance=1e-5)
+    assert weights[:5] == pytest.approx(plain, abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_code():
+    families, undecided = [("de", "en"), ("fr",)], np.zeros(N_FEATURES)
+    tied = LanguageModel(families, {tuple(families): undecided, (("de",), ("en",)): undecided})
+    assert [part.tolist() for part in tied.identify(["any text"])] == [["de"], [0.25]]
+
+
 def test_machines_separate_families_and_then_only_relatives(model):
     assert model.families == [("de", "en"), ("es", "fr"), ("xx",)]
     assert set(model.machines) == {

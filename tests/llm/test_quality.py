@@ -1,13 +1,24 @@
 """The label model on votes of known accuracy, and the scorer against labels it never saw."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimspan.llm.quality import fit_label_model, fit_quality_model
+from claimspan.llm.heuristics import Profile
+from claimspan.llm.linear import sample_texts
+from claimspan.llm.quality import (
+    MIN_STEPS,
+    N_FEATURES,
+    fit_label_model,
+    fit_logistic,
+    fit_quality_model,
+    quality_features,
+)
 from claimspan.llm.queries import score_quality
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import rows, sample_data
+from tests.support import largest_task, rows, sample_data
 
 
 def scores(model, docs) -> list[tuple]:
@@ -26,6 +37,40 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert model.right_on_bad == pytest.approx(on_bad, abs=0.015)
 
 
+def test_word_features_are_the_roots_of_plainly_counted_shares():
+    texts = ["The cat saw the\nCAT and the dog", "", prose(0, 40)]
+    for text, (columns, values) in zip(texts, quality_features(Profile(texts)).examples()):
+        counts = Counter(text.lower().split())
+        expected = sorted(n / counts.total() / 3 for n in counts.values())
+        assert sorted(values[columns < N_FEATURES // 3] ** 2) == pytest.approx(expected)
+
+
+def test_descent_reaches_the_weights_of_newtons_method():
+    random = np.random.default_rng(0)
+    design = np.column_stack([random.normal(0, 0.5, (50, 3)), np.ones(50)])
+    targets, plain = 1 / (1 + np.exp(design @ [1, -2, 0, 1] + random.normal(0, 1, 50))), np.zeros(4)
+    for _ in range(20):
+        fitted = 1 / (1 + np.exp(-design @ plain))
+        curvature = design.T * fitted * (1 - fitted) @ design
+        plain += np.linalg.solve(curvature, design.T @ (targets - fitted))
+    weights = fit_logistic([(np.arange(3), row[:3]) for row in design], targets)
+    assert weights[[0, 1, 2, -1]] == pytest.approx(plain, abs=0.02)
+
+
+def test_every_example_trains_the_scorer_however_many_there_are():
+    examples = [(np.array([n]), np.ones(1)) for n in range(2 * MIN_STEPS)]
+    assert fit_logistic(examples, [0, 1] * MIN_STEPS)[: len(examples)].all()
+
+
+def test_the_sample_has_the_lowest_hashes_and_never_meets_in_one_task(spark, many_partitions):
+    docs = documents(spark, [(n, f"text {n % 900}") for n in range(2_000)])
+    hashed = rows(docs.select(F.xxhash64("text"), "text"))
+    by_hash = sorted({(draw % 2**64, text) for draw, text in hashed})
+    sample = sample_texts(docs, 210, F.lit(900))
+    assert rows(sample, "place", "text") == [(n, text) for n, (_, text) in enumerate(by_hash[:210])]
+    assert largest_task(sample) < 60
+
+
 def test_the_job_agrees_with_labels_that_it_never_reads(spark):
     source = sample_data("sf0.01")
     labels = spark.read.parquet(f"{source}/labels.parquet")
