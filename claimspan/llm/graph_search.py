@@ -1,7 +1,6 @@
 """Approximate nearest neighbours by inner product, from a robust-pruned graph per shard."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +13,24 @@ from claimspan.llm.pruned_graph import (
     SEARCHES_AT_ONCE,
     GraphShape,
     beam_search,
+    beam_width,
     build_graph,
     directions,
 )
 from claimspan.llm.texts import places
 from claimspan.llm.vectors import (
+    BLOCK_BYTES,
+    Extent,
     Grid,
     as_matrix,
     best_per_query,
     finite_vectors,
     hash_part,
-    parts_of,
 )
 from claimspan.runtime import checkpoint
 
-SEARCH_BEAM = 128
+SEARCH_EFFORT = 1.0
+SHARD_BYTES = 32 << 20
 NODE_SCHEMA = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
 
 
@@ -43,29 +45,29 @@ class GraphIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam: int | None = SEARCH_BEAM,
+        effort: float | None = SEARCH_EFFORT,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        block_rows: int = 4_096,
+        block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
         """Each query's ``k`` best rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        A beam search runs in every shard; a wider ``beam`` finds more and costs more, and None
+        A beam search runs in every shard; more ``effort`` widens its beam and finds more, and None
         scores every row instead. The score is the exact inner product in double precision, and
         ties go to the smaller id. The row with the query's own id is left out. With fewer than
         ``k`` other rows, all are returned. Queries are cleaned as in ``build_index``.
         """
         asked = _usable(queries, id_column, vector_column).withColumnRenamed("vec_id", "query_id")
-        grid = Grid(self.n_shards, parts_of(queries, block_rows))
+        grid = Grid(self.n_shards, Extent.of(queries, vector_column).blocks(block_bytes))
         visits = asked.withColumn("shard", grid.every_shard())
-        search_shard = partial(_search_shard, k, beam)
-        return best_per_query(grid.search(self.nodes, visits, search_shard, "double"), k)
+        hits = grid.search(self.nodes, visits, lambda own: _Shard(own, k, effort).search, "double")
+        return best_per_query(hits, k)
 
     def recall(
-        self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, **options
+        self, queries: DataFrame, k: int, effort: float = SEARCH_EFFORT, **options
     ) -> float | None:
-        """The share of the queries' true ``k`` best rows that this beam finds, for choosing it."""
-        found = self.search(queries, k, beam, **options).select("query_id", "vec_id", "rank")
+        """The share of the queries' true ``k`` best rows that this effort finds."""
+        found = self.search(queries, k, effort, **options).select("query_id", "vec_id", "rank")
         exact = self.search(queries, k, None, **options).drop("rank")
         matched = exact.join(found, ["query_id", "vec_id"], "left")
         return matched.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
@@ -76,16 +78,16 @@ def build_index(
     shape: GraphShape = GraphShape(),
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    shard_rows: int = 4_096,
+    shard_bytes: int = SHARD_BYTES,
 ) -> GraphIndex:
-    """Index every row, in shards of about ``shard_rows`` that are built side by side.
+    """Index every row, in shards of up to ``shard_bytes`` of vectors that are built side by side.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
     non-finite component. Shorter vectors count as padded with zeros. Equal vectors share a node,
     and rows that repeat an id count once, with their largest vector. Other columns are ignored, and
     an empty table gives an index that finds nothing.
     """
-    n_shards = parts_of(vectors, shard_rows)
+    n_shards = Extent.of(vectors, vector_column).shards(shard_bytes)
     rows = _usable(vectors, id_column, vector_column)
     sharded = rows.withColumn("shard", hash_part("vec_id", n_shards, "shard"))
     shards = dealt_in_turn(sharded, F.col("shard"))
@@ -122,25 +124,32 @@ def _scan(vectors: np.ndarray, asked: np.ndarray, wanted: int) -> np.ndarray:
     return np.concatenate([np.argsort(-group @ vectors.T)[:, :wanted].copy() for group in groups])
 
 
-def _search_shard(k: int, beam: int | None, nodes: pa.Table, queries: pa.Table) -> pa.Table:
-    nodes = nodes.sort_by("node")
-    vectors = as_matrix(nodes["vector"])
-    asked = as_matrix(queries["vector"], vectors.shape[1])
-    if beam is None:
-        found = _scan(vectors, asked, k + 1)
-    else:
-        points = (vectors / np.abs(vectors).max()).astype(np.float32)
-        found = beam_search(points, as_matrix(nodes["edges"]), directions(asked), max(beam, k + 1))
-
-    # Summed in one fixed order, so that equal vectors tie exactly in every shard.
-    scores = np.zeros(found.shape)
-    for component, asked_component in zip(vectors.T.copy(), asked.T):
-        scores += component[found] * asked_component[:, None]
-
-    copies = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(found.ravel())
-    hit, vec_id = copies.value_parent_indices().to_numpy(), copies.flatten().to_numpy()
-    query_id, score = queries["query_id"].to_numpy()[hit // found.shape[1]], scores.ravel()[hit]
-    order = np.lexsort((vec_id, -score, query_id))
-    order = order[(vec_id != query_id)[order]]
-    best = order[places(np.unique(query_id[order], return_counts=True)[1]) < k]
-    return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
+class _Shard:
+    """One shard's graph, unpacked once for all the queries of a task."""
+
+    def __init__(self, nodes: pa.Table, k: int, effort: float | None):
+        nodes = nodes.sort_by("node")
+        self._vectors, self._edges = as_matrix(nodes["vector"]), as_matrix(nodes["edges"])
+        self._points = (self._vectors / np.abs(self._vectors).max()).astype(np.float32)
+        self._copies = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
+        self._k, self._beam = k, effort and beam_width(len(nodes), k + 1, effort)
+
+    def search(self, queries: pa.Table) -> pa.Table:
+        asked, k = as_matrix(queries["vector"], self._vectors.shape[1]), self._k
+        if self._beam:
+            found = beam_search(self._points, self._edges, directions(asked), self._beam).nodes
+        else:
+            found = _scan(self._vectors, asked, k + 1)
+
+        # Summed in one fixed order, so that equal vectors tie exactly in every shard.
+        scores = np.zeros(found.shape)
+        for component, asked_component in zip(self._vectors.T, asked.T):
+            scores += component.copy()[found] * asked_component[:, None]
+
+        copies = self._copies.take(found.ravel())
+        hit, vec_id = copies.value_parent_indices().to_numpy(), copies.flatten().to_numpy()
+        query_id, score = queries["query_id"].to_numpy()[hit // found.shape[1]], scores.ravel()[hit]
+        order = np.lexsort((vec_id, -score, query_id))
+        order = order[(vec_id != query_id)[order]]
+        best = order[places(np.unique(query_id[order], return_counts=True)[1]) < k]
+        return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})

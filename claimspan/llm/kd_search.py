@@ -3,10 +3,11 @@
 No point in a box can score more than the box's corner in the query's direction. A search opens the
 most promising box first and stops when none can beat the k-th score so far. That score is also
 carried between shards: each query searches one shard first, and takes the k-th score found there to
-all the others, which then skip more boxes and return fewer rows.
+all the others, which then skip more boxes and return fewer rows. Each tree is built once and kept.
 """
 
 import heapq
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,40 +15,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.vectors import (
+    BLOCK_BYTES,
+    Extent,
     Grid,
     as_matrix,
     best_per_query,
     finite_vectors,
     hash_part,
-    parts_of,
 )
-from claimspan.runtime import checkpoint
+from claimspan.runtime import checkpoint, checkpoint_together
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
+SHARD_BYTES = 64 << 20
+NODE_SCHEMA = (
+    "node long, box array<long>, smallest_id long, ids array<long>, points array<long>, shard int"
+)
 
 
-class KdTree:
-    """Points split at the median of their widest dimension; node ``n`` has children 2n and 2n+1."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int):
-        n_nodes = 4 * (len(points) // leaf_rows + 1)
-        self._boxes = np.zeros((n_nodes, 2 * points.shape[1]), np.int64)
-        self._smallest_id = [0] * n_nodes
-        self._leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self._largest = max(int(points.max()), -int(points.min()))
-        self.leaves_opened = 0
-        unsplit = [(1, ids, points)]
-        while unsplit:
-            node, ids, points = unsplit.pop()
-            low, high = points.min(axis=0), points.max(axis=0)
-            self._boxes[node], self._smallest_id[node] = np.concatenate([low, high]), int(ids.min())
-            if len(ids) <= leaf_rows:
-                self._leaves[node] = ids, points
-                continue
+def tree_nodes(ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> pa.Table:
+    """Split points at the median of their widest dimension; node ``n`` has children 2n and 2n+1.
+
+    Each node has its tight ``box``, lows before highs. Only leaves have ``ids`` and ``points``.
+    """
+    nodes, unsplit = [], [(1, ids, points)]
+    while unsplit:
+        node, ids, points = unsplit.pop()
+        low, high = points.min(axis=0), points.max(axis=0)
+        held = slice(None if len(ids) <= leaf_rows else 0)
+        nodes.append((node, np.append(low, high), ids.min(), ids[held], points[held].ravel()))
+        if len(ids) > leaf_rows:
             order = np.lexsort((ids, points[:, np.argmax(high.astype(float) - low)]))
             for child, half in enumerate(np.array_split(order, 2), 2 * node):
                 unsplit.append((child, ids[half], points[half]))
+    return pa.table(dict(zip(["node", "box", "smallest_id", "ids", "points"], zip(*nodes))))
+
+
+class KdTree:
+    """The stored ``tree_nodes``, ready to be searched."""
+
+    def __init__(self, nodes: pa.Table):
+        numbers, boxes = nodes["node"].to_pylist(), as_matrix(nodes["box"])
+        self.width, self.leaves_opened = boxes.shape[1] // 2, 0
+        self._boxes = np.zeros((max(numbers) + 1, 2 * self.width), np.int64)
+        self._boxes[numbers] = boxes
+        self._smallest_id = dict(zip(numbers, nodes["smallest_id"].to_pylist()))
+        self._largest = max(int(boxes.max()), -int(boxes.min()))
+        self._leaves = {
+            node: (ids.values.to_numpy(), points.values.to_numpy().reshape(-1, self.width))
+            for node, ids, points in zip(numbers, nodes["ids"], nodes["points"])
+            if len(ids)
+        }
 
     def search(self, query: np.ndarray, k: int, floor: int, skip: int) -> list[tuple[int, int]]:
         """The best ``k`` (id, score) pairs that reach ``floor``, leaving out the id ``skip``."""
@@ -90,8 +109,8 @@ def exact_top_k(
     scale: float = 1_024,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    shard_rows: int = 8_192,
-    block_rows: int = 2_048,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
     leaf_rows: int = 128,
 ) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -108,15 +127,25 @@ def exact_top_k(
         whole = F.transform("vector", lambda x: F.floor(x * F.lit(float(scale))))
         return finite_vectors(rows, id_column, vector_column).withColumn("vector", whole)
 
-    grid = Grid(parts_of(vectors, shard_rows), parts_of(queries, block_rows))
-    shards = quantised(vectors).withColumn("shard", hash_part("vec_id", grid.n_shards, "shard"))
-    asked = quantised(queries).withColumnRenamed("vec_id", "query_id")
+    def build_tree(shard: pa.Table) -> pa.Table:
+        nodes = tree_nodes(shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), leaf_rows)
+        return nodes.append_column("shard", pa.repeat(shard["shard"][0], len(nodes)))
+
+    def open_tree(nodes: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        return partial(_search_tree, k, KdTree(nodes))
+
+    corpus, wanted = (Extent.of(rows, vector_column) for rows in (vectors, queries))
+    grid = Grid(corpus.shards(shard_bytes), wanted.blocks(block_bytes))
+    sharded = quantised(vectors).withColumn("shard", hash_part("vec_id", grid.n_shards, "shard"))
+    trees, asked = checkpoint_together(
+        dealt_in_turn(sharded, F.col("shard")).applyInArrow(build_tree, NODE_SCHEMA),
+        quantised(queries).withColumnRenamed("vec_id", "query_id"),
+    )
     first_shard = hash_part("query_id", grid.n_shards, "shard")
-    search_shard = partial(_search_shard, k, leaf_rows)
 
     first_visits = asked.withColumns({"shard": first_shard, "floor": F.lit(LOWEST)})
     first_grid = Grid(grid.n_shards, -(-grid.n_blocks // grid.n_shards))
-    first_hits = checkpoint(first_grid.search(shards, first_visits, search_shard, "long"))
+    first_hits = checkpoint(first_grid.search(trees, first_visits, open_tree, "long"))
     kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
     other_visits = (
         asked.join(first_hits.groupBy("query_id").agg(kth_score), "query_id", "left")
@@ -124,14 +153,12 @@ def exact_top_k(
         .withColumn("shard", grid.every_shard())
         .where(F.col("shard") != first_shard)
     )
-    other_hits = grid.search(shards, other_visits, search_shard, "long")
+    other_hits = grid.search(trees, other_visits, open_tree, "long")
     return best_per_query(first_hits.unionByName(other_hits), k)
 
 
-def _search_shard(k: int, leaf_rows: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
-    points = as_matrix(shard["vector"])
-    tree = KdTree(shard["vec_id"].to_numpy(), points, leaf_rows)
-    asked = as_matrix(queries["vector"], points.shape[1])
+def _search_tree(k: int, tree: KdTree, queries: pa.Table) -> pa.Table:
+    asked = as_matrix(queries["vector"], tree.width)
     visits = zip(queries["query_id"].to_pylist(), queries["floor"].to_pylist(), asked)
     hits = [
         (query_id, *hit)

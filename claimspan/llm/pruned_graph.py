@@ -5,7 +5,9 @@ larger inner product is a smaller distance. Queries then walk it by their inner
 vectors as they are. An edge list is padded with the node's own number.
 """
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -45,7 +47,7 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     done = 1
     while done < len(points):
         new = np.arange(done, min(done + max(done // 4, 1), len(points)))
-        proposed = beam_search(points[:done], edges, points[new], shape.build_beam)
+        proposed = beam_search(points[:done], edges, points[new], shape.build_beam).nodes
         entries = np.tile(np.arange(min(ENTRY_POINTS, done)), (len(new), 1))
         edges[new] = robust_prune(points, new, np.column_stack([proposed, entries]), shape)
         _link_back(points, edges, new, shape)
@@ -55,15 +57,26 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     return np.hstack([np.where(edges == following, nodes, edges), following])
 
 
-def beam_search(
-    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
-) -> np.ndarray:
-    """The best ``beam`` nodes that a greedy walk finds for each query, in no order."""
+class Found(NamedTuple):
+    """Per query: the best ``nodes`` in no order, and how many were ``scored`` on the way."""
+
+    nodes: np.ndarray
+    scored: np.ndarray
+
+
+def beam_width(n_nodes: int, wanted: int, effort: float) -> int:
+    """A beam that keeps recall about level as a graph grows, even on vectors without structure."""
+    return wanted + math.ceil(effort * math.sqrt(n_nodes))
+
+
+def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> Found:
+    """The best ``beam`` nodes that a greedy walk finds for each query. None is scored twice."""
     groups = np.array_split(queries, range(SEARCHES_AT_ONCE, len(queries), SEARCHES_AT_ONCE))
-    return np.concatenate([_walk(points, edges, group, min(beam, len(points))) for group in groups])
+    walks = [_walk(points, edges, group, min(beam, len(points))) for group in groups]
+    return Found(*map(np.concatenate, zip(*walks)))
 
 
-def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> Found:
     """Expand each query's few best open nodes, until all nodes of its beam have been expanded."""
     entries = max(beam, min(ENTRY_POINTS, len(points)))
     scores = np.einsum("qd,nd->qn", queries, points[:entries])
@@ -72,7 +85,8 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
     open_scores = scores.copy()
     seen = np.zeros((len(queries), len(points)), bool)
     seen[:, :entries] = True
-    found, walking = np.empty_like(nodes), np.arange(len(queries))
+    found = Found(np.empty_like(nodes), np.full(len(queries), entries))
+    walking = np.arange(len(queries))
     while len(walking):
         row = np.arange(len(walking))
         reached, is_known = [], []
@@ -83,9 +97,10 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
             cells = reached[-1] + walking[:, None] * len(points)
             is_known.append(seen.take(cells))
             seen.put(cells, True)
-        reached = np.hstack(reached)
-        fresh = _products(points, reached, queries[walking])
-        fresh[np.hstack(is_known)] = -np.inf
+        reached, is_new = np.hstack(reached), ~np.hstack(is_known)
+        n_new, fresh = is_new.sum(axis=1), np.full(reached.shape, -np.inf, np.float32)
+        fresh[is_new] = _ragged_products(points, reached[is_new], n_new, queries[walking])
+        found.scored[walking] += n_new
 
         pooled = np.hstack([scores, fresh])
         kept = np.argpartition(pooled, -beam, axis=1)[:, -beam:] + row[:, None] * pooled.shape[1]
@@ -93,12 +108,21 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int)
         open_scores = np.hstack([open_scores, fresh]).take(kept)
         goes_on = open_scores.max(axis=1) > -np.inf
         if not goes_on.all():
-            found[walking] = nodes
+            found.nodes[walking] = nodes
             state = [walking, scores, open_scores, nodes]
             walking, scores, open_scores, nodes = (values[goes_on] for values in state)
     return found
 
 
+def _ragged_products(
+    points: np.ndarray, nodes: np.ndarray, counts: np.ndarray, queries: np.ndarray
+) -> np.ndarray:
+    """The inner product of each query with its own count of the consecutive ``nodes``."""
+    ends = np.cumsum(counts).tolist()
+    own = (nodes[start:end] for start, end in zip([0, *ends], ends))
+    return np.concatenate([points.take(some, 0).dot(query) for some, query in zip(own, queries)])
+
+
 def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Each query's inner products with its own nodes, a few queries at a time to stay in cache."""
     products = np.empty((*nodes.shape, 1), np.float32)

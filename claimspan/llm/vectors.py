@@ -1,12 +1,14 @@
 """What the two vector searches share: shards of the corpus meet blocks of the queries.
 
-Both have bounded size, so nothing is broadcast and no task grows with the data. A task returns only
-each query's best rows of its shard.
+Both are sized by a budget of memory, so nothing is broadcast and no task grows with the data. The
+shuffle carries the corpus once per block and the queries once per shard, which makes larger budgets
+cheaper. A task returns only each query's best rows of its shard.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,14 @@ from pyspark.sql import functions as F
 from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.texts import places
 
+# The bytes of vectors in one block of queries, and how many of those a task searches at a time.
+BLOCK_BYTES, QUERIES_AT_ONCE = 128 << 20, 2_048
+# A corpus that would fit in fewer shards is still shared among this many, of so many rows or more.
+MIN_SHARDS, MIN_SHARD_ROWS = 4, 4_096
+
+# Takes the stored rows of one shard, and gives a function from queries to their best rows in it.
+OpenShard = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
+
 
 def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """One ``vector`` of finite doubles per ``vec_id``: the largest, should an id be repeated."""
@@ -35,9 +45,25 @@ def as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
-def parts_of(rows: DataFrame, part_rows: int) -> int:
-    """How many parts of about ``part_rows`` the rows fill; at least one."""
-    return max(math.ceil(rows.count() / part_rows), 1)
+class Extent(NamedTuple):
+    """The number of some vectors, and their bytes at eight a component."""
+
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, vector_column: str) -> "Extent":
+        """Measure the vectors as a task holds them: all padded to the longest."""
+        n_rows, width = rows.agg(F.count("*"), F.max(F.array_size(vector_column))).first()
+        return cls(n_rows, 8 * n_rows * (width or 1))
+
+    def blocks(self, block_bytes: int) -> int:
+        """How many parts of that size the vectors fill; at least one."""
+        return max(math.ceil(self.n_bytes / block_bytes), 1)
+
+    def shards(self, shard_bytes: int) -> int:
+        """Like ``blocks``, but several even for a small corpus, so that they are built at once."""
+        return max(self.blocks(shard_bytes), min(self.n_rows // MIN_SHARD_ROWS, MIN_SHARDS))
 
 
 def hash_part(key: str, n_parts: int, purpose: str) -> Column:
@@ -57,13 +83,9 @@ class Grid:
         return F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
 
     def search(
-        self,
-        shards: DataFrame,
-        visits: DataFrame,
-        search_shard: Callable[[pa.Table, pa.Table], pa.Table],
-        score_type: str,
+        self, shards: DataFrame, visits: DataFrame, open_shard: OpenShard, score_type: str
     ) -> DataFrame:
-        """Run ``search_shard`` on each ``shard`` with each block of the queries that visit it."""
+        """Search each ``shard`` with each block of the queries that visit it."""
         every_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
         sides = [
             shards.withColumn("block", every_block),
@@ -76,7 +98,10 @@ class Grid:
         nothing = pa.schema({name: types[kind] for name, kind in columns.items()}).empty_table()
 
         def search_if_both(shard: pa.Table, queries: pa.Table) -> pa.Table:
-            return search_shard(shard, queries) if len(shard) and len(queries) else nothing
+            if not len(shard) or not len(queries):
+                return nothing
+            search, firsts = open_shard(shard), range(0, len(queries), QUERIES_AT_ONCE)
+            return pa.concat_tables(search(queries.slice(at, QUERIES_AT_ONCE)) for at in firsts)
 
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         return corpus.cogroup(asked).applyInArrow(search_if_both, schema)

@@ -6,10 +6,18 @@ import numpy as np
 import pytest
 
 from claimspan.llm.graph_search import build_index
-from claimspan.llm.kd_search import HIGHEST, LOWEST, KdTree, exact_top_k
-from claimspan.llm.pruned_graph import GraphShape, robust_prune
+from claimspan.llm.kd_search import HIGHEST, LOWEST, KdTree, exact_top_k, tree_nodes
+from claimspan.llm.pruned_graph import (
+    GraphShape,
+    beam_search,
+    beam_width,
+    build_graph,
+    directions,
+    robust_prune,
+)
 from claimspan.llm.queries import EXACT_NEIGHBOURS_SQL, find_exact_neighbours, find_near_neighbours
 from claimspan.llm.tables import EMBEDDINGS
+from claimspan.llm.vectors import BLOCK_BYTES, Extent
 from tests.llm.support import embeddings, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows, sample_data
 
@@ -55,7 +63,7 @@ def test_the_graph_finds_nine_tenths_over_several_shards_and_blocks(spark):
     vectors = uneven_vectors(9_000, 48)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index, queries = build_index(table), table.where("vec_id % 20 = 0")
-    found = rows(index.search(queries, 20, block_rows=200))
+    found = rows(index.search(queries, 20, block_bytes=200 * 48 * 8))
     exact = brute_force(vectors, range(0, len(vectors), 20), 20)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert index.recall(queries, 20) == recall(found, exact) >= 0.95
@@ -70,6 +78,23 @@ def test_the_neighbour_job_reaches_its_recall(spark):
     assert recall(rows(find_near_neighbours(spark, source)), exact) >= 0.95
 
 
+def test_a_walk_scores_a_small_part_of_a_shard_of_vectors_without_structure():
+    vectors = directions(np.random.default_rng(0).normal(size=(12_100, 64)))
+    points, queries = vectors[100:], vectors[:100]
+    edges = build_graph(points, GraphShape())
+    found = beam_search(points, edges, queries, beam_width(len(points), 20, effort=1))
+    exact = np.argsort(-queries @ points.T)[:, :20]
+    assert np.mean([np.isin(best, nodes) for best, nodes in zip(exact, found.nodes)]) >= 0.95
+    assert found.scored.max() < len(points) / 3
+
+
+def test_parts_follow_the_budget_of_memory(spark):
+    assert Extent.of(embeddings(spark, ODD_VECTORS), "embedding") == (12, 12 * 3 * 8)
+    narrow, wide = (Extent(10**7, 10**7 * width * 8) for width in (64, 1_024))
+    assert (narrow.blocks(BLOCK_BYTES), wide.blocks(BLOCK_BYTES)) == (39, 611)
+    assert [Extent(n, n * 512).shards(32 << 20) for n in (0, 9_000, 50_000, 10**6)] == [1, 2, 4, 16]
+
+
 def test_pruning_drops_an_edge_that_a_nearer_one_covers_unless_relaxed():
     angles = np.array([0, 0.1, 0.15, 1.0, -0.5])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
@@ -93,7 +118,7 @@ def test_the_graph_with_odd_vectors_ties_and_an_empty_table(spark):
 def test_the_trees_are_exact_over_several_shards_and_blocks(spark, width, scale):
     vectors = uneven_vectors(3_000, width)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    sizes = {"shard_rows": 700, "block_rows": 60, "leaf_rows": 8}
+    sizes = {"shard_bytes": 700 * width * 8, "block_bytes": 60 * width * 8, "leaf_rows": 8}
     found = exact_top_k(table, table.where("vec_id % 20 = 0"), 10, scale, **sizes)
     whole = np.floor(scale * vectors).astype(int)
     assert rows(found) == brute_force(whole, range(0, 3_000, 20), 10)
@@ -101,7 +126,7 @@ def test_the_trees_are_exact_over_several_shards_and_blocks(spark, width, scale)
 
 def test_boxes_and_a_carried_score_spare_most_leaves():
     points = np.random.default_rng(0).integers(-1_000, 1_000, (8_192, 4))
-    tree, query = KdTree(np.arange(len(points)), points, leaf_rows=16), np.array([3, -1, 2, 5])
+    tree, query = KdTree(tree_nodes(np.arange(len(points)), points, 16)), np.array([3, -1, 2, 5])
     best = tree.search(query, 10, LOWEST, skip=-1)
     unaided = tree.leaves_opened
     assert tree.search(query, 10, floor=best[1][1], skip=-1) == best[:2]
@@ -110,7 +135,8 @@ def test_boxes_and_a_carried_score_spare_most_leaves():
 
 def test_huge_components_cancel_exactly_or_are_clamped():
     points = np.array([[2**40, 2**40], [2**40 + 1, -(2**40)]])
-    found = KdTree(np.arange(2), points, 1).search(np.array([2**40, 2**40]), 2, LOWEST, skip=-1)
+    tree = KdTree(tree_nodes(np.arange(2), points, leaf_rows=1))
+    found = tree.search(np.array([2**40, 2**40]), 2, LOWEST, skip=-1)
     assert found == [(0, HIGHEST), (1, 2**40)]
 
 
