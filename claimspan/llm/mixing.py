@@ -115,6 +115,8 @@ def plan_mixture(
     """Find every source's threshold under each budget, a multiple of the corpus's total ``size``.
 
     Documents are taken whole, however long, so a source misses its target by at most half of one.
+    If the target lies exactly halfway into a document, that one is taken.
+
     A null source is a source like any other, and one without a weight is left out. A null size is
     0, and a source of size 0 has target 0. Rows with the same id, null included, share a draw and
     are taken together. Other columns are ignored, and an empty table gives an empty mixture.

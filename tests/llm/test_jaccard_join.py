@@ -8,8 +8,10 @@ import pytest
 from claimspan.llm.components import component_roots
 from claimspan.llm.jaccard_join import Similarity, keep_one_per_class, similarity_classes
 from claimspan.llm.minhash import band_hashes, choose_banding, gram_sets
+from claimspan.llm.queries import join_similar_documents
+from claimspan.llm.tables import DOCUMENTS
 from tests.llm.support import documents, prose, table_of, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, sample_data
 
 
 def grams(text: str | None) -> set:
@@ -100,3 +102,10 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     roots = component_roots(table_of(spark, links, "node long, lower long"))
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 250), 300]]
     assert rows(roots) == expected
+
+
+def test_the_job_equals_brute_force(spark):
+    source = sample_data("sf0.001")
+    expected = brute_force(rows(DOCUMENTS.read(spark, source), "doc_id", "text"))
+    assert rows(join_similar_documents(spark, source)) == expected
+    assert any(n_links for *_, n_links in expected)

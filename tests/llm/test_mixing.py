@@ -38,6 +38,12 @@ def test_thresholds_take_the_same_documents_as_a_sort_and_budgets_nest(spark, ma
     assert taken[0.3] <= taken[1.2]
 
 
+def test_a_target_exactly_halfway_into_a_document_takes_it(spark):
+    docs = table_of(spark, [(n, "a") for n in range(4)], "doc_id long, source string")
+    mixture = plan_mixture(docs, F.lit(10), {"a": 1}, [0.374, 0.375])
+    assert [mixture.take(docs, budget).count() for budget in (0.374, 0.375)] == [1, 2]
+
+
 def test_the_job_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     ten_words = "one\ttwo\nthree\rfour\x0bfive  six sev\xa0en eight nine ten "
     corpus = [(n, ten_words, "en", ["Z", "a", "é", None][n % 4]) for n in range(40)]

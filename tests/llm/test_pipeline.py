@@ -63,15 +63,28 @@ def test_a_shared_paragraph_and_a_common_notice_reach_the_mix_once(spark, tmp_pa
     assert rows(distinct, "doc_id", "text") == expected
 
 
+ODD_SURVIVORS = {
+    "language_id": [None, 1, 2, 2],
+    "line_dedup": [None, 1, 2, 2, 3, 4],
+    "jaccard_join": [None, 1, 2, 3, 4],
+    "source_mixing": [None, None, 1, 2, 2, 2, 2, 3, 3],
+    "packing": [None, 1, 2, 2, 3, 4],
+}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_other_columns_and_empty_tables(spark, name, stage):
-    odd = [(1, prose(1, 50_000), "en"), (2, prose(2, 9, "fr"), "fr"), (None, "Then.")]
-    odd += [(3, ""), (4, None)]
+    odd = [(1, prose(1, 50_000), "en", "long"), (2, prose(2, 9, "fr"), "fr", "a")]
+    odd += [(None, prose(3, 8), None, "a"), (3, "", None, "a"), (4, None)]
     docs = with_clashing_columns(documents(spark, [*odd, odd[1]]))
-    result = stage(spark, docs, "")
-    assert result.where("doc_id = 1").count() > 0
-    if name != "packing":
+    result, texts = stage(spark, docs, ""), dict(row[:2] for row in odd)
+    expected = [(doc_id, texts[doc_id]) for doc_id in ODD_SURVIVORS[name]]
+    if name == "packing":
+        placed = result.where("piece = 0").selectExpr("doc_id", "batch_id IS NOT NULL")
+        assert rows(placed) == [(doc_id, bool(text)) for doc_id, text in expected]
+    else:
         assert result.dtypes == docs.dtypes
+        assert rows(result, "doc_id", "text", "mix") == [(*row, "mine") for row in expected]
     assert stage(spark, docs.limit(0), "").count() == 0
 
 
