@@ -76,7 +76,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of the mix, repeats included, in a batch; a text without any gets none."""
+    """Place every token of the mix in a batch; ``fill_batches`` turns that into token arrays.
+
+    Repeated rows and null ids are packed like any others. A null or empty text has one row without
+    a batch. Pieces of equal length are ordered by a hash of their id, so reruns agree.
+    """
     return pack_batches(docs, token_count(F.col("text")))
 
 
