@@ -4,12 +4,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimspan.operators.type_guessing import with_guessed_types
 from claimspan.runtime import new_folder, run_together
-from claimspan.sources.files import STAGING, Folder, unique_stamp
+from claimspan.sources.files import REPLACED, STAGING, Folder, unique_stamp
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +42,22 @@ def read_report(
 ) -> DataFrame:
     """Read CSV files with a header and ``NA`` for null.
 
-    Without a schema the types are guessed in an extra pass, and a code like ``031`` becomes 31.
+    Without a schema the types are guessed in an extra pass over all rows. A code like ``031`` then
+    becomes 31; ``csv_type_audit`` tells beforehand what would change.
     """
-    reader = spark.read.options(**_STRICT_READ, nullValue=REPORT_NULL)
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
-    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
+    if schema is None:
+        return with_guessed_types(read_as_text(spark, path))
+    return _reader(spark, REPORT_NULL).csv(path, schema=schema)
+
+
+def read_as_text(spark: SparkSession, path: str, null_text: str | None = None) -> DataFrame:
+    """Read every column of the header as text. Only a bare empty field or ``null_text`` is null."""
+    return _reader(spark, null_text or DELIVERY_READ_OPTIONS["nullValue"]).csv(path)
+
+
+def _reader(spark: SparkSession, null_text: str) -> DataFrameReader:
+    reader = spark.read.options(**_STRICT_READ, nullValue=null_text)
+    return reader.option("multiLine", spark.conf.get(MULTI_LINE_SETTING, "true"))
 
 
 def _as_flat_text(report: DataFrame) -> DataFrame:
@@ -55,6 +67,18 @@ def _as_flat_text(report: DataFrame) -> DataFrame:
     return report.withColumns(lists | binary)
 
 
+def write_new_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, split_by: Sequence[str] = ()
+) -> None:
+    """Write the reports side by side, each as CSV under its name, which must still be free."""
+
+    def write(name: str) -> None:
+        writer = _as_flat_text(reports[name]).write.options(**_QUOTING, nullValue=REPORT_NULL)
+        writer.partitionBy(*split_by).csv(f"{folder}/{name}")
+
+    run_together(spark, [partial(write, name) for name in reports])
+
+
 def write_reports(
     spark: SparkSession,
     output: str | None,
@@ -63,19 +87,13 @@ def write_reports(
 ) -> str:
     """Write each report as CSV under its name in ``output``, in place of an earlier one.
 
-    All are written aside before the first is swapped in, so a report that fails to compute leaves
-    every earlier one in place. Returns the folder, a new shared one if ``output`` is None.
+    All are written aside before the first is swapped in, and a failed swap is undone. Only a run
+    that is killed during the swap leaves a mixture; what must survive that goes in a ``Bundle``.
+    Returns the folder, a new shared one if ``output`` is None.
     """
     folder, stamp = Folder(spark, output or new_folder(spark, "reports")), unique_stamp()
-    staged = {name: f"{STAGING}/{stamp}-{number}" for number, name in enumerate(reports)}
-
-    def write(name: str) -> None:
-        writer = _as_flat_text(reports[name]).write.options(**_QUOTING, nullValue=REPORT_NULL)
-        writer.partitionBy(*split_by).csv(folder.path(staged[name]))
-
-    run_together(spark, [partial(write, name) for name in reports])
-    for name in reports:
-        folder.set_aside(name, stamp)
-        folder.move(staged[name], name)
+    write_new_reports(spark, reports, folder.path(f"{STAGING}/{stamp}"), split_by)
+    outgoing = [(name, f"{REPLACED}/{stamp}/{name}") for name in reports if folder.holds(name)]
+    folder.move_all([*outgoing, *((f"{STAGING}/{stamp}/{name}", name) for name in reports)])
     log.info("wrote %s to %s", ", ".join(reports), folder.root)
     return folder.root

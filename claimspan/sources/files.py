@@ -4,7 +4,8 @@ Nothing here deletes. Content that a job replaces is kept under ``_replaced`` in
 """
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterable
+from contextlib import ExitStack, closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,14 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
+    @property
+    def url(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._fs.makeQualified(self._entry(".")).toString().rstrip("/")
+
     def is_same_as(self, other: "Folder") -> bool:
         """Whether both name one folder, however they spell it."""
-        mine, theirs = (folder._fs.makeQualified(folder._entry(".")) for folder in [self, other])
-        return mine.equals(theirs)
+        return self.url == other.url
 
     def holds(self, name: str) -> bool:
         """Whether the entry exists."""
@@ -44,6 +49,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files inside a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
+    def create(self, name: str) -> None:
+        """Make an empty folder."""
+        self._fs.mkdirs(self._entry(name))
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file."""
         with closing(self._fs.create(self._entry(name), False)) as stream:
@@ -61,6 +74,14 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Rename several entries in turn. If one fails, those before it are moved back."""
+        with ExitStack() as undo:
+            for name, new_name in moves:
+                self.move(name, new_name)
+                undo.callback(self.move, new_name, name)
+            undo.pop_all()
+
     def set_aside(self, name: str, stamp: str | None = None) -> None:
         """Free a name for new content, keeping what it held as history."""
         if self.holds(name):
