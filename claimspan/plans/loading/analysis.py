@@ -46,18 +46,22 @@ def analysis_table(year: int = BASE_YEAR) -> Table:
     return Table("analysis", columns, key=CLAIM_WEEKS.key)
 
 
+def link_wages(claims: DataFrame, annual_wages: DataFrame, build_date: date) -> DataFrame:
+    """Panel rows under the analysts' names, with their person's wages; null if there are none."""
+    return (
+        claims.withColumnRenamed("occupation_major_code", "occupation_code")
+        .join(annual_wages, "ssn_id", "left")
+        .withColumn("date_updated", F.lit(build_date))
+    )
+
+
 def write_analysis_table(
     store: Warehouse, claims: DataFrame, annual_wages: DataFrame, year: int, build_date: date
 ) -> DataFrame:
     """Publish ``annual_wages`` as a view, link the claims to it, and return the written table."""
     table = analysis_table(year)
     annual_wages.createOrReplaceTempView(wages_column(year))
-    linked = (
-        claims.withColumnRenamed("occupation_major_code", "occupation_code")
-        .join(annual_wages, "ssn_id", "left")
-        .withColumn("date_updated", F.lit(build_date))
-    )
-    store.replace(table, linked)
+    store.replace(table, link_wages(claims, annual_wages, build_date))
     return store.read(table)
 
 

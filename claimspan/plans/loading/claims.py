@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from claimspan.operators import claims_feed
 from claimspan.operators.claims_feed import BATCH
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.keys import on_dates_of, stack
+from claimspan.operators.keys import on_dates_of, stack, thin_to_keys
 from claimspan.operators.merge import Merge, as_panel_rows
-from claimspan.plans.loading.people import register_people
+from claimspan.plans.loading.people import register_delivery
 from claimspan.runtime import checkpoint, checkpoint_together
+from claimspan.sources.compaction import compact_crowded
 from claimspan.sources.tables import (
     CLAIM_WEEKS,
     CLAIMS_FEED,
@@ -66,7 +67,8 @@ def merge_records(
     """Merge usable delivered records, which carry their batch date, into the panel.
 
     The first load lays the panel out by week. Later ones read the keys of the weeks that they
-    touch, add their rows as new files, and rewrite only the files that hold a replaced row.
+    touch, add their rows as new files, and rewrite only the files that hold a replaced row. A week
+    that has gathered many small files is then compacted.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
     result when repeated, so a load that stops anywhere can simply be run again.
@@ -74,13 +76,15 @@ def merge_records(
     winners, batches = checkpoint_together(
         claims_feed.conform(claims_feed.latest_records(records)), _batches_of(records, loaded_by)
     )
-    incoming = as_panel_rows(winners, register_people(store, winners), occupations, load_date)
+    identities = register_delivery(store, winners)
+    incoming = as_panel_rows(winners, identities, occupations, load_date)
     if store.has(PANEL):
         touched = on_dates_of(store.read_located(PANEL), winners, WEEK)
-        merge = Merge.of(touched, incoming, carry=[FILE])
+        merge = Merge.of(thin_to_keys(touched, identities, "ssn_id"), incoming, carry=[FILE])
         files = files_of(merge.superseded())
         kept = merge.kept(store.read_files(PANEL, files))
-        store.replace_files(PANEL, files, kept.unionByName(merge.loaded().hint("rebalance", WEEK)))
+        rewritten = kept.unionByName(merge.loaded().hint("rebalance", WEEK))
+        compact_crowded(store, PANEL, store.replace_files(PANEL, files, rewritten))
     else:
         panel = store.read_or_start(CLAIM_WEEKS)
         merge = Merge.of(panel, incoming)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimspan.functions.parsing import is_filled
 from claimspan.operators.claims_feed import field
 from claimspan.operators.identity import highest_id, new_identities
-from claimspan.operators.keys import KeyViolation, check_key, stack
+from claimspan.operators.keys import KeyViolation, check_key, stack, thin_to_keys
 from claimspan.runtime import checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS, WAGE_FEED, Source, Table
 from claimspan.sources.warehouse import Warehouse
@@ -14,6 +14,7 @@ from claimspan.sources.warehouse import Warehouse
 # The highest id of the starting panel, which may hold people that the map lacks. Every later id is
 # in the map, so this mark is taken once and the panel is never scanned for it again.
 HIGHEST_PANEL_ID = Table("highest_panel_id", {"ssn_id": "bigint"})
+TAKEN_ID = "taken_id"
 
 
 def _highest_panel_id(store: Warehouse) -> DataFrame:
@@ -34,24 +35,42 @@ def _refuse_taken_ids(store: Warehouse, panel: DataFrame) -> None:
         raise KeyViolation(f"{taken} ids of the starting panel were since given to other people")
 
 
-def register_people(store: Warehouse, hashes: DataFrame) -> DataFrame:
-    """Give every unseen ``ssn`` an id, store the extended map, and return all of it.
+def _extend_map(store: Warehouse, hashes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Store and return ids for the hashes that ``candidates``, a part of the map, lack.
 
     The map is stored before any table uses the new ids, so a restarted load finds them again.
-    Whichever job asks, new ids lie above those of the map and of the panel.
+    Whichever job asks, new ids lie above those of the map and of the panel. An id that is known to
+    be taken is noted, so that the search for the highest skips all files of older ones.
     """
-    known = store.read_or_start(PERSON_IDS)
-    last_id = highest_id(known, _highest_panel_id(store))
+    known, taken = store.read_or_start(PERSON_IDS), store.noted(TAKEN_ID)
+    last_id = max(highest_id(known.filter(f"ssn_id > {taken}"), _highest_panel_id(store)), taken)
     if last_id and not (store.has(PERSON_IDS) or store.can_start(PERSON_IDS)):
         raise FileNotFoundError(f"ids are in use, but {store.source} has no {PERSON_IDS.name}")
-    fresh = new_identities(hashes, known, last_id)
-    if store.has(PERSON_IDS):
-        store.append(PERSON_IDS, fresh)
-    else:
+    fresh = new_identities(hashes, candidates, last_id)
+    if not store.has(PERSON_IDS):
         store.replace(PERSON_IDS, known.unionByName(fresh))
+    elif not fresh.isEmpty():
+        store.append(PERSON_IDS, fresh)
+    if last_id > taken:
+        store.note(TAKEN_ID, last_id)
+    return fresh
+
+
+def register_people(store: Warehouse, hashes: DataFrame) -> DataFrame:
+    """Give every unseen ``ssn`` an id, store the extended map, and return all of it."""
+    _extend_map(store, hashes, store.read_or_start(PERSON_IDS))
     return store.read(PERSON_IDS)
 
 
+def register_delivery(store: Warehouse, hashes: DataFrame) -> DataFrame:
+    """Do the same for a small share of all people, and return their part of the map.
+
+    The map is scanned once, and only rows that may belong to ``hashes`` are kept and shuffled.
+    """
+    candidates = checkpoint(thin_to_keys(store.read_or_start(PERSON_IDS), hashes, "ssn"))
+    return candidates.unionByName(_extend_map(store, hashes, candidates))
+
+
 def assign_person_ids(
     spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:

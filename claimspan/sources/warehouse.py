@@ -3,16 +3,20 @@
 Tables are written, audited, then published: new content goes to ``_staging``, has its key checked
 there, and only then takes the place of the old. A run that stops while publishing leaves the
 checked content in ``_approved``, and the next run finishes the swap. One writer at a time.
+
+A warehouse may be stored by person. Every table with the person in its key is then written in the
+same buckets, whichever job writes it, so that such tables can be joined without a shuffle.
 """
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators.keys import check_key
-from claimspan.runtime import broadcast_if_small, checkpoint, new_folder, small_table
+from claimspan.runtime import checkpoint, new_folder, small_table
 from claimspan.sources.files import STAGING, Folder, unique_stamp
 from claimspan.sources.tables import Source, Table, source_folders
 
@@ -22,14 +26,25 @@ _APPROVED_TABLES = "_approved/tables"
 _APPROVED_PARTITIONS = "_approved/partitions"
 _APPROVED_FILES = "_approved/files"
 _RETIRED_LIST = "_retired"
+_NOTES = "_notes"
 
 # The column that tells which of a table's files a row is stored in.
 FILE = "_file"
+PERSON = "ssn_id"
+
+# Reads staged rows, and raises if they must not be published.
+Audit = Callable[[DataFrame], None]
+
 
+def located(stored: DataFrame, table: Table) -> DataFrame:
+    """Rows as read from a table's files, each with the ``FILE`` that it is stored in."""
+    file = F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
+    return stored.withColumn(FILE, file)
 
-def files_of(located: DataFrame) -> list[str]:
-    """The files that hold these rows. They are never more than Spark lists to scan the table."""
-    return sorted(name for (name,) in located.select(FILE).distinct().collect())
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files of some ``located`` rows: never more than Spark lists to scan the table."""
+    return sorted(name for (name,) in rows.select(FILE).distinct().collect())
 
 
 class Warehouse:
@@ -44,8 +59,38 @@ class Warehouse:
         self.folder = Folder(spark, folder or new_folder(spark, "warehouse"))
         if any(map(self.folder.is_same_as, source_folders(spark, source))):
             raise ValueError(f"the warehouse must be another folder than the source {source}")
+        self.buckets = self.noted("buckets")
         self._publish_approved()
 
+    def as_source(self) -> list[str]:
+        """A source in which the warehouse's tables hide those that it started from."""
+        return [self.folder.root, *(x.root for x in source_folders(self.spark, self.source))]
+
+    def store_by_person(self, buckets: int) -> None:
+        """Fix the number of buckets of a new warehouse for good."""
+        self.note("buckets", buckets)
+        self.buckets = buckets
+
+    def is_bucketed(self, table: Table) -> bool:
+        """Whether the table is stored by person."""
+        return self.buckets > 0 and PERSON in table.key
+
+    def note(self, name: str, number: int) -> None:
+        """Keep a number for later runs. A stop may leave none, but never a wrong one."""
+        staged = f"{STAGING}/{name}-{unique_stamp()}"
+        self.folder.write_text(staged, str(number))
+        self.folder.set_aside(f"{_NOTES}/{name}")
+        self.folder.move(staged, f"{_NOTES}/{name}")
+
+    def noted(self, name: str) -> int:
+        """The number that was last noted under a name, or 0."""
+        note = f"{_NOTES}/{name}"
+        return int(self.folder.read_text(note)) if self.folder.holds(note) else 0
+
+    def qualified(self, name: str) -> str:
+        """A table's name in SQL. This warehouse has no schema of its own."""
+        return f"`{name}`"
+
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
         return self.folder.holds(table.file_name)
@@ -56,11 +101,10 @@ class Warehouse:
 
     def read_located(self, table: Table) -> DataFrame:
         """The table's rows, each with the ``FILE`` that it is stored in."""
-        file = F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
-        return self.read(table).withColumn(FILE, file)
+        return located(self.read(table), table)
 
     def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's files."""
+        """The rows in some of the table's files or partition folders."""
         if not files:
             return small_table(self.spark, [], table.schema)
         root = self.folder.path(table.file_name)
@@ -80,41 +124,61 @@ class Warehouse:
         return small_table(self.spark, [], table.schema)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, creating it if it is missing."""
-        self._writer(table, rows).mode("append").parquet(self.folder.path(table.file_name))
+        """Add rows to the table, creating it if it is missing.
+
+        A table that is stored by person takes them through staging, unless they break its key.
+        """
+        if not self.is_bucketed(table):
+            self._writer(table, rows).mode("append").parquet(self.folder.path(table.file_name))
+            self._changed(table)
+        elif self.has(table):
+            key, rows = list(table.key), checkpoint(rows)
+            taken = self.read(table).select(*key).join(rows, key, "left_semi")
+            check_key(taken.union(rows.select(*key)), key, table.name)
+            self.replace_files(table, [], rows)
+        else:
+            self.replace(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, unless they break its key."""
-        self._approve(table, rows, _APPROVED_TABLES)
+        self._approve(table, self._stage(table, rows), _APPROVED_TABLES)
         self._publish_table(table.file_name)
+        self._changed(table)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, file_rows: int = 0, audit: Audit | None = None
+    ) -> None:
+        """Swap in the partitions that ``rows`` fill, unless they break the key; keep the rest.
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Swap in the partitions that ``rows`` fill, unless they break the key; keep the rest."""
+        With ``file_rows``, a task starts a new file after that many. ``audit`` may stop the swap.
+        """
         if not self.has(table):
             return self.replace(table, rows)
         self._check_layout(table)
-        self._approve(table, rows, _APPROVED_PARTITIONS)
+        staged = self._stage(table, rows, file_rows)
+        if audit:
+            audit(self._read(table, staged))
+        self._approve(table, staged, _APPROVED_PARTITIONS)
         self._publish_partitions(table.file_name)
+        self._changed(table)
 
-    def replace_files(self, table: Table, files: Sequence[str], rows: DataFrame) -> None:
+    def replace_files(self, table: Table, files: Sequence[str], rows: DataFrame) -> list[str]:
         """Put ``rows`` in the place of some files, unless they break the key; keep all others.
 
-        The caller makes sure that no other file holds a key of ``rows``.
+        The caller makes sure that no other file holds a key of ``rows``. Returns the partition
+        folders that gained files.
         """
         self._check_layout(table)
-        self._approve(table, rows, _APPROVED_FILES, retired=files)
+        staged = self._stage(table, rows)
+        grown = self.folder.children(staged) if table.partition_by else []
+        self.folder.write_text(f"{staged}/{_RETIRED_LIST}", "\n".join(files))
+        self._approve(table, staged, _APPROVED_FILES)
         self._publish_files(table.file_name)
+        self._changed(table)
+        return grown
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` in place of those with their keys, rewriting only files that hold one."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        key, rows = list(table.key), checkpoint(rows)
-        replaced = self.read_located(table).select(*key, FILE).join(rows, key, "left_semi")
-        replaced = broadcast_if_small(replaced)
-        files = files_of(replaced)
-        kept = self.read_files(table, files).join(replaced, key, "left_anti")
-        self.replace_files(table, files, kept.unionByName(rows.selectExpr(*table.columns)))
+    def _changed(self, table: Table) -> None:
+        """Called after each change, for a warehouse that keeps more than its folders."""
 
     def _read(self, table: Table, name: str) -> DataFrame:
         return table.read_parquet(self.spark, self.folder.path(name))
@@ -127,15 +191,30 @@ class Warehouse:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
 
-    def _approve(
-        self, table: Table, rows: DataFrame, approved: str, retired: Sequence[str] | None = None
-    ) -> None:
+    def _stage(self, table: Table, rows: DataFrame, file_rows: int = 0) -> str:
+        """Write the rows aside and check their key."""
         staged = f"{STAGING}/{table.name}-{unique_stamp()}"
-        self._writer(table, rows).parquet(self.folder.path(staged))
+        path = self.folder.path(staged)
+        if self.is_bucketed(table):
+            self._stage_buckets(table, rows, path)
+            return staged
+        options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        self._writer(table, rows).options(**options).parquet(path)
         if table.key:
-            check_key(self._read(table, staged), table.key, self.folder.path(staged))
-        if retired is not None:
-            self.folder.write_text(f"{staged}/{_RETIRED_LIST}", "\n".join(retired))
+            check_key(self._read(table, staged), table.key, path)
+        return staged
+
+    def _stage_buckets(self, table: Table, rows: DataFrame, path: str) -> None:
+        """Spark writes buckets only under a name. Dropping that name keeps the files."""
+        name = self.qualified(f"staged_{uuid.uuid4().hex}")
+        writer = self._writer(table, rows.repartition(self.buckets, PERSON))
+        writer.bucketBy(self.buckets, PERSON).sortBy(PERSON).saveAsTable(name, "parquet", path=path)
+        try:
+            check_key(self.spark.table(name), table.key, path)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _approve(self, table: Table, staged: str, approved: str) -> None:
         self.folder.move(staged, f"{approved}/{table.file_name}")
 
     def _publish_approved(self) -> None:

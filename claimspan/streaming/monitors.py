@@ -10,6 +10,7 @@ from claimspan.operators import claims_feed
 from claimspan.operators.claims_feed import BATCH
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.keys import stack
+from claimspan.sources.change_log import ChangeLog
 from claimspan.sources.tables import Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.streaming.inbox import Inbox, catch_up
@@ -30,8 +31,8 @@ _TOTALS = ["claimant_count", "recertified_count", "paid_count", "pay_sum"]
 WEEKLY_COUNTS = Table(
     "weekly_counts", {WEEK: "date", **dict.fromkeys([*_TOTALS, "delivery"], "bigint")}
 )
-CURRENT_SPELLS = Table(
-    "current_spells",
+SPELL_CHANGES = Table(
+    "spell_changes",
     {
         "ssn": "string",
         "spells": "array<struct<first_week: date, last_week: date, week_count: bigint>>",
@@ -70,14 +71,16 @@ def _contribution(versions: Column) -> list[Column]:
 def person_week_changes(certified: DataFrame) -> DataFrame:
     """For each person-week that a delivery touches, how much it changes the week's totals.
 
-    The stream's state is the person-week's few distinct versions. Each is stamped with the time of
-    its micro-batch, which a retry keeps, and so the versions that were there before stand out.
+    The stream's state is the person-week's few distinct versions. One that is delivered again stops
+    at the first step, so a replay adds no state and changes nothing. A new one is stamped with its
+    micro-batch's time, which a retry keeps, and so the versions that were there before stand out.
     """
     version = F.struct(BATCH, "total_pay", F.current_timestamp().alias("arrived"))
     known = (
-        certified.select("ssn", WEEK, version.alias("version"))
+        certified.dropDuplicates(["ssn", WEEK, BATCH, "total_pay"])
+        .select("ssn", WEEK, version.alias("version"))
         .groupBy("ssn", WEEK)
-        .agg(F.collect_set("version").alias("versions"))
+        .agg(F.collect_list("version").alias("versions"))
     )
     earlier = F.filter("versions", lambda version: version["arrived"] != F.current_timestamp())
     totals = zip(_TOTALS, _contribution(F.col("versions")), _contribution(earlier))
@@ -119,18 +122,17 @@ def stream_claimant_spells(
     """Track each claimant's unbroken runs of benefit weeks, late weeks closing earlier gaps.
 
     The stream's state is each person's set of weeks, which the calendar bounds however many
-    records they have. A delivery recomputes the spells of its own people only, and puts them in
-    the place of their old ones in a table that is always current.
+    records they have. A delivery recomputes the spells of its own people only, and adds them to a
+    log of changes without reading the spells of anyone else.
     """
     store = Warehouse(spark, warehouse)
+    spells = ChangeLog(store, SPELL_CHANGES)
     calendars = (
         claims_feed.certifications(inbox.records(spark))
         .groupBy("ssn")
         .agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
     )
     updates = calendars.select("ssn", unbroken_runs("weeks").alias("spells"))
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: store.upsert(CURRENT_SPELLS, changed)
-    )
+    writer = updates.writeStream.outputMode("update").foreachBatch(spells.add)
     catch_up(writer, store, "stream_claimant_spells", state_partitions)
-    return store.read_or_start(CURRENT_SPELLS).select("ssn", F.inline("spells"))
+    return spells.read().select("ssn", F.inline("spells"))
