@@ -73,10 +73,10 @@ def suppress_with_total(
     )
 
 
-def suppress_with_margins(
+def hiding_rounds(
     cells: DataFrame, table: Sequence[str], row: str, column: str, min_units: int = MIN_PEOPLE
 ) -> DataFrame:
-    """Protect two-way tables that are published with both margins.
+    """Choose the cells to hide in two-way tables that are published with both margins.
 
     Step 0 hides the small cells. In each later step, every row and column with a lone hidden cell
     hides its smallest visible one, until none is left. ``hidden_round`` is the step that hid a
@@ -90,7 +90,15 @@ def suppress_with_margins(
         hidden_round = F.coalesce("hidden_round", F.when(is_cover, step))
         cells = checkpoint(cells.repartition(*table).withColumn("hidden_round", hidden_round))
         if cells.filter(F.col("hidden_round") == step).isEmpty():
-            return cells.withColumn(COUNT, F.when(~hidden, F.col(COUNT)))
+            return cells
+
+
+def suppress_with_margins(
+    cells: DataFrame, table: Sequence[str], row: str, column: str, min_units: int = MIN_PEOPLE
+) -> DataFrame:
+    """Blank the count of every cell that ``hiding_rounds`` chooses."""
+    chosen = hiding_rounds(cells, table, row, column, min_units)
+    return chosen.withColumn(COUNT, F.when(F.isnull("hidden_round"), F.col(COUNT)))
 
 
 def combine_small(

@@ -1,15 +1,21 @@
-"""The last gate before release: exports are checked, then written apart from their head counts."""
+"""The last gate before release: exports are checked, then published as one numbered request."""
 
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.operators.keys import stack
-from claimspan.sources.csv_files import write_reports
+from claimspan.runtime import new_folder, small_table
+from claimspan.sources.bundles import Bundle
+from claimspan.sources.csv_files import write_new_reports
+
+REQUEST = "request"
+# What names a released number across all exports.
+CELL = ["export_name", "cell"]
 
 # Columns that identify a person or an employer.
 IDENTIFIERS = frozenset(
@@ -35,7 +41,8 @@ class Export:
 
     The export file shows ``labels`` and ``values`` of ``rows``. Wherever a value is shown, each
     of ``counts`` must reach the threshold, and each of ``counts_or_zero`` must do so or be 0.
-    ``support`` goes to a separate file, as evidence for whoever approves the release.
+    ``support`` goes to a separate file, as evidence for whoever approves the release. ``members``
+    can list the ``labels`` and ``ssn_id`` of everyone whom the first of the counts includes.
     """
 
     name: str
@@ -45,6 +52,20 @@ class Export:
     counts: Sequence[str]
     support: DataFrame
     counts_or_zero: Sequence[str] = ()
+    members: Callable[[], DataFrame] | None = None
+
+    def cell(self) -> list[Column]:
+        """The ``CELL`` of a row that has the export's labels."""
+        return [F.lit(self.name).alias(CELL[0]), F.concat_ws("|", *self.labels).alias(CELL[1])]
+
+    def cell_members(self) -> DataFrame:
+        """The ``members`` by their ``CELL``."""
+        return self.members().dropna(subset=list(self.labels)).select(*self.cell(), "ssn_id")
+
+    def without(self, cells: DataFrame) -> "Export":
+        """The same export, less the rows of some cells. Its support stays whole."""
+        kept = self.rows.select("*", *self.cell()).join(cells, CELL, "left_anti")
+        return replace(self, rows=kept.drop(*CELL))
 
     def failing_rows(self, min_units: int) -> DataFrame:
         """The rows that show a value without enough units behind it."""
@@ -61,7 +82,11 @@ def write_exports(
     min_units: int,
     more_support: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Write ``export/<name>`` and ``support/<name>`` for each export, or nothing if any fails."""
+    """Publish the next request in ``output`` in one step, or nothing if any export fails.
+
+    It holds ``export/<name>`` and ``support/<name>`` for each export, and a manifest of its files.
+    Earlier requests are never touched, so the highest number is always a whole one.
+    """
     for export in exports:
         if shown := IDENTIFIERS.intersection([*export.labels, *export.values]):
             raise UnsafeRelease(f"{export.name} would show {', '.join(sorted(shown))}")
@@ -74,4 +99,13 @@ def write_exports(
     for export in exports:
         shown = export.rows.select(*export.labels, *export.values)
         files[f"export/{export.name}"] = shown.orderBy(*export.labels)
-    write_reports(spark, output, files)
+    facts = {"threshold": min_units, "exports": [export.name for export in exports]}
+    write = partial(write_new_reports, spark, files)
+    Bundle.publish(spark, output or new_folder(spark, "requests"), REQUEST, write, facts)
+
+
+def verify_request(spark: SparkSession, output: str) -> DataFrame:
+    """Check each file of a request, or of the latest in a folder, against its manifest."""
+    states = Bundle.find(spark, output, REQUEST).file_states()
+    files = [{"file": file, "state": state} for file, state in states.items()]
+    return small_table(spark, files, "file string, state string")

@@ -1,18 +1,25 @@
 """The numbers that leave the secure environment as files, singly or as one package."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspan.functions.dates import week_number
 from claimspan.functions.recodes import employer_size_band
 from claimspan.operators import cross_section, disclosure
 from claimspan.operators.charts import top_group_trends
 from claimspan.operators.cohorts import exit_curves
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.crosswalks import INDUSTRY, at_level, attach_industry, attach_region
+from claimspan.operators.crosswalks import (
+    INDUSTRY,
+    at_level,
+    attach_industry,
+    attach_region,
+    by_industry,
+)
 from claimspan.operators.disclosure import COUNT, suppress_small
 from claimspan.operators.keys import stack
 from claimspan.operators.subgroups import NAMED_GROUPS, by_dimension
@@ -29,9 +36,16 @@ QUARTILES = {"fuzzy_q1": 0.25, "fuzzy_med": 0.5, "fuzzy_q3": 0.75}
 PERCENTILE_TOLERANCE = 0.001
 
 
-def _count_export(name: str, counts: DataFrame, labels: Sequence[str], min_people: int) -> Export:
+def _count_export(
+    name: str,
+    counts: DataFrame,
+    labels: Sequence[str],
+    min_people: int,
+    members: Callable[[], DataFrame],
+) -> Export:
     safe = checkpoint(suppress_small(counts.dropna(subset=INDUSTRY), min_people))
-    return Export(name, safe, labels, [COUNT], [COUNT], support=safe.select(*labels, COUNT))
+    support = safe.select(*labels, COUNT)
+    return Export(name, safe, labels, [COUNT], [COUNT], support, members=members)
 
 
 def _industry_exports(
@@ -39,12 +53,21 @@ def _industry_exports(
 ) -> list[Export]:
     counts = state_and_industry_counts(spark, source, since)
     state, industries = at_level(counts, "state"), at_level(counts, "industry")
-    at_peak = industries.filter(F.col(WEEK) == cross_section.peak_week(state))
+    is_peak = F.col(WEEK) == cross_section.peak_week(state)
+    at_peak = industries.filter(is_peak)
     largest = top_group_trends(industries, cross_section.peak_weeks(state), INDUSTRY)
     trends = cross_section.complete_weeks(largest, among=state)
+
+    def members() -> DataFrame:
+        claims = read_regular_claims(spark, source, since)
+        return by_industry(claims, INDUSTRY_GROUPS.read(spark, source))
+
+    def peak_members() -> DataFrame:
+        return members().filter(is_peak)
+
     return [
-        _count_export("industry_counts", at_peak, [INDUSTRY], min_people),
-        _count_export("industry_trends", trends, [INDUSTRY, WEEK], min_people),
+        _count_export("industry_counts", at_peak, [INDUSTRY], min_people, peak_members),
+        _count_export("industry_trends", trends, [INDUSTRY, WEEK], min_people, members),
     ]
 
 
@@ -61,15 +84,23 @@ def _fuzzy_median_export(
             (F.col("fuzzy_med_gap") <= PERCENTILE_TOLERANCE).alias("equals_true_median"),
         )
     )
-    support = safe.drop("fuzzy_med")
-    return Export("fuzzy_median", safe, [WEEK], ["fuzzy_med"], ["number_individuals"], support)
+    return Export(
+        "fuzzy_median",
+        safe,
+        labels=[WEEK],
+        values=["fuzzy_med"],
+        counts=["number_individuals"],
+        support=safe.drop("fuzzy_med"),
+        members=lambda: claims.dropna(subset="total_pay"),
+    )
 
 
 def _exit_rate_export(
     spark: SparkSession, source: Source, entry_weeks: Sequence[date], min_people: int
 ) -> Export:
-    curve = exit_curves(read_entry_cohort(spark, source, entry_weeks))
-    safe = checkpoint(disclosure.safe_proportions(curve, min_people))
+    cohort = read_entry_cohort(spark, source, entry_weeks)
+    safe = checkpoint(disclosure.safe_proportions(exit_curves(cohort), min_people))
+    first_and_own_week = F.explode(F.array(F.lit(1), week_number()))
     return Export(
         "exit_rates",
         safe,
@@ -78,6 +109,7 @@ def _exit_rate_export(
         counts=[COUNT, "cohort_start_pop"],
         counts_or_zero=["total_exits"],
         support=safe.select("week_number", COUNT, "total_exits", "cohort_start_pop"),
+        members=lambda: cohort.withColumn("week_number", first_and_own_week),
     )
 
 
@@ -86,10 +118,22 @@ def _county_rate_export(
 ) -> Export:
     # A map draws an unknown labour force as rate 0, but a released rate must be a true one.
     true_rate = F.try_divide(COUNT, f"labor_force_{year}")
-    counties = peak_county_rates(spark, source, since, year).drop("peak_week")
-    rates = checkpoint(counties.withColumn("claimant_rate", true_rate))
-    masked = disclosure.mask_small(rates, ["claimant_rate"], min_people)
-    return Export("county_rates", masked, ["county_fips_code"], ["claimant_rate"], [COUNT], rates)
+    counties = checkpoint(peak_county_rates(spark, source, since, year))
+    rates = counties.withColumn("claimant_rate", true_rate).drop("peak_week")
+
+    def members() -> DataFrame:
+        peak_week = counties.agg(F.max("peak_week")).scalar()
+        return read_regular_claims(spark, source, since).filter(F.col(WEEK) == peak_week)
+
+    return Export(
+        "county_rates",
+        disclosure.mask_small(rates, ["claimant_rate"], min_people),
+        labels=["county_fips_code"],
+        values=["claimant_rate"],
+        counts=[COUNT],
+        support=rates,
+        members=members,
+    )
 
 
 def package_exports(
@@ -117,8 +161,7 @@ def released_numbers(exports: Sequence[Export]) -> DataFrame:
     """One row per number that the exports show, with the head count behind it."""
     numbers = [
         export.rows.select(
-            F.lit(export.name).alias("export_name"),
-            F.concat_ws("|", *export.labels).alias("cell"),
+            *export.cell(),
             F.col(export.values[0]).cast("double").alias("value"),
             F.col(export.counts[0]).alias("people"),
         )

@@ -1,27 +1,27 @@
 """The whole weekly run: load, release, and tell what changed."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspan.plans.loading.claims import run_claims_load
-from claimspan.plans.release.exports import write_exports
+from claimspan.plans.release.exports import CELL, write_exports
 from claimspan.plans.release.package import package_exports, released_numbers
 from claimspan.runtime import checkpoint
-from claimspan.sources.tables import Source, Table, source_folders
+from claimspan.sources.tables import Source, Table
 from claimspan.sources.warehouse import Warehouse
 from claimspan.study import LOAD_DATE, MIN_PEOPLE
 
-CELL = ["export_name", "cell"]
 # Values that differ by no more than this differ only by the order of a sum.
 REVISION_TOLERANCE = 1e-9
 
-
-def numbers_before(load_date: date) -> Table:
-    """The releasable numbers of the panel as it stood before that day's load."""
-    columns = {"export_name": "string", "cell": "string", "value": "double", "people": "bigint"}
-    return Table(f"numbers_before_{load_date:%Y%m%d}", columns)
+# The releasable numbers as they stood before a run's load. Only an unfinished run leaves them.
+NUMBERS_BEFORE = Table(
+    "numbers_before",
+    {"export_name": "string", "cell": "string", "value": "double", "people": "bigint"},
+)
 
 
 def compare_releases(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -50,16 +50,17 @@ def release_revisions(
 ) -> DataFrame:
     """Load the new batches, rebuild the export request, and show which released numbers changed.
 
-    The earlier numbers are stored before the load, so a restart still compares with them. A
-    difference between two releases can be about one person, so the list goes to ``support``.
+    The earlier numbers are stored before the load and kept until the request is published, so a
+    restart still compares with them and the next run does not. A difference between two releases
+    can be about one person, so the list goes to ``support``.
     """
     store = Warehouse(spark, warehouse, source)
-    tables = [store.folder.root, *(folder.root for folder in source_folders(spark, source))]
-    baseline = numbers_before(load_date)
-    if not store.has(baseline):
-        store.replace(baseline, released_numbers(package_exports(spark, tables, min_people)))
+    current_exports = partial(package_exports, spark, store.as_source(), min_people)
+    if not store.has(NUMBERS_BEFORE):
+        store.replace(NUMBERS_BEFORE, released_numbers(current_exports()))
     run_claims_load(store, load_date)
-    exports = package_exports(spark, tables, min_people)
-    revisions = checkpoint(compare_releases(store.read(baseline), released_numbers(exports)))
+    exports = current_exports()
+    revisions = checkpoint(compare_releases(store.read(NUMBERS_BEFORE), released_numbers(exports)))
     write_exports(spark, output, exports, min_people, {"revisions": revisions})
+    store.folder.set_aside(NUMBERS_BEFORE.file_name)
     return revisions

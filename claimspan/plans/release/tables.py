@@ -79,6 +79,15 @@ def secondary_suppression(
     return protected.withColumnRenamed("total", "week_total")
 
 
+def regional_industry_counts(
+    spark: SparkSession, source: Source, since: date, state: str
+) -> DataFrame:
+    """The cells of the weekly region-by-industry tables, before any is hidden."""
+    claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
+    placed = within_regions(by_industry(claims, groups), COUNTY_REGIONS.read(spark, source), state)
+    return weekly_counts(placed, ["region", INDUSTRY])
+
+
 def two_way_suppression(
     spark: SparkSession,
     source: Source,
@@ -88,9 +97,7 @@ def two_way_suppression(
     state: str = HOME_STATE,
 ) -> DataFrame:
     """Weekly region-by-industry counts in which no single margin gives a hidden cell away."""
-    claims, groups = read_regular_claims(spark, source, since), INDUSTRY_GROUPS.read(spark, source)
-    placed = within_regions(by_industry(claims, groups), COUNTY_REGIONS.read(spark, source), state)
-    counts = weekly_counts(placed, ["region", INDUSTRY])
+    counts = regional_industry_counts(spark, source, since, state)
     protected = disclosure.suppress_with_margins(counts, [WEEK], "region", INDUSTRY, min_people)
     return protected.select(WEEK, "region", INDUSTRY, "hidden_round", COUNT)
 
