@@ -36,6 +36,11 @@ def index_column(category: str) -> str:
     return f"_{category}_index"
 
 
+def settled_number(number: str) -> str:
+    """SQL for a numeric feature as models see it."""
+    return f"round(coalesce({number}, 0), {NUMBER_DIGITS})"
+
+
 def _level_position(category: str, levels: Sequence[str]) -> Column:
     """The place of the row's level from 1, or 0 for one that training never saw."""
     known = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
@@ -80,7 +85,7 @@ class Features:
         A missing number counts as 0, the mean of a standardised one, and a level that training
         never saw counts as its category's first.
         """
-        settled = {x: F.expr(f"round(coalesce({x}, 0), {NUMBER_DIGITS})") for x in self.numbers}
+        settled = {x: F.expr(settled_number(x)) for x in self.numbers}
         return rows.withColumns(settled).select("*", *self._indexes)
 
     def as_vectors(self, rows: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ from claimspan.sources.tables import Source
 from claimspan.study import OUTREACH_SHARE, SCORE_THRESHOLD, SEED
 
 
-def _train_and_test(
+def train_and_test(
     spark: SparkSession, source: Source, spec: FeatureSpec, model_table: str | None
 ) -> tuple[TrainingSet, DataFrame]:
+    """The earlier cohort laid out for fitting, and the later cohort's rows."""
     if model_table:
         table = read_model_table(spark, model_table, spec)
     else:
@@ -90,7 +91,7 @@ def logistic_scores(
     model_table: str | None = None,
 ) -> DataFrame:
     """Score and classify by logistic regression, and save the confusion matrix and baselines."""
-    training, test = _train_and_test(spark, source, spec, model_table)
+    training, test = train_and_test(spark, source, spec, model_table)
     scores = checkpoint(Logistic.fit(training).score(test).select("ssn_id", "label", SCORE))
     ranked = evaluation.rank_scores(scores, by=[])
     files = {
@@ -109,7 +110,7 @@ def logistic_coefficients(
     model_table: str | None = None,
 ) -> DataFrame:
     """The logistic regression's estimates and their significance."""
-    training, _ = _train_and_test(spark, source, spec, model_table)
+    training, _ = train_and_test(spark, source, spec, model_table)
     return Logistic.fit(training).coefficients()
 
 
@@ -126,7 +127,7 @@ def logistic_fit_summary(
     There is no row, and no file, unless the training rows have both labels.
     """
     try:
-        training, _ = _train_and_test(spark, source, spec, model_table)
+        training, _ = train_and_test(spark, source, spec, model_table)
         fit = Logistic.fit(training.with_both_labels())
     except NothingToLearn:
         return small_table(spark, [], logistic.SUMMARY_SCHEMA)
@@ -147,7 +148,7 @@ def tree_scores(
     model_table: str | None = None,
 ) -> DataFrame:
     """Score with a classification tree, showing each leaf, and save the precision-recall curve."""
-    training, test = _train_and_test(spark, source, spec, model_table)
+    training, test = train_and_test(spark, source, spec, model_table)
     scored = Tree.fit(training, seed, depth).score(test)
     scores = checkpoint(
         scored.select("ssn_id", "label", "leaf_id", "leaf_rows", "leaf_positives", SCORE)
@@ -167,7 +168,7 @@ def tree_nodes(
     model_table: str | None = None,
 ) -> DataFrame:
     """Lay out the classification tree as a table of nodes with readable splits."""
-    training, _ = _train_and_test(spark, source, spec, model_table)
+    training, _ = train_and_test(spark, source, spec, model_table)
     return Tree.fit(training, seed, depth).node_table(spark)
 
 
@@ -182,7 +183,7 @@ def tree_complexity(
     model_table: str | None = None,
 ) -> DataFrame:
     """Choose the tree's size from its training and cross-validated error per number of splits."""
-    training, _ = _train_and_test(spark, source, spec, model_table)
+    training, _ = train_and_test(spark, source, spec, model_table)
     return tree_size.size_table(training, folds, seed, depth)
 
 
@@ -196,7 +197,7 @@ def forest_scores(
     model_table: str | None = None,
 ) -> DataFrame:
     """Score and rank the later cohort with a random forest of 500 trees."""
-    training, test = _train_and_test(spark, source, spec, model_table)
+    training, test = train_and_test(spark, source, spec, model_table)
     scored = Forest.fit(training, seed, depth).score(test)
     scores = checkpoint(scored.select("ssn_id", "label", SCORE))
     return evaluation.rank_scores(scores, by=[]).selectExpr(*scores.columns, "rank AS score_rank")
@@ -212,7 +213,7 @@ def forest_importance(
     model_table: str | None = None,
 ) -> DataFrame:
     """Rank the features by how much the random forest's splits on them reduce its error."""
-    training, _ = _train_and_test(spark, source, spec, model_table)
+    training, _ = train_and_test(spark, source, spec, model_table)
     return Forest.fit(training, seed, depth).importances(spark)
 
 
@@ -226,5 +227,5 @@ def forest_permutation_importance(
     model_table: str | None = None,
 ) -> DataFrame:
     """Show how much the forest's error on the later cohort grows when each feature is shuffled."""
-    training, test = _train_and_test(spark, source, spec, model_table)
+    training, test = train_and_test(spark, source, spec, model_table)
     return error_increase(Forest.fit(training, seed, depth), test, training.features.names, seed)
