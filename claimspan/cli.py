@@ -11,7 +11,9 @@ from types import NoneType, UnionType
 from typing import Any
 
 from claimspan import plans, streaming
-from claimspan.plans.prediction import entrants
+from claimspan.plans.loading import named
+from claimspan.plans.prediction import entrants, saved
+from claimspan.plans.release import audits, exports
 from claimspan.runtime import session_builder
 from claimspan.sources import database
 from claimspan.sources.csv_files import write_reports
@@ -19,9 +21,15 @@ from claimspan.sources.csv_files import write_reports
 JOBS = {name: getattr(module, name) for module in [plans, streaming] for name in module.__all__}
 COMMANDS = {
     **JOBS,
+    "audit_panels": audits.audit_panels,
+    "query_warehouse": named.query_warehouse,
+    "release_update": audits.release_update,
+    "score_cohort": saved.score_cohort,
     "score_entrants": entrants.score_entrants,
     "sql": database.sql,
     "train_entry_model": entrants.train_entry_model,
+    "train_models": saved.train_models,
+    "verify_request": exports.verify_request,
 }
 
 

@@ -1,9 +1,10 @@
-"""The batch jobs. Each takes a session and the folder of source tables, and returns a DataFrame.
+"""The batch jobs. Each takes a session and the folder of its input, and returns a DataFrame.
 
 Jobs that save files also take an ``output`` or ``warehouse`` folder. Without one they write to a
 new folder under ``spark.checkpoint.dir`` and log its path.
 """
 
+from claimspan.plans.cohorts.exhaustion import benefit_exhaustion_report
 from claimspan.plans.cohorts.exits import (
     cohort_exit_report,
     cohort_population_by_region,
@@ -49,6 +50,7 @@ from claimspan.plans.loading.analysis import (
 )
 from claimspan.plans.loading.audits import (
     benefit_year_calendar,
+    calendar_gaps,
     claim_sequences,
     conform_claims,
     latest_certification,
@@ -59,7 +61,9 @@ from claimspan.plans.loading.audits import (
     weekly_grain_check,
 )
 from claimspan.plans.loading.claims import load_claims
+from claimspan.plans.loading.named import named_warehouse
 from claimspan.plans.loading.people import assign_person_ids
+from claimspan.plans.loading.upkeep import compact_panel, csv_type_audit
 from claimspan.plans.loading.wages import annual_wages, load_wages, wage_key_violations
 from claimspan.plans.prediction.entrants import score_new_entrants
 from claimspan.plans.prediction.models import (
@@ -75,6 +79,13 @@ from claimspan.plans.prediction.models import (
     tree_nodes,
     tree_scores,
 )
+from claimspan.plans.prediction.saved import score_saved_models
+from claimspan.plans.release.audits import (
+    audited_suppression,
+    release_differencing_audit,
+    safe_release_update,
+    suppression_audit,
+)
 from claimspan.plans.release.models import dummy_counts, logistic_release, model_release_package
 from claimspan.plans.release.package import (
     employer_payroll_release,
@@ -135,16 +146,20 @@ __all__ = [
     "approx_pay_percentiles",
     "assign_person_ids",
     "attribute_changes",
+    "audited_suppression",
+    "benefit_exhaustion_report",
     "benefit_year_calendar",
     "biweekly_exit_rates",
     "build_analysis_table",
     "build_model_table",
+    "calendar_gaps",
     "chart_tables",
     "claim_sequences",
     "claimant_features",
     "cohort_exit_report",
     "cohort_population_by_region",
     "combine_small_groups",
+    "compact_panel",
     "compare_baselines",
     "compare_models",
     "conform_claims",
@@ -152,6 +167,7 @@ __all__ = [
     "county_rate_map",
     "cross_section_extract",
     "cross_section_report",
+    "csv_type_audit",
     "dummy_counts",
     "employer_payroll_release",
     "encode_categories",
@@ -181,6 +197,7 @@ __all__ = [
     "metrics_at_k",
     "missing_feature_values",
     "model_release_package",
+    "named_warehouse",
     "new_batches",
     "null_profile",
     "outreach_list",
@@ -199,20 +216,24 @@ __all__ = [
     "regional_subgroup_exits",
     "regional_top_occupations",
     "release_check",
+    "release_differencing_audit",
     "release_package",
     "release_revisions",
     "safe_exit_rates",
+    "safe_release_update",
     "safe_score_histogram",
     "sample_claimants",
     "sample_county_rates",
     "sample_weekly_estimates",
     "score_new_entrants",
+    "score_saved_models",
     "secondary_suppression",
     "spell_labels",
     "spending_coverage",
     "spending_lags",
     "stock_and_inflow",
     "suppress_small_cells",
+    "suppression_audit",
     "threshold_sweep",
     "top_counties_at_peak",
     "tree_complexity",

@@ -1,17 +1,22 @@
 """The steps of the claims load on their own, for looking at a delivery before it is merged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspan.functions.dates import week_number
+from claimspan.functions.dates import recurs_from, week_number
 from claimspan.operators import claims_feed
+from claimspan.operators.calendars import CALENDAR_WEEK, fill_weeks, rows_per_week
 from claimspan.operators.claims_feed import field
 from claimspan.operators.cross_section import WEEK, weekly_grain
+from claimspan.operators.keys import stack
 from claimspan.operators.merge import merge_outcomes
 from claimspan.plans.loading.claims import REJECTED_CLAIMS, read_batched_feed
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import CLAIM_WEEKS, CLAIMS_FEED, PERSON_IDS, Source
 from claimspan.sources.warehouse import Warehouse
+from claimspan.study import FIRST_TICK, TICK_DAYS
 
 
 class RowsUnaccountedFor(RuntimeError):
@@ -122,3 +127,27 @@ def weekly_grain_check(spark: SparkSession, source: Source) -> DataFrame:
     records = CLAIMS_FEED.read(spark, source).filter(claims_feed.has_person_week())
     feed = weekly_grain(claims_feed.conform(records, ["ssn", WEEK]), person="ssn")
     return panel.selectExpr("'panel' AS source", "*").union(feed.selectExpr("'feed'", "*"))
+
+
+def calendar_gaps(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_tick: date = FIRST_TICK,
+    tick_days: int = TICK_DAYS,
+) -> DataFrame:
+    """Lay the weeks and batches of the panel and the feed on an unbroken calendar, to find gaps.
+
+    Every Saturday from a series' first to its last has a row, and ``is_tick`` marks those that a
+    chart's axis labels. Of the feed, all usable records count, loaded or not.
+    """
+    feed = claims_feed.certifications(CLAIMS_FEED.read(spark, source))
+    tables = {"panel": CLAIM_WEEKS.read(spark, source), "feed": feed}
+    dates = [
+        rows.selectExpr(f"{WEEK} AS {name}_weeks", f"{claims_feed.BATCH} AS {name}_batches")
+        for name, rows in tables.items()
+    ]
+    series = stack([both.unpivot([], None, "series", "day") for both in dates])
+    calendar = fill_weeks(rows_per_week(series, "day", ["series"]), CALENDAR_WEEK, ["series"])
+    is_tick = recurs_from(CALENDAR_WEEK, first_tick, tick_days)
+    return calendar.fillna(0).withColumn("is_tick", is_tick)

@@ -24,7 +24,6 @@ from claimspan.runtime import checkpoint, checkpoint_together, new_folder, run_t
 from claimspan.sources.csv_files import REPORT_NULL, read_report, write_reports
 from claimspan.sources.tables import COUNTY_AREAS, COUNTY_REGIONS, INDUSTRY_GROUPS, Source
 
-TICK_DAYS = 14
 SUBGROUP = ["region", "dimension", "category"]
 
 
@@ -216,7 +215,7 @@ def annotated_claimant_trend(
         {
             "is_policy_week": F.col(WEEK) == policy_week,
             "is_peak": F.col(WEEK) == cross_section.peak_week(trend),
-            "is_tick": recurs_from(WEEK, first_tick, TICK_DAYS),
+            "is_tick": recurs_from(WEEK, first_tick, study.TICK_DAYS),
             "week_label": week_label(WEEK),
             "count_label": count_label("claimant_count"),
         }

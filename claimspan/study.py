@@ -15,8 +15,9 @@ ANALYSIS_START = date(2020, 1, 1)
 TREND_START = date(2020, 3, 7)
 LOAD_DATE = date(2021, 1, 19)
 
-# Chart marks: the first axis tick and the week of the stay-at-home order.
+# Chart marks: the first axis tick, the days between ticks, and the week of the stay-at-home order.
 FIRST_TICK = date(2020, 3, 14)
+TICK_DAYS = 14
 POLICY_WEEK = date(2020, 3, 21)
 
 # Entry Saturdays of the cohort that models learn from and of the one they are tested on.
