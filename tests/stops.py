@@ -1,5 +1,6 @@
 """Stopping a job between two of its writes, as a crash would."""
 
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -30,3 +31,16 @@ def stop_before_step(step: int):
         patch.object(Warehouse, "append", guarded(Warehouse.append)),
     ):
         yield
+
+
+def every_stop(job: Callable[[], object]) -> Iterator[int]:
+    """Stop a job before its first step, then before its second, and so on until it finishes."""
+    for step in count():
+        try:
+            with stop_before_step(step):
+                job()
+        except Stopped:
+            yield step
+        else:
+            assert step > 0, "the job took no step"
+            return

@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspan.plans.release.exports import REQUEST
 from claimspan.runtime import small_table
+from claimspan.sources.bundles import Bundle
 from claimspan.sources.tables import CLAIMS_FEED, SOURCE_TABLES, Table
 
 ARROW_TYPES = {
@@ -112,16 +114,28 @@ def saved_lines(folder: Path) -> list[str]:
     return [parts[0][0], *(line for part in parts for line in part[1:])]
 
 
+def latest_request(spark: SparkSession, output: Path) -> Path:
+    """The folder of the export request that was published last."""
+    return Path(Bundle.find(spark, str(output), REQUEST).root)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns and the same rows in any order; doubles may differ by rounding errors."""
     assert actual.column_names == expected.column_names
+    assert _date_columns(actual) == _date_columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def _date_columns(table: pa.Table) -> list[str]:
+    return [field.name for field in table.schema if field.type == pa.date32()]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    """Dates are compared as text, because the last week of 9999 ends beyond Python's calendar."""
+    columns = [x.cast(pa.string()) if x.type == pa.date32() else x for x in table.columns]
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> list[tuple]:

@@ -14,7 +14,15 @@ from claimspan.plans.definitions import sql_definition
 from claimspan.plans.release.exports import Export, UnsafeRelease, write_exports
 from claimspan.plans.release.models import safe_terms
 from claimspan.runtime import small_table
-from tests.support import claim_weeks, rows, run_sql, sample_data, saved_lines, write_source
+from tests.support import (
+    claim_weeks,
+    latest_request,
+    rows,
+    run_sql,
+    sample_data,
+    saved_lines,
+    write_source,
+)
 
 
 def table(spark, schema: str, *values):
@@ -120,7 +128,8 @@ def test_an_export_may_not_show_person_ids(spark, tmp_path):
 
 def test_the_package_keeps_head_counts_apart_and_follows_the_threshold(spark, tmp_path):
     released = plans.release_package(spark, sample_data("sf0.01"), str(tmp_path), min_people=25)
-    headers = {f"{f.parent.name}/{f.name}": saved_lines(f)[0] for f in tmp_path.glob("*/*")}
+    request = latest_request(spark, tmp_path)
+    headers = {f"{f.parent.name}/{f.name}": saved_lines(f)[0] for f in request.glob("*/*")}
     assert headers == {
         "export/county_rates": "county_fips_code,claimant_rate",
         "export/exit_rates": "week_number,exit_pct",
@@ -135,7 +144,7 @@ def test_the_package_keeps_head_counts_apart_and_follows_the_threshold(spark, tm
     }
     assert released.filter("people < 25").isEmpty()
     for name, count in rows(released.groupBy("export_name").count()):
-        lines = saved_lines(tmp_path / "export" / name)[1:]
+        lines = saved_lines(request / "export" / name)[1:]
         assert sum(not line.endswith("NA") for line in lines) == count
 
 
@@ -150,11 +159,12 @@ def test_a_released_regression_hides_the_terms_of_rare_levels_and_bases(spark, t
     rare = {f"{c['variable']}={c['level']}" for c in unsafe}
     rare |= {"(Intercept)"} if min(bases.values()) < 10 else set()
     terms = {term for (term,) in rows(released, "term")}
-    lines = saved_lines(tmp_path / "export" / "logistic_terms")
+    request = latest_request(spark, tmp_path)
+    lines = saved_lines(request / "export" / "logistic_terms")
     blank = {line.split(",")[0] for line in lines if line.endswith(",NA,NA,NA,NA")}
     assert blank == rare & terms and 0 < len(blank) < len(terms)
-    assert len(saved_lines(tmp_path / "support" / "logistic_terms")) == 1 + len(counts)
-    assert len(saved_lines(tmp_path / "support" / "variable_counts")) == 1 + 2 * 14
+    assert len(saved_lines(request / "support" / "logistic_terms")) == 1 + len(counts)
+    assert len(saved_lines(request / "support" / "variable_counts")) == 1 + 2 * 14
 
 
 @pytest.mark.parametrize(("base", "shown"), [(9, None), (10, 10)])
@@ -195,8 +205,9 @@ def test_a_model_package_counts_and_shows_the_rows_that_were_fitted_and_scored(s
     hits = sum(row.label for row in top)
     assert section("precision", "test") == {"top_tenth": (None, None, hits, hits / len(top))}
     assert section("coefficients", "train")["age_scaled"][3] > 0
-    assert saved_lines(out / "support" / "precision")[1:] == [f"test,{hits},{len(top)}"]
-    assert {folder.name: saved_lines(folder)[0] for folder in out.glob("export/*")} == {
+    request = latest_request(spark, out)
+    assert saved_lines(request / "support" / "precision")[1:] == [f"test,{hits},{len(top)}"]
+    assert {folder.name: saved_lines(folder)[0] for folder in request.glob("export/*")} == {
         "coefficients": "term,estimate,std_error,z_value,p_value",
         "precision": "split,precision",
         "score_histogram": "bin,lower_edge,people",

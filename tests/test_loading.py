@@ -13,6 +13,7 @@ from claimspan.operators.keys import KeyViolation, look_up_skewed
 from claimspan.plans.definitions import sql_definition
 from claimspan.plans.loading.analysis import SAMPLED_PEOPLE, analysis_table
 from claimspan.plans.loading.claims import PANEL, RAW_CLAIMS, REJECTED_CLAIMS, run_claims_load
+from claimspan.plans.loading.people import register_delivery
 from claimspan.plans.loading.wages import QUARTER_WAGES, REJECTED_WAGES
 from claimspan.sources.tables import (
     CLAIM_WEEKS,
@@ -190,6 +191,15 @@ def test_a_second_load_reads_and_rewrites_only_what_the_new_batch_touches(spark,
     assert rows(week, "ssn_id", "total_pay") == [(5, 100), (6, None), (7, 5)]
 
 
+def test_a_small_delivery_takes_only_its_own_rows_of_the_identity_map(spark, tmp_path):
+    people = [{"ssn_id": n, "ssn": f"p{n}"} for n in range(5_000)]
+    store = Warehouse(spark, str(tmp_path), write_source(tmp_path / "source", person_ids=people))
+    for new_id, newcomer in [(5_000, "ann"), (5_001, "bo")]:
+        hashes = frame(spark, PERSON_IDS, [{"ssn": "p7"}, {"ssn": newcomer}])
+        assert rows(register_delivery(store, hashes)) == [(7, "p7"), (new_id, newcomer)]
+    assert store.read(PERSON_IDS).count() == 5_002
+
+
 @pytest.mark.parametrize("order", list(permutations(ID_JOBS)))
 def test_no_new_person_gets_an_id_that_only_the_panel_knows(spark, tmp_path, order):
     source = small_source(tmp_path / "source", claim_weeks=STORED + claim_weeks(7, [9]))

@@ -1,15 +1,18 @@
 """Declared tables, CSV files, database scans and the warehouse."""
 
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 
 from claimspan.operators.keys import KeyViolation
 from claimspan.runtime import small_table
+from claimspan.sources.change_log import ChangeLog
 from claimspan.sources.csv_files import MULTI_LINE_SETTING, read_report, write_reports
 from claimspan.sources.database import Connection, read_sql_table
+from claimspan.sources.files import Folder
 from claimspan.sources.tables import CLAIMS_FEED, COUNTY_LABOR, MissingColumns, Table
-from claimspan.sources.warehouse import Warehouse
+from claimspan.sources.warehouse import Warehouse, files_of
 from tests.stops import Stopped, stop_before_step
 from tests.support import frame, largest_task, rows, saved_lines, write_table
 
@@ -60,6 +63,22 @@ def test_a_failed_rerun_leaves_all_earlier_reports_in_place(spark, tmp_path):
     assert [saved_lines(tmp_path / name)[1:] for name in ["first", "second"]] == [["1,1,old"]] * 2
 
 
+@pytest.mark.parametrize("failing", range(4))
+def test_a_failed_rename_puts_all_earlier_reports_back(spark, tmp_path, monkeypatch, failing):
+    old, new, moves, move = ledger(spark, (1, 1, "old")), ledger(spark), count(), Folder.move
+    write_reports(spark, str(tmp_path), {"first": old, "second": old})
+
+    def move_or_fail(*arguments):
+        if next(moves) == failing:
+            raise OSError("planned failure")
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", move_or_fail)
+    with pytest.raises(OSError, match="planned failure"):
+        write_reports(spark, str(tmp_path), {"first": new, "second": new})
+    assert [saved_lines(tmp_path / name)[1:] for name in ["first", "second"]] == [["1,1,old"]] * 2
+
+
 def test_a_large_csv_file_without_line_breaks_in_values_can_be_split(spark, configure, tmp_path):
     (tmp_path / "ledger.csv").write_text("id,day,note\n" + "1,2,three\n" * 1_000)
     configure("spark.sql.files.maxPartitionBytes", 2_000)
@@ -138,10 +157,33 @@ def test_an_interrupted_swap_ends_with_all_old_or_all_new_rows(spark, tmp_path,
 
 
 @pytest.mark.parametrize("step", range(5))
-def test_an_interrupted_upsert_ends_with_all_old_or_all_new_rows(spark, tmp_path, step):
+def test_an_interrupted_file_swap_ends_with_all_old_or_all_new_rows(spark, tmp_path, step):
     old, new = [(1, 1, "old"), (2, 1, "kept")], [(1, 1, "new"), (1, 2, "new")]
     store = Warehouse(spark, str(tmp_path))
     store.replace(LEDGER, ledger(spark, *old).coalesce(1))
+    files = files_of(store.read_located(LEDGER))
     with stop_before_step(step), pytest.raises(Stopped):
-        store.upsert(LEDGER, ledger(spark, *new))
+        store.replace_files(LEDGER, files, ledger(spark, *new, old[1]))
     assert rows(Warehouse(spark, str(tmp_path)).read(LEDGER)) == ([*new, old[1]] if step else old)
+
+
+def test_a_change_log_stays_in_few_files_without_reading_its_bulk(spark, tmp_path):
+    def log() -> ChangeLog:
+        return ChangeLog(Warehouse(spark, str(tmp_path)), Table("notes", LEDGER.columns, ("id",)))
+
+    expected = {n: (n, 0, str(n**5)) for n in range(2_000)}
+    log().add(ledger(spark, *expected.values()).coalesce(1), delivery=0)
+    (bulk,) = tmp_path.glob("notes.parquet/*/part-*")
+    content = bulk.read_bytes()
+    # The file is deliberately unreadable while the small deliveries arrive.
+    bulk.write_bytes(bytes(len(content)))
+    for delivery in range(1, 9):
+        expected[delivery % 3] = (delivery % 3, delivery, "changed")
+        changed = ledger(spark, expected[delivery % 3])
+        if delivery == 4:
+            with stop_before_step(5), pytest.raises(Stopped):
+                log().add(changed, delivery)
+        log().add(changed, delivery)
+        assert len(list(tmp_path.glob("notes.parquet/*/part-*"))) <= 4
+    bulk.write_bytes(content)
+    assert rows(log().read()) == sorted(expected.values())

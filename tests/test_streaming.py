@@ -97,7 +97,7 @@ def test_the_streamed_load_needs_no_occupation_crosswalk(spark, agency, tmp_path
     assert "occupation_codes" in caplog.text
 
 
-def test_a_one_row_delivery_changes_its_weeks_totals_by_one_row(spark, agency, monkeypatch):
+def test_one_new_row_updates_one_state_and_a_replay_none(spark, agency, monkeypatch):
     applied, apply_changes = [], monitors.apply_changes
 
     def note_and_apply(store, changes, delivery):
@@ -108,8 +108,9 @@ def test_a_one_row_delivery_changes_its_weeks_totals_by_one_row(spark, agency, m
     monkeypatch.setattr(monitors, "apply_changes", note_and_apply)
     agency.deliver([feed_record(f"p{n}", "20201219", "122620", total_pay="10") for n in range(50)])
     agency.deliver([feed_record("p0", "20201219", "010221", total_pay="3")])
+    agency.deliver([feed_record(f"p{n}", "20201219", "122620", total_pay="10") for n in range(50)])
     totals = streaming.stream_weekly_counts(spark, agency.inbox, agency.warehouse)
-    assert applied == [[(1, 0, 1, 10)] * 50, [(0, 1, 0, -7)]]
+    assert applied == [[(1, 0, 1, 10)] * 50, [(0, 1, 0, -7)], []]
     assert rows(totals) == [(date(2020, 12, 19), 50, 1, 493)]
 
 

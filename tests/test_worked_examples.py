@@ -3,17 +3,21 @@
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pytest import approx
 
 from claimspan import plans
 from claimspan.operators.keys import KeyViolation
+from claimspan.plans.release import revisions
+from tests.stops import Stopped
 from tests.support import (
     SPRING,
     SUMMER,
     claim_weeks,
     feed_record,
+    latest_request,
     rows,
     saved_lines,
     wage_record,
@@ -223,8 +227,9 @@ def test_payrolls_need_ten_employers_however_many_people_they_pay(spark, tables,
     source = tables(wage_feed=[*small, *large, wage_record("bo", "unpaid", None)])
     released = plans.employer_payroll_release(spark, source, str(tmp_path))
     assert rows(released) == [(1, "1-9", 11, approx(36))]
-    assert saved_lines(tmp_path / "export" / "employer_payroll")[1:] == ["1,1-9,36.0"]
-    assert saved_lines(tmp_path / "support" / "employer_payroll")[1:] == ["1,1-9,11", "1,10-99,1"]
+    request = latest_request(spark, tmp_path)
+    assert saved_lines(request / "export" / "employer_payroll")[1:] == ["1,1-9,36.0"]
+    assert saved_lines(request / "support" / "employer_payroll")[1:] == ["1,1-9,11", "1,10-99,1"]
 
 
 def test_weekly_medians_and_county_rates_are_written_without_small_cells(spark, tables, tmp_path):
@@ -233,7 +238,8 @@ def test_weekly_medians_and_county_rates_are_written_without_small_cells(spark,
     source = tables(claim_weeks=panel)
     plans.fuzzy_median_pay(spark, source, str(tmp_path))
     plans.masked_county_rates(spark, source, str(tmp_path))
-    assert {f"{f.parent.name}/{f.name}": saved_lines(f)[1:] for f in tmp_path.glob("*port/*")} == {
+    reports = tmp_path.glob("request-*/*port/*")
+    assert {f"{f.parent.name}/{f.name}": saved_lines(f)[1:] for f in reports} == {
         "export/fuzzy_median": ["2020-03-28,36.0"],
         "support/fuzzy_median": ["2020-03-28,11,false"],
         "export/county_rates": ["001,200,false,11,0.055", "003,200,true,NA,NA"],
@@ -249,9 +255,10 @@ def test_pay_by_group_needs_ten_people_however_many_weeks_they_claim(spark, tabl
         ("industry", "23", 11, 11, approx(6), approx(36), approx(192), True),
         ("region", "South", 28, 10, 100, 100, 100, True),
     ]
-    exported = saved_lines(tmp_path / "export" / "pay_by_industry")
+    request = latest_request(spark, tmp_path)
+    exported = saved_lines(request / "export" / "pay_by_industry")
     assert exported == ["category,fuzzy_q1,fuzzy_med,fuzzy_q3", "23,6.0,36.0,192.0"]
-    support = saved_lines(tmp_path / "support" / "pay_by_industry")
+    support = saved_lines(request / "support" / "pay_by_industry")
     assert support[1:] == ["23,11,11,true", "31-33,27,9,true"]
 
 
@@ -300,13 +307,53 @@ def test_a_weekly_run_lists_what_it_added_revised_and_withdrew(spark, tables, tm
         ("industry_counts", "23", "withdrawn", 10.0, 10, None, None),
         ("industry_counts", "31-33", "unchanged", 10.0, 10, 10.0, 10),
     ]
+    with patch.object(revisions, "write_exports", side_effect=Stopped), pytest.raises(Stopped):
+        run("warehouse")
     assert run("warehouse") == expected
-    assert run("warehouse") == expected
-    assert not (out / "export" / "revisions").exists()
-    assert len(saved_lines(out / "support" / "revisions")) == 1 + len(expected)
+    request = latest_request(spark, out)
+    assert not (request / "export" / "revisions").exists()
+    assert len(saved_lines(request / "support" / "revisions")) == 1 + len(expected)
+    assert [status for _, _, status, *_ in run("warehouse")] == ["unchanged"] * 4
 
-    request = sorted(out.glob("*port/*/*"))
+    published = sorted(out.glob("request-*/**/*"))
     source = tables(**{**stored, "claim_weeks": panel + panel})
     with pytest.raises(KeyViolation):
         run("other warehouse")
-    assert sorted(out.glob("*port/*/*")) == request
+    assert sorted(out.glob("request-*/**/*")) == published
+
+
+def test_absent_weeks_and_batches_get_rows_and_ticks(spark, tables):
+    panel = people(2, [-2, 1], certification_week=date(2020, 3, 29)) + people(1, [3])
+    days = ["20201226", "20201226", "20210104", "19691231"]
+    feed = [feed_record("", days[0], "020621"), *(feed_record("ann", x, "010921") for x in days)]
+    assert rows(plans.calendar_gaps(spark, tables(claim_weeks=panel, claims_feed=feed))) == [
+        ("feed_batches", date(2021, 1, 9), 3, 0, False, 0, False),
+        ("feed_weeks", date(2020, 12, 26), 2, 0, False, 0, False),
+        ("feed_weeks", date(2021, 1, 2), 0, 0, True, 1, True),
+        ("feed_weeks", date(2021, 1, 9), 1, 1, False, 0, False),
+        ("panel_batches", week(2), 4, 4, False, 0, False),
+        ("panel_weeks", week(-2), 2, 0, False, 0, False),
+        ("panel_weeks", week(-1), 0, 0, True, 2, True),
+        ("panel_weeks", week(0), 0, 0, True, 2, False),
+        ("panel_weeks", week(1), 2, 0, False, 0, True),
+        ("panel_weeks", week(2), 0, 0, True, 1, False),
+        ("panel_weeks", week(3), 1, 0, False, 0, True),
+    ]
+
+
+def test_members_are_followed_to_their_first_final_payment_under_any_claim(spark, tables):
+    final, earning = {"last_payment_indicator": 1}, {"earned_income": 50}
+    panel = claim_weeks(1, range(1, 14), **BUILDING) + claim_weeks(1, [26, 30], **final)
+    panel += claim_weeks(2, [1], **BUILDING)
+    panel += claim_weeks(2, [15], SUMMER, claim_type=2, **final, **earning)
+    panel += claim_weeks(3, [0], **final, **earning) + claim_weeks(3, [30], **final)
+    panel += claim_weeks(3, [31], **earning)
+    panel += claim_weeks(4, [1]) + claim_weeks(4, [40], program_type=2, **final)
+    panel += claim_weeks(5, [1], SUMMER, **final)
+    assert rows(plans.benefit_exhaustion_report(spark, tables(claim_weeks=panel))) == [
+        ("industry", "23", 2, 2, 1.0, 27.0, 1, 1),
+        ("industry", "Unknown", 2, 1, 0.5, 30.0, 1, 0),
+        ("label", "0", 3, 2, 2 / 3, 29.0, 2, 1),
+        ("label", "1", 1, 1, 1.0, 26.0, 0, 0),
+        ("state", "all", 4, 3, 0.75, 28.0, 2, 1),
+    ]
