@@ -4,10 +4,11 @@ A saved model is a bundle: a plain Spark ML ``PipelineModel`` that goes from fea
 prediction, and a manifest with the features in order and the levels of each category.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,20 +25,22 @@ from claimspan.sources.tables import require_columns
 MODEL, PIPELINE = "model", "pipeline"
 
 
+def _literal(level: str) -> str:
+    """A level as SQL text, escaping what SQL, its variables or the stage would give a meaning."""
+    return "'" + re.sub(r"['\\$]|_(?=_)", lambda found: f"\\u{ord(found[0]):04x}", level) + "'"
+
+
 def _preparation(features: Features) -> list[Transformer]:
-    """``Features.as_vectors`` as stages that Spark can save, also counting ``unseen_levels``."""
-    found = {f"_{name}_found": len(levels) for name, levels in features.levels.items()}
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        list(features.levels.values()), list(features.levels), list(found), handleInvalid="keep"
-    )
-    # The indexer numbers an unseen level after the last; it counts as the first.
-    values = [f"{column} % {n}" for column, n in found.items()]
-    values += map(settled_number, features.numbers)
+    """``Features.as_vectors`` as stages that Spark can save, also counting unseen levels."""
+    positions = [
+        f"coalesce(array_position(array({', '.join(map(_literal, levels))}), {name}), 0)"
+        for name, levels in features.levels.items()
+    ]
+    values = [*(f"greatest({x} - 1, 0)" for x in positions), *map(settled_number, features.numbers)]
     inputs = [f"_{name}_input" for name in features.names]
-    unseen = " + ".join(f"int({column} = {n})" for column, n in found.items())
-    added = [f"{value} AS {name}" for value, name in zip([*values, unseen], [*inputs, "_unseen"])]
+    added = [f"{value} AS {name}" for value, name in zip(values, inputs)]
+    added.append(f"{' + '.join(f'int({x} = 0)' for x in positions)} AS _unseen")
     return [
-        indexer,
         SQLTransformer(statement=f"SELECT *, {', '.join(added)} FROM __THIS__"),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]

@@ -68,7 +68,7 @@ def test_a_missing_feature_is_named(spark, by_trade):
         select_for_help(by_trade, small_table(spark, [], SCHEMA).drop("shift", "y"))
 
 
-@pytest.mark.parametrize("part", ["pipeline/stages/3_*/data/part-*", "manifest.json"])
+@pytest.mark.parametrize("part", ["pipeline/stages/2_*/data/part-*", "manifest.json"])
 def test_a_missing_part_of_the_model_is_named(spark, by_trade, tmp_path, part):
     lost = next(Path(shutil.copytree(by_trade, tmp_path / "copy")).glob(f"model-*/{part}"))
     lost.unlink()
