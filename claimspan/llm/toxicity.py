@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from claimspan.llm.averaging import average_fits
 from claimspan.llm.joins import dealt_in_turn
 from claimspan.llm.shipping import Shipped
 from claimspan.llm.texts import map_texts, texts_of
@@ -143,15 +144,9 @@ def _train_together(
 ) -> Network:
     """Train every shard from ``start``, and average the results by the shards' numbers of texts."""
 
-    def train_shard(shard: pa.Table) -> pa.Table:
+    def train_shard(shard: pa.Table) -> np.ndarray:
         layout, labels = _examples(shard)
         inputs = Inputs.of(layout, vocabulary)
-        values = train(start, inputs, labels, period, TRAINING_PERIODS, MIN_STEPS).flat()
-        texts = np.full(len(values), len(labels))
-        return pa.table({"place": np.arange(len(values)), "value": values, "texts": texts})
-
-    trained = shards.applyInArrow(train_shard, "place long, value float, texts long")
-    # Decimal sums are the same in any order, so a rerun continues from the very same weights.
-    weighted = F.sum(F.col("value").cast("decimal(18, 12)") * F.col("texts"))
-    means = trained.groupBy("place").agg((weighted.cast("double") / F.sum("texts")).alias("mean"))
-    return start.over(means.toArrow().sort_by("place")["mean"].to_numpy().astype(np.float32))
+        return train(start, inputs, labels, period, TRAINING_PERIODS, MIN_STEPS).flat()
+
+    return start.over(average_fits(shards, train_shard, len(start.flat())).astype(np.float32))
