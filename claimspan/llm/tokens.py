@@ -1,16 +1,20 @@
-"""Tokens and their counts under a published byte-level BPE vocabulary."""
+"""Tokens and their counts under a published byte-level BPE vocabulary.
+
+The tokenizer splits a text by a pattern and merges only within the pieces. Texts are cut here at
+places where that pattern is certain to cut too, so each distinct word needs encoding only once.
+"""
 
 import base64
 import os
 import re
-from array import array
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import cycle
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from claimspan.llm.texts import map_texts
@@ -19,33 +23,65 @@ FOLDER_SETTING = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always cuts before the space that leads a word, so words can be encoded singly.
-LEADING_SPACE = re.compile(r" (?=\S)")
-# It also makes one piece of a run of blanks, less the last one before other text, but overflows the
+# It makes one piece of a run of blanks, less the last one before other text, but overflows the
 # tokenizer's stack on a very long run. Such a piece is therefore cut out here, at the same places.
 # Python alone counts the separators 1C to 1F as blanks.
 _BLANK, _FILLED = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{1000,}})(?!{_FILLED})")
-ONE_PIECE_PATTERN = r"(?s).+"
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 400_000, 64
+LONG_WORD, ONE_PIECE_PATTERN = 1_000, r"(?s).+"
+CHUNK_CHARACTERS = 1 << 23
 
 
-class _WordTokens(dict):
-    """The tokens of each word with its leading space, remembered for the length of a task."""
+def _certain_cuts(utf8: np.ndarray) -> np.ndarray:
+    """Before which bytes the pattern always cuts, and one more entry for the end.
 
-    def __init__(self, rank_file: Broadcast):
-        super().__init__()
-        self._rank_file = rank_file
+    It does before the space that leads a word, after a word's last letter, and after a lone line
+    break. Blanks beyond ASCII begin with the byte C2 or with E1 to E3, so those are not trusted.
+    """
+    is_ascii, is_letter = utf8 < 0x80, (utf8 | 0x20) - ord("a") < 26
+    is_filled = (utf8 > ord(" ")) & (utf8 != 0xC2) & (utf8 - 0xE1 > 2)
+    cuts = np.zeros(len(utf8) + 1, bool)
+    cuts[:-2] = (utf8[:-1] == ord(" ")) & is_filled[1:]
+    cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & is_ascii[1:]
+    cuts[2:-1] |= is_filled[:-2] & is_ascii[:-2] & (utf8[1:-1] == ord("\n")) & is_filled[2:]
+    return cuts
 
-    @classmethod
-    def of(cls, vocabulary: str | Path | None) -> "_WordTokens":
-        rank_file = Path(vocabulary or default_vocabulary()).read_bytes()
-        return cls(SparkSession.active().sparkContext.broadcast(rank_file))
 
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        entries = map(bytes.split, self._rank_file.value.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+class _Tokenizer:
+    """Encodes a chunk of texts at a time. A task reads the broadcast vocabulary once."""
+
+    def __init__(self, vocabulary: str | Path | None):
+        rank_file = Path(vocabulary or default_vocabulary()).read_bytes()
+        self._rank_file = SparkSession.active().sparkContext.broadcast(rank_file)
+
+    def counts(self, texts: Sequence[str]) -> list[np.ndarray]:
+        tokens, words, firsts = self._distinct_words(texts)
+        so_far = np.cumulative_sum(tokens.value_lengths().to_numpy()[words], include_initial=True)
+        return [np.diff(so_far[firsts])]
+
+    def ids(self, texts: Sequence[str]) -> list[list[np.ndarray]]:
+        tokens, words, firsts = self._distinct_words(texts)
+        in_order = tokens.take(words)
+        return [[in_order[first:end].flatten().to_numpy() for first, end in pairwise(firsts)]]
+
+    def _distinct_words(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The tokens of each distinct word, all words by their number, and each text's first."""
+        encoded = [text.encode() for text in texts]
+        utf8, text_starts = pa.py_buffer(b"".join(encoded)), np.cumsum([0, *map(len, encoded)])
+        cuts = _certain_cuts(np.frombuffer(utf8, np.uint8))
+        cuts[text_starts] = True
+        starts = np.flatnonzero(cuts)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), utf8)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        tokens = pa.array(map(self._encode, distinct), pa.list_(pa.int32()), size=len(distinct))
+        return tokens, numbered.indices.to_numpy(), starts.searchsorted(text_starts)
+
+    def _encode(self, word: str) -> list[int]:
+        if len(word) < LONG_WORD:
+            return self._splitting.encode_ordinary(word)
+        parts = zip(cycle([self._splitting, self._unsplit]), LONG_BLANK_PIECE.split(word))
+        return [token for encoding, part in parts for token in encoding.encode_ordinary(part)]
 
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
@@ -55,21 +91,10 @@ class _WordTokens(dict):
     def _unsplit(self) -> tiktoken.Encoding:
         return self._encoding(ONE_PIECE_PATTERN)
 
-    def _encode(self, word: str) -> bytes:
-        tokens = array("i")
-        for part, is_piece in zip(LONG_BLANK_PIECE.split(word), cycle([False, True])):
-            tokens.fromlist((self._unsplit if is_piece else self._splitting).encode_ordinary(part))
-        return tokens.tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        tokens = self._encode(f" {word}")
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = tokens
-        return tokens
-
-    def in_text(self, text: str) -> np.ndarray:
-        first, *words = LEADING_SPACE.split(text)
-        return np.frombuffer(self._encode(first) + b"".join(map(self.__getitem__, words)), np.intc)
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        entries = map(bytes.split, self._rank_file.value.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def default_vocabulary() -> Path:
@@ -84,11 +109,9 @@ def token_ids(text: Column, vocabulary: str | Path | None = None) -> Column:
 
     ``vocabulary`` is a tiktoken rank file. Only the submitting machine needs to have it.
     """
-    tokens = _WordTokens.of(vocabulary)
-    return map_texts(text, lambda texts: [[*map(tokens.in_text, texts)]], "ids array<int>")["ids"]
+    return map_texts(text, _Tokenizer(vocabulary).ids, "ids array<int>", CHUNK_CHARACTERS)["ids"]
 
 
 def token_count(text: Column, vocabulary: str | Path | None = None) -> Column:
     """The number of ``token_ids``, which spares sending them back from the task's worker."""
-    tokens = _WordTokens.of(vocabulary)
-    return map_texts(text, lambda texts: [[len(tokens.in_text(x)) for x in texts]], "n long")["n"]
+    return map_texts(text, _Tokenizer(vocabulary).counts, "n long", CHUNK_CHARACTERS)["n"]
