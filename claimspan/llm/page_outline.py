@@ -1,6 +1,7 @@
 """One page as a list of hashed element subtrees, each covering a range of the page's text."""
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -170,17 +171,22 @@ class Outline:
         return [(digest, e.in_article, e.place) for digest, e in blocks.items()]
 
     def story(self) -> int:
-        """A hash of the title, the headline and the dominant text, whatever else changes."""
+        """A hash of the title, the headline and the dominant text, whatever else changes.
+
+        Dominant are the longest pieces of the article that together make more than half of it.
+        """
         article = self._by_markup(Remainder(self.pieces))
         headline = article.within([e for e in self.elements if e.tag == "h1"])
+        longest_first = sorted(article.pieces, key=_size, reverse=True)
+        n_dominant = bisect_right(list(accumulate(map(_size, longest_first))), article.size / 2) + 1
         parts = [self._title[1] if self._title else "", "".join(headline.pieces)]
-        told = "\0".join(map(str.strip, [*parts, max(article.pieces, key=_size, default="")]))
+        told = "\0".join(map(str.strip, [*parts, *longest_first[:n_dominant]]))
         return xxhash.xxh3_64_intdigest(told.encode("utf-8", "replace")) >> 1
 
     def main_text(self, templates: Mapping[int, int] | None = None) -> MainText:
         """Delete the ``templates``, then the furniture that counting cannot see.
 
-        ``templates`` maps a subtree to its usual place. One that holds the page's dominant text in
+        ``templates`` maps a subtree to its usual place. One that holds the page's longest text in
         another place stays: it is this page's story, which the others only quote.
         """
         page = Remainder(self.pieces)

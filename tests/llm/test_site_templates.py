@@ -114,6 +114,13 @@ def test_a_featured_story_stays_on_its_own_page_and_a_long_footer_goes(spark, ma
     assert texts(spark, pages, max_broadcast=max_broadcast) == expected
 
 
+def test_a_footer_that_is_longer_than_each_paragraph_still_goes(spark):
+    stories = [[prose(10 * n + line, 15) for line in range(4)] for n in range(1, 5)]
+    site = [f"<div><p>{'<p>'.join(lines)}</div><div>{prose(0, 30)}</div>" for lines in stories]
+    pages = [(n, f"https://a.example/{n}", html) for n, html in enumerate(site)]
+    assert texts(spark, pages) == list(enumerate(map(" ".join, stories)))
+
+
 def test_templates_equal_a_plain_recount(spark):
     draw = Random(0)
     blocks = [[f"<p>Block {b}" for b in range(20) if draw.random() < b / 20] for _ in range(60)]
