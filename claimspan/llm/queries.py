@@ -169,14 +169,14 @@ def score_toxicity(spark: SparkSession, source: Source) -> DataFrame:
     """Score every document's toxicity, learning from the labels of four fifths of them."""
     docs = DOCUMENTS.read(spark, source)
     model = fit_toxicity_model(docs, LABELS.read(spark, source).where(~is_held_out()))
-    verdict = model.predict(F.col("text")).alias("verdict")
-    return docs.select("doc_id", is_held_out().alias("held_out"), verdict).select(
+    rating = model.predict(F.col("text")).alias("rating")
+    return docs.select("doc_id", is_held_out().alias("held_out"), rating).select(
         "doc_id",
         "held_out",
-        "verdict.score",
-        (F.col("verdict.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
-        "verdict.n_windows",
-        "verdict.toxic_windows",
+        "rating.score",
+        (F.col("rating.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "rating.n_windows",
+        "rating.toxic_windows",
     )
 
 

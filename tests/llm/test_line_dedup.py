@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from claimspan.llm.line_dedup import ShortRuns, remove_repeated_lines
-from claimspan.llm.queries import DEDUPLICATED_LINES_SQL, deduplicate_lines
+from claimspan.llm.queries import DEDUPLICATED_LINES_SQL, SHORT_RUNS, deduplicate_lines
 from claimspan.llm.tables import DOCUMENTS
 from tests.llm.support import documents, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows, sample_data
@@ -46,11 +46,12 @@ def test_a_match_is_extended_both_ways_and_short_ones_stay(spark):
     ]
 
 
-def test_odd_rows_long_texts_and_clashing_columns(spark):
+@pytest.mark.parametrize("short_runs", [None, SHORT_RUNS])
+def test_odd_rows_long_texts_and_clashing_columns(spark, short_runs):
     long = "\n".join(f"line {number}" for number in range(100_000))
     corpus = [(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc"), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, [*corpus, (5, long), (6, f"{long}\nend")]))
-    cleaned = remove_repeated_lines(docs)
+    cleaned = remove_repeated_lines(docs, short_runs=short_runs)
     assert cleaned.columns == docs.columns
     expected = [*corpus[:3], (2, ""), (3, None), (4, ""), (5, long), (6, "end")]
     assert rows(cleaned, "doc_id", "text", "lines") == [(*row, "mine") for row in expected]
