@@ -73,7 +73,7 @@ def suppress_with_total(
     )
 
 
-def hiding_rounds(
+def choose_hidden(
     cells: DataFrame, table: Sequence[str], row: str, column: str, min_units: int = MIN_PEOPLE
 ) -> DataFrame:
     """Choose the cells to hide in two-way tables that are published with both margins.
@@ -96,8 +96,8 @@ def hiding_rounds(
 def suppress_with_margins(
     cells: DataFrame, table: Sequence[str], row: str, column: str, min_units: int = MIN_PEOPLE
 ) -> DataFrame:
-    """Blank the count of every cell that ``hiding_rounds`` chooses."""
-    chosen = hiding_rounds(cells, table, row, column, min_units)
+    """Blank the count of every cell that ``choose_hidden`` picks."""
+    chosen = choose_hidden(cells, table, row, column, min_units)
     return chosen.withColumn(COUNT, F.when(F.isnull("hidden_round"), F.col(COUNT)))
 
 

@@ -76,6 +76,22 @@ class Merge:
         """Those of some stored rows that stay."""
         return stored.join(self.superseded(), KEY, "left_anti")
 
+    def corrected(self, stored: DataFrame) -> DataFrame:
+        """Some stored rows, each superseded one giving its very place to the incoming row.
+
+        Unless the corrections are too many to broadcast, the rows keep their order and their task,
+        so a file that is rewritten stays one file with the same range of people.
+        """
+        winners = self.incoming.join(self.superseded().select(*KEY, "load_action"), KEY)
+        corrections = broadcast_if_small(winners.select(*KEY, F.struct("*").alias("new")))
+        values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in stored.columns]
+        return stored.join(corrections, KEY, "left").selectExpr(*values)
+
+    def inserted(self) -> DataFrame:
+        """The incoming rows whose person-week is not stored yet."""
+        unseen = self.incoming.join(self.overlap, KEY, "left_anti")
+        return unseen.withColumn("load_action", F.lit("inserted"))
+
     def loaded(self) -> DataFrame:
         """The incoming rows that take effect.
 

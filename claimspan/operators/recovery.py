@@ -20,35 +20,35 @@ def _per_table(
     table: Sequence[str],
     row: str,
     column: str,
-    judge: Callable[[Filling, list[int | None]], list[tuple]],
+    examine: Callable[[Filling, list[int | None]], list[tuple]],
     findings: str,
 ) -> DataFrame:
-    """Add the ``findings`` that ``judge`` makes per cell, from a table's filling and rounds."""
+    """Add the ``findings`` that ``examine`` makes per cell from a filling and the hiding steps."""
     added = StructType.fromDDL(findings)
     fields = to_arrow_schema(added)
 
-    def judge_table(own: pa.Table) -> pa.Table:
+    def examine_table(own: pa.Table) -> pa.Table:
         own = own.sort_by([(row, "ascending"), (column, "ascending")])
-        *lines, counts, rounds = (own[x].to_pylist() for x in [row, column, COUNT, "hidden_round"])
-        hidden = [cell for cell, step in enumerate(rounds) if step is not None]
-        for field, values in zip(fields, zip(*judge(Filling(*lines, counts, hidden), rounds))):
+        *lines, counts, steps = (own[x].to_pylist() for x in [row, column, COUNT, "hidden_round"])
+        hidden = [cell for cell, step in enumerate(steps) if step is not None]
+        for field, values in zip(fields, zip(*examine(Filling(*lines, counts, hidden), steps))):
             own = own.append_column(field, pa.array(values, field.type))
         return own
 
-    return cells.groupBy(*table).applyInArrow(judge_table, StructType([*cells.schema, *added]))
+    return cells.groupBy(*table).applyInArrow(examine_table, StructType([*cells.schema, *added]))
 
 
 def hidden_cell_bounds(cells: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
-    """For each hidden cell of the ``hiding_rounds``, its ``lowest_count`` and ``highest_count``.
+    """For each cell that ``choose_hidden`` chose, its ``lowest_count`` and ``highest_count``.
 
     These are the exact extremes over all fillings with whole numbers of at least 1 that meet every
     margin of the cell's table. It is ``recoverable`` if they are equal, and ``by_sums_alone`` if
     the margins would fix it even among negative numbers. A null row or column is like any other.
     """
 
-    def bounds(filling: Filling, rounds: list[int | None]) -> list[tuple]:
+    def bounds(filling: Filling, steps: list[int | None]) -> list[tuple]:
         found = []
-        for cell in range(len(rounds)):
+        for cell in range(len(steps)):
             lowest, highest = (filling.extreme(cell, way) for way in (LOWER, RAISE))
             is_fixed = lowest == highest
             found.append((lowest, highest, is_fixed, is_fixed and filling.is_bridge(cell)))
@@ -59,7 +59,7 @@ def hidden_cell_bounds(cells: DataFrame, table: Sequence[str], row: str, column:
 
 
 def cover_recoverable(cells: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
-    """Hide further cells of the ``hiding_rounds`` until no small cell's count can be worked out.
+    """Hide more cells than ``choose_hidden`` did, until no small count can be worked out.
 
     Small cells are taken in the order of their row and column, and each gets the cycle that hides
     the fewest more people (Cox, 1995). ``status`` is ``released``, ``primary``, ``secondary`` or,
@@ -67,9 +67,9 @@ def cover_recoverable(cells: DataFrame, table: Sequence[str], row: str, column:
     ``exposed``: its table may be released only without them.
     """
 
-    def statuses(filling: Filling, rounds: list[int | None]) -> list[tuple]:
-        status = [{None: "released", 0: "primary"}.get(step, "secondary") for step in rounds]
-        for cell in (cell for cell, step in enumerate(rounds) if step == 0):
+    def statuses(filling: Filling, steps: list[int | None]) -> list[tuple]:
+        status = [{None: "released", 0: "primary"}.get(step, "secondary") for step in steps]
+        for cell in (cell for cell, step in enumerate(steps) if step == 0):
             cover = filling.cheapest_cover(cell)
             if cover is None:
                 status[cell] = "exposed"

@@ -67,7 +67,7 @@ def merge_records(
     """Merge usable delivered records, which carry their batch date, into the panel.
 
     The first load lays the panel out by week. Later ones read the keys of the weeks that they
-    touch, add their rows as new files, and rewrite only the files that hold a replaced row. A week
+    touch, add new rows as new files, and correct replaced rows within their own files. A week
     that has gathered many small files is then compacted.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
@@ -82,9 +82,9 @@ def merge_records(
         touched = on_dates_of(store.read_located(PANEL), winners, WEEK)
         merge = Merge.of(thin_to_keys(touched, identities, "ssn_id"), incoming, carry=[FILE])
         files = files_of(merge.superseded())
-        kept = merge.kept(store.read_files(PANEL, files))
-        rewritten = kept.unionByName(merge.loaded().hint("rebalance", WEEK))
-        compact_crowded(store, PANEL, store.replace_files(PANEL, files, rewritten))
+        corrected = [merge.corrected(store.read_files(PANEL, files))] if files else []
+        written = stack([*corrected, merge.inserted().hint("rebalance", WEEK)])
+        compact_crowded(store, PANEL, store.replace_files(PANEL, files, written))
     else:
         panel = store.read_or_start(CLAIM_WEEKS)
         merge = Merge.of(panel, incoming)

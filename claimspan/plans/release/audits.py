@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimspan.operators.cross_section import WEEK
 from claimspan.operators.crosswalks import INDUSTRY
 from claimspan.operators.differencing import with_member_changes
-from claimspan.operators.disclosure import COUNT, hiding_rounds
+from claimspan.operators.disclosure import COUNT, choose_hidden
 from claimspan.operators.keys import stack
 from claimspan.operators.recovery import cover_recoverable, hidden_cell_bounds
 from claimspan.plans.loading.claims import run_claims_load
@@ -40,7 +40,7 @@ def suppression_audit(
     The result shows the true counts of hidden cells, so it must not be released.
     """
     counts = regional_industry_counts(spark, source, since, state)
-    cells = hiding_rounds(counts, min_units=min_people, **_WEEKLY_TABLES)
+    cells = choose_hidden(counts, min_units=min_people, **_WEEKLY_TABLES)
     return hidden_cell_bounds(cells, **_WEEKLY_TABLES).select(
         WEEK,
         "region",
@@ -67,7 +67,7 @@ def audited_suppression(
     Where no hiding can achieve that, the week's ``margins_are_safe`` is false.
     """
     counts = regional_industry_counts(spark, source, since, state)
-    cells = hiding_rounds(counts, min_units=min_people, **_WEEKLY_TABLES)
+    cells = choose_hidden(counts, min_units=min_people, **_WEEKLY_TABLES)
     none_exposed = F.bool_and(F.col("status") != "exposed").over(Window.partitionBy(WEEK))
     return cover_recoverable(cells, **_WEEKLY_TABLES).select(
         WEEK,

@@ -33,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A few years of weekly folders are listed faster than a job for listing them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Let Spark expire its checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs are made of many small plans; build and compile them cheaply.

@@ -47,7 +47,7 @@ def compact(store: Warehouse, table: Table, file_rows: int = FILE_ROWS) -> dict[
     """
     if file_rows < 1:
         raise ValueError("a file must be allowed at least one row")
-    partitions = _survey(store, table, store.read_located(table), file_rows)
+    partitions = _inspect(store, table, store.read_located(table), file_rows)
     _rewrite(store, table, [found for found in partitions if not found.is_compact], file_rows)
     return {found.partition: found.files for found in partitions}
 
@@ -60,7 +60,7 @@ def compact_crowded(store: Warehouse, table: Table, folders: Sequence[str]) -> N
     """
     listings = {name: store.folder.children(f"{table.file_name}/{name}") for name in folders}
     if suspects := [name for name, files in listings.items() if len(files) > SPARE_FILES]:
-        partitions = _survey(store, table, located(store.read_files(table, suspects), table))
+        partitions = _inspect(store, table, located(store.read_files(table, suspects), table))
         crowded = [found for found in partitions if found.files > 2 * found.fewest + SPARE_FILES]
         _rewrite(store, table, crowded, FILE_ROWS)
 
@@ -74,7 +74,7 @@ def _partition(table: Table) -> Column:
     return F.col(column).cast("string")
 
 
-def _survey(
+def _inspect(
     store: Warehouse, table: Table, rows: DataFrame, file_rows: int = FILE_ROWS
 ) -> list[Row]:
     """Per ``partition``: its ``files``, the ``fewest`` that would do, and if it ``is_compact``."""
@@ -108,7 +108,7 @@ def _swap_in(store: Warehouse, table: Table, fewest: Mapping[str, int], file_row
         partitions, old_sums, new_sums = run_together(
             store.spark,
             [
-                lambda: _survey(store, table, located(new, table), file_rows),
+                lambda: _inspect(store, table, located(new, table), file_rows),
                 lambda: _checksum(old),
                 lambda: _checksum(new),
             ],

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimspan import plans
@@ -109,9 +110,10 @@ def test_after_compaction_a_correction_rewrites_only_its_own_file(spark, tmp_pat
     plans.compact_panel(spark, str(panel), file_rows=4)
     files = files_in(panel)
     correct_person(spark, tmp_path, 9)
-    (retired,) = files - files_in(panel)
-    (kept_aside,) = tmp_path.glob(f"_replaced/**/{retired.name}")
-    assert rows(spark.read.parquet(str(kept_aside)), "ssn_id") == [(8,), (9,), (10,), (11,)]
+    (rewritten,) = files_in(panel) - files
+    assert len(files_in(panel)) == len(files)
+    stored = pq.ParquetFile(rewritten).read(["ssn_id", "total_pay"]).to_pydict()
+    assert stored == {"ssn_id": [8, 9, 10, 11], "total_pay": [8, 500, 10, 11]}
 
 
 def test_a_load_compacts_a_week_that_has_gathered_too_many_files(spark, tmp_path):
