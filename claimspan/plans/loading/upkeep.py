@@ -11,6 +11,7 @@ from claimspan.operators.type_guessing import audit_guesses
 from claimspan.runtime import small_table
 from claimspan.sources.compaction import FILE_ROWS, compact, file_ranges
 from claimspan.sources.csv_files import read_as_text
+from claimspan.sources.files import Folder
 from claimspan.sources.tables import CLAIM_WEEKS, require_columns
 from claimspan.sources.warehouse import Warehouse
 
@@ -18,15 +19,18 @@ from claimspan.sources.warehouse import Warehouse
 def compact_panel(spark: SparkSession, panel: str, *, file_rows: int = FILE_ROWS) -> DataFrame:
     """Merge each week's small files into few that are ordered by person, and list the files.
 
-    ``panel`` is the folder of the stored table or the warehouse that holds it. Columns beyond the
+    ``panel`` is a folder of week partitions, or the warehouse that holds it. Columns beyond the
     declared ones are kept. After a stop, run it again; a compact panel is not rewritten.
     """
-    store = Warehouse(spark, panel.rstrip("/").removesuffix(CLAIM_WEEKS.file_name) or ".")
-    if not store.has(CLAIM_WEEKS):
-        raise FileNotFoundError(f"{panel} holds no table {CLAIM_WEEKS.name}")
-    table = CLAIM_WEEKS
-    if store.folder.children(table.file_name):
-        stored = spark.read.parquet(store.folder.path(table.file_name), mergeSchema=True)
+    folder = Folder(spark, panel)
+    path = folder.path(CLAIM_WEEKS.file_name) if folder.holds(CLAIM_WEEKS.file_name) else folder.url
+    parent, _, name = path.rpartition("/")
+    store, table = Warehouse(spark, parent), replace(CLAIM_WEEKS, stored_as=name)
+    if not store.has(table):
+        raise FileNotFoundError(f"there is no panel at {panel}")
+    store.check_layout(table)
+    if store.folder.children(name):
+        stored = spark.read.parquet(path, mergeSchema=True)
         table = replace(table, columns={**dict(stored.dtypes), WEEK: "date"})
     earlier = [{"week": week, "files": n} for week, n in compact(store, table, file_rows).items()]
     before = small_table(spark, earlier, "week string, files bigint")

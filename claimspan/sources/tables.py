@@ -39,6 +39,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     delivered: bool = False
+    stored_as: str | None = None
 
     @property
     def schema(self) -> str:
@@ -48,7 +49,7 @@ class Table:
     @property
     def file_name(self) -> str:
         """The name of the table's Parquet file or folder."""
-        return f"{self.name}.parquet"
+        return self.stored_as or f"{self.name}.parquet"
 
     def find(self, spark: SparkSession, source: Source) -> str | None:
         """The table's path in the first folder of ``source`` that holds it."""

@@ -154,7 +154,7 @@ class Warehouse:
         """
         if not self.has(table):
             return self.replace(table, rows)
-        self._check_layout(table)
+        self.check_layout(table)
         staged = self._stage(table, rows, file_rows)
         if audit:
             audit(self._read(table, staged))
@@ -168,7 +168,7 @@ class Warehouse:
         The caller makes sure that no other file holds a key of ``rows``. Returns the partition
         folders that gained files.
         """
-        self._check_layout(table)
+        self.check_layout(table)
         staged = self._stage(table, rows)
         grown = self.folder.children(staged) if table.partition_by else []
         self.folder.write_text(f"{staged}/{_RETIRED_LIST}", "\n".join(files))
@@ -177,17 +177,18 @@ class Warehouse:
         self._changed(table)
         return grown
 
+    def check_layout(self, table: Table) -> None:
+        """Raise unless the stored table is partitioned as declared."""
+        prefix = f"{table.partition_by[0]}=" if table.partition_by else ""
+        if not all(child.startswith(prefix) for child in self.folder.children(table.file_name)):
+            raise ValueError(f"{self.folder.path(table.file_name)} is not laid out as {prefix}...")
+
     def _changed(self, table: Table) -> None:
         """Called after each change, for a warehouse that keeps more than its folders."""
 
     def _read(self, table: Table, name: str) -> DataFrame:
         return table.read_parquet(self.spark, self.folder.path(name))
 
-    def _check_layout(self, table: Table) -> None:
-        prefix = f"{table.partition_by[0]}=" if table.partition_by else ""
-        if not all(child.startswith(prefix) for child in self.folder.children(table.file_name)):
-            raise ValueError(f"{self.folder.path(table.file_name)} is not laid out as {prefix}...")
-
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
 

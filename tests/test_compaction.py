@@ -69,7 +69,7 @@ def test_weeks_get_the_fewest_ordered_files_and_a_rerun_rewrites_none(
 @pytest.mark.parametrize("step", [0, 2, 3, 5])
 def test_a_restart_after_a_stop_loses_and_doubles_no_row(spark, tmp_path, monkeypatch, step):
     monkeypatch.setattr(compaction, "FILES_PER_TURN", 1)
-    panel = store_panel(tmp_path, WEEKS[2:4])
+    panel = store_panel(tmp_path, WEEKS[2:4]).rename(tmp_path / "any name")
     before = stored_rows(spark, panel)
     with stop_before_step(step), pytest.raises(Stopped):
         plans.compact_panel(spark, str(panel))
@@ -95,6 +95,13 @@ def test_new_files_that_are_no_compact_copy_replace_nothing(spark, tmp_path, mon
     assert files_in(panel) == files
 
 
+def test_a_folder_that_is_not_partitioned_by_week_is_refused(spark, awkward_source, tmp_path):
+    with pytest.raises(ValueError, match="not laid out"):
+        plans.compact_panel(spark, awkward_source)
+    with pytest.raises(FileNotFoundError):
+        plans.compact_panel(spark, str(tmp_path / "nowhere"))
+
+
 def correct_person(spark, folder: Path, person: int) -> None:
     source = write_source(
         folder / "source",

@@ -15,7 +15,7 @@ from claimspan.models import comparison, tree_size
 from claimspan.models.forest import Forest
 from claimspan.models.logistic import Logistic
 from claimspan.models.permutation import error_increase
-from claimspan.models.training import NothingToLearn, TrainingSet
+from claimspan.models.training import NothingToLearn
 from claimspan.models.tree import Tree
 from claimspan.operators.cohorts import entry_cohort
 from claimspan.operators.features import CATEGORIES, FeatureSpec
@@ -24,33 +24,9 @@ from claimspan.plans.prediction.entrants import score_entrants
 from claimspan.runtime import run_together, small_table
 from claimspan.sources.csv_files import write_reports
 from claimspan.sources.tables import CLAIM_WEEKS
+from tests.planted import SCHEMA, area_under_curve, planted, training_set
 from tests.support import rows, sample_data, saved_lines
 
-SCHEMA = "ssn_id bigint, label int, trade string, shift string, x double, y double"
-
-
-def planted(count: int, seed: int = 6) -> list[dict]:
-    """Rows whose label depends on ``trade`` and ``x``, but not on ``shift`` or ``y``."""
-    random, records = Random(seed), []
-    for person in range(count):
-        trade, x = random.choice("Bacd"), random.gauss(0, 1)
-        chance = 1 / (1 + math.exp(-x - {"B": -1, "a": 1.5, "c": -1, "d": 1}[trade]))
-        noise = {"shift": random.choice("12"), "y": random.choice([None, random.gauss(0, 1)])}
-        label = int(random.random() < chance)
-        records.append({"ssn_id": person, "label": label, "trade": trade, "x": x, **noise})
-    return records
-
-
-def training_set(spark, records) -> TrainingSet:
-    return TrainingSet.of(small_table(spark, records, SCHEMA), ["x", "y"], ["trade", "shift"])
-
-
-def area_under_curve(scores) -> float:
-    scored = scores.select("label", "predict_score").toPandas()
-    positive_ranks = scored.predict_score.rank()[scored.label == 1]
-    positives, negatives = len(positive_ranks), len(scored) - len(positive_ranks)
-    return (positive_ranks.sum() - positives * (positives + 1) / 2) / (positives * negatives)
-
 
 def design_matrix(table: pd.DataFrame, terms: list[str]) -> np.ndarray:
     def values(term: str) -> np.ndarray:

@@ -14,8 +14,8 @@ from claimspan.plans.prediction.saved import score_cohort, select_for_help
 from claimspan.runtime import small_table
 from claimspan.sources.bundles import DamagedBundle
 from claimspan.sources.tables import MissingColumns
+from tests.planted import SCHEMA, area_under_curve, planted, training_set
 from tests.support import rows, sample_data, saved_lines
-from tests.test_models import SCHEMA, area_under_curve, planted, training_set
 
 
 @pytest.fixture(scope="module")
