@@ -10,7 +10,7 @@ from claimspan import plans
 from claimspan.models.forest import Forest
 from claimspan.models.saved import SavedModel, save_model
 from claimspan.models.tree import Tree
-from claimspan.plans.prediction.saved import score_cohort, select_for_help
+from claimspan.plans.prediction.saved import score_cohort, select_for_help, train_models
 from claimspan.runtime import small_table
 from claimspan.sources.bundles import DamagedBundle
 from claimspan.sources.tables import MissingColumns
@@ -88,5 +88,15 @@ def test_the_job_picks_a_tenth_by_models_that_saving_did_not_change(spark, tmp_p
         assert area_under_curve(own) > floor
 
 
+def test_training_again_saves_a_new_version_that_scores_the_saved_model_table(spark, tmp_path):
+    source, table = sample_data("sf0.01"), str(tmp_path / "model_table")
+    spells = plans.build_model_table(spark, source, str(tmp_path))
+    for version in (1, 2):
+        saved = train_models(spark, source, str(tmp_path), models=["DT"], model_table=table)
+        assert rows(saved) == [("DT", f"{tmp_path}/DT/model-00000{version}")]
+    scores = score_cohort(spark, str(tmp_path / "DT"), table, cohort="cohort2")
+    assert rows(scores, "ssn_id") == rows(spells.filter("cohort = 'cohort2'"), "ssn_id")
+
+
 def test_without_training_rows_nothing_is_scored(spark, empty_source):
     assert rows(plans.score_saved_models(spark, empty_source)) == []
