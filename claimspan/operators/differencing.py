@@ -15,6 +15,44 @@ from claimspan.runtime import broadcast_if_small
 from claimspan.study import MIN_PEOPLE
 
 
+def _differences(
+    ranks: DataFrame, key: Sequence[str], before: DataFrame, after: DataFrame, unit: str, fold: str
+) -> DataFrame:
+    """Per cell's ``rank``, the people on one side only: ``change`` is 1 after and -1 before.
+
+    ``fold`` is the bitwise aggregate that combines a person's repeated rows in ``before``.
+    """
+    sides = [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
+    marks = stack(sides).join(ranks, list(key))
+    words = marks.groupBy(unit, F.expr("rank - rank % 64 AS base")).agg(
+        F.expr(f"{fold}(if(is_after, 0, shiftleft(1L, int(rank % 64)))) AS earlier"),
+        F.expr("bit_or(if(is_after, shiftleft(1L, int(rank % 64)), 0)) AS later"),
+    )
+    return (
+        words.filter("earlier <> later")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .filter("getbit(earlier ^ later, bit) = 1")
+        .selectExpr("base + bit AS rank", unit, "2 * getbit(later, bit) - 1 AS change")
+    )
+
+
+def _with_risk(
+    cells: DataFrame, key: Sequence[str], changes: DataFrame, min_units: int
+) -> DataFrame:
+    """Count each cell's ``changes``, of which a person has at most one."""
+    totals = changes.groupBy(*key).agg(
+        F.expr("count_if(change > 0) AS people_added"),
+        F.expr("count_if(change < 0) AS people_removed"),
+    )
+    added, removed = F.zeroifnull("people_added"), F.zeroifnull("people_removed")
+    return cells.join(totals, list(key), "left").select(
+        *cells.columns,
+        added.alias("people_added"),
+        removed.alias("people_removed"),
+        (added + removed).between(1, min_units - 1).alias("at_risk"),
+    )
+
+
 def with_member_changes(
     cells: DataFrame,
     key: Sequence[str],
@@ -29,24 +67,47 @@ def with_member_changes(
     of other cells are ignored. A person's cells are folded into 64-bit words before the one large
     shuffle, which is by person, so no cell is too large. Only the few words that differ go on.
     """
-    numbered = with_rank(cells, key)
-    sides = [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
-    marks = stack(sides).join(broadcast_if_small(numbered.select(*key, "rank")), list(key))
-    words = marks.groupBy(unit, F.expr("rank - rank % 64 AS base")).agg(
-        F.expr("bit_or(if(is_after, 0, shiftleft(1L, int(rank % 64)))) AS earlier"),
-        F.expr("bit_or(if(is_after, shiftleft(1L, int(rank % 64)), 0)) AS later"),
-    )
-    changes = (
-        words.filter("earlier <> later")
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .filter("getbit(earlier ^ later, bit) = 1")
-        .groupBy(F.expr("base + bit AS rank"))
-        .agg(F.expr("count_if(getbit(later, bit) = 1) AS added"), F.count("*").alias("changed"))
-    )
-    added, changed = F.zeroifnull("added"), F.zeroifnull("changed")
-    return numbered.join(changes, "rank", "left").select(
-        *cells.columns,
-        added.alias("people_added"),
-        (changed - added).alias("people_removed"),
-        changed.between(1, min_units - 1).alias("at_risk"),
+    numbered = with_rank(cells, key).drop("group_rows")
+    ranks = broadcast_if_small(numbered.select(*key, "rank"))
+    changes = _differences(ranks, key, before, after, unit, "bit_or")
+    return _with_risk(numbered, ["rank"], changes, min_units).drop("rank")
+
+
+def next_changes(
+    cells: DataFrame,
+    key: Sequence[str],
+    changes: DataFrame,
+    members: DataFrame,
+    unit: str = "ssn_id",
+) -> DataFrame:
+    """Who must join (``change`` 1) or leave (-1) each cell for it to have these ``members``.
+
+    ``changes`` are all earlier results. Joining and leaving take turns, so a person with an odd
+    number of them is in the cell now. Rows of other cells are ignored on both sides.
+    """
+    ranks = broadcast_if_small(with_rank(cells.select(*key), key).select(*key, "rank"))
+    found = _differences(ranks, key, changes.select(*key, unit), members, unit, "bit_xor")
+    return found.join(ranks, "rank").select(*key, unit, "change")
+
+
+def with_changes_since(
+    versions: DataFrame,
+    key: Sequence[str],
+    changes: DataFrame,
+    min_units: int = MIN_PEOPLE,
+    unit: str = "ssn_id",
+) -> DataFrame:
+    """Like ``with_member_changes``, from each ``release`` of a cell to its newest members.
+
+    ``changes`` carry the ``release`` that made them. Only those after a version are added up, so
+    the cell's first members, who are most of the rows, are never shuffled. Someone who left and
+    came back is no difference.
+    """
+    version = [*key, "release"]
+    since = (
+        changes.withColumnRenamed("release", "changed_in")
+        .join(broadcast_if_small(versions.select(*version)), list(key))
+        .filter("changed_in > release")
     )
+    net = since.groupBy(*version, unit).agg(F.sum("change").alias("change"))
+    return _with_risk(versions, version, net, min_units)

@@ -50,20 +50,33 @@ class Filling:
         """Whether a hidden cell is on no cycle, so that sums and differences of margins give it."""
         return not self._cycle(cell, RAISE, lambda other, _: 1 if other in self.hidden else None)
 
-    def cheapest_cover(self, cell: int) -> set[int] | None:
-        """The visible cells with the fewest people that must be hidden for ``cell`` to vary.
+    def cheapest_cover(self, cell: int, min_range: int = 1) -> set[int] | None:
+        """The visible cells to hide so that the extremes of ``cell`` lie ``min_range`` apart.
 
-        None if even hiding all would not do, as for the only cell of a row.
+        The range is widened again and again, at the end where that hides the fewest people. For a
+        range of 1 no cover is cheaper. None if even hiding all would not do, as for the only cell
+        of a row.
         """
-
-        def toll(other: int, way: int) -> int | None:
-            if way == LOWER and self._true[other] == 1:
-                return None
-            return 0 if other in self.hidden else self._true[other]
-
-        cycles = filter(None, (self._cycle(cell, way, toll) for way in (RAISE, LOWER)))
-        covers = [{other for other, _ in cycle} - self.hidden for cycle in cycles]
-        return min(covers, key=lambda cover: sum(self._true[x] for x in cover), default=None)
+        hidden_before, cover = set(self.hidden), None
+        while cover is None:
+            width, widenings = 0, []
+            for way in (RAISE, LOWER):
+                width += way * self.extreme(cell, way)
+                if cycle := self._cycle(cell, way, self._people_to_hide):
+                    widenings.append({other for other, _ in cycle} - self.hidden)
+            if width >= min_range:
+                cover = self.hidden - hidden_before
+            elif widenings:
+                self.hidden |= min(widenings, key=lambda more: sum(self._true[x] for x in more))
+            else:
+                break
+        self._counts, self.hidden = list(self._true), hidden_before
+        return cover
+
+    def _people_to_hide(self, cell: int, way: int) -> int | None:
+        if self._counts[cell] + way < 1:
+            return None
+        return 0 if cell in self.hidden else self._true[cell]
 
     def _if_hidden_with_room(self, cell: int, way: int) -> int | None:
         return 1 if cell in self.hidden and self._counts[cell] + way >= 1 else None

@@ -58,19 +58,24 @@ def hidden_cell_bounds(cells: DataFrame, table: Sequence[str], row: str, column:
     return _per_table(cells.dropna(subset="hidden_round"), table, row, column, bounds, findings)
 
 
-def cover_recoverable(cells: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
+def cover_recoverable(
+    cells: DataFrame, table: Sequence[str], row: str, column: str, min_range: int = 1
+) -> DataFrame:
     """Hide more cells than ``choose_hidden`` did, until no small count can be worked out.
 
-    Small cells are taken in the order of their row and column, and each gets the cycle that hides
-    the fewest more people (Cox, 1995). ``status`` is ``released``, ``primary``, ``secondary`` or,
-    for such a cell, ``cover``. A small cell that the margins fix however many are hidden is
+    A small cell's lowest and highest possible count must lie ``min_range`` apart. Small cells are
+    taken in the order of their row and column, and each gets the cycles that hide the fewest more
+    people (Cox, 1995). ``status`` is ``released``, ``primary``, ``secondary`` or, for such a cell,
+    ``cover``. A small cell that the margins narrow down further however many are hidden is
     ``exposed``: its table may be released only without them.
     """
+    if min_range < 1:
+        raise ValueError(f"a range of {min_range} protects nothing")
 
     def statuses(filling: Filling, steps: list[int | None]) -> list[tuple]:
         status = [{None: "released", 0: "primary"}.get(step, "secondary") for step in steps]
         for cell in (cell for cell, step in enumerate(steps) if step == 0):
-            cover = filling.cheapest_cover(cell)
+            cover = filling.cheapest_cover(cell, min_range)
             if cover is None:
                 status[cell] = "exposed"
             for other in cover or ():

@@ -86,6 +86,7 @@ from claimspan.plans.release.audits import (
     safe_release_update,
     suppression_audit,
 )
+from claimspan.plans.release.ledger import tracked_release
 from claimspan.plans.release.models import dummy_counts, logistic_release, model_release_package
 from claimspan.plans.release.package import (
     employer_payroll_release,
@@ -94,6 +95,7 @@ from claimspan.plans.release.package import (
     masked_county_rates,
     release_package,
 )
+from claimspan.plans.release.protected import protected_table_release
 from claimspan.plans.release.revisions import release_revisions
 from claimspan.plans.release.tables import (
     biweekly_exit_rates,
@@ -203,6 +205,7 @@ __all__ = [
     "outreach_list",
     "peak_weeks",
     "precision_recall_curve",
+    "protected_table_release",
     "quarantine_claims",
     "refresh_all_tables",
     "regional_chart_tables",
@@ -236,6 +239,7 @@ __all__ = [
     "suppression_audit",
     "threshold_sweep",
     "top_counties_at_peak",
+    "tracked_release",
     "tree_complexity",
     "tree_nodes",
     "tree_scores",

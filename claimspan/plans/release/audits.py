@@ -24,7 +24,7 @@ from claimspan.sources.warehouse import Warehouse
 from claimspan.study import HOME_STATE, LOAD_DATE, MIN_PEOPLE, TREND_START
 
 DIFFERENCING_AUDIT = "differencing_audit"
-_WEEKLY_TABLES = {"table": [WEEK], "row": "region", "column": INDUSTRY}
+WEEKLY_TABLES = {"table": [WEEK], "row": "region", "column": INDUSTRY}
 
 
 def suppression_audit(
@@ -40,8 +40,8 @@ def suppression_audit(
     The result shows the true counts of hidden cells, so it must not be released.
     """
     counts = regional_industry_counts(spark, source, since, state)
-    cells = choose_hidden(counts, min_units=min_people, **_WEEKLY_TABLES)
-    return hidden_cell_bounds(cells, **_WEEKLY_TABLES).select(
+    cells = choose_hidden(counts, min_units=min_people, **WEEKLY_TABLES)
+    return hidden_cell_bounds(cells, **WEEKLY_TABLES).select(
         WEEK,
         "region",
         INDUSTRY,
@@ -67,9 +67,9 @@ def audited_suppression(
     Where no hiding can achieve that, the week's ``margins_are_safe`` is false.
     """
     counts = regional_industry_counts(spark, source, since, state)
-    cells = choose_hidden(counts, min_units=min_people, **_WEEKLY_TABLES)
+    cells = choose_hidden(counts, min_units=min_people, **WEEKLY_TABLES)
     none_exposed = F.bool_and(F.col("status") != "exposed").over(Window.partitionBy(WEEK))
-    return cover_recoverable(cells, **_WEEKLY_TABLES).select(
+    return cover_recoverable(cells, **WEEKLY_TABLES).select(
         WEEK,
         "region",
         INDUSTRY,

@@ -75,6 +75,16 @@ class Export:
         return self.rows.filter(shows_a_value & ~reduce(operator.and_, tests).eqNullSafe(True))
 
 
+def check_exports(exports: Sequence[Export], min_units: int) -> None:
+    """Fail if an export shows an identifier, or a value with too few units behind it."""
+    for export in exports:
+        if shown := IDENTIFIERS.intersection([*export.labels, *export.values]):
+            raise UnsafeRelease(f"{export.name} would show {', '.join(sorted(shown))}")
+    failing = [e.failing_rows(min_units).select(F.lit(e.name).alias("name")) for e in exports]
+    if failing and (names := sorted(row.name for row in stack(failing).distinct().collect())):
+        raise UnsafeRelease(f"{', '.join(names)} would show numbers behind fewer than {min_units}")
+
+
 def write_exports(
     spark: SparkSession,
     output: str | None,
@@ -87,13 +97,7 @@ def write_exports(
     It holds ``export/<name>`` and ``support/<name>`` for each export, and a manifest of its files.
     Earlier requests are never touched, so the highest number is always a whole one.
     """
-    for export in exports:
-        if shown := IDENTIFIERS.intersection([*export.labels, *export.values]):
-            raise UnsafeRelease(f"{export.name} would show {', '.join(sorted(shown))}")
-    failing = [e.failing_rows(min_units).select(F.lit(e.name).alias("name")) for e in exports]
-    if failing and (names := sorted(row.name for row in stack(failing).distinct().collect())):
-        raise UnsafeRelease(f"{', '.join(names)} would show numbers behind fewer than {min_units}")
-
+    check_exports(exports, min_units)
     support = {**{export.name: export.support for export in exports}, **(more_support or {})}
     files = {f"support/{name}": rows.orderBy(*rows.columns) for name, rows in support.items()}
     for export in exports:

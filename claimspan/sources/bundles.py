@@ -66,6 +66,13 @@ class Bundle:
             return cls(spark, folder.path(_name(kind, number)))
         raise FileNotFoundError(f"{path} holds no {kind} and no {MANIFEST}")
 
+    @classmethod
+    def series(cls, spark: SparkSession, parent: str, kind: str) -> list["Bundle"]:
+        """All of a ``kind`` from the first to the latest. One that was lost fails to verify."""
+        folder = Folder(spark, parent)
+        numbers = range(1, _latest_number(folder, kind) + 1)
+        return [cls(spark, folder.path(_name(kind, number))) for number in numbers]
+
     @property
     def facts(self) -> Mapping[str, Any]:
         """What the publisher recorded about the bundle."""

@@ -67,6 +67,24 @@ def test_a_cover_hides_the_fewest_people_that_let_the_cell_vary():
         assert cover in ([x for x, cost in zip(needs, costs) if cost == min(costs)] or [None])
 
 
+def test_a_cover_reaches_the_chosen_range_whenever_any_hiding_can():
+    outcomes = set()
+    for seed, min_range in product(range(200), [2, 3]):
+        regions, trades, counts = random_cells(seed)
+        lines, hidden = line_sums(regions, trades), set(range(0, len(counts), 3))
+        fillings = np.array(all_fillings(lines, lines @ counts))
+        filling = Filling(regions, trades, counts, hidden)
+        cover = filling.cheapest_cover(0, min_range)
+        assert filling.hidden == hidden
+        assert (cover is None) == (np.ptp(fillings[:, 0]) < min_range)
+        if cover is not None:
+            visible = sorted(set(range(len(counts))) - hidden - cover)
+            possible = (fillings == counts)[:, visible].all(axis=1)
+            assert np.ptp(fillings[possible, 0]) >= min_range
+        outcomes.add((min_range, cover is None))
+    assert len(outcomes) == 4
+
+
 def test_a_cell_between_two_blocks_is_given_away_although_no_line_has_a_lone_one(spark):
     blocks = [*product("AB", [None, "x"]), *product("CD", "yz")]
     joined = [*((1, *place, 3, 0) for place in blocks), (1, "B", "y", 7, 0)]
