@@ -64,7 +64,9 @@ class Windows(NamedTuple):
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Windows":
         """Split at white space, ignoring case and the punctuation around a word."""
-        split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
+        lowered = pc.utf8_lower(pa.array(texts, pa.large_string()))
+        # Arrow's split can take a blank at the very end of an array for a word.
+        split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(lowered))
         encoded = pc.utf8_trim(split.flatten(), PUNCTUATION).dictionary_encode()
         distinct = encoded.dictionary
         uncut = Runs.adjoining(pc.utf8_length(distinct).to_numpy())
