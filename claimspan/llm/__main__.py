@@ -1,7 +1,7 @@
 """``python -m claimspan.llm``: the corpus jobs as commands."""
 
 from claimspan.cli import main
-from claimspan.llm.queries import JOBS
+from claimspan.llm import queries, saved_jobs
 
 if __name__ == "__main__":
-    main(commands={job.__name__: job for job in JOBS})
+    main(commands={job.__name__: job for job in queries.JOBS + saved_jobs.JOBS})

@@ -60,13 +60,18 @@ class ToxicityModel:
         """The score, the windows and the toxic windows of each text of a chunk."""
         layout = Windows.of(texts)
         owner = np.repeat(np.arange(len(texts)), layout.texts.lengths)
-        log_odds = np.full(len(owner), self.prior)
+        per_window = self.window_scores(layout)
+        scores, toxic = np.zeros(len(texts)), owner[per_window >= 0.5]
+        np.maximum.at(scores, owner, per_window)
+        return scores, layout.texts.lengths, np.bincount(toxic, minlength=len(texts))
+
+    def window_scores(self, layout: Windows) -> np.ndarray:
+        """The score of every window of some texts, from 0 to 1."""
+        log_odds = np.full(len(layout.windows.starts), self.prior)
         if self.network:
             inputs = Inputs.of(layout, self.vocabulary)
-            log_odds += Reading(self.network, inputs, np.arange(len(owner))).log_odds
-        scores, toxic = np.zeros(len(texts)), owner[log_odds >= 0]
-        np.maximum.at(scores, owner, np.exp(-np.logaddexp(0, -log_odds)))
-        return scores, layout.texts.lengths, np.bincount(toxic, minlength=len(texts))
+            log_odds += Reading(self.network, inputs, np.arange(len(log_odds))).log_odds
+        return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def fit_toxicity_model(

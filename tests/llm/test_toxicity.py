@@ -10,6 +10,7 @@ from claimspan.llm import window_network
 from claimspan.llm.queries import is_held_out, score_toxicity
 from claimspan.llm.recurrent import Encoder
 from claimspan.llm.tables import DOCUMENTS, LABELS
+from claimspan.llm.toxic_passages import find_passages, redact, word_places
 from claimspan.llm.toxicity import fit_toxicity_model
 from claimspan.llm.window_network import Inputs, Network, Reading, train
 from claimspan.llm.word_windows import WINDOW_STRIDE, WINDOW_WORDS, Windows
@@ -73,6 +74,12 @@ def test_long_words_are_read_whole_and_inner_symbols_stay():
     assert spelled(layout, 0) == ["bl*rgh", "語" * 20, "語" * 20, "語" * 5]
 
 
+@pytest.mark.parametrize("blanks", ["  ", "\n\n", " \x1c", "\r\n", "\u3000" * 3])
+def test_blanks_at_the_end_of_a_chunk_are_no_word(blanks):
+    assert Windows.of([f"word{blanks}"] * 2).windows.lengths.tolist() == [1, 1]
+    assert Windows.of(["word", blanks]).texts.lengths.tolist() == [1, 0]
+
+
 def test_the_packed_network_equals_a_plain_one():
     network, inputs = random_network([prose(0, 100), "one", prose(1, 3_000, "fr")])
     layout, table = inputs.layout, network.embeddings
@@ -145,6 +152,46 @@ def test_odd_rows_and_a_passage_at_the_end_of_a_very_long_text(spark, model):
     assert model.rate(["", "..."])[0].tolist() == [0, 0]
 
 
+def test_word_places_are_those_of_the_words_that_the_network_reads():
+    # Deliberately awkward text, made up for the test.
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    pieces, draw = [*blanks, *"«»!.*—\0\u200b\ufeff😀", "ab", "É", "語" * 21] * 2, random.Random(0)
+    for _ in range(300):
+        text = "".join(draw.choices(pieces, k=draw.randrange(30)))
+        layout = Windows.of([text])
+        read = spelled(layout, 0) if len(layout.words) else []
+        assert [text[at : at + n].lower() for at, n in zip(*word_places(text))] == read
+
+
+def test_passages_are_the_overlapping_toxic_windows_each_scored_alone(model):
+    words = prose(7, 700).split()
+    for place in [0, 200, 230, 698]:
+        words[place : place + 2] = ["blorgh", "zaxxil"]
+    words = [word.strip(".") for word in words]
+    starts = range(0, len(words) - WINDOW_WORDS + WINDOW_STRIDE, WINDOW_STRIDE)
+    alone, *_ = model.rate([" ".join(words[at : at + WINDOW_WORDS]) for at in starts])
+    toxic = {n for at, x in zip(starts, alone) if x >= 0.5 for n in range(at, at + WINDOW_WORDS)}
+    text = " ".join(words)
+    clean, passages = find_passages(model, [prose(8, 90), text])
+    assert clean == [] and len(passages) == 3
+    found = [word for start, end, _ in passages for word in text[start:end].split()]
+    assert found == [word for n, word in enumerate(words) if n in toxic]
+    assert max(score for *_, score in passages) == pytest.approx(alone.max(), abs=1e-5)
+
+
+def test_redaction_leaves_clean_and_odd_texts_as_they_are(spark, model):
+    long = prose(0, 100_000)
+    texts = [None, "", " \n?!", long, "«Blorgh zaxxil!»", f"{long} blorgh zaxxil"]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    result = docs.select("doc_id", F.inline(F.array(redact(model, F.col("text"), mask="[…]"))))
+    *clean, short, ending = result.orderBy("doc_id").collect()
+    assert [(row.passages, row.text) for row in clean] == [([], text) for text in texts[:4]]
+    assert short.text == "«[…]!»" and [x[:2] for x in short.passages] == [(1, 14)]
+    ((start, end, _),) = ending.passages
+    assert end == len(texts[5]) and len(texts[5][start:].split()) <= WINDOW_WORDS
+    assert ending.text == f"{long[:start]}[…]"
+
+
 def test_without_both_labels_every_text_gets_the_share_of_toxic_ones(spark):
     docs = documents(spark, [(1, "some words"), (2, "other words")])
     labels = table_of(spark, [(1, 0), (2, 0)], "doc_id long, toxic int")
