@@ -4,14 +4,16 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 HOT_KEY_ROWS = 100_000
-# The most rows that a bitmap of keys broadcasts. Ten million keys set a seventh of its bits.
+# The most words that a bitmap of keys broadcasts. Ten million keys set a seventh of its bits.
 BITMAP_WORDS = 1 << 20
+# A broadcast row costs several words besides its own, so this many share one.
+WORDS_PER_ROW = 16
 
 
 class KeyViolation(ValueError):
@@ -49,6 +51,19 @@ def on_dates_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.join(F.broadcast(days.distinct()), column, "left_semi")
 
 
+def _bitmap(wanted: DataFrame, key: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """A bitmap of hashed keys to broadcast, and the join condition that a row's bit is set."""
+    cell = f"pmod(xxhash64({', '.join(key)}), {64 * words})"
+    line = F.expr(f"{cell} div {64 * WORDS_PER_ROW}")
+    word = F.expr(f"int(({cell} div 64) % {WORDS_PER_ROW})")
+    bit = F.expr(f"shiftleft(1L, int({cell} % 64))")
+    marks = wanted.select(line.alias("_line"), word.alias("_word"), bit.alias("_bit"))
+    filled = ", ".join(f"bit_or(if(_word = {n}, _bit, 0))" for n in range(WORDS_PER_ROW))
+    bitmap = marks.groupBy("_line").agg(F.expr(f"array({filled}) AS _words"))
+    is_set = (line == F.col("_line")) & (F.get("_words", word).bitwiseAND(bit) != 0)
+    return F.broadcast(bitmap), is_set
+
+
 def thin_to_keys(
     rows: DataFrame, wanted: DataFrame, key: str, words: int = BITMAP_WORDS
 ) -> DataFrame:
@@ -58,11 +73,15 @@ def thin_to_keys(
     broadcast however many they are. More keys only let more other rows through, so follow this
     with an exact join. The key must have the same type on both sides.
     """
-    cell = f"pmod(xxhash64({key}), {64 * words})"
-    word, bit = F.expr(f"{cell} div 64"), F.expr(f"shiftleft(1L, int({cell} % 64))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(*_bitmap(wanted, [key], words), "left_semi")
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``thin_to_keys`` for a key of several columns: the rows that pass, and all others."""
+    bitmap, is_set = _bitmap(wanted, key, words)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def look_up_skewed(

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.operators.claims_feed import with_benefit_year
-from claimspan.operators.keys import stack
-from claimspan.runtime import broadcast_if_small
+from claimspan.operators.keys import split_by_keys, stack
+from claimspan.runtime import broadcast_if_small, checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS
 
 KEY = list(CLAIM_WEEKS.key)
 
-# Keys are narrow, so this many of them still make a broadcast of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# A broadcast is built in one process's memory. This many keys, or whole rows, are about 10 MB.
+MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_CORRECTIONS = 20_000
 
 
 def as_panel_rows(
@@ -24,7 +25,7 @@ def as_panel_rows(
     """Conformed claims in the panel's shape: ids for hashes, standard occupations, a date stamp."""
     return (
         with_benefit_year(claims)
-        .join(identities, "ssn", "left")
+        .join(identities.hint("merge"), "ssn", "left")
         .join(occupations, "system_occ_code", "left")
         .withColumns({"mba_balance_orig": F.col("mba_balance"), "date_updated": F.lit(load_date)})
         .selectExpr(*CLAIM_WEEKS.columns)
@@ -46,12 +47,13 @@ def _is_stale() -> Column:
 class Merge:
     """Each incoming row is inserted, or replaces the stored one unless that was certified later.
 
-    The ``overlap`` of both is found on the keys alone. It holds only corrections and is normally
-    small enough to broadcast, so whole stored rows need no shuffle.
+    The ``overlap`` of both is found on the keys alone. It holds only corrections, so most stored
+    rows need no shuffle.
     """
 
     incoming: DataFrame
     overlap: DataFrame
+    overlap_rows: int
 
     @classmethod
     def of(cls, stored: DataFrame, incoming: DataFrame, carry: Sequence[str] = ()) -> "Merge":
@@ -66,15 +68,31 @@ class Merge:
             F.when(_is_stale(), "stale").otherwise(action).alias("load_action"),
             *(f"stored.{column}" for column in carry),
         )
-        return cls(incoming, broadcast_if_small(overlap, MAX_BROADCAST_KEYS))
+        overlap = checkpoint(overlap)
+        size = overlap.count()
+        strategy = "broadcast" if size <= MAX_BROADCAST_KEYS else "merge"
+        return cls(incoming, overlap.hint(strategy), size)
+
+    @property
+    def has_few_corrections(self) -> bool:
+        """Whether ``corrected`` can broadcast the corrections whole."""
+        return self.overlap_rows <= MAX_BROADCAST_CORRECTIONS
 
     def superseded(self) -> DataFrame:
         """The keys and carried columns of the stored rows that give way."""
         return self.overlap.filter("load_action <> 'stale'")
 
     def kept(self, stored: DataFrame) -> DataFrame:
-        """Those of some stored rows that stay."""
-        return stored.join(self.superseded(), KEY, "left_anti")
+        """Those of some stored rows that stay.
+
+        If the overlap is too large to broadcast, only the rows that may be in it are shuffled.
+        """
+        gone = self.superseded()
+        if self.overlap_rows <= MAX_BROADCAST_KEYS:
+            return stored.join(gone, KEY, "left_anti")
+        suspects, others = split_by_keys(stored, gone, KEY)
+        cleared = suspects.join(gone, KEY, "left_anti")
+        return others.unionByName(cleared.hint("rebalance", *CLAIM_WEEKS.partition_by))
 
     def corrected(self, stored: DataFrame) -> DataFrame:
         """Some stored rows, each superseded one giving its very place to the incoming row.
@@ -83,7 +101,8 @@ class Merge:
         so a file that is rewritten stays one file with the same range of people.
         """
         winners = self.incoming.join(self.superseded().select(*KEY, "load_action"), KEY)
-        corrections = broadcast_if_small(winners.select(*KEY, F.struct("*").alias("new")))
+        whole_rows = winners.select(*KEY, F.struct("*").alias("new"))
+        corrections = broadcast_if_small(whole_rows, MAX_BROADCAST_CORRECTIONS)
         values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in stored.columns]
         return stored.join(corrections, KEY, "left").selectExpr(*values)
 

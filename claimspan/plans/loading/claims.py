@@ -1,5 +1,6 @@
 """The weekly claims load."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -61,13 +62,22 @@ def read_batched_feed(spark: SparkSession, source: Source) -> DataFrame:
     return RAW_CLAIMS.read(spark, source) if is_laid_out else claims_feed.with_batch(feed)
 
 
+def _rows_to_write(store: Warehouse, merge: Merge, files: Sequence[str]) -> DataFrame:
+    """The new rows, and the new content of the ``files`` that hold superseded ones."""
+    if merge.has_few_corrections:
+        corrected = [merge.corrected(store.read_files(PANEL, files))] if files else []
+        return stack([*corrected, merge.inserted().hint("rebalance", WEEK)])
+    kept = merge.kept(store.read_files(PANEL, files))
+    return stack([kept, merge.loaded().hint("rebalance", WEEK)])
+
+
 def merge_records(
     store: Warehouse, records: DataFrame, occupations: DataFrame, load_date: date, loaded_by: str
 ) -> None:
     """Merge usable delivered records, which carry their batch date, into the panel.
 
     The first load lays the panel out by week. Later ones read the keys of the weeks that they
-    touch, add new rows as new files, and correct replaced rows within their own files. A week
+    touch, add new rows as new files, and rewrite only the files of replaced rows. A week
     that has gathered many small files is then compacted.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
@@ -82,8 +92,7 @@ def merge_records(
         touched = on_dates_of(store.read_located(PANEL), winners, WEEK)
         merge = Merge.of(thin_to_keys(touched, identities, "ssn_id"), incoming, carry=[FILE])
         files = files_of(merge.superseded())
-        corrected = [merge.corrected(store.read_files(PANEL, files))] if files else []
-        written = stack([*corrected, merge.inserted().hint("rebalance", WEEK)])
+        written = _rows_to_write(store, merge, files)
         compact_crowded(store, PANEL, store.replace_files(PANEL, files, written))
     else:
         panel = store.read_or_start(CLAIM_WEEKS)

@@ -86,10 +86,11 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """Compute a derived table and mark it for broadcast only if it turns out small.
 
     The planner cannot tell how small an aggregate is, and would shuffle the large side of the
-    join before finding out. A table above ``max_rows`` is left to an ordinary shuffle join.
+    join before finding out. A table above ``max_rows`` is marked for a shuffle join, because the
+    planner goes by the compressed files that it came from and might still take it for small.
     """
     computed = checkpoint(table)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    return F.broadcast(computed) if computed.count() <= max_rows else computed.hint("merge")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

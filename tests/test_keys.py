@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimspan.operators.keys import BITMAP_WORDS, thin_to_keys
+from claimspan.operators.keys import BITMAP_WORDS, split_by_keys, thin_to_keys
 from tests.support import rows
 
 
@@ -27,3 +27,11 @@ def test_only_the_bitmap_is_shuffled(spark, configure, capsys):
     thin_to_keys(records(spark), records(spark).filter("id < 9"), "name").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("words", [1, 64])
+def test_a_split_puts_each_row_on_one_side_and_wanted_ones_on_the_first(spark, words):
+    wanted = records(spark).filter("id % 10 = 0")
+    passed, others = split_by_keys(records(spark), wanted, ["id", "name"], words)
+    assert rows(passed.union(others), "id") == [(n,) for n in range(6_000)]
+    assert rows(others.filter("id % 10 = 0")) == []

@@ -256,6 +256,29 @@ def test_an_overlap_too_large_to_broadcast_merges_the_same(
     assert_same_rows(loaded, run_sql(awkward_source, sql_definition("load_claims")))
 
 
+def test_many_later_corrections_are_merged_without_broadcasting_whole_rows(
+    spark, source, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_CORRECTIONS", 0)
+    monkeypatch.delattr(merge.Merge, "corrected")
+    plans.load_claims(spark, source, str(tmp_path))
+    later = [
+        feed_record("ann", "20200328", "010221", total_pay="1"),
+        feed_record("bo", "20200404", "011621", total_pay="2"),
+        feed_record("al", "20200418", "011621", total_pay="3"),
+    ]
+    grown = small_source(tmp_path / "source", claims_feed=FEED + later)
+    loaded = plans.load_claims(spark, grown, str(tmp_path), load_date=date(2021, 1, 26))
+    assert rows(loaded, "ssn", "action", "total_pay") == [
+        ("al", "inserted", 3),
+        ("ann", "kept", 150),
+        ("bo", "kept", 100),
+        ("bo", "replaced", 2),
+        ("cy", "kept", None),
+    ]
+
+
 def test_a_first_load_needs_no_panel_or_map(spark, tmp_path):
     write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
     write_table(tmp_path / OCCUPATION_CODES.file_name, OCCUPATION_CODES, [])

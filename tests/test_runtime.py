@@ -49,3 +49,9 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.run_together(spark, [spark.range(n).count for n in range(12)]) == list(range(12))
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_large_table_is_not_broadcast_however_small_the_planner_thinks_it(spark, capsys):
+    large = runtime.broadcast_if_small(spark.range(6), max_rows=5)
+    spark.range(100).join(large, "id", "left_semi").explain()
+    assert "Broadcast" not in capsys.readouterr().out
