@@ -28,13 +28,19 @@ _STRICT_READ = {**_QUOTING, "multiLine": True, "enforceSchema": False, "mode": "
 # In a delivery a bare empty field is null and "" is empty text. Spark keeps the two apart only if
 # its null token is something else, so the token is made of Unicode non-characters.
 DELIVERY_READ_OPTIONS = {**_STRICT_READ, "nullValue": "\uffff\ufffe\uffff"}
-DELIVERY_WRITE_OPTIONS = _QUOTING
+# A file with a line break inside a value cannot be split, so deliveries are written in small ones.
+DELIVERY_WRITE_OPTIONS = {**_QUOTING, "maxRecordsPerFile": 250_000}
 
 REPORT_NULL = "NA"
 
 # A file whose values may hold line breaks is read by a single task. Set this to false in the
 # session if none does, and large files are split.
 MULTI_LINE_SETTING = "spark.claimspan.csv.multiLine"
+# Above this size it pays to find out whether a file can be split.
+LARGE_FILE_BYTES = 128 << 20
+# A line that is not blank, and whose quotes all enclose whole fields.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_report(
@@ -51,8 +57,22 @@ def read_report(
 
 
 def read_as_text(spark: SparkSession, path: str, null_text: str | None = None) -> DataFrame:
-    """Read every column of the header as text. Only a bare empty field or ``null_text`` is null."""
-    return _reader(spark, null_text or DELIVERY_READ_OPTIONS["nullValue"]).csv(path)
+    """Read every column of the header as text. Only a bare empty field or ``null_text`` is null.
+
+    Unless the session has a ``MULTI_LINE_SETTING``, large files are shared among many tasks if a
+    pass over all their lines shows that each is one record.
+    """
+    reader = _reader(spark, null_text or DELIVERY_READ_OPTIONS["nullValue"])
+    if spark.conf.get(MULTI_LINE_SETTING, None) is None and _should_split(spark, path):
+        reader = reader.option("multiLine", False)
+    return reader.csv(path)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).filter(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
 
 
 def _reader(spark: SparkSession, null_text: str) -> DataFrameReader:

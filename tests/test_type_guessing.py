@@ -7,9 +7,10 @@ import pytest
 from claimspan import plans
 from claimspan.operators.type_guessing import guess_kinds
 from claimspan.runtime import small_table
-from claimspan.sources.csv_files import read_report
+from claimspan.sources import csv_files
+from claimspan.sources.csv_files import DELIVERY_WRITE_OPTIONS, read_as_text, read_report
 from claimspan.sources.tables import MissingColumns
-from tests.support import rows
+from tests.support import largest_task, rows
 
 DECLARED = "county string, name string, pay int, wage decimal(9,2), day date, `a.b` int"
 HEADER = "county,name,pay,wage,day,a.b,extra\n"
@@ -69,3 +70,24 @@ def test_reading_without_a_schema_does_what_the_audit_foretells(spark, folder):
         (31, None, -7, 3.25, date(2020, 4, 4), None, 3.0),
         (120, "007\n", 8, None, None, None, 1.2345678901234567e19),
     ]
+
+
+@pytest.mark.parametrize(
+    ("last_record", "is_split"),
+    [('4,"a ""b"", c"', True), ('4,"a\n5,b"', False), ('4","a\nb"', False)],
+)
+def test_a_large_file_is_shared_among_tasks_unless_a_value_spans_lines(
+    spark, configure, monkeypatch, tmp_path, last_record, is_split
+):
+    (tmp_path / "notes.csv").write_text("id,note\n" + '1,\n2,""\n#3, x \n' * 400 + last_record)
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    read_whole = rows(read_as_text(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    text = read_as_text(spark, str(tmp_path))
+    assert rows(text) == read_whole and len(read_whole) == 1_201
+    assert (largest_task(text) < 250) == is_split
+
+
+def test_one_task_writes_a_large_delivery_as_several_files(spark, tmp_path):
+    spark.range(0, 250_001, 1, 1).write.options(**DELIVERY_WRITE_OPTIONS).csv(f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/*.csv"))) == 2
