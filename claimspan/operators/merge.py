@@ -62,7 +62,8 @@ class Merge:
             stored = stored.withColumn("load_action", F.lit(None).cast("string"))
         same_day = F.col("stored.date_updated") == F.col("date_updated")
         action = F.coalesce(F.when(same_day, F.col("stored.load_action")), F.lit("replaced"))
-        met = _beside_stored(incoming, stored, "inner", "date_updated", "load_action", *carry)
+        suspects, _ = split_by_keys(stored, incoming, KEY)
+        met = _beside_stored(incoming, suspects, "inner", "date_updated", "load_action", *carry)
         overlap = met.select(
             *KEY,
             F.when(_is_stale(), "stale").otherwise(action).alias("load_action"),

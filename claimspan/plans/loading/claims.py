@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from claimspan.operators import claims_feed
 from claimspan.operators.claims_feed import BATCH
 from claimspan.operators.cross_section import WEEK
-from claimspan.operators.keys import on_dates_of, stack, thin_to_keys
+from claimspan.operators.keys import on_dates_of, stack
 from claimspan.operators.merge import Merge, as_panel_rows
 from claimspan.plans.loading.people import register_delivery
-from claimspan.runtime import checkpoint, checkpoint_together
-from claimspan.sources.compaction import compact_crowded
+from claimspan.runtime import checkpoint, checkpoint_together, saved, session_setting
+from claimspan.sources.compaction import TASK_ROWS, compact_crowded
+from claimspan.sources.files import Folder
 from claimspan.sources.tables import (
     CLAIM_WEEKS,
     CLAIMS_FEED,
@@ -41,6 +42,9 @@ REJECTED_CLAIMS = Table(
     "rejected_claims", {**RAW_CLAIMS.columns, "reason": "string"}, partition_by=(BATCH,)
 )
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+MIN_SPLIT_BYTES = 4 << 20
+
 
 def _batches_of(rows: DataFrame, loaded_by: str) -> DataFrame:
     batches = rows.select(BATCH).dropna().distinct()
@@ -62,6 +66,25 @@ def read_batched_feed(spark: SparkSession, source: Source) -> DataFrame:
     return RAW_CLAIMS.read(spark, source) if is_laid_out else claims_feed.with_batch(feed)
 
 
+def _split_bytes(store: Warehouse, panel: DataFrame) -> int:
+    """How many bytes of the starting panel's files hold about ``TASK_ROWS`` rows."""
+    path = CLAIM_WEEKS.find(store.spark, store.source)
+    size = Folder(store.spark, path).size_of(".") if path else 0
+    return max(size * TASK_ROWS // max(panel.count(), TASK_ROWS), MIN_SPLIT_BYTES)
+
+
+def _lay_out_by_week(store: Warehouse, incoming: DataFrame) -> None:
+    """Create the panel from the starting one and the incoming rows.
+
+    Shuffled rows are many times larger than stored ones, so each task files the rows that it has
+    read under their weeks itself. That leaves a file per task and week, for compaction to merge.
+    """
+    panel = store.read_or_start(CLAIM_WEEKS)
+    merge = Merge.of(panel, incoming)
+    with session_setting(store.spark, SPLIT_BYTES, _split_bytes(store, panel)):
+        store.replace(PANEL, stack([merge.kept(panel), merge.loaded().hint("rebalance", WEEK)]))
+
+
 def _rows_to_write(store: Warehouse, merge: Merge, files: Sequence[str]) -> DataFrame:
     """The new rows, and the new content of the ``files`` that hold superseded ones."""
     if merge.has_few_corrections:
@@ -87,17 +110,15 @@ def merge_records(
         claims_feed.conform(claims_feed.latest_records(records)), _batches_of(records, loaded_by)
     )
     identities = register_delivery(store, winners)
-    incoming = as_panel_rows(winners, identities, occupations, load_date)
+    incoming = saved(as_panel_rows(winners, identities, occupations, load_date), "incoming")
     if store.has(PANEL):
         touched = on_dates_of(store.read_located(PANEL), winners, WEEK)
-        merge = Merge.of(thin_to_keys(touched, identities, "ssn_id"), incoming, carry=[FILE])
+        merge = Merge.of(touched, incoming, carry=[FILE])
         files = files_of(merge.superseded())
         written = _rows_to_write(store, merge, files)
         compact_crowded(store, PANEL, store.replace_files(PANEL, files, written))
     else:
-        panel = store.read_or_start(CLAIM_WEEKS)
-        merge = Merge.of(panel, incoming)
-        store.replace(PANEL, stack([merge.kept(panel), merge.loaded()]).hint("rebalance", WEEK))
+        _lay_out_by_week(store, incoming)
     store.append(LOADED_BATCHES, batches)
 
 

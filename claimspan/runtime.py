@@ -1,9 +1,11 @@
 """Session-level helpers: shared storage, checkpoints, checked broadcasts, concurrent actions."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -21,6 +23,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_CHANGING_SETTINGS = threading.RLock()
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -48,6 +52,21 @@ def session_builder(app_name: str = "claimspan") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting that Spark has only per session. Threads take turns, so it is restored."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if usual is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

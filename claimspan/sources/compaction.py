@@ -17,6 +17,8 @@ from claimspan.sources.tables import Table
 from claimspan.sources.warehouse import FILE, PERSON, Warehouse, located
 
 FILE_ROWS = 2_000_000
+# A task sorts this many panel rows in about 500 MB, so that it need not spill them.
+TASK_ROWS = 1_200_000
 # A load leaves a partition alone until it has twice the files it needs, and this many more.
 SPARE_FILES = 8
 # Partitions are swapped in turns of about this many files. That bounds the ids at which files

@@ -190,7 +190,8 @@ class Warehouse:
         return table.read_parquet(self.spark, self.folder.path(name))
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        return rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
+        writer = rows.selectExpr(*table.columns).write.option("compression", "zstd")
+        return writer.partitionBy(*table.partition_by)
 
     def _stage(self, table: Table, rows: DataFrame, file_rows: int = 0) -> str:
         """Write the rows aside and check their key."""

@@ -2,8 +2,9 @@
 
 import math
 import os
+import random
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -69,6 +70,12 @@ def claim_weeks(person: int, weeks: Iterable[int], entry: date = SPRING, **colum
     ]
 
 
+def bulky_claims(people: int, employers: int) -> list[dict]:
+    """One panel row per person, each with a made-up employer name of 2,000 random characters."""
+    names = [random.Random(n).randbytes(1_000).hex() for n in range(employers)]
+    return [claim_weeks(n, [1], last_employer_name=names[n % employers])[0] for n in range(people)]
+
+
 def feed_record(person: str | None, week_end: str | None, batch: str | None, **columns) -> dict:
     """One delivered claim record. The person hashes in tests are made up."""
     keys = {"social_security_number": person, "week_end_date": week_end, "week": batch}
@@ -108,6 +115,20 @@ def largest_task(result: DataFrame) -> int:
     return max(tasks.values())
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes a job writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        executors = context.statusStore().executorList(False)
+        return sum(executors.apply(n).totalShuffleWrite() for n in range(executors.size()))
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def saved_lines(folder: Path) -> list[str]:
     """The lines of a saved CSV report, with its header once."""
     parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv"))]

@@ -28,6 +28,7 @@ from tests.stops import Stopped, stop_before_step
 from tests.support import (
     SPRING,
     assert_same_rows,
+    bulky_claims,
     claim_weeks,
     feed_record,
     frame,
@@ -35,6 +36,7 @@ from tests.support import (
     rows,
     run_sql,
     saved_lines,
+    shuffled_bytes,
     wage_record,
     write_source,
     write_table,
@@ -279,6 +281,16 @@ def test_many_later_corrections_are_merged_without_broadcasting_whole_rows(
     ]
 
 
+@pytest.mark.parametrize("most_keys", [0, merge.MAX_BROADCAST_KEYS])
+def test_a_first_load_does_not_shuffle_the_starting_panel(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most_keys)
+    source = small_source(tmp_path / "source", claim_weeks=bulky_claims(1_000, employers=1_000))
+    store = Warehouse(spark, str(tmp_path), source)
+    assert 0 < shuffled_bytes(spark, lambda: run_claims_load(store, date(2021, 1, 19))) < 200_000
+    actions = store.read(PANEL).groupBy("load_action").count()
+    assert rows(actions) == [(None, 999), ("inserted", 2), ("replaced", 1)]
+
+
 def test_a_first_load_needs_no_panel_or_map(spark, tmp_path):
     write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
     write_table(tmp_path / OCCUPATION_CODES.file_name, OCCUPATION_CODES, [])

@@ -55,3 +55,12 @@ def test_a_large_table_is_not_broadcast_however_small_the_planner_thinks_it(spar
     large = runtime.broadcast_if_small(spark.range(6), max_rows=5)
     spark.range(100).join(large, "id", "left_semi").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_changed_setting_is_restored_even_after_a_failure(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), runtime.session_setting(spark, name, 5):
+        assert spark.conf.get(name) == "5"
+        raise ZeroDivisionError
+    assert spark.conf.get(name) == usual
