@@ -95,6 +95,19 @@ class Merge:
         cleared = suspects.join(gone, KEY, "left_anti")
         return others.unionByName(cleared.hint("rebalance", *CLAIM_WEEKS.partition_by))
 
+    def in_buckets(self, stored: DataFrame, buckets: int) -> DataFrame:
+        """The ``kept`` and the ``loaded`` rows, if those stored are read from buckets by person.
+
+        The loaded rows and the superseded weeks go to their person's bucket; no stored row moves.
+        """
+        person, week = KEY
+        gone = self.superseded().select(*KEY).repartition(buckets, person)
+        weeks = gone.groupBy(person).agg(F.collect_list(week).alias("_gone")).hint("shuffle_hash")
+        stays = f"_gone IS NULL OR NOT array_contains(_gone, {week})"
+        kept = stored.join(weeks, person, "left").filter(stays).drop("_gone")
+        # Spark sees that the union is still in buckets only if the named table is not its first.
+        return stack([self.loaded().repartition(buckets, person), kept])
+
     def corrected(self, stored: DataFrame) -> DataFrame:
         """Some stored rows, each superseded one giving its very place to the incoming row.
 

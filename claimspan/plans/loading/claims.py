@@ -14,6 +14,7 @@ from claimspan.operators.keys import on_dates_of, stack
 from claimspan.operators.merge import Merge, as_panel_rows
 from claimspan.plans.loading.people import register_delivery
 from claimspan.runtime import checkpoint, checkpoint_together, saved, session_setting
+from claimspan.sources.catalog import NamedWarehouse
 from claimspan.sources.compaction import TASK_ROWS, compact_crowded
 from claimspan.sources.files import Folder
 from claimspan.sources.tables import (
@@ -87,6 +88,9 @@ def _lay_out_by_week(store: Warehouse, incoming: DataFrame) -> None:
 
 def _rows_to_write(store: Warehouse, merge: Merge, files: Sequence[str]) -> DataFrame:
     """The new rows, and the new content of the ``files`` that hold superseded ones."""
+    if files and isinstance(store, NamedWarehouse):
+        stored = store.read_located(PANEL).filter(F.col(FILE).isin(*files)).drop(FILE)
+        return merge.in_buckets(stored, store.buckets)
     if merge.has_few_corrections:
         corrected = [merge.corrected(store.read_files(PANEL, files))] if files else []
         return stack([*corrected, merge.inserted().hint("rebalance", WEEK)])

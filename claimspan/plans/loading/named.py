@@ -71,33 +71,39 @@ def control_totals(store: NamedWarehouse, year: int) -> DataFrame:
     """The rows, people, mapped people and amounts behind each name, per period and for ``all``.
 
     Rows are first added up per person inside their bucket, so only the totals are shuffled.
+    Periods become text only after that.
     """
     spark, wages = store.spark, wages_column(year)
     periods_and_amounts = {
-        PANEL.name: (f"array('all', string({WEEK}))", "total_pay"),
-        QUARTER_WAGES.name: ("array('all', concat('Q', quarter))", "wage"),
-        wages: ("array('all')", wages),
-        analysis_table(year).name: (f"array('all', string({WEEK}))", wages),
+        PANEL.name: (WEEK, "total_pay"),
+        QUARTER_WAGES.name: ("quarter", "wage"),
+        wages: (None, wages),
+        analysis_table(year).name: (WEEK, wages),
     }
+    labels = {None: "'all'", WEEK: f"string({WEEK})", "quarter": "concat('Q', quarter)"}
     names = [x for x in periods_and_amounts if spark.catalog.tableExists(store.qualified(x))]
     mapped = store.read(PERSON_IDS).selectExpr("ssn_id", "1 AS mapped_people").hint("shuffle_hash")
 
-    def per_person(name: str) -> DataFrame:
-        periods, amount = periods_and_amounts[name]
+    def totals(name: str, period: str | None) -> DataFrame:
+        by, amount = [period] if period else [], periods_and_amounts[name][1]
         return (
             spark.table(store.qualified(name))
-            .selectExpr("ssn_id", f"explode({periods}) AS period", amount)
-            .groupBy("ssn_id", "period")
+            .groupBy("ssn_id", *by)
             .agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
             .join(mapped, "ssn_id", "left")
-            .withColumns({"table_name": F.lit(name), "people": F.lit(1)})
+            .withColumn("people", F.lit(1))
+            .groupBy(*by)
+            .agg(*(F.sum(column).alias(column) for column in [*_COUNTS, "amount"]))
+            .withColumns({"table_name": F.lit(name), "period": F.expr(labels[period])})
+            .drop(*by)
         )
 
     even_if_empty = [{"table_name": name, "period": "all"} for name in names]
     headings = small_table(spark, even_if_empty, "table_name string, period string")
     counts = [F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS]
     amount_sum = F.sum("amount").cast("decimal(38,2)").alias("amount_sum")
-    entries = stack([headings, *map(per_person, names)])
+    per_period = [totals(x, period) for x in names if (period := periods_and_amounts[x][0])]
+    entries = stack([headings, *(totals(name, None) for name in names), *per_period])
     return entries.groupBy(*headings.columns).agg(*counts, amount_sum)
 
 

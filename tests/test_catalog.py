@@ -8,10 +8,21 @@ import pytest
 
 from claimspan import plans
 from claimspan.operators.keys import KeyViolation
+from claimspan.plans.loading.claims import PANEL, run_claims_load
 from claimspan.plans.loading.named import linked_claims, open_warehouse, query_warehouse
+from claimspan.sources.catalog import NamedWarehouse
 from claimspan.sources.tables import CLAIM_WEEKS, PERSON_IDS
 from claimspan.study import ANALYSIS_START, LOAD_DATE
-from tests.support import claim_weeks, feed_record, frame, rows, wage_record, write_source
+from tests.support import (
+    bulky_claims,
+    claim_weeks,
+    feed_record,
+    frame,
+    rows,
+    shuffled_bytes,
+    wage_record,
+    write_source,
+)
 
 SCHEMA = "claims_under_test"
 NAMES = ["analysis", "claim_weeks", "person_ids", "quarter_wages", "wages_2019"]
@@ -123,3 +134,13 @@ def test_the_weekly_load_and_compaction_keep_the_buckets(spark, loaded, tmp_path
     assert len(list(week.glob("part-*"))) == 4
     pay = "SELECT /*+ MERGE(w) */ sum(total_pay) FROM copied.claim_weeks w JOIN copied.person_ids"
     assert rows(query_warehouse(spark, "copied", folder, f"{pay} USING (ssn_id)")) == [(177,)]
+
+
+def test_a_correction_moves_no_stored_row_out_of_its_bucket(spark, tmp_path):
+    tables = {**TABLES, "claim_weeks": bulky_claims(1_000, employers=1_000)}
+    source = write_source(tmp_path / "source", **tables)
+    store = NamedWarehouse(spark, "bulky", [PANEL, PERSON_IDS], str(tmp_path), source)
+    store.ensure(CLAIM_WEEKS)
+    assert 0 < shuffled_bytes(spark, lambda: run_claims_load(store, LOAD_DATE)) < 200_000
+    actions = store.read(PANEL).groupBy("load_action").count()
+    assert rows(actions) == [(None, 999), ("inserted", 1), ("replaced", 1)]
