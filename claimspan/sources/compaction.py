@@ -5,6 +5,7 @@ correction then finds its row in exactly one file of bounded size. In a warehous
 person, a compact partition has one file per bucket instead.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimspan.operators.ranking import with_rank
-from claimspan.runtime import run_together
+from claimspan.operators.routing import send_to_tasks
+from claimspan.runtime import run_together, small_table
 from claimspan.sources.tables import Table
 from claimspan.sources.warehouse import FILE, PERSON, Warehouse, located
 
@@ -123,7 +125,7 @@ def _swap_in(store: Warehouse, table: Table, fewest: Mapping[str, int], file_row
     if store.is_bucketed(table):
         store.replace_partitions(table, old, audit=audit)
     else:
-        arranged = _in_file_order(old, table, max(fewest.values()), file_rows)
+        arranged = _in_file_order(old, table, fewest, file_rows)
         store.replace_partitions(table, arranged, file_rows, audit)
 
 
@@ -133,14 +135,17 @@ def _checksum(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
 
 
-def _in_file_order(rows: DataFrame, table: Table, most_files: int, file_rows: int) -> DataFrame:
+def _in_file_order(
+    rows: DataFrame, table: Table, fewest: Mapping[str, int], file_rows: int
+) -> DataFrame:
     """Bring each file's rows into one task, in order, with a single shuffle of the whole rows.
 
     Ranking the keys alone gives the id at which each file begins, and a row finds its file among
     those by binary search. All files of a partition but the last are full, so a writer that starts
     a new file every ``file_rows`` cuts at the same places, whichever files share its task.
+    Tasks take consecutive files: no more than they can sort in memory, but at least one.
     """
-    by, number = list(table.partition_by), F.col("_number")
+    by, number, most_files = list(table.partition_by), F.col("_number"), max(fewest.values())
     routed = rows.withColumn("_number", F.lit(0))
     if most_files > 1:
         ranked = with_rank(rows.select(*by, PERSON), [PERSON], by)
@@ -151,5 +156,14 @@ def _in_file_order(rows: DataFrame, table: Table, most_files: int, file_rows: in
         further = number + (1 << power)
         is_reached = F.get("_starts", further) <= F.col(PERSON)
         routed = routed.withColumn("_number", F.when(is_reached, further).otherwise(number))
-    by_file = routed.drop("_starts").repartition(*by, "_number")
+
+    spark, n_files = rows.sparkSession, sum(fewest.values())
+    per_core = n_files // spark.sparkContext.defaultParallelism
+    per_task = max(min(TASK_ROWS // file_rows, per_core), 1)
+    earlier = zip(fewest, accumulate(fewest.values(), initial=0))
+    records = [{"_partition": name, "_earlier": files} for name, files in earlier]
+    offsets = F.broadcast(small_table(spark, records, "_partition string, _earlier int"))
+    placed = routed.join(offsets, _partition(table) == F.col("_partition"))
+    numbered = placed.select(*rows.columns, (F.col("_earlier") + number).alias("_number"))
+    by_file = send_to_tasks(numbered, math.ceil(n_files / per_task), F.floor(number / per_task))
     return by_file.sortWithinPartitions(*by, PERSON)

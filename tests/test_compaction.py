@@ -5,14 +5,24 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimspan import plans
+from claimspan.operators.routing import send_to_tasks
 from claimspan.sources import compaction
 from claimspan.sources.compaction import CompactionError
 from claimspan.sources.tables import CLAIM_WEEKS, Table
 from claimspan.sources.warehouse import Warehouse
 from tests.stops import Stopped, stop_before_step
-from tests.support import SPRING, feed_record, rows, write_source, write_table
+from tests.support import (
+    SPRING,
+    bulky_claims,
+    feed_record,
+    rows,
+    shuffled_bytes,
+    write_source,
+    write_table,
+)
 
 FILE_COLUMNS = Table("file", {"ssn_id": "bigint", "total_pay": "int", "remark": "string"})
 # The ids in each file of five weeks: scattered, too large, overlapping, too many, and compact.
@@ -127,3 +137,27 @@ def test_a_load_compacts_a_week_that_has_gathered_too_many_files(spark, tmp_path
     panel = store_panel(tmp_path, [[[person] for person in range(12)]])
     correct_person(spark, tmp_path, 3)
     assert len(files_in(panel)) == 1 and len(stored_rows(spark, panel)) == 12
+
+
+def test_rows_are_shuffled_at_about_their_stored_size(spark, tmp_path):
+    source = write_source(tmp_path / "source", claim_weeks=bulky_claims(2_000, employers=100))
+    store = Warehouse(spark, str(tmp_path))
+    store.append(CLAIM_WEEKS, CLAIM_WEEKS.read(spark, source))
+    assert 0 < shuffled_bytes(spark, lambda: compaction.compact(store, CLAIM_WEEKS, 1_000)) < 1e6
+    assert rows(store.read(CLAIM_WEEKS)) == rows(CLAIM_WEEKS.read(spark, source))
+
+
+def test_rows_of_any_type_reach_their_task_unchanged(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    mixed = spark.range(0, 60, 1, 2).selectExpr(
+        "id",
+        "if(id % 2 = 0, NULL, '') AS text",
+        "cast(id / 7 AS decimal(28, 2)) AS amount",
+        "timestamp_micros(id) AS seen",
+        "array(id, NULL) AS ids",
+        "map('a', id) AS tags",
+        "named_struct('day', DATE '0001-01-01') AS nested",
+    )
+    sent = send_to_tasks(mixed, 3, F.col("id") % 3, chunk_bytes=1_000)
+    assert sent.orderBy("id").collect() == mixed.collect()
+    assert rows(sent.select("id", F.spark_partition_id())) == [(n, n % 3) for n in range(60)]
