@@ -20,20 +20,28 @@ def error_increase(
 
     The rows are put in a random circle and each borrows from the next, a permutation that takes
     one sort and one join for all features. Every variant of a row is then scored in one pass.
+    Where a row borrows the value that it has, the score of the unshuffled row serves again.
     """
     circle = with_rank(rows, [lottery_ticket(seed, "ssn_id"), "ssn_id"])
     lenders = circle.select(
         F.expr("rank % group_rows + 1 AS rank"), F.struct(*features).alias("_lent")
     )
     borrowed = {x: F.expr(f"if(feature <=> '{x}', _lent.{x}, {x})") for x in features}
+    names = F.lit([*features, None])
+    differing = [f"if(_lent.{x} <=> {x}, NULL, '{x}')" for x in features]
     variants = (
         spread(circle, "rank")
         .join(lenders.hint("merge"), "rank")
-        .withColumn("feature", F.explode(F.lit([*features, None])))
+        .withColumn("_changed", F.expr(f"array_compact(array({', '.join(differing)}))"))
+        .withColumn("feature", F.explode(F.array_append("_changed", F.lit(None).cast("string"))))
         .withColumns(borrowed)
     )
-    squared_error = F.avg((F.col(SCORE) - F.col("label")) ** 2).alias("shuffled_error")
-    errors = checkpoint(model.score(variants).groupBy("feature").agg(squared_error))
+    unchanged = F.array_except(names, "_changed")
+    stands_for = F.when(F.isnull("feature"), unchanged).otherwise(F.array("feature"))
+    squared = ((F.col(SCORE) - F.col("label")) ** 2).alias("error")
+    scored = model.score(variants).select(stands_for.alias("_for"), squared)
+    per_feature = scored.select(F.explode("_for").alias("feature"), "error").groupBy("feature")
+    errors = checkpoint(per_feature.agg(F.avg("error").alias("shuffled_error")))
     unshuffled = errors.filter("feature IS NULL").select("shuffled_error").scalar()
     return (
         errors.dropna(subset="feature")

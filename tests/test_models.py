@@ -319,6 +319,20 @@ def test_shuffling_hurts_only_where_a_feature_carries_signal(spark, training, ma
     assert found[0].unshuffled_error == pytest.approx(error)
 
 
+def test_a_row_that_borrows_its_own_value_is_not_scored_again(spark):
+    people = spark.range(10).selectExpr("id AS ssn_id", "id AS label", "id AS x", "7 AS y")
+    scored_rows = []
+
+    class Echo:
+        def score(self, variants):
+            scored_rows.append(variants.count())
+            return variants.selectExpr("*", "x + 1.0D AS predict_score")
+
+    errors = dict(rows(error_increase(Echo(), people, ["x", "y"]), "feature", "shuffled_error"))
+    assert scored_rows == [20]
+    assert errors["y"] == 1 and errors["x"] > 1
+
+
 def test_the_forest_suffers_most_from_a_shuffled_industry(spark, saved_table):
     found = plans.forest_permutation_importance(spark, **saved_table)
     assert rows(found, "increase_pct", "feature")[-1][1] == "naics_maj_code_rv"
