@@ -26,8 +26,25 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.filter(reduce(operator.or_, map(F.isnull, key), F.col("row_count") > 1))
 
 
-def check_key(rows: DataFrame, key: Sequence[str], name: str) -> None:
-    """Raise unless ``key`` is unique and never null. The message names no person."""
+def _is_key(rows: DataFrame, key: Sequence[str], fold: str) -> bool:
+    """Whether each row sets a bit of its own, where 64 neighbouring values share a word."""
+    number = f"unix_date({fold})" if dict(rows.dtypes)[fold] == "date" else fold
+    others = [column for column in key if column != fold]
+    words = rows.groupBy(*others, F.expr(f"shiftright({number}, 6) AS _word")).agg(
+        F.expr(f"count(*) <> bit_count(bit_or(shiftleft(1L, int({number} & 63)))) AS _repeats")
+    )
+    is_broken = reduce(operator.or_, map(F.isnull, [*others, "_word"]), F.col("_repeats"))
+    return words.filter(is_broken).count() == 0
+
+
+def check_key(rows: DataFrame, key: Sequence[str], name: str, fold: str | None = None) -> None:
+    """Raise unless ``key`` is unique and never null. The message names no person.
+
+    ``fold`` names an integer or date column of the key whose neighbouring values are stored
+    together. They are folded into bit masks before the shuffle; the check stays exact.
+    """
+    if fold and _is_key(rows, key, fold):
+        return
     broken = key_violations(rows, key).count()
     if broken:
         raise KeyViolation(f"{name}: {broken} values of ({', '.join(key)}) are null or repeated")

@@ -47,6 +47,12 @@ def files_of(rows: DataFrame) -> list[str]:
     return sorted(name for (name,) in rows.select(FILE).distinct().collect())
 
 
+def _foldable(table: Table) -> str | None:
+    """The last key column that varies within a file, if it is an id or a date."""
+    inner = [column for column in table.key if column not in table.partition_by]
+    return inner[-1] if inner and table.columns[inner[-1]] in ("bigint", "date") else None
+
+
 class Warehouse:
     """Write access to the tables in ``folder``, or in a new shared folder if there is none.
 
@@ -203,7 +209,7 @@ class Warehouse:
         options = {"maxRecordsPerFile": file_rows} if file_rows else {}
         self._writer(table, rows).options(**options).parquet(path)
         if table.key:
-            check_key(self._read(table, staged), table.key, path)
+            check_key(self._read(table, staged), table.key, path, _foldable(table))
         return staged
 
     def _stage_buckets(self, table: Table, rows: DataFrame, path: str) -> None:

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimspan.operators.keys import BITMAP_WORDS, split_by_keys, thin_to_keys
+from claimspan.operators.keys import (
+    BITMAP_WORDS,
+    KeyViolation,
+    check_key,
+    split_by_keys,
+    thin_to_keys,
+)
 from tests.support import rows
 
 
@@ -35,3 +41,14 @@ def test_a_split_puts_each_row_on_one_side_and_wanted_ones_on_the_first(spark, w
     passed, others = split_by_keys(records(spark), wanted, ["id", "name"], words)
     assert rows(passed.union(others), "id") == [(n,) for n in range(6_000)]
     assert rows(others.filter("id % 10 = 0")) == []
+
+
+@pytest.mark.parametrize("fold", ["id", "day"])
+def test_a_folded_key_check_finds_repeats_and_nulls(spark, fold):
+    table = spark.range(-70, 70, 1, 2).withColumn("day", F.expr("date_from_unix_date(id)"))
+    check_key(table, table.columns, "table", fold)
+    last_bit = table.filter("id = -1")
+    blanked = [last_bit.withColumn(name, F.nullif(name, name)) for name in table.columns]
+    for extra in [last_bit, *blanked]:
+        with pytest.raises(KeyViolation, match=": 1 values"):
+            check_key(table.union(extra), table.columns, "table", fold)

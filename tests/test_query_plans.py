@@ -5,7 +5,11 @@ import re
 import pytest
 
 from claimspan import plans
-from tests.support import sample_data
+from tests.support import bulky_claims, feed_record, sample_data, shuffled_bytes, write_source
+
+LOADING_JOBS = [
+    plans.load_claims,
+]
 
 
 @pytest.fixture
@@ -59,3 +63,14 @@ def test_steps_on_the_same_key_share_a_shuffle(plan_of, job, shuffles):
 def test_versions_of_a_record_collapse_before_the_shuffle(plan_of):
     plan = plan_of(plans.latest_certification)
     assert "partial_max" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("job", LOADING_JOBS)
+def test_jobs_that_begin_with_a_load_shuffle_no_whole_panel_rows(spark, tmp_path, job):
+    source = write_source(
+        tmp_path,
+        claim_weeks=bulky_claims(1_000, employers=1_000),
+        person_ids=[{"ssn_id": 1, "ssn": "ann"}],
+        claims_feed=[feed_record("ann", "20200328", "122620")],
+    )
+    assert 0 < shuffled_bytes(spark, lambda: job(spark, source).collect()) < 200_000
