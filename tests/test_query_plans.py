@@ -10,6 +10,7 @@ from tests.support import bulky_claims, feed_record, sample_data, shuffled_bytes
 LOADING_JOBS = [
     plans.load_claims,
     plans.release_differencing_audit,
+    plans.safe_release_update,
 ]
 
 
