@@ -11,6 +11,7 @@ LOADING_JOBS = [
     plans.load_claims,
     plans.release_differencing_audit,
     plans.safe_release_update,
+    plans.release_revisions,
 ]
 
 
