@@ -30,6 +30,8 @@ from claimspan.study import LOAD_DATE
 
 # The panel as the load writes it. Rows that came with the starting panel have no load action.
 PANEL = replace(CLAIM_WEEKS, columns={**CLAIM_WEEKS.columns, "load_action": "string"})
+# The same rows without a folder per week, which only later loads need.
+FLAT_PANEL = replace(PANEL, partition_by=())
 
 # The batches that the panel has taken in. The panel alone cannot tell: a batch whose rows have all
 # been superseded leaves no trace there, and would be loaded again.
@@ -86,6 +88,16 @@ def _lay_out_by_week(store: Warehouse, incoming: DataFrame) -> None:
         store.replace(PANEL, stack([merge.kept(panel), merge.loaded().hint("rebalance", WEEK)]))
 
 
+def _copy_in_order(store: Warehouse, incoming: DataFrame) -> None:
+    """Create the same panel with the kept rows in their stored order, and so at their stored size.
+
+    Filing them by week would sort them, and repeat each person's attributes in every week's files.
+    """
+    panel = store.read_or_start(CLAIM_WEEKS)
+    merge = Merge.of(panel, incoming)
+    store.replace(FLAT_PANEL, stack([merge.kept(panel), merge.loaded()]))
+
+
 def _rows_to_write(store: Warehouse, merge: Merge, files: Sequence[str]) -> DataFrame:
     """The new rows, and the new content of the ``files`` that hold superseded ones."""
     if files and isinstance(store, NamedWarehouse):
@@ -99,13 +111,19 @@ def _rows_to_write(store: Warehouse, merge: Merge, files: Sequence[str]) -> Data
 
 
 def merge_records(
-    store: Warehouse, records: DataFrame, occupations: DataFrame, load_date: date, loaded_by: str
+    store: Warehouse,
+    records: DataFrame,
+    occupations: DataFrame,
+    load_date: date,
+    loaded_by: str,
+    by_week: bool = True,
 ) -> None:
     """Merge usable delivered records, which carry their batch date, into the panel.
 
     The first load lays the panel out by week. Later ones read the keys of the weeks that they
     touch, add new rows as new files, and rewrite only the files of replaced rows. A week
-    that has gathered many small files is then compacted.
+    that has gathered many small files is then compacted. A panel that no later load will change
+    can do without ``by_week``.
 
     Ids are stored first, then the panel, then the record of batches. Each step gives the same
     result when repeated, so a load that stops anywhere can simply be run again.
@@ -121,12 +139,14 @@ def merge_records(
         files = files_of(merge.superseded())
         written = _rows_to_write(store, merge, files)
         compact_crowded(store, PANEL, store.replace_files(PANEL, files, written))
-    else:
+    elif by_week:
         _lay_out_by_week(store, incoming)
+    else:
+        _copy_in_order(store, incoming)
     store.append(LOADED_BATCHES, batches)
 
 
-def run_claims_load(store: Warehouse, load_date: date) -> None:
+def run_claims_load(store: Warehouse, load_date: date, by_week: bool = True) -> None:
     """Read the batches that are not loaded yet, once; quarantine the unusable and merge the rest.
 
     A new quarantine also takes in the older batches. Records without a batch are always screened.
@@ -137,7 +157,8 @@ def run_claims_load(store: Warehouse, load_date: date) -> None:
     wanted = is_new if store.has(REJECTED_CLAIMS) else is_new | F.col("reason").isNotNull()
     arrived = checkpoint(feed.withColumn("reason", claims_feed.rejection_reason()).filter(wanted))
     store.replace_partitions(REJECTED_CLAIMS, arrived.filter("reason IS NOT NULL"))
-    merge_records(store, arrived.filter("reason IS NULL"), occupations, load_date, "weekly_load")
+    usable = arrived.filter("reason IS NULL")
+    merge_records(store, usable, occupations, load_date, "weekly_load", by_week)
 
 
 def action_on(load_date: date) -> Column:

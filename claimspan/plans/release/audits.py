@@ -97,7 +97,7 @@ def _audit_update(
 def _after_trial_load(spark: SparkSession, source: Source, load_date: date) -> Source:
     """The tables as the next load will leave them, in a new folder; ``source`` stays as it is."""
     store = Warehouse(spark, source=source)
-    run_claims_load(store, load_date)
+    run_claims_load(store, load_date, by_week=False)
     return store.as_source()
 
 

@@ -9,8 +9,10 @@ from claimspan.operators.differencing import with_member_changes
 from claimspan.plans.definitions import sql_definition
 from claimspan.plans.release.audits import audit_panels
 from claimspan.runtime import small_table
+from claimspan.sources import warehouse
 from claimspan.sources.tables import CLAIM_WEEKS, SOURCE_TABLES
 from tests.support import (
+    bulky_claims,
     claim_weeks,
     feed_record,
     latest_request,
@@ -62,6 +64,25 @@ def test_the_audit_of_a_load_equals_the_differences_of_all_members(spark, tmp_pa
     assert len(lines) == len(expected) and "ssn" not in header
 
 
+def test_a_trial_load_copies_the_whole_panel_at_about_its_stored_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "new_folder", lambda *_: str(tmp_path / "trial"))
+    employers = {row["ssn_id"]: row["last_employer_name"] for row in bulky_claims(50, employers=50)}
+    claims = [claim_weeks(n, range(1, 11), last_employer_name=x) for n, x in employers.items()]
+    source = write_source(
+        tmp_path,
+        claim_weeks=[row for claim in claims for row in claim],
+        person_ids=[{"ssn_id": 1, "ssn": "ann"}],
+        claims_feed=[feed_record("ann", "20200404", "122620")],
+    )
+    audit = plans.release_differencing_audit(spark, source)
+    assert rows(audit.filter("at_risk")) == [("fuzzy_median", "2020-04-04", 50, 49, 0, 1, True)]
+    copy = tmp_path / "trial" / CLAIM_WEEKS.file_name
+    copied = spark.read.parquet(str(copy))
+    assert copied.count() == 500 and set(CLAIM_WEEKS.columns) <= set(copied.columns)
+    written = sum(file.stat().st_size for file in copy.rglob("*.parquet"))
+    assert written < 2 * (tmp_path / CLAIM_WEEKS.file_name).stat().st_size
+
+
 def test_a_swap_of_two_people_is_at_risk_at_the_same_head_count_and_is_withheld(spark, tmp_path):
     regular = {"program_type": "1", "sub_program_type": "1", "total_pay": "100"}
     trades = ["236115"] * 10 + ["311111"] * 10 + ["441110"] * 10
