@@ -15,11 +15,13 @@ from claimspan.functions.parsing import (
     parse_flag,
     parse_integer,
 )
+from claimspan.operators.keys import split_repeated, stack
 from claimspan.sources.tables import CLAIMS_FEED, require_columns
 
 Reader = Callable[[Column], Column]
 
 BATCH = "certification_week"
+PERSON_WEEK = ["social_security_number", "week_end_date"]
 
 # What the agency's system writes when a record has no benefit week.
 PLACEHOLDER_WEEK = "19691231"
@@ -165,7 +167,7 @@ def latest_records(feed: DataFrame) -> DataFrame:
     batch = field("certification_week")
     version = F.struct(batch, field("total_pay"), F.struct(*CLAIMS_FEED.columns).alias("record"))
     return (
-        feed.groupBy("social_security_number", "week_end_date")
+        feed.groupBy(*PERSON_WEEK)
         .agg(
             F.max(version).alias("latest"),
             F.count("*").alias("record_count"),
@@ -175,6 +177,12 @@ def latest_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def winning_records(feed: DataFrame) -> DataFrame:
+    """The ``latest_records`` as delivered. One that is alone with its key wins unshuffled."""
+    contested, alone = split_repeated(feed.select(*CLAIMS_FEED.columns), PERSON_WEEK)
+    return stack([alone, latest_records(contested).select(*CLAIMS_FEED.columns)])
+
+
 def certifications(feed: DataFrame) -> DataFrame:
     """Person, benefit week, batch and pay of every usable record."""
     return conform(usable(feed), ["ssn", "week_end_date", "certification_week", "total_pay"])

@@ -101,6 +101,18 @@ def split_by_keys(
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All rows whose ``key`` occurs more than once, with few others; and all the rest.
+
+    Only a hash of each key is shuffled. ``rows`` are read three times, so checkpoint them if they
+    are costly.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1")
+    suspects, others = split_by_keys(hashed, repeated, ["_hash"])
+    return suspects.drop("_hash"), others.drop("_hash")
+
+
 def look_up_skewed(
     rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -129,7 +129,7 @@ def merge_records(
     result when repeated, so a load that stops anywhere can simply be run again.
     """
     winners, batches = checkpoint_together(
-        claims_feed.conform(claims_feed.latest_records(records)), _batches_of(records, loaded_by)
+        claims_feed.conform(claims_feed.winning_records(records)), _batches_of(records, loaded_by)
     )
     identities = register_delivery(store, winners)
     incoming = saved(as_panel_rows(winners, identities, occupations, load_date), "incoming")

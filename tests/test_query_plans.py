@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimspan import plans
-from tests.support import bulky_claims, feed_record, sample_data, shuffled_bytes, write_source
+from tests.support import bulky_claims, feed_record, rows, sample_data, shuffled_bytes, write_source
 
 LOADING_JOBS = [
     plans.load_claims,
@@ -77,3 +77,22 @@ def test_jobs_that_begin_with_a_load_shuffle_no_whole_panel_rows(spark, tmp_path
         claims_feed=[feed_record("ann", "20200328", "122620")],
     )
     assert 0 < shuffled_bytes(spark, lambda: job(spark, source).collect()) < 200_000
+
+
+def test_an_update_shuffles_delivered_text_only_for_repeated_person_weeks(spark, tmp_path):
+    def record(person: int, batch: str, **columns) -> dict:
+        regular = {"program_type": "1", "sub_program_type": "1"}
+        return feed_record(f"p{person}", "20200328", batch, **regular, **columns)
+
+    feed = [
+        record(n, "122620", total_pay="100", last_employer_name=row["last_employer_name"])
+        for n, row in enumerate(bulky_claims(1_000, employers=1_000))
+    ]
+    later_unpaid, earlier_unpaid, copy = record(0, "010221"), record(1, "121920"), feed[2]
+    source = write_source(tmp_path, claims_feed=[*feed, later_unpaid, earlier_unpaid, copy])
+
+    def update() -> None:
+        released = plans.safe_release_update(spark, source)
+        assert rows(released) == [("fuzzy_median", "2020-03-28", 100.0, 999)]
+
+    assert 0 < shuffled_bytes(spark, update) < 1_000_000
