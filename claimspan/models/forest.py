@@ -48,7 +48,10 @@ class Forest:
     def fit(
         cls, training: TrainingSet, seed: int = SEED, depth: int = DEFAULT_DEPTH, trees: int = TREES
     ) -> "Forest":
-        """Grow all trees in one fit, each on its own bootstrap sample of all training rows."""
+        """Grow all trees in one fit, each on its own bootstrap sample of all training rows.
+
+        Each row remembers its node in every tree, so that no level walks it down from the roots.
+        """
         features = training.features
         regressor = _LeanRegressor(
             numTrees=trees,
@@ -57,6 +60,7 @@ class Forest:
             minInstancesPerNode=MIN_LEAF_ROWS,
             maxDepth=depth,
             maxBins=features.tree_bins,
+            cacheNodeIds=True,
             predictionCol=SCORE,
             seed=seed,
         )

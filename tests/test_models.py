@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from claimspan import plans, study
@@ -300,6 +301,16 @@ def test_forest_importance_ranks_signal_above_noise(spark, saved_table):
     assert max(signal) < min(ranks["gender"], ranks["ethnicity"])
 
 
+def test_rows_remember_their_nodes_and_grow_the_same_forest_as_without(spark):
+    training = training_set(spark, planted(400))
+    forest = Forest.fit(training, trees=20)
+    assert forest.model.getCacheNodeIds()
+    settings = {param.name: value for param, value in forest.model.extractParamMap().items()}
+    from_the_roots = RandomForestRegressor(**{**settings, "cacheNodeIds": False})
+    plain = Forest(forest.features, from_the_roots.fit(forest.features.as_vectors(training.rows)))
+    assert rows(forest.nodes(spark)) == rows(plain.nodes(spark))
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_the_layout_of_rows(spark):
     test, records = small_table(spark, planted(50, seed=1), SCHEMA), planted(2000)
     training, reordered = training_set(spark, records), training_set(spark, records[::-1])
