@@ -120,10 +120,20 @@ class Merge:
         values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in stored.columns]
         return stored.join(corrections, KEY, "left").selectExpr(*values)
 
+    def _beside_overlap(self, how: str) -> DataFrame:
+        """The ``left`` or ``left_anti`` join of the incoming rows with the overlap.
+
+        If the overlap is too large to broadcast, only the rows that may be in it are shuffled.
+        """
+        actions = self.overlap.select(*KEY, "load_action")
+        if self.overlap_rows <= MAX_BROADCAST_KEYS:
+            return self.incoming.join(actions, KEY, how)
+        suspects, others = split_by_keys(self.incoming, actions, KEY)
+        return stack([suspects.join(actions, KEY, how), others])
+
     def inserted(self) -> DataFrame:
         """The incoming rows whose person-week is not stored yet."""
-        unseen = self.incoming.join(self.overlap, KEY, "left_anti")
-        return unseen.withColumn("load_action", F.lit("inserted"))
+        return self._beside_overlap("left_anti").withColumn("load_action", F.lit("inserted"))
 
     def loaded(self) -> DataFrame:
         """The incoming rows that take effect.
@@ -131,7 +141,7 @@ class Merge:
         ``load_action`` says whether a row was ``inserted`` or ``replaced`` one, measured against
         the panel before that day's loads, so loading the same rows again changes nothing.
         """
-        judged = self.incoming.join(self.overlap.select(*KEY, "load_action"), KEY, "left")
+        judged = self._beside_overlap("left")
         return judged.fillna({"load_action": "inserted"}).filter("load_action <> 'stale'")
 
 

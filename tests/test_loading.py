@@ -291,6 +291,17 @@ def test_a_first_load_does_not_shuffle_the_starting_panel(spark, tmp_path, monke
     assert rows(actions) == [(None, 999), ("inserted", 2), ("replaced", 1)]
 
 
+def test_many_corrections_do_not_shuffle_the_other_incoming_rows(spark, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    claims = [{**x, "certification_week": STORED_BATCH} for x in bulky_claims(500, employers=500)]
+    stored = claim_weeks(0, [1], certification_week=date(2021, 1, 2)) + claim_weeks(1, [1, 2])
+    merged = merge.Merge.of(frame(spark, CLAIM_WEEKS, stored), frame(spark, CLAIM_WEEKS, claims))
+    new = [(n, "inserted") for n in range(2, 500)]
+    for result, expected in [(merged.loaded(), [(1, "replaced"), *new]), (merged.inserted(), new)]:
+        assert rows(result, "ssn_id", "load_action") == expected
+        assert 0 < shuffled_bytes(spark, result.collect) < 100_000
+
+
 def test_a_first_load_needs_no_panel_or_map(spark, tmp_path):
     write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
     write_table(tmp_path / OCCUPATION_CODES.file_name, OCCUPATION_CODES, [])
