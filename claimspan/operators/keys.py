@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from claimspan.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 HOT_KEY_ROWS = 100_000
-# The most words that a bitmap of keys broadcasts. Ten million keys set a seventh of its bits.
+# The most words that a bitmap of keys broadcasts. Ten million keys let 5% of other rows through.
 BITMAP_WORDS = 1 << 20
+# A key sets this many bits of one word. Another row passes only if it finds all of its own set.
+BITS_PER_KEY = 3
 # A broadcast row costs several words besides its own, so this many share one.
 WORDS_PER_ROW = 16
 
@@ -69,16 +71,18 @@ def on_dates_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 def _bitmap(wanted: DataFrame, key: Sequence[str], words: int) -> tuple[DataFrame, Column]:
-    """A bitmap of hashed keys to broadcast, and the join condition that a row's bit is set."""
-    cell = f"pmod(xxhash64({', '.join(key)}), {64 * words})"
-    line = F.expr(f"{cell} div {64 * WORDS_PER_ROW}")
-    word = F.expr(f"int(({cell} div 64) % {WORDS_PER_ROW})")
-    bit = F.expr(f"shiftleft(1L, int({cell} % 64))")
-    marks = wanted.select(line.alias("_line"), word.alias("_word"), bit.alias("_bit"))
-    filled = ", ".join(f"bit_or(if(_word = {n}, _bit, 0))" for n in range(WORDS_PER_ROW))
+    """A bitmap of hashed keys to broadcast, and the join condition that a row's bits are set."""
+    hashed = f"xxhash64({', '.join(key)})"
+    place = f"pmod(shiftright({hashed}, {6 * BITS_PER_KEY}), {words})"
+    line = F.expr(f"{place} div {WORDS_PER_ROW}")
+    word = F.expr(f"int({place} % {WORDS_PER_ROW})")
+    positions = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+    marks = wanted.select(line.alias("_line"), word.alias("_word"), bits.alias("_bits"))
+    filled = ", ".join(f"bit_or(if(_word = {n}, _bits, 0))" for n in range(WORDS_PER_ROW))
     bitmap = marks.groupBy("_line").agg(F.expr(f"array({filled}) AS _words"))
-    is_set = (line == F.col("_line")) & (F.get("_words", word).bitwiseAND(bit) != 0)
-    return F.broadcast(bitmap), is_set
+    unset = bits.bitwiseAND(F.bitwise_not(F.get("_words", word)))
+    return F.broadcast(bitmap), (line == F.col("_line")) & (unset == 0)
 
 
 def thin_to_keys(

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspan.operators.claims_feed import with_benefit_year
-from claimspan.operators.keys import split_by_keys, stack
+from claimspan.operators.cross_section import WEEK
+from claimspan.operators.keys import on_dates_of, split_by_keys, stack
 from claimspan.runtime import broadcast_if_small, checkpoint
 from claimspan.sources.tables import CLAIM_WEEKS
 
@@ -57,13 +58,17 @@ class Merge:
 
     @classmethod
     def of(cls, stored: DataFrame, incoming: DataFrame, carry: Sequence[str] = ()) -> "Merge":
-        """Find the overlap, noting the ``carry`` columns of its stored rows."""
+        """Find the overlap, noting the ``carry`` columns of its stored rows.
+
+        Rows of weeks that are not stored yet correct nothing, so they stay out of the search.
+        """
         if "load_action" not in stored.columns:
             stored = stored.withColumn("load_action", F.lit(None).cast("string"))
         same_day = F.col("stored.date_updated") == F.col("date_updated")
         action = F.coalesce(F.when(same_day, F.col("stored.load_action")), F.lit("replaced"))
-        suspects, _ = split_by_keys(stored, incoming, KEY)
-        met = _beside_stored(incoming, suspects, "inner", "date_updated", "load_action", *carry)
+        late = on_dates_of(incoming, stored, WEEK)
+        suspects, _ = split_by_keys(stored, late, KEY)
+        met = _beside_stored(late, suspects, "inner", "date_updated", "load_action", *carry)
         overlap = met.select(
             *KEY,
             F.when(_is_stale(), "stale").otherwise(action).alias("load_action"),

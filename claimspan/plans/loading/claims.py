@@ -80,12 +80,13 @@ def _lay_out_by_week(store: Warehouse, incoming: DataFrame) -> None:
     """Create the panel from the starting one and the incoming rows.
 
     Shuffled rows are many times larger than stored ones, so each task files the rows that it has
-    read under their weeks itself. That leaves a file per task and week, for compaction to merge.
+    read, kept or incoming, under their weeks itself. That leaves a file per task and week, for
+    compaction to merge.
     """
     panel = store.read_or_start(CLAIM_WEEKS)
     merge = Merge.of(panel, incoming)
     with session_setting(store.spark, SPLIT_BYTES, _split_bytes(store, panel)):
-        store.replace(PANEL, stack([merge.kept(panel), merge.loaded().hint("rebalance", WEEK)]))
+        store.replace(PANEL, stack([merge.kept(panel), merge.loaded()]))
 
 
 def _copy_in_order(store: Warehouse, incoming: DataFrame) -> None:

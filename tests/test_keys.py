@@ -24,6 +24,12 @@ def test_no_wanted_row_is_lost_or_repeated_however_full_the_bitmap(spark, words,
     assert kept.filter("id % 10 != 0").count() <= most_others
 
 
+def test_with_a_key_per_word_hardly_any_other_row_passes(spark):
+    kept = thin_to_keys(spark.range(200_000), spark.range(1_024), "id", words=1_024)
+    assert kept.filter("id < 1024").count() == 1_024
+    assert kept.filter("id >= 1024").count() < 200
+
+
 def test_without_wanted_keys_nothing_passes(spark):
     assert rows(thin_to_keys(records(spark), records(spark).limit(0), "name")) == []
 

@@ -302,6 +302,34 @@ def test_many_corrections_do_not_shuffle_the_other_incoming_rows(spark, monkeypa
         assert 0 < shuffled_bytes(spark, result.collect) < 100_000
 
 
+def test_filing_a_first_delivery_by_week_takes_no_further_shuffle(spark, tmp_path):
+    names = [row["last_employer_name"] for row in bulky_claims(3_000, employers=3_000)]
+    weeks = ["20200328", "20200404", "20200411"]
+    feed = [
+        feed_record(f"p{n // 3}", weeks[n % 3], "122620", last_employer_name=name[:50])
+        for n, name in enumerate(names)
+    ]
+    source = small_source(tmp_path / "source", claims_feed=feed)
+    filed, flat = (Warehouse(spark, str(tmp_path / name), source) for name in ["filed", "flat"])
+    day = date(2021, 1, 19)
+    unfiled_bytes = shuffled_bytes(spark, lambda: run_claims_load(flat, day, by_week=False))
+    assert 0 < shuffled_bytes(spark, lambda: run_claims_load(filed, day)) < 1.1 * unfiled_bytes
+    assert len(filed.folder.children(PANEL.file_name)) == len(weeks)
+    assert filed.read(PANEL).count() == len(STORED) + len(feed)
+    assert rows(filed.read(PANEL)) == rows(flat.read(PANEL))
+
+
+def test_rows_of_new_weeks_stay_out_of_the_search_for_corrections(spark):
+    newcomers = [row for person in range(10_000) for row in claim_weeks(person, [3, 4])]
+    stored = frame(spark, CLAIM_WEEKS, STORED)
+    incoming = frame(spark, CLAIM_WEEKS, newcomers + claim_weeks(5, [2]) + claim_weeks(6, [2]))
+
+    def search() -> None:
+        assert rows(merge.Merge.of(stored, incoming).overlap) == [(5, date(2020, 4, 4), "replaced")]
+
+    assert 0 < shuffled_bytes(spark, search) < 10_000
+
+
 def test_a_first_load_needs_no_panel_or_map(spark, tmp_path):
     write_table(tmp_path / CLAIMS_FEED.file_name, CLAIMS_FEED, FEED)
     write_table(tmp_path / OCCUPATION_CODES.file_name, OCCUPATION_CODES, [])
